@@ -1,0 +1,150 @@
+"""Result tables that can be written again after a stop.
+
+Spark's file writer publishes files one by one, so a job that dies can leave part of its output
+behind. Here every write goes to a new folder and counts only once a marker file names it::
+
+    <path>/version=0000000002-9f3c41d07be2/...      ordinary Spark output
+    <path>/_commits/0000000002-9f3c41d07be2=<label>
+
+Nothing is overwritten or removed, so readers are never disturbed and object stores work as well
+as HDFS. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from shelflens.operators.ranking import top_levels
+
+_SNAPSHOT = "+snapshot"  # quoting keeps "+" out of the labels that callers choose
+
+
+class _Commit(NamedTuple):
+    version: str
+    quoted_label: str
+
+
+class StoredTable:
+    """A table that grows by whole commits."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
+        self.file_format = file_format
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def commit(self, rows: DataFrame, label: str = "") -> None:
+        """Add all of ``rows`` or none. A labelled commit happens at most once, however often tried."""
+        if not label or label not in self.labels():
+            self._write(rows, quote(label, safe=""))
+
+    def labels(self) -> list[str]:
+        """The label of every commit so far, oldest first; empty text where none was given."""
+        return [unquote(label) for _, label in self._commits() if label != _SNAPSHOT]
+
+    def read(self) -> DataFrame:
+        """The table as of this call; later commits don't change the DataFrame."""
+        return self._scan(self._live_folders()).drop("version")
+
+    def compact(self) -> None:
+        """Rewrite the table as one commit, after which readers no longer open the earlier ones."""
+        self._write(self.read(), _SNAPSHOT)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which may be expired while nothing uses the table."""
+        live = {folder.split("/")[0] for folder in self._live_folders()}
+        written = [name for name in self._children("") if name.startswith("version=")]
+        return [f"{self.path}/{name}" for name in written if name not in live]
+
+    def _write(self, rows: DataFrame, quoted_label: str) -> None:
+        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
+        rows = rows.to(self.schema)
+        if self.partition_by is None:
+            writer = rows.write
+        else:
+            # Few files per partition, while a large partition is still split between tasks.
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.format(self.file_format).save(f"{self.path}/version={version}")
+        self._files.createNewFile(self._hadoop_path(f"{self.path}/_commits/{version}={quoted_label}"))
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("=")) for name in self._children("_commits")]
+
+    def _live_folders(self) -> list[str]:
+        folders: list[str] = []
+        for version, label in self._commits():
+            if label == _SNAPSHOT:
+                folders.clear()
+            folders.append(f"version={version}")
+        return folders
+
+    def _children(self, folder: str) -> list[str]:
+        location = self._hadoop_path(f"{self.path}/{folder}")
+        if not self._files.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(location))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("version", StringType())])
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).selectExpr(*schema.names)
+
+
+class PartitionedTable(StoredTable):
+    """A table in which a commit replaces the partitions it has rows for and leaves the others."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:
+        super().__init__(spark, path, schema, partition_by)
+
+    def _live_folders(self) -> list[str]:
+        newest = {
+            partition: f"{folder}/{partition}"
+            for folder in super()._live_folders()
+            for partition in self._children(folder)
+            if partition.startswith(f"{self.partition_by}=")
+        }
+        return list(newest.values())
+
+
+class KeyedTable(StoredTable):
+    """A table in which a commit replaces all earlier rows of the keys it has rows for.
+
+    A commit costs only its own rows, because replacing happens on reading. Filters on key columns
+    still reach the files. ``compact`` now and then keeps reading cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        folders = self._live_folders()
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            rows = top_levels(rows, self.key, "version DESC", 1).drop("level")
+        return rows.drop("version")
