@@ -2,7 +2,8 @@
 
 The ``sql`` folder beside a job holds a direct statement of what it returns, written for DuckDB over
 the source tables with no thought for scale. It documents the job, and the tests hold the Spark code
-to it. A file builds on others by naming them in a ``-- uses:`` line.
+to it. A file builds on others by naming them in a ``-- uses:`` line, where ``other AS table`` lets
+one stand in for a source table.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ def sql_definition(name: str) -> str:
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
-        statement = _statements()[step]
+        file_name, _, alias = step.partition(" AS ")
+        statement = _statements()[file_name]
         for line in _USES.findall(statement):
             for used in line.split(", "):
                 include(used)
-        steps.setdefault(step, statement)
+        steps.setdefault(alias or file_name, statement)
 
     include(name)
     clauses = ",\n".join(f"{step} AS (\n{statement})" for step, statement in steps.items())

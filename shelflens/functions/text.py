@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_REPORT_JSON = r"map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSSxxx')"
+# How reports are printed: null fields stay, and times keep their microseconds and offset.
+REPORT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def clean_name(text: str) -> str:
@@ -29,11 +30,16 @@ def object_keys(text: str) -> str:
 
     def elements(closing: str) -> str:
         listed = f"concat('[', {text}, '{closing}')"
-        return f"size(from_json({listed}, 'array<map<string, string>>', {_STRICT_JSON}))"
+        return f"size(from_json({listed}, 'array<map<string, string>>', {_options(_STRICT_JSON)}))"
 
     return f"CASE WHEN {elements(']')} = 1 AND {elements(',{}]')} = 2 THEN json_object_keys({text}) END"
 
 
 def json_text(value: str) -> str:
-    """A struct or array as compact JSON that keeps null fields and microseconds."""
-    return f"to_json({value}, {_REPORT_JSON})"
+    """A struct or array as compact JSON in the form of the reports."""
+    return f"to_json({value}, {_options(REPORT_JSON)})"
+
+
+def _options(options: dict[str, str]) -> str:
+    escaped = (text.replace("'", r"\'") for pair in options.items() for text in pair)
+    return "map('" + "', '".join(escaped) + "')"

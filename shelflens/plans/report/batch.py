@@ -47,6 +47,11 @@ class ReportBatch:
         """All stored requests, with the tables that make up markets and any others named."""
         return cls(Tables.read(spark, data_dir, "requests", *MARKET_TABLES, *more_tables))
 
+    @property
+    def in_window(self) -> str:
+        """The predicate that a row's ``scope`` sees its ``crawl_date``."""
+        return f"crawl_date BETWEEN {self._window_start} AND scope.as_of"
+
     @cached_property
     def scopes(self) -> DataFrame:
         """The distinct values of ``scope``, with their market columns."""
@@ -123,7 +128,7 @@ class ReportBatch:
         return rows.join(requests, ["scope", "brand"]).selectExpr("request_id", *columns)
 
     def _within_window(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"crawl_date BETWEEN {self._window_start} AND scope.as_of").selectExpr(
+        return rows.where(self.in_window).selectExpr(
             "*",
             "coalesce(crawl_date >= scope.period_start, false) AS is_curr",
             f"coalesce(crawl_date >= {self._previous_start} AND crawl_date < scope.period_start, false) AS is_prev",

@@ -21,11 +21,9 @@ from shelflens.plans.report.quality import IMPRESSION_SUMS, SCORE_MEANS
 from shelflens.plans.report.subcategory import subcategory_arrays
 from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
-from shelflens.sources.tables import Tables, require_unique_clients
+from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_clients
 from shelflens.sources.workspace import materialize
 
-REPORT_TABLES = tuple(role for role in SOURCES if role != "requests")
-
 # The document's top-level fields. The "start" date is as_of and the "end" date is period_start.
 HEADER = ["client_id", "report_generated_at", "data_start_date", "data_end_date"]
 BODY = ["section_1", "section_2", "section_3", "channel_details"]

@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoint files go away with the DataFrames that read them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows count however late they come, so streaming state is never evicted; keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

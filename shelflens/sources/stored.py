@@ -13,7 +13,7 @@ as HDFS. A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -40,19 +40,26 @@ class StoredTable:
         schema: StructType | str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.file_format = file_format
+        self.write_options = dict(write_options or {})
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def commit(self, rows: DataFrame, label: str = "") -> None:
-        """Add all of ``rows`` or none. A labelled commit happens at most once, however often tried."""
-        if not label or label not in self.labels():
-            self._write(rows, quote(label, safe=""))
+    def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add all of ``rows`` or none, and return them as stored.
+
+        A commit with a label happens at most once: trying it again returns the rows of the first.
+        """
+        quoted = quote(label, safe="")
+        done = [commit.version for commit in self._commits() if label and commit.quoted_label == quoted]
+        version = done[0] if done else self._write(rows, quoted)
+        return self._scan([f"version={version}"]).drop("version")
 
     def labels(self) -> list[str]:
         """The label of every commit so far, oldest first; empty text where none was given."""
@@ -72,7 +79,7 @@ class StoredTable:
         written = [name for name in self._children("") if name.startswith("version=")]
         return [f"{self.path}/{name}" for name in written if name not in live]
 
-    def _write(self, rows: DataFrame, quoted_label: str) -> None:
+    def _write(self, rows: DataFrame, quoted_label: str) -> str:
         version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
         rows = rows.to(self.schema)
         if self.partition_by is None:
@@ -80,8 +87,9 @@ class StoredTable:
         else:
             # Few files per partition, while a large partition is still split between tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.format(self.file_format).save(f"{self.path}/version={version}")
+        writer.format(self.file_format).options(**self.write_options).save(f"{self.path}/version={version}")
         self._files.createNewFile(self._hadoop_path(f"{self.path}/_commits/{version}={quoted_label}"))
+        return version
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split("=")) for name in self._children("_commits")]
@@ -148,3 +156,7 @@ class KeyedTable(StoredTable):
         if len(folders) > 1:
             rows = top_levels(rows, self.key, "version DESC", 1).drop("level")
         return rows.drop("version")
+
+    def history(self) -> DataFrame:
+        """All rows since the last compaction, replaced ones included. Reading them needs no shuffle."""
+        return super().read()

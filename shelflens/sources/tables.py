@@ -14,6 +14,7 @@ from shelflens.sources.schemas import SOURCES, Source, SourceError
 CATALOG_TABLES = ("catalog", "brands", "clients")
 MARKET_TABLES = ("observations", *CATALOG_TABLES)
 PEER_TABLES = ("peers", "clients")
+REPORT_TABLES = tuple(role for role in SOURCES if role != "requests")
 
 
 @dataclass(frozen=True)
@@ -49,14 +50,18 @@ class Tables:
         return cls(**dict(zip(roles, frames)))
 
 
+def table_path(data_dir: str, role: str) -> str:
+    """Where a source table lies: a Parquet file, or a folder of them that may be partitioned."""
+    return f"{data_dir}/{SOURCES[role].name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Read one Parquet source table with its declared schema.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls and
     the figures would silently be 0.
     """
-    source = SOURCES[role]
-    path = f"{data_dir}/{source.name}.parquet"
+    source, path = SOURCES[role], table_path(data_dir, role)
     source.check(spark.read.parquet(path).schema)
     return spark.read.schema(source.schema).parquet(path)
 
