@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 
 def week_start(day: str) -> str:
@@ -11,6 +11,11 @@ def week_start(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
+def monday_of(day: date) -> date:
+    """``week_start`` for a Python date."""
+    return day - timedelta(days=day.weekday())
+
+
 def month_start(day: str) -> str:
     """The first day of the day's month."""
     return f"trunc({day}, 'month')"

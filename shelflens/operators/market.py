@@ -7,7 +7,7 @@ mapping row of its listing; listings that lack either are in no market.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def market_total(measure: str, where: str | None = None) -> str:
     return total(f"{measure} * copies", where)
 
 
-def daily_sales(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def daily_sales(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """Sum market rows per market, ``by`` columns and day. The sums keep the measures' names."""
     sums = {measure: market_total(measure) for measure in measures}
     return rows.groupBy(*MARKET, *by, "crawl_date").agg(*named(**sums))

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
+from shelflens.functions.text import json_text
 
 
 @dataclass(frozen=True)
@@ -36,3 +37,8 @@ def nest(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFr
     gathered = stacked.groupBy(key).agg(*named(**{name: f"collect_list({name})" for name in arrays}))
     ordered = [f"IF(size({name}) > 0, sort_array({name}).element, NULL) AS {name}" for name in arrays]
     return parents.join(gathered.selectExpr(key, *ordered), key, "left")
+
+
+def nest_as_json(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFrame:
+    """The key of each parent with its arrays as JSON text."""
+    return nest(parents, key, arrays).select(key, *named(**{name: json_text(name) for name in arrays}))

@@ -7,14 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null, total
+from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null
 from shelflens.functions.columns import named
 from shelflens.operators.market import home_catalog, join_listings, market_total
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.sellers import authorized_sellers, with_seller
 from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.options import ReportOptions
-from shelflens.plans.report.subcategory import subcategory_sales, subcategory_units
+from shelflens.plans.report.subcategory import market_sum, subcategory_sales, subcategory_units
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize
 
@@ -25,9 +25,19 @@ def cross_channel_share(tables: Tables) -> DataFrame:
     ``grain`` says what a row is grouped by, and so tells a null sub-category from a subtotal.
     """
     markets = home_catalog(tables).selectExpr("client_id", "lower(category) AS category", "channel_id").distinct()
-    everywhere = materialize(tables.requests.drop("channel_id").join(markets, ["client_id", "category"]))
-    batch = ReportBatch(replace(tables, requests=everywhere))
-    cells = subcategory_units(batch, subcategory_sales(batch)).where("has_curr").selectExpr("*", "scope.channel_id")
+    per_channel = materialize(
+        tables.requests.drop("channel_id")
+        .join(markets, ["client_id", "category"])
+        .withColumnRenamed("request_id", "asked_by")
+        .withColumn("request_id", F.monotonically_increasing_id())
+    )
+    batch = ReportBatch(replace(tables, requests=per_channel))
+    cells = (
+        subcategory_units(batch, subcategory_sales(batch))
+        .where("all_curr IS NOT NULL")
+        .join(per_channel.select("request_id", "asked_by", "channel_id"), "request_id")
+        .selectExpr("asked_by AS request_id", "channel_id", "sub_category", "own_curr", "all_curr")
+    )
     grains = [["channel_id", "sub_category"], ["channel_id"], ["sub_category"], []]
     figures = named(
         grain="array('both', 'channel', 'sub_category', 'total')[grouping_id()]",
@@ -48,13 +58,9 @@ def equal_period_growth(tables: Tables) -> DataFrame:
     The report always compares with seven days, which makes any monthly figure look like growth.
     """
     batch = ReportBatch(tables, ReportOptions(equal_periods=True))
-    units = (
-        batch.in_scopes(batch.market_days(["brand"], ["upd"]))
-        .groupBy("scope", "brand")
-        .agg(*named(current_upd=total("upd", "is_curr"), prev_upd=total("upd", "is_prev")))
-    )
-    change = percent_or_null("current_upd - prev_upd", "prev_upd")
-    return batch.per_request(units, "brand", "current_upd", "prev_upd", f"{change} AS brand_change")
+    units = batch.sales(["brand"], ["curr_upd", "prev_upd"]).fillna(0)
+    change = percent_or_null("curr_upd - prev_upd", "prev_upd")
+    return batch.per_request(units, "brand", "curr_upd AS current_upd", "prev_upd", f"{change} AS brand_change")
 
 
 def share_change_decomposition(batch: ReportBatch) -> DataFrame:
@@ -65,11 +71,11 @@ def share_change_decomposition(batch: ReportBatch) -> DataFrame:
     """
     parts = {}
     for period in PERIODS:
-        parts[f"{period}_weight"] = fraction(f"all_{period}", f"sum(all_{period}) OVER (PARTITION BY request_id)")
+        parts[f"{period}_weight"] = fraction(f"all_{period}", market_sum(f"all_{period}"))
         parts[f"{period}_share"] = fraction(f"own_{period}", f"all_{period}")
     return (
         subcategory_units(batch, subcategory_sales(batch))
-        .where("has_curr OR has_prev")
+        .where("all_curr IS NOT NULL OR all_prev IS NOT NULL")
         .select("request_id", "sub_category", *named(**parts))
         .selectExpr(
             "request_id",
@@ -87,7 +93,7 @@ def unauthorized_seller_ranking(batch: ReportBatch) -> DataFrame:
         wins="sum(copies)", skus="count(DISTINCT sku)", revenue=f"CAST({market_total('revenue')} AS DECIMAL(28, 2))"
     )
     sellers = materialize(
-        with_seller(batch.observe(batch.own_listings()).where("is_curr AND buybox IS NOT NULL"))
+        with_seller(batch.observe_current(batch.own_listings()).where("buybox IS NOT NULL"))
         .groupBy("scope", "brand", "client_id", "seller")
         .agg(*figures)
         .join(authorized_sellers(batch.tables.sellers), ["client_id", "seller"], "left_anti")
@@ -105,13 +111,13 @@ def review_growth_asof(batch: ReportBatch) -> DataFrame:
     def last_known(when: str) -> str:
         return filtered("max(struct(crawl_date, rating_count))", f"rating_count IS NOT NULL AND {when}")
 
-    listings = batch.own_listings().selectExpr("*", "scope.client_id", "scope.channel_id")
     counts = named(
         in_market=f"bool_or({batch.in_window})",
-        latest=last_known("crawl_date <= scope.as_of"),
-        prev=last_known("crawl_date < scope.period_start"),
+        latest=last_known("crawl_date <= as_of"),
+        prev=last_known("crawl_date < period_start"),
     )
-    products = join_listings(batch.tables.observations, listings).groupBy("scope", "brand", "sku").agg(*counts)
+    history = join_listings(batch.tables.observations, batch.own_listings())
+    products = history.groupBy("scope", "brand", "sku").agg(*counts)
     return batch.per_own_request(
         products.where("in_market"),
         "sku",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, weighted_mean
 from shelflens.functions.columns import named
-from shelflens.functions.dates import date_literal, month_start, week_start
+from shelflens.functions.dates import date_literal, monday_of, month_start, week_start
 from shelflens.operators.joins import with_group_totals
 from shelflens.operators.market import MARKET, daily_sales, market_rows, market_total
 from shelflens.operators.rivals import strongest_rivals
@@ -54,7 +54,7 @@ class WeeklyShareHistory:
         if days is None:
             self.table.commit(weekly_brand_shares(tables))
             return
-        first, last = (day - timedelta(days=day.weekday()) for day in days)
+        first, last = map(monday_of, days)
         # The first week is compared with the one before it, so that one is read too.
         read_from, read_to = date_literal(first - timedelta(days=7)), date_literal(last + timedelta(days=6))
         observations = tables.observations.where(f"crawl_date BETWEEN {read_from} AND {read_to}")

@@ -35,19 +35,27 @@ def units_forecast(observations: DataFrame, cutoff: date, horizon_days: int = 7)
     factor for the day of the week. ``last_units`` and ``actual_units`` are there to judge it by.
     """
     last_day = date_literal(cutoff)
-    history = materialize(
-        listing_days(observations.where(f"crawl_date <= {last_day}"), units=DAY_UNITS_SOLD, is_out=DAY_IS_OUT)
-        .where("units IS NOT NULL")
-    )
+    history = listing_days(observations.where(f"crawl_date <= {last_day}"), units=DAY_UNITS_SOLD, is_out=DAY_IS_OUT)
     recency = f"greatest(pow(0.5, datediff({last_day}, crawl_date) / {_HALF_LIFE_DAYS}), 1e-100)"
-    weight = f"{recency} * IF(is_out, {_OUT_OF_STOCK_WEIGHT}D, 1D)"
-    levels = history.groupBy(*LISTING).agg(
-        *named(level=f"sum(log1p(units) * {weight}) / sum({weight})", last_units="max_by(units, crawl_date)")
+    day_weight = f"{recency} * IF(is_out, {_OUT_OF_STOCK_WEIGHT}D, 1D)"
+    sums = named(
+        days="count(*)",
+        sold="sum(log1p(units))",
+        weight=f"sum({day_weight})",
+        weighted_sold=f"sum(log1p(units) * {day_weight})",
+        last_date="max(crawl_date)",
+        last_units="max_by(units, crawl_date)",
+    )
+    weekdays = materialize(
+        history.where("units IS NOT NULL").groupBy(*LISTING, *named(weekday="weekday(crawl_date)")).agg(*sums)
+    )
+    levels = weekdays.groupBy(*LISTING).agg(
+        *named(level="sum(weighted_sold) / sum(weight)", last_units="max_by(last_units, last_date)")
     )
     channel_mean = "sum(sold) OVER (PARTITION BY channel_id) / sum(days) OVER (PARTITION BY channel_id)"
     factors = (
-        history.groupBy("channel_id", *named(weekday="weekday(crawl_date)"))
-        .agg(*named(sold="sum(log1p(units))", days="count(*)"))
+        weekdays.groupBy("channel_id", "weekday")
+        .agg(*named(sold="sum(sold)", days="sum(days)"))
         .selectExpr("*", f"(sold + {_WEEKDAY_PRIOR}) / (days * {channel_mean} + {_WEEKDAY_PRIOR}) AS factor")
     )
     ahead = observations.where(f"crawl_date > {last_day} AND crawl_date <= date_add({last_day}, {horizon_days})")

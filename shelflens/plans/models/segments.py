@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from shelflens.functions.arithmetic import mean_score
 from shelflens.functions.columns import named
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.market import LISTING
+from shelflens.session import concurrently
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import materialize
@@ -18,17 +21,20 @@ from shelflens.sources.workspace import materialize
 _SETTLED_POINTS = 0.01  # fitting ends once no centre moves by more score points than this
 
 
-def listing_segments(observations: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def listing_segments(observations: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Each listing's five mean scores and its k-means ``segment``, numbered from the weakest up.
 
-    Listings that lack one of the five means are left out.
+    Listings that lack one of the five means are left out. K-means can settle on a poor grouping,
+    so the tightest of several ``starts`` is kept.
     """
     means = named(**{score: mean_score(score) for score in SCORES})
     profiles = materialize(observations.where(HAS_KEY).groupBy(*LISTING).agg(*means).dropna(subset=SCORES))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SCORES)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED_POINTS).fit(points)
+    attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED_POINTS) for seed in range(starts)]
+    models = concurrently(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     strengths = [centre.sum() for centre in model.clusterCenters()]
     weakest_first = ", ".join(str(number) for number in sorted(range(len(strengths)), key=strengths.__getitem__))
     segment = f"CAST(array_position(array({weakest_first}), prediction) - 1 AS INT) AS segment"

@@ -48,7 +48,11 @@ def stockout_risk(observations: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _in_stock_days(observations: DataFrame) -> DataFrame:
-    """In-stock days with their features and outcome. There are eleven score bands, and -1 for none."""
+    """In-stock days with their outcome and two features.
+
+    ``wording`` is a hash of the availability text, which also picks one if a day has several.
+    ``score_band`` is one of eleven bands, or -1 without a score.
+    """
     days = listing_days(
         observations.where("availability IS NOT NULL"),
         is_out=DAY_IS_OUT,

@@ -2,134 +2,164 @@
 
 A request's *scope* is its market and its two dates, that is, everything but the brand. Market-wide
 work is done once per scope, and requests then pick their few rows from it. So reporting on every
-brand of a market costs about as much as reporting on one.
+brand of a market reads and aggregates no more observations than reporting on one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelflens.functions.arithmetic import total
+from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
-from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings
+from shelflens.operators.joins import join_null_safe
+from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
 from shelflens.plans.report.options import ReportOptions
+from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize
 
 # Prefixes of the current and the previous period; rows carry the flags is_curr and is_prev.
 PERIODS = ("curr", "prev")
+SCOPE_ARGUMENTS = [*MARKET, "as_of", "period_start"]
 
-_SCOPE_MARKET = [f"scope.{column}" for column in MARKET]
+# Beyond this many requests about one market, its days are summed before they meet the scopes.
+MAX_DIRECT_REQUESTS = 32
+
+
+def period_sums(names: Iterable[str]) -> dict[str, str]:
+    """Aggregates of market rows, for names like ``curr_upd``, ``prev_revenue`` and ``window_upd``.
+
+    A sum is null if its period has no rows, which tells that apart from rows that sum to 0.
+    """
+    sums = {}
+    for name in names:
+        period, _, measure = name.partition("_")
+        sums[name] = filtered(f"sum(coalesce({measure}, 0) * copies)", None if period == "window" else f"is_{period}")
+    return sums
 
 
 class ReportBatch:
-    """The requests in ``tables.requests`` and the views of their markets that sections build on."""
+    """The requests in ``tables.requests`` and the views of their markets that sections build on.
+
+    Attributes:
+        arguments: The requests with their ``scope``, which is the id of the scope's first request.
+        requests: Only their ``request_id``, ``scope`` and ``brand``.
+        scopes: Each ``scope`` once, with its ``SCOPE_ARGUMENTS``.
+        subjects: The same, once for each ``brand`` requested in it.
+    """
 
     def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
         self.tables = tables
         self.options = options
         self.spark = tables.requests.sparkSession
-        scope = f"struct({', '.join(MARKET)}, as_of, period_start) AS scope"
-        self.requests = tables.requests.selectExpr("*", scope).drop(*MARKET, "as_of", "period_start")
         if options.equal_periods:
-            length = "datediff(scope.as_of, scope.period_start) + 1"
-            self._previous_start = self._window_start = f"date_sub(scope.period_start, {length})"
+            self._previous_start = self._window_start = "date_sub(period_start, datediff(as_of, period_start) + 1)"
         else:
-            self._previous_start = f"date_sub(scope.period_start, {options.previous_days})"
-            self._window_start = f"date_sub(scope.as_of, {options.lookback_days})"
+            self._previous_start = f"date_sub(period_start, {options.previous_days})"
+            self._window_start = f"date_sub(as_of, {options.lookback_days})"
+        self.in_window = f"crawl_date >= {self._window_start} AND crawl_date <= as_of"
+
+        self.arguments, self._extent = concurrently(self.spark, self._number_scopes, self._measure_extent)
+        self.requests = self.arguments.select("request_id", "scope", "brand")
+        self.scopes = self.arguments.where("request_id = scope").select("scope", *SCOPE_ARGUMENTS)
+        self.subjects = self.arguments.select("scope", "brand", *SCOPE_ARGUMENTS).distinct()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *more_tables: str) -> ReportBatch:
         """All stored requests, with the tables that make up markets and any others named."""
         return cls(Tables.read(spark, data_dir, "requests", *MARKET_TABLES, *more_tables))
 
-    @property
-    def in_window(self) -> str:
-        """The predicate that a row's ``scope`` sees its ``crawl_date``."""
-        return f"crawl_date BETWEEN {self._window_start} AND scope.as_of"
-
-    @cached_property
-    def scopes(self) -> DataFrame:
-        """The distinct values of ``scope``, with their market columns."""
-        return self.requests.select("scope").distinct().selectExpr("scope", *_SCOPE_MARKET)
-
-    @cached_property
-    def subjects(self) -> DataFrame:
-        """The distinct pairs of ``scope`` and ``brand``, with their market columns."""
-        return self.requests.select("scope", "brand").distinct().selectExpr("*", *_SCOPE_MARKET)
-
-    @cached_property
-    def observations(self) -> DataFrame:
-        """The observations between the first and the last day that any request sees.
-
-        The bounds are looked up first so that they reach the scan as constants and skip partitions.
-        """
-        first, last = self.requests.selectExpr(f"min({self._window_start})", "max(scope.as_of)").first()
-        return self.tables.observations.where(f"crawl_date BETWEEN {date_literal(first)} AND {date_literal(last)}")
-
     def listings(self, *attributes: str) -> DataFrame:
-        """The ``market_listings`` of every scope."""
-        return market_listings(self.tables, *attributes).join(self.scopes, MARKET).drop(*MARKET)
+        """The ``market_listings`` of every scope, with the columns of ``scopes``."""
+        return market_listings(self.tables, *attributes).join(self.scopes, MARKET)
 
     def own_listings(self, *attributes: str) -> DataFrame:
         """Like ``listings``, but only those of the brands requested in each scope."""
-        return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"]).drop(*MARKET)
+        return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"])
 
     def observe(self, listings: DataFrame) -> DataFrame:
-        """Pair rows that have a ``scope`` and a ``sku`` with the SKU's observations in the window."""
-        keyed = listings.selectExpr("*", "scope.client_id", "scope.channel_id")
-        return self._within_window(join_listings(self.observations, keyed))
+        """Pair each scope's listings with their observations in its window."""
+        return self._flag_periods(join_listings(self._observations(self._extent.window_start), listings))
+
+    def observe_current(self, listings: DataFrame) -> DataFrame:
+        """Like ``observe`` for the current period alone, which spares reading the earlier days."""
+        rows = join_listings(self._observations(self._extent.period_start), listings)
+        return self._flag_periods(rows.where("crawl_date >= period_start"))
 
     def summarize(self, listings: DataFrame, measures: Mapping[str, str]) -> DataFrame:
         """Add aggregates of their observations to distinct listings; unobserved ones drop out."""
-        return self.observe(listings).groupBy(*listings.columns).agg(*named(**measures))
+        identity = [column for column in listings.columns if column not in SCOPE_ARGUMENTS]
+        return self.observe(listings).groupBy(*identity).agg(*named(**measures))
 
-    def market_days(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
         """The ``daily_sales`` of the requested markets, by ``brand``, ``sub_category``, both or neither."""
-        attributes = [column for column in by if column != "brand"]
-        listings = market_listings(self.tables, *attributes).join(self.scopes, MARKET, "left_semi")
-        return daily_sales(join_listings(self.observations, listings), by, measures)
-
-    def in_scopes(self, market_days: DataFrame) -> DataFrame:
-        """Repeat rows that have a market and a ``crawl_date`` for every scope that sees them."""
-        return self._within_window(market_days.join(self.scopes, MARKET))
-
-    def sales(
-        self,
-        by: Sequence[str],
-        measures: Sequence[str],
-        daily: bool = False,
-        market_days: DataFrame | None = None,
-    ) -> DataFrame:
-        """Materialized sums of ``measures`` per scope, ``by`` columns and period.
-
-        With ``daily``, the current period has a row per ``crawl_date``. Observations are summed per
-        day before they meet the scopes, so overlapping requests don't multiply them; a caller that
-        already has these sums passes them as ``market_days``.
+        listings = market_listings(self.tables, *_catalog_columns(by)).join(self.scopes, MARKET, "left_semi")
+        return daily_sales(join_listings(self._observations(self._extent.window_start), listings), by, measures)
+
+    def sales(self, by: Sequence[str], sums: Sequence[str], market_days: DataFrame | None = None) -> DataFrame:
+        """The named ``period_sums`` per scope and ``by`` columns, materialized.
+
+        A caller that already has the ``market_days`` passes them, and no observation is read.
         """
+        if market_days is None and self._extent.busiest_market > MAX_DIRECT_REQUESTS:
+            market_days = self.market_days(by, dict.fromkeys(name.partition("_")[2] for name in sums))
         if market_days is None:
-            market_days = self.market_days(by, measures)
-        day = named(crawl_date="IF(is_curr, crawl_date, NULL)") if daily else []
-        sums = named(**{measure: total(measure) for measure in measures})
-        return materialize(self.in_scopes(market_days).groupBy("scope", *by, "is_curr", "is_prev", *day).agg(*sums))
+            rows = self.observe(self.listings(*_catalog_columns(by)))
+        else:
+            rows = self._flag_periods(market_days.selectExpr("*", "1 AS copies").join(self.scopes, MARKET))
+        return materialize(rows.groupBy("scope", *by).agg(*named(**period_sums(sums))))
+
+    def current_days(self, levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Sums per scope and current ``crawl_date``, materialized, for the charts.
+
+        A row's ``level`` is one of ``levels``: 'market', or the column it is split by, which is
+        'brand' or 'sub_category'.
+        """
+        splits = [level for level in levels if level != "market"]
+        day = ["scope", "crawl_date"]
+        level = "'market'"
+        for split in splits:
+            level = f"IF(grouping({split}) = 0, '{split}', {level})"
+        rows = self.observe_current(self.listings(*_catalog_columns(splits)))
+        groups = rows.groupingSets([[*day, name] if name in splits else day for name in levels], *day, *splits)
+        return materialize(groups.agg(*named(level=level, **{measure: market_total(measure) for measure in measures})))
 
     def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope."""
-        requests = self.requests.select("request_id", "scope")
-        return rows.join(requests, "scope").selectExpr("request_id", *columns)
+        return rows.join(self.requests.drop("brand"), "scope").selectExpr("request_id", *columns)
 
     def per_own_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope and its brand."""
-        requests = self.requests.select("request_id", "scope", "brand")
-        return rows.join(requests, ["scope", "brand"]).selectExpr("request_id", *columns)
-
-    def _within_window(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
+
+    def _number_scopes(self) -> DataFrame:
+        firsts = self.tables.requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))
+        return materialize(join_null_safe(self.tables.requests, firsts, SCOPE_ARGUMENTS))
+
+    def _measure_extent(self) -> Row:
+        """One row: the days that any request sees, and the most requests that one market has."""
+        dates = {"window_start": "min", "period_start": "min", "as_of": "max"}
+        bounds = named(**{column: f"{extreme}({column})" for column, extreme in dates.items()})
+        requests = self.tables.requests.selectExpr("*", f"{self._window_start} AS window_start")
+        markets = requests.groupBy(*MARKET).agg(*bounds, *named(requests="count(*)"))
+        return markets.agg(*bounds, *named(busiest_market="coalesce(max(requests), 0)")).first()
+
+    def _observations(self, since: date | None) -> DataFrame:
+        """The bounds are constants so that they reach the scan and skip partitions."""
+        first, last = date_literal(since), date_literal(self._extent.as_of)
+        return self.tables.observations.where(f"crawl_date BETWEEN {first} AND {last}")
+
+    def _flag_periods(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.in_window).selectExpr(
             "*",
-            "coalesce(crawl_date >= scope.period_start, false) AS is_curr",
-            f"coalesce(crawl_date >= {self._previous_start} AND crawl_date < scope.period_start, false) AS is_prev",
+            "coalesce(crawl_date >= period_start, false) AS is_curr",
+            f"coalesce(crawl_date >= {self._previous_start} AND crawl_date < period_start, false) AS is_prev",
         )
+
+
+def _catalog_columns(columns: Sequence[str]) -> list[str]:
+    return [column for column in columns if column != "brand"]

@@ -1,6 +1,6 @@
 """The first section: the brand against its whole category.
 
-``sales`` is a result of ``ReportBatch.sales`` that has ``brand`` and the measures in question.
+``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``current_days``.
 """
 
 from __future__ import annotations
@@ -9,72 +9,64 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import filtered, percent, total
+from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
-from shelflens.functions.text import json_text
-from shelflens.operators.nesting import Elements, nest
+from shelflens.operators.market import MARKET
+from shelflens.operators.nesting import Elements, nest_as_json
 from shelflens.operators.rivals import strongest_rivals
 from shelflens.plans.report.batch import ReportBatch
-from shelflens.plans.report.quality import QUALITY_FIELDS, brand_quality, listing_scores
+from shelflens.plans.report.quality import brand_quality, listing_scores
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
 
 UNITS, IMPRESSIONS = "upd", "overall_impressions"
-SHARE_MEASURES = ["revenue", UNITS, "paid_impressions", "organic_impressions"]
-SECTION_MEASURES = [*SHARE_MEASURES, IMPRESSIONS]
 
-# The report's share fields in order, with the period and measure of each.
+# The report's share fields in order, with the sum that each is a share of.
 MARKET_SHARE = {
-    "curr_ms_value": ("curr", "revenue"),
-    "prev_ms_value": ("prev", "revenue"),
-    "curr_ms_vol": ("curr", UNITS),
-    "prev_ms_vol": ("prev", UNITS),
+    "curr_ms_value": "curr_revenue",
+    "prev_ms_value": "prev_revenue",
+    "curr_ms_vol": "curr_upd",
+    "prev_ms_vol": "prev_upd",
 }
 SHARE_OF_VOICE = {
-    "curr_paid_sov": ("curr", "paid_impressions"),
-    "curr_org_sov": ("curr", "organic_impressions"),
-    "prev_paid_sov": ("prev", "paid_impressions"),
-    "prev_org_sov": ("prev", "organic_impressions"),
+    "curr_paid_sov": "curr_paid_impressions",
+    "curr_org_sov": "curr_organic_impressions",
+    "prev_paid_sov": "prev_paid_impressions",
+    "prev_org_sov": "prev_organic_impressions",
 }
+HEADLINE_SHARES = MARKET_SHARE | SHARE_OF_VOICE
+CATEGORY_SUMS = [*HEADLINE_SHARES.values(), f"window_{UNITS}", f"window_{IMPRESSIONS}"]
 
 # What the report calls a measure's daily sum for one brand and for the whole market.
 _DAILY_FIELDS = {UNITS: ("day_upd", "total_units"), IMPRESSIONS: ("day_impressions", "total_impressions")}
 
 
-def brand_shares(batch: ReportBatch, sales: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
+def brand_shares(batch: ReportBatch, sales: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per request with its brand's percentage of the market, for each of ``fields``.
 
     Listings without a brand count towards the market. A request without sales gets zeros.
     """
-
-    def sums(prefix: str, *group: str) -> DataFrame:
-        parts = {f"{prefix}_{field}": total(measure, f"is_{period}") for field, (period, measure) in fields.items()}
-        return sales.groupBy(*group).agg(*named(**parts))
-
-    return (
-        batch.requests.join(sums("own", "scope", "brand"), ["scope", "brand"], "left")
-        .join(sums("all", "scope"), "scope", "left")
-        .select("request_id", *named(**{field: percent(f"own_{field}", f"all_{field}") for field in fields}))
-    )
+    markets = sales.groupBy("scope").agg(*named(**{f"all_{name}": f"sum({name})" for name in fields.values()}))
+    shares = named(**{field: percent(name, f"all_{name}") for field, name in fields.items()})
+    with_sales = batch.requests.join(sales, ["scope", "brand"], "left").join(markets, "scope", "left")
+    return with_sales.select("request_id", *shares)
 
 
 def top_rivals(batch: ReportBatch, sales: DataFrame, measure: str) -> DataFrame:
     """Each request's strongest other brands over the whole window, with ``scope`` and ``ranks``."""
-    strengths = sales.groupBy("scope", "brand").agg(*named(strength=total(measure)))
+    strengths = sales.selectExpr("scope", "brand", f"window_{measure} AS strength")
     rivals = strongest_rivals(batch.requests, strengths, ["scope"], batch.options.rivals)
     return rivals.selectExpr("request_id", "scope", "rival AS brand", "ranks")
 
 
-def daily_trend(batch: ReportBatch, sales: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
+def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
     """Current daily sums of the brand and its rivals beside the market's; gaps are not filled."""
     brand_field, market_field = _DAILY_FIELDS[measure]
-    current = sales.where("is_curr")
-    brand_days = current.groupBy("scope", "brand", "crawl_date").agg(*named(**{brand_field: total(measure)}))
-    market_days = current.groupBy("scope", "crawl_date").agg(*named(**{market_field: total(measure)}))
+    brands = days.where("level = 'brand'").selectExpr("scope", "crawl_date", "brand", f"{measure} AS {brand_field}")
+    markets = days.where("level = 'market'").selectExpr("scope", "crawl_date", f"{measure} AS {market_field}")
     return (
-        _shown_brands(batch, rivals)
-        .join(brand_days, ["scope", "brand"])
-        .join(market_days, ["scope", "crawl_date"])
+        brands.join(_shown_brands(batch, rivals), ["scope", "brand"])
+        .join(markets, ["scope", "crawl_date"])
         .select("request_id", "crawl_date", "brand", brand_field, market_field)
     )
 
@@ -84,16 +76,13 @@ def brand_growth(batch: ReportBatch, sales: DataFrame, rivals: DataFrame) -> Dat
 
     A brand without rows in a period was not observed rather than not sold, so its change is 0.
     """
-    units = sales.groupBy("scope", "brand").agg(
-        *named(now=filtered(f"sum({UNITS})", "is_curr"), before=filtered(f"sum({UNITS})", "is_prev"))
-    )
-    figures = named(
-        current_upd="coalesce(now, 0)",
-        prev_upd="coalesce(before, 0)",
-        brand_change=percent("now - before", "before"),
+    return sales.join(_shown_brands(batch, rivals), ["scope", "brand"]).selectExpr(
+        "request_id",
+        "brand",
+        "coalesce(curr_upd, 0) AS current_upd",
+        "coalesce(prev_upd, 0) AS prev_upd",
+        f"{percent('curr_upd - prev_upd', 'prev_upd')} AS brand_change",
     )
-    shown = _shown_brands(batch, rivals).join(units, ["scope", "brand"])
-    return shown.select("request_id", "scope.category", "brand", *figures)
 
 
 def brand_waterfall(growth: DataFrame) -> DataFrame:
@@ -110,14 +99,14 @@ def brand_waterfall(growth: DataFrame) -> DataFrame:
 
 
 def _shown_brands(batch: ReportBatch, rivals: DataFrame) -> DataFrame:
-    columns = ["request_id", "scope", "brand"]
-    return rivals.select(*columns).unionByName(batch.requests.select(*columns))
+    return rivals.drop("ranks").unionByName(batch.requests)
 
 
-def category_arrays(batch: ReportBatch, sales: DataFrame, scores: DataFrame) -> dict[str, Elements]:
+def category_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
     """The section's eight arrays, under the names and in the order that its readers expect."""
-    unit_rivals, voice_rivals = concurrently(
+    shares, by_units, by_voice = concurrently(
         batch.spark,
+        lambda: materialize(brand_shares(batch, sales, HEADLINE_SHARES)),
         lambda: materialize(top_rivals(batch, sales, UNITS)),
         lambda: materialize(top_rivals(batch, sales, IMPRESSIONS)),
     )
@@ -126,84 +115,105 @@ def category_arrays(batch: ReportBatch, sales: DataFrame, scores: DataFrame) ->
         return Elements(rows, [column for column in rows.columns if column not in ("request_id", "scope")], order)
 
     return {
-        "sec1_ms_discreet_values": whole(brand_shares(batch, sales, MARKET_SHARE)),
-        "sec1_sov_discreet_values": whole(brand_shares(batch, sales, SHARE_OF_VOICE)),
-        "sec1_ms_top_brand_ranks": whole(unit_rivals, "ranks", "brand"),
-        "sec1_ms_date_wise_brands": whole(daily_trend(batch, sales, unit_rivals, UNITS), "crawl_date", "brand"),
-        "sec1_sov_top_brand_ranks": whole(voice_rivals, "ranks", "brand"),
-        "sec1_sov_date_wise_brands": whole(daily_trend(batch, sales, voice_rivals, IMPRESSIONS), "crawl_date", "brand"),
-        "category_waterfall_data": whole(brand_waterfall(brand_growth(batch, sales, unit_rivals)), "brand"),
-        "section3_cte_dq_data": Elements(brand_quality(batch, scores), list(QUALITY_FIELDS)),
+        "sec1_ms_discreet_values": Elements(shares, list(MARKET_SHARE)),
+        "sec1_sov_discreet_values": Elements(shares, list(SHARE_OF_VOICE)),
+        "sec1_ms_top_brand_ranks": whole(by_units, "ranks", "brand"),
+        "sec1_ms_date_wise_brands": whole(daily_trend(batch, days, by_units, UNITS), "crawl_date", "brand"),
+        "sec1_sov_top_brand_ranks": whole(by_voice, "ranks", "brand"),
+        "sec1_sov_date_wise_brands": whole(daily_trend(batch, days, by_voice, IMPRESSIONS), "crawl_date", "brand"),
+        "category_waterfall_data": whole(brand_waterfall(brand_growth(batch, sales, by_units)), "brand"),
+        "section3_cte_dq_data": whole(brand_quality(batch, scores)),
     }
 
 
+def category_section(batch: ReportBatch) -> DataFrame:
+    """The section on its own: one row per request, one JSON array per column."""
+    sales, days, scores = concurrently(
+        batch.spark,
+        lambda: batch.sales(["brand"], CATEGORY_SUMS),
+        lambda: batch.current_days(["market", "brand"], [UNITS, IMPRESSIONS]),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return nest_as_json(batch.requests, "request_id", category_arrays(batch, sales, days, scores))
+
+
+def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
+    requests = batch.arguments.drop("brand")
+    days = batch.market_days(by, [UNITS, IMPRESSIONS]).join(requests, MARKET).where(batch.in_window)
+    return days.selectExpr("request_id", "crawl_date", *by, *columns)
+
+
+def _trend(batch: ReportBatch, measure: str) -> DataFrame:
+    rivals, days = concurrently(
+        batch.spark,
+        lambda: top_rivals(batch, batch.sales(["brand"], [f"window_{measure}"]), measure),
+        lambda: batch.current_days(["market", "brand"], [measure]),
+    )
+    return daily_trend(batch, days, rivals, measure)
+
+
+def _growth(batch: ReportBatch) -> DataFrame:
+    sales = batch.sales(["brand"], ["curr_upd", "prev_upd", "window_upd"])
+    return brand_growth(batch, sales, top_rivals(batch, sales, UNITS))
+
+
 def run_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and impressions of each report's whole market."""
     batch = ReportBatch.read(spark, data_dir)
-    days = batch.in_scopes(batch.market_days([], [UNITS, IMPRESSIONS]))
-    return batch.per_request(days, "crawl_date", f"{UNITS} AS total_units", f"{IMPRESSIONS} AS total_impressions")
+    return _window_days(batch, [], f"{UNITS} AS total_units", f"{IMPRESSIONS} AS total_impressions")
 
 
 def run_brand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and impressions of every brand in each report's market."""
     batch = ReportBatch.read(spark, data_dir)
-    days = batch.in_scopes(batch.market_days(["brand"], [UNITS, IMPRESSIONS]))
-    return batch.per_request(days, "crawl_date", "brand", f"{UNITS} AS day_upd", f"{IMPRESSIONS} AS day_impressions")
+    return _window_days(batch, ["brand"], f"{UNITS} AS day_upd", f"{IMPRESSIONS} AS day_impressions")
 
 
 def run_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's share of its category by revenue and by units, in both periods."""
     batch = ReportBatch.read(spark, data_dir)
-    return brand_shares(batch, batch.sales(["brand"], ["revenue", UNITS]), MARKET_SHARE)
+    return brand_shares(batch, batch.sales(["brand"], list(MARKET_SHARE.values())), MARKET_SHARE)
 
 
 def run_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's share of its category's paid and organic impressions, in both periods."""
     batch = ReportBatch.read(spark, data_dir)
-    return brand_shares(batch, batch.sales(["brand"], ["paid_impressions", "organic_impressions"]), SHARE_OF_VOICE)
+    return brand_shares(batch, batch.sales(["brand"], list(SHARE_OF_VOICE.values())), SHARE_OF_VOICE)
 
 
 def run_top_rivals_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's three strongest rivals by units, ties kept."""
     batch = ReportBatch.read(spark, data_dir)
-    return top_rivals(batch, batch.sales(["brand"], [UNITS]), UNITS).drop("scope")
+    return top_rivals(batch, batch.sales(["brand"], [f"window_{UNITS}"]), UNITS).drop("scope")
 
 
 def run_top_rivals_by_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's three strongest rivals by impressions, ties kept."""
     batch = ReportBatch.read(spark, data_dir)
-    return top_rivals(batch, batch.sales(["brand"], [IMPRESSIONS]), IMPRESSIONS).drop("scope")
+    return top_rivals(batch, batch.sales(["brand"], [f"window_{IMPRESSIONS}"]), IMPRESSIONS).drop("scope")
 
 
 def run_units_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of the brand and its rivals beside the market's."""
-    batch = ReportBatch.read(spark, data_dir)
-    sales = batch.sales(["brand"], [UNITS], daily=True)
-    return daily_trend(batch, sales, top_rivals(batch, sales, UNITS), UNITS)
+    return _trend(ReportBatch.read(spark, data_dir), UNITS)
 
 
 def run_impressions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily impressions of the brand and its rivals beside the market's."""
-    batch = ReportBatch.read(spark, data_dir)
-    sales = batch.sales(["brand"], [IMPRESSIONS], daily=True)
-    return daily_trend(batch, sales, top_rivals(batch, sales, IMPRESSIONS), IMPRESSIONS)
+    return _trend(ReportBatch.read(spark, data_dir), IMPRESSIONS)
 
 
 def run_brand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit growth of the brand and its rivals against the previous period."""
     batch = ReportBatch.read(spark, data_dir)
-    sales = batch.sales(["brand"], [UNITS])
-    return brand_growth(batch, sales, top_rivals(batch, sales, UNITS))
+    return batch.arguments.select("request_id", "category").join(_growth(batch), "request_id")
 
 
 def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of the brand and its rivals as steps of a waterfall chart."""
-    return brand_waterfall(run_brand_growth(spark, data_dir))
+    return brand_waterfall(_growth(ReportBatch.read(spark, data_dir)))
 
 
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first section of each report, one JSON array per column."""
-    batch = ReportBatch.read(spark, data_dir)
-    arrays = category_arrays(batch, batch.sales(["brand"], SECTION_MEASURES, daily=True), listing_scores(batch))
-    section = nest(batch.requests, "request_id", arrays)
-    return section.select("request_id", *named(**{name: json_text(name) for name in arrays}))
+    """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
+    return category_section(ReportBatch.read(spark, data_dir))

@@ -13,12 +13,12 @@ from shelflens.functions.dates import date_literal
 from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.batch import ReportBatch
-from shelflens.plans.report.category import SECTION_MEASURES, category_arrays
+from shelflens.plans.report.batch import ReportBatch, period_sums
+from shelflens.plans.report.category import CATEGORY_SUMS, IMPRESSIONS, UNITS, category_arrays
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.plans.report.product import RANK_SUMS, listing_totals, product_arrays
 from shelflens.plans.report.quality import IMPRESSION_SUMS, SCORE_MEANS
-from shelflens.plans.report.subcategory import subcategory_arrays
+from shelflens.plans.report.subcategory import SUBCATEGORY_SUMS, subcategory_arrays
 from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_clients
@@ -32,33 +32,38 @@ BODY = ["section_1", "section_2", "section_3", "channel_details"]
 def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One nested report per row of ``tables.requests``: ``request_id``, ``HEADER`` and ``BODY``.
 
-    Observations are read three times, each time for other columns: daily sums for the shares and
-    charts, per-listing sums for ranks and quality, and the details of the top products. The fifteen
-    arrays derive from those much smaller tables.
+    Observations are read three times, each time for other columns or days: for one row of totals
+    per listing, for the current period's charts, and for the details of the top products. The
+    fifteen arrays derive from those much smaller tables.
     """
-    require_unique_clients(tables.clients)
-    batch = ReportBatch(tables, options)
-    sales, totals = concurrently(
-        batch.spark,
-        lambda: batch.sales(["sub_category", "brand"], SECTION_MEASURES, daily=True),
-        lambda: listing_totals(batch, RANK_SUMS | IMPRESSION_SUMS | SCORE_MEANS, "sub_category"),
+    spark = tables.requests.sparkSession
+    batch, _ = concurrently(spark, lambda: ReportBatch(tables, options), lambda: require_unique_clients(tables.clients))
+    measures = period_sums(CATEGORY_SUMS + SUBCATEGORY_SUMS) | RANK_SUMS | IMPRESSION_SUMS | SCORE_MEANS
+    totals, days = concurrently(
+        spark,
+        lambda: listing_totals(batch, measures, "sub_category"),
+        lambda: batch.current_days(["market", "brand", "sub_category"], [UNITS, IMPRESSIONS]),
     )
+
+    def sales(by: list[str], sums: list[str]) -> DataFrame:
+        return materialize(totals.groupBy("scope", *by).agg(*named(**{name: f"sum({name})" for name in sums})))
+
     category, subcategory, product = concurrently(
-        batch.spark,
-        lambda: category_arrays(batch, sales, totals),
-        lambda: subcategory_arrays(batch, sales, totals),
+        spark,
+        lambda: category_arrays(batch, sales(["brand"], CATEGORY_SUMS), days, totals),
+        lambda: subcategory_arrays(batch, sales(["sub_category", "brand"], SUBCATEGORY_SUMS), days, totals),
         lambda: product_arrays(batch, totals),
     )
-    channels = batch.requests.join(tables.channels, F.expr("scope.channel_id = id"))
+    channels = batch.arguments.join(tables.channels, F.expr("channel_id = id"))
     arrays = category | subcategory | product | {"channel_details": Elements(channels, ["id", "name"], ["name"])}
     generated_at = F.lit(options.generated_at or datetime.now(timezone.utc))
-    return nest(batch.requests, "request_id", arrays).select(
+    return nest(batch.arguments, "request_id", arrays).select(
         "request_id",
-        "scope.client_id",
+        "client_id",
         generated_at.alias("report_generated_at"),
         *named(
-            data_start_date="scope.as_of",
-            data_end_date="scope.period_start",
+            data_start_date="as_of",
+            data_end_date="period_start",
             section_1=f"struct({', '.join(category)})",
             section_2=f"struct({', '.join(subcategory)})",
             section_3=f"struct({', '.join(product)})",

@@ -48,13 +48,12 @@ def seller_class(batch: ReportBatch) -> DataFrame:
 
 def _request_rows(batch: ReportBatch) -> DataFrame:
     """Requests are attached to the catalog first, so observations are shuffled once, by listing."""
-    requests = batch.requests.selectExpr("request_id", "scope", *(f"scope.{column}" for column in MARKET))
     catalog = (
         branded_catalog(batch.tables)
         .withColumnRenamed("category", "stored_category")
         .selectExpr("*", "lower(stored_category) AS category")
     )
-    return batch.observe(catalog.join(requests, MARKET).drop(*MARKET))
+    return batch.observe(catalog.join(batch.arguments.drop("brand"), MARKET))
 
 
 def competitor_set(tables: Tables) -> DataFrame:

@@ -19,7 +19,7 @@ from shelflens.operators.market import in_client_country, market_total
 from shelflens.operators.nesting import Elements
 from shelflens.operators.ranking import rank_all, top_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.plans.report.batch import PERIODS, ReportBatch
+from shelflens.plans.report.batch import PERIODS, SCOPE_ARGUMENTS, ReportBatch
 from shelflens.plans.report.quality import IMPRESSION_SUMS
 from shelflens.sources.workspace import materialize
 
@@ -29,7 +29,7 @@ _OWN_ROW_TYPE = "S"  # marks a product's own row in its peer list
 # Only days on which the marketplace ranked a product count towards its rank here.
 RANK_SUMS = {
     "is_ranked": "bool_or(bsr_2 IS NOT NULL)",
-    **{f"{period}_upd": market_total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
+    **{f"{period}_ranked_upd": market_total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
 }
 
 # Means, rates and maxima don't change when all of a SKU's rows repeat, so these ignore copies.
@@ -44,8 +44,8 @@ OUT_OF_STOCK = {
     for period in PERIODS
 }
 REVIEWS = {
-    "latest_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = scope.as_of"),
-    "prev_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = date_sub(scope.period_start, 1)"),
+    "latest_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = as_of"),
+    "prev_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = date_sub(period_start, 1)"),
 }
 # An observation counts once per market row it gives, and per place its SKU holds among the top.
 BUYBOX = {
@@ -68,7 +68,7 @@ def sales_ranks(totals: DataFrame) -> DataFrame:
     products = (
         totals.where("is_ranked")
         .groupBy("scope", *identity)
-        .agg(*named(curr_upd=total("curr_upd"), prev_upd=total("prev_upd")))
+        .agg(*named(curr_upd=total("curr_ranked_upd"), prev_upd=total("prev_ranked_upd")))
     )
     ties = [F.asc_nulls_last(column) for column in identity]
     return rank_all(products, ["scope"], {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS})
@@ -95,8 +95,9 @@ def top_products(batch: ReportBatch, totals: DataFrame) -> DataFrame:
     return top_rows(addressed, ["scope", "brand"], "curr_bsr, sku_url", batch.options.products).drop("place")
 
 
-def _places(top: DataFrame) -> DataFrame:
-    return top.groupBy(*_PRODUCT).agg(*named(places="count(*)"))
+def _places(batch: ReportBatch, top: DataFrame) -> DataFrame:
+    """Each top SKU once, with the number of ``places`` it holds and the arguments of its scope."""
+    return top.groupBy(*_PRODUCT).agg(*named(places="count(*)")).join(batch.scopes, "scope")
 
 
 def peer_impressions(batch: ReportBatch, top: DataFrame, totals: DataFrame) -> DataFrame:
@@ -106,13 +107,8 @@ def peer_impressions(batch: ReportBatch, top: DataFrame, totals: DataFrame) -> D
     out, and repeated entries and places multiply the sums.
     """
     list_key = ["client_id", "channel_id", "year", "month", "asin"]
-    wanted = _places(top).selectExpr(
-        "*",
-        "scope.client_id",
-        "scope.channel_id",
-        "year(scope.period_start) AS year",
-        "month(scope.period_start) AS month",
-        "sku AS asin",
+    wanted = _places(batch, top).select(
+        "*", *named(year="year(period_start)", month="month(period_start)", asin="sku")
     )
     entries = (
         in_client_country(batch.tables.peers.join(wanted, list_key), batch.tables.clients)
@@ -148,14 +144,14 @@ def top_product_figures(
 ) -> DataFrame:
     """Aggregate the observations of the top products alone, under any brand or title."""
     copies = totals.groupBy("scope", "sku").agg(*named(copies="sum(copies)"))
-    rows = with_seller(batch.observe(_places(top).join(copies, ["scope", "sku"])))
+    rows = with_seller(batch.observe(_places(batch, top).join(copies, ["scope", "sku"])))
     rows = with_authorization(rows, authorized_sellers(batch.tables.sellers))
     return rows.groupBy(*_PRODUCT).agg(*named(**figures))
 
 
 def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> DataFrame:
     """Figures that ignore copies, for every product in each request's market."""
-    products = batch.listings().select("scope", "sku").distinct()
+    products = batch.listings().select("scope", "sku", *SCOPE_ARGUMENTS).distinct()
     return batch.per_request(batch.summarize(products, figures), "sku", *figures)
 
 
@@ -170,7 +166,7 @@ def product_scorecard(batch: ReportBatch, totals: DataFrame) -> DataFrame:
 
 def product_arrays(batch: ReportBatch, totals: DataFrame) -> dict[str, Elements]:
     """The section's one array."""
-    cards = product_scorecard(batch, totals)
+    cards = materialize(product_scorecard(batch, totals))
     return {"top_products": Elements(cards, SCORECARD_FIELDS, order=["curr_bsr", "sku_url", *IMPRESSION_SUMS])}
 
 

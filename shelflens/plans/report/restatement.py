@@ -24,10 +24,9 @@ def shares_by_arrival(batch: ReportBatch) -> DataFrame:
     first request are late for nobody, so they are summed without their load times; only the few
     others are kept apart to be compared with each request.
     """
-    first_requests = batch.requests.groupBy("scope").agg(*named(first_request="min(requested_at)"))
+    first_requests = batch.arguments.groupBy("scope").agg(*named(first_request="min(requested_at)"))
     arrivals = materialize(
-        batch.observe(batch.listings().join(first_requests, "scope"))
-        .where("is_curr")
+        batch.observe_current(batch.listings().join(first_requests, "scope"))
         .groupBy("scope", "brand", *named(arrived_at="IF(loaded_at > first_request, loaded_at, NULL)"))
         .agg(*named(row_count="sum(copies)", **{measure: market_total(measure) for measure in _SHARES.values()}))
     )
@@ -40,7 +39,7 @@ def shares_by_arrival(batch: ReportBatch) -> DataFrame:
         loads = arrivals.groupBy(*on, "arrived_at").agg(
             *named(**{column: total(column) for column in ("row_count", *_SHARES.values())})
         )
-        return batch.requests.join(loads, on, "left").groupBy("request_id").agg(*named(**figures))
+        return batch.arguments.join(loads, on, "left").groupBy("request_id").agg(*named(**figures))
 
     shares = named(**{share: percent(f"own_{share}", f"all_{share}") for share in _FIRST + _FINAL})
     both = sums("all", ["scope"]).join(sums("own", ["scope", "brand"]), "request_id")

@@ -1,6 +1,6 @@
 """The second section: the sub-categories in which the brand sells most.
 
-``sales`` is a result of ``ReportBatch.sales`` by ``sub_category`` and ``brand`` that has units.
+``sales`` is a result of ``subcategory_sales``, and ``top`` one of ``top_subcategories``.
 Sub-categories are taken as stored. Null is one too and can take a top place, but nothing further
 is reported about it.
 """
@@ -9,103 +9,99 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import percent, total
+from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
-from shelflens.functions.text import json_text
 from shelflens.operators.joins import join_null_safe, with_group_totals
-from shelflens.operators.nesting import Elements, nest
+from shelflens.operators.nesting import Elements, nest_as_json
 from shelflens.operators.ranking import top_levels, top_rows
-from shelflens.plans.report.batch import ReportBatch
-from shelflens.plans.report.category import UNITS, brand_shares
+from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.quality import QUALITY_FIELDS, listing_scores, weighted_quality
+from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
 
+SUBCATEGORY_SUMS = ["curr_upd", "prev_upd"]
 
-def subcategory_sales(batch: ReportBatch, daily: bool = False) -> DataFrame:
-    """The smallest ``sales`` table that this section works from."""
-    return batch.sales(["sub_category", "brand"], [UNITS], daily)
+_SHELF = ["scope", "sub_category"]
+_WATERFALL_FIELDS = ["cat_curr_value", "cat_prev_value", "sub_category", "subcat_curr_value", "subcat_prev_value"]
+
+
+def subcategory_sales(batch: ReportBatch) -> DataFrame:
+    """Units of both periods per scope, sub-category and brand."""
+    return batch.sales(["sub_category", "brand"], SUBCATEGORY_SUMS)
 
 
 def subcategory_units(batch: ReportBatch, sales: DataFrame) -> DataFrame:
-    """Units of the request's brand (``own_``) and of all brands (``all_``) in each sub-category.
+    """One row per request and sub-category of its market, with these columns for both periods.
 
-    ``has_curr`` and ``has_prev`` tell a period without rows from one that sums to 0.
+    ``own_curr`` and ``all_curr`` are the units of the request's brand and of all brands; the second
+    is null without rows. ``subcat_curr_value`` is the brand's share of the sub-category, and
+    ``cat_curr_value`` its share of the whole market.
     """
-    curr, prev = total(UNITS, "is_curr"), total(UNITS, "is_prev")
-    own = sales.groupBy("scope", "sub_category", "brand").agg(*named(own_curr=curr, own_prev=prev))
-    market = sales.groupBy("scope", "sub_category").agg(
-        *named(all_curr=curr, all_prev=prev, has_curr="bool_or(is_curr)", has_prev="bool_or(is_prev)")
-    )
-    cells = batch.requests.select("request_id", "scope", "brand").join(market, "scope")
-    cells = join_null_safe(cells, own.where("brand IS NOT NULL"), ["scope", "sub_category", "brand"], "left")
-    return cells.fillna({"own_curr": 0, "own_prev": 0})
+    shelves = sales.groupBy(*_SHELF).agg(*named(all_curr="sum(curr_upd)", all_prev="sum(prev_upd)"))
+    own = sales.where("brand IS NOT NULL")
+    units = join_null_safe(batch.requests.join(shelves, "scope"), own, [*_SHELF, "brand"], "left")
+    figures = {}
+    for period in PERIODS:
+        ours, everyones = f"{period}_upd", f"all_{period}"
+        figures[f"own_{period}"] = f"coalesce({ours}, 0)"
+        figures[f"subcat_{period}_value"] = percent(ours, everyones)
+        figures[f"cat_{period}_value"] = percent(market_sum(ours), market_sum(everyones))
+    return units.select("*", *named(**figures)).drop(*SUBCATEGORY_SUMS)
 
 
-def top_subcategories(batch: ReportBatch, sales: DataFrame) -> DataFrame:
-    """The ``subcategory_units`` rows with most current own units, even none, and the shares there."""
-    order = "own_curr DESC, sub_category NULLS LAST"
-    top = top_rows(subcategory_units(batch, sales), ["request_id"], order, batch.options.subcategories)
-    return _with_shares(top)
+def market_sum(column: str) -> str:
+    """A column of ``subcategory_units`` summed over the few sub-categories of the row's request."""
+    return f"sum({column}) OVER (PARTITION BY request_id)"
 
 
-def _with_shares(units: DataFrame) -> DataFrame:
-    shares = named(subcat_curr_value=percent("own_curr", "all_curr"), subcat_prev_value=percent("own_prev", "all_prev"))
-    return units.select("*", *shares)
+def top_subcategories(batch: ReportBatch, sales: DataFrame) -> DataFrame:
+    """The ``subcategory_units`` rows with most current own units, even none, numbered in ``place``."""
+    order = "own_curr DESC, sub_category NULLS LAST"
+    return top_rows(subcategory_units(batch, sales), ["request_id"], order, batch.options.subcategories)
 
 
-def subcategory_daily(top: DataFrame, sales: DataFrame) -> DataFrame:
+def subcategory_daily(top: DataFrame, days: DataFrame) -> DataFrame:
     """Current daily units of all brands in the top sub-categories; gaps are not filled."""
-    days = sales.where("is_curr").groupBy("scope", "sub_category", "crawl_date").agg(*named(day_upd=total(UNITS)))
-    return _in_top(top, days, "crawl_date", "day_upd")
+    return _in_top(top, days.where("level = 'sub_category'"), "crawl_date", "upd AS day_upd")
 
 
 def subcategory_brand_share(top: DataFrame, sales: DataFrame) -> DataFrame:
     """Current units and share of every brand, null included, in the top sub-categories."""
-    return _in_top(top, _current_shares(sales), "brand", "brand_vol", "sub_cat_vol", "sub_cat_brand_percent")
+    columns = ["brand", "curr_upd AS brand_vol", "sub_cat_vol", "sub_cat_brand_percent"]
+    return _in_top(top, _current_shares(sales), *columns)
 
 
 def subcategory_leaders(batch: ReportBatch, top: DataFrame, sales: DataFrame) -> DataFrame:
     """The leading brands of the top sub-categories. Brands tie on the share as it is shown."""
-    group = ["scope", "sub_category"]
-    leaders = top_levels(_current_shares(sales), group, "sub_cat_brand_percent DESC", batch.options.leaders)
+    leaders = top_levels(_current_shares(sales), _SHELF, "sub_cat_brand_percent DESC", batch.options.leaders)
     return _in_top(top, leaders, "brand", "sub_cat_brand_percent", "CAST(level AS BIGINT) AS brand_rank")
 
 
 def _current_shares(sales: DataFrame) -> DataFrame:
-    brands = sales.where("is_curr").groupBy("scope", "sub_category", "brand").agg(*named(brand_vol=total(UNITS)))
-    brands = with_group_totals(brands, ["scope", "sub_category"], sub_cat_vol="sum(brand_vol)")
-    return brands.select("*", *named(sub_cat_brand_percent=percent("brand_vol", "sub_cat_vol")))
+    brands = with_group_totals(sales.where("curr_upd IS NOT NULL"), _SHELF, sub_cat_vol="sum(curr_upd)")
+    return brands.select("*", *named(sub_cat_brand_percent=percent("curr_upd", "sub_cat_vol")))
 
 
 def _in_top(top: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    places = top.select("request_id", "scope", "sub_category")
-    return rows.join(places, ["scope", "sub_category"]).selectExpr("request_id", "sub_category", *columns)
+    return rows.join(top.select("request_id", *_SHELF), _SHELF).selectExpr("request_id", "sub_category", *columns)
 
 
-def subcategory_waterfall(batch: ReportBatch, top: DataFrame, sales: DataFrame) -> DataFrame:
+def subcategory_waterfall(top: DataFrame) -> DataFrame:
     """Unit shares in the top sub-categories that have current rows, beside those of the category."""
-    category = brand_shares(batch, sales, {"cat_curr_value": ("curr", UNITS), "cat_prev_value": ("prev", UNITS)})
-    steps = top.where("has_curr AND sub_category IS NOT NULL").select(
-        "request_id", "sub_category", "subcat_curr_value", "subcat_prev_value"
-    )
-    return category.join(steps, "request_id")
+    return top.where("all_curr IS NOT NULL AND sub_category IS NOT NULL").select("request_id", *_WATERFALL_FIELDS)
 
 
 def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
     """The brand's quality fields in the top sub-categories where it has listings."""
-    quality = top.join(weighted_quality(scores, "sub_category"), ["scope", "brand", "sub_category"])
+    quality = top.join(weighted_quality(scores, "sub_category"), [*_SHELF, "brand"])
     return quality.select("request_id", "sub_category", *QUALITY_FIELDS)
 
 
-def subcategory_arrays(batch: ReportBatch, sales: DataFrame, scores: DataFrame) -> dict[str, Elements]:
+def subcategory_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
     """The section's five arrays, under the names and in the order that its readers expect."""
     top = materialize(top_subcategories(batch, sales))
     return {
-        "subcat_waterfall_data": Elements(
-            subcategory_waterfall(batch, top, sales),
-            fields=["cat_curr_value", "cat_prev_value", "sub_category", "subcat_curr_value", "subcat_prev_value"],
-            order=["sub_category"],
-        ),
+        "subcat_waterfall_data": Elements(subcategory_waterfall(top), _WATERFALL_FIELDS, order=["sub_category"]),
         "section2_subcat_firstbox": Elements(
             top,
             fields=[
@@ -116,7 +112,7 @@ def subcategory_arrays(batch: ReportBatch, sales: DataFrame, scores: DataFrame)
             order=["place"],
         ),
         "section2_subcat_firstbox_datechart": Elements(
-            subcategory_daily(top, sales),
+            subcategory_daily(top, days),
             fields=["sub_category", "crawl_date", "day_upd"],
             order=["sub_category", "crawl_date"],
         ),
@@ -133,11 +129,22 @@ def subcategory_arrays(batch: ReportBatch, sales: DataFrame, scores: DataFrame)
     }
 
 
+def subcategory_section(batch: ReportBatch) -> DataFrame:
+    """The section on its own: one row per request, one JSON array per column."""
+    sales, days, scores = concurrently(
+        batch.spark,
+        lambda: subcategory_sales(batch),
+        lambda: batch.current_days(["sub_category"], ["upd"]),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return nest_as_json(batch.requests, "request_id", subcategory_arrays(batch, sales, days, scores))
+
+
 def run_subcategory_unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's unit share within every sub-category, in both periods."""
     batch = ReportBatch.read(spark, data_dir)
-    shares = _with_shares(subcategory_units(batch, subcategory_sales(batch)))
-    return shares.select("request_id", "sub_category", "subcat_curr_value", "subcat_prev_value")
+    units = subcategory_units(batch, subcategory_sales(batch))
+    return units.select("request_id", "sub_category", "subcat_curr_value", "subcat_prev_value")
 
 
 def run_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +156,17 @@ def run_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
         "own_curr AS curr_vol",
         "subcat_curr_value AS curr_ms_share",
         "subcat_prev_value AS prev_ms_share",
-        "all_curr AS total_subcat_upd",
+        "coalesce(all_curr, 0) AS total_subcat_upd",
     )
 
 
 def run_subcategory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of all brands in the brand's top sub-categories."""
     batch = ReportBatch.read(spark, data_dir)
-    sales = subcategory_sales(batch, daily=True)
-    return subcategory_daily(top_subcategories(batch, sales), sales)
+    sales, days = concurrently(
+        spark, lambda: subcategory_sales(batch), lambda: batch.current_days(["sub_category"], ["upd"])
+    )
+    return subcategory_daily(top_subcategories(batch, sales), days)
 
 
 def run_subcategory_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,19 +186,16 @@ def run_subcategory_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's unit share in its top sub-categories beside its share of the category."""
     batch = ReportBatch.read(spark, data_dir)
-    sales = subcategory_sales(batch)
-    return subcategory_waterfall(batch, top_subcategories(batch, sales), sales)
+    return subcategory_waterfall(top_subcategories(batch, subcategory_sales(batch)))
 
 
 def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's five listing-quality scores in each of its top sub-categories."""
     batch = ReportBatch.read(spark, data_dir)
-    return subcategory_quality(top_subcategories(batch, subcategory_sales(batch)), listing_scores(batch))
+    sales, scores = concurrently(spark, lambda: subcategory_sales(batch), lambda: materialize(listing_scores(batch)))
+    return subcategory_quality(top_subcategories(batch, sales), scores)
 
 
 def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second section of each report, one JSON array per column."""
-    batch = ReportBatch.read(spark, data_dir)
-    arrays = subcategory_arrays(batch, subcategory_sales(batch, daily=True), listing_scores(batch))
-    section = nest(batch.requests, "request_id", arrays)
-    return section.select("request_id", *named(**{name: json_text(name) for name in arrays}))
+    """The second section of each report: the top sub-categories with shares, leaders and quality."""
+    return subcategory_section(ReportBatch.read(spark, data_dir))

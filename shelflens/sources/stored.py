@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelflens.functions.dates import among_dates, monday_of, week_start
 from shelflens.operators.ranking import top_levels
 
 _SNAPSHOT = "+snapshot"  # quoting keeps "+" out of the labels that callers choose
@@ -116,6 +118,25 @@ class StoredTable:
         return reader.load([f"{self.path}/{folder}" for folder in folders]).selectExpr(*schema.names)
 
 
+class DatedTable(StoredTable):
+    """A growing table that is read a few values of ``crawl_date`` at a time.
+
+    It is divided by week, since frequent commits would leave too many small files per day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, week date", "week")
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        rows = super().read()
+        if days is not None:
+            rows = rows.where(among_dates("week", map(monday_of, days))).where(among_dates("crawl_date", days))
+        return rows.drop("week")
+
+    def _write(self, rows: DataFrame, quoted_label: str) -> str:
+        return super()._write(rows.selectExpr("*", f"{week_start('crawl_date')} AS week"), quoted_label)
+
+
 class PartitionedTable(StoredTable):
     """A table in which a commit replaces the partitions it has rows for and leaves the others."""
 

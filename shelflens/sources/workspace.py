@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,14 @@ _SETTING = "spark.checkpoint.dir"
 def workspace(spark: SparkSession) -> str:
     """This application's working folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    shared, in_use = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if shared:
+        if in_use is None or urlparse(shared).path.strip("./") not in in_use:
+            context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shelflens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelflens-"))
     return context.getCheckpointDir()
 
 

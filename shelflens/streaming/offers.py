@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
-from shelflens.functions.dates import among_dates
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, listing_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.sources.stored import KeyedTable, StoredTable
+from shelflens.sources.stored import DatedTable, KeyedTable
 from shelflens.sources.streams import replay_table
 from shelflens.sources.tables import PEER_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -32,7 +31,7 @@ class UnauthorizedBuybox(StreamingJob):
         schema = f"{_SHOP_DAY_COLUMNS}, wins bigint, unauthorized_wins bigint, unauthorized_percent decimal(15,2)"
         super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, _SHOP_DAY))
         win_schema = f"{_SHOP_DAY_COLUMNS}, sku string, seller string, is_authorized boolean"
-        self.wins = StoredTable(spark, f"{folder}/wins", win_schema, partition_by="crawl_date")
+        self.wins = DatedTable(spark, f"{folder}/wins", win_schema)
         self._authorized = materialize(authorized_sellers(tables.sellers))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -45,8 +44,7 @@ class UnauthorizedBuybox(StreamingJob):
             wins="count(*)", unauthorized_wins=unauthorized, unauthorized_percent=percent(unauthorized, "count(*)")
         )
         self.table.commit(
-            self.wins.read()
-            .where(among_dates("crawl_date", distinct_days(arrived)))
+            self.wins.read(distinct_days(arrived))
             .join(arrived.select(*_SHOP_DAY).distinct(), _SHOP_DAY, "left_semi")
             .groupBy(*LISTING_DAY, "seller")
             .agg(*named(is_authorized="bool_or(is_authorized)"))
@@ -64,9 +62,9 @@ class PeerUndercuts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, max_percent: int = 75) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, sku string, peer_sku string"
-        super().__init__(folder, StoredTable(spark, f"{folder}/alerts", schema, partition_by="crawl_date"))
+        super().__init__(folder, DatedTable(spark, f"{folder}/alerts", schema))
         price_schema = f"{_SHOP_DAY_COLUMNS}, sku string, lowest decimal(18,2), highest decimal(18,2)"
-        self.prices = StoredTable(spark, f"{folder}/prices", price_schema, partition_by="crawl_date")
+        self.prices = DatedTable(spark, f"{folder}/prices", price_schema)
         self._links = materialize(monthly_links(tables).withColumnRenamed("peer", "peer_sku"))
         self._max_percent = max_percent
 
@@ -74,13 +72,18 @@ class PeerUndercuts(StreamingJob):
         return stream.where("price > 0").select(*LISTING_DAY, "price")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.prices.commit(listing_days(batch, lowest="min(price)", highest="max(price)"), f"batch-{batch_id}")
-        same_days = among_dates("crawl_date", distinct_days(arrived))
-        known = self.prices.read().where(same_days)
-        pairs = self._pairs(arrived, "sku", known, "peer_sku").unionByName(self._pairs(arrived, "peer_sku", known, "sku"))
-        alert = self.table.schema.names
-        undercuts = pairs.where(f"100 * lowest <= {self._max_percent} * highest").select(*alert).distinct()
-        self.table.commit(undercuts.join(self.table.read().where(same_days), alert, "left_anti"), f"batch-{batch_id}")
+        label = f"batch-{batch_id}"
+        arrived = self.prices.commit(listing_days(batch, lowest="min(price)", highest="max(price)"), label)
+        days = distinct_days(arrived)
+        known = self.prices.read(days)
+        undercuts = (
+            self._pairs(arrived, "sku", known, "peer_sku")
+            .unionByName(self._pairs(arrived, "peer_sku", known, "sku"))
+            .where(f"100 * lowest <= {self._max_percent} * highest")
+            .select(*_SHOP_DAY, "sku", "peer_sku")
+            .distinct()
+        )
+        self.table.commit(undercuts.join(self.table.read(days), undercuts.columns, "left_anti"), label)
 
     def _pairs(self, arrived: DataFrame, arrived_end: str, known: DataFrame, other_end: str) -> DataFrame:
         """Follow the links from the end that has just arrived to the known price at the other end."""

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.operators.market import daily_sales, market_rows
 from shelflens.plans.report.batch import ReportBatch
-from shelflens.plans.report.category import MARKET_SHARE, SHARE_MEASURES, SHARE_OF_VOICE, brand_shares
+from shelflens.plans.report.category import HEADLINE_SHARES, brand_shares
 from shelflens.sources.stored import StoredTable
 from shelflens.sources.streams import replay_table
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob
 
-_HEADLINES = MARKET_SHARE | SHARE_OF_VOICE
+_MEASURES = ["revenue", "upd", "paid_impressions", "organic_impressions"]
 
 
 class HeadlineShares(StreamingJob):
@@ -26,15 +26,15 @@ class HeadlineShares(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
-        schema = ", ".join(["request_id bigint", *(f"{share} decimal(15,2)" for share in _HEADLINES)])
+        schema = ", ".join(["request_id bigint", *(f"{share} decimal(15,2)" for share in HEADLINE_SHARES)])
         super().__init__(folder, StoredTable(spark, f"{folder}/answers", schema))
         self._tables = tables
-        self._market_days = materialize(daily_sales(market_rows(tables), ["brand"], SHARE_MEASURES))
+        self._market_days = materialize(daily_sales(market_rows(tables), ["brand"], _MEASURES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         requests = ReportBatch(replace(self._tables, requests=batch))
-        sales = requests.sales(["brand"], SHARE_MEASURES, market_days=self._market_days)
-        self.table.commit(brand_shares(requests, sales, _HEADLINES), f"batch-{batch_id}")
+        sales = requests.sales(["brand"], list(HEADLINE_SHARES.values()), self._market_days)
+        self.table.commit(brand_shares(requests, sales, HEADLINE_SHARES), f"batch-{batch_id}")
 
 
 def run_stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:

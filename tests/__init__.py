@@ -1,0 +1 @@
+"""Tests of shelflens. TEST_DATA_DIR must name the folder that holds the sample data sets."""

@@ -2,51 +2,43 @@
 
 from __future__ import annotations
 
-import math
-from pathlib import Path
-
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelflens.definitions import sql_definition
 from shelflens.sources.schemas import SOURCES
-
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-
-
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source table in the folder."""
-    connection = duckdb.connect()
-    for source in SOURCES.values():
-        connection.read_parquet(str(Path(data_dir, f"{source.name}.parquet"))).create_view(source.name)
-    return connection
-
-
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    with connect(data_dir) as connection:
-        assert_same_table(result, connection.sql(sql_definition(name)))
-
-
-def assert_same_table(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
-    """The same columns, types and bag of rows."""
-    types = [str(data_type).lower() for data_type in expected.types]
-    assert result.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
-    assert_same_rows(result.collect(), expected.fetchall())
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """The same bag of rows. Doubles may differ in their last bits; everything else must be equal."""
-    for left, right in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{tuple(left)} != {tuple(right)}"
-    assert len(actual) == len(expected)
-
-
-def _order(row: tuple) -> list:
-    exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [str(value) for value in exact_first]
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+from shelflens.sources.tables import table_path
+
+
+def query(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
+    """Run SQL over the folder's source tables and the named results, in process."""
+    with duckdb.connect() as connection:
+        for role, source in SOURCES.items():
+            connection.read_parquet(table_path(data_dir, role)).create_view(source.name)
+        for name, table in results.items():
+            connection.register(name, table)
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """Check a job's result and return its number of rows."""
+    expected = query(data_dir, sql_definition(name))
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and bag of rows. Only doubles may differ, in their last bits."""
+    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if name in doubles:
+            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
+        elif not actual[name].equals(expected[name]):
+            row = next(n for n, (left, right) in enumerate(zip(actual[name], expected[name])) if left != right)
+            raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
