@@ -29,11 +29,13 @@ def listing_segments(observations: DataFrame, segments: int = 4, starts: int = 3
     """
     means = named(**{score: mean_score(score) for score in SCORES})
     profiles = materialize(observations.where(HAS_KEY).groupBy(*LISTING).agg(*means).dropna(subset=SCORES))
-    if profiles.isEmpty():
+    # MLlib fails if it finds fewer starting centres than it was asked for.
+    segments = min(segments, profiles.select(*SCORES).distinct().count())
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SCORES)))
-    attempts = [KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED_POINTS) for seed in range(starts)]
-    models = concurrently(points.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    attempt = partial(KMeans, k=segments, initSteps=segments, maxIter=100, tol=_SETTLED_POINTS)
+    models = concurrently(points.sparkSession, *(partial(attempt(seed=seed).fit, points) for seed in range(starts)))
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     strengths = [centre.sum() for centre in model.clusterCenters()]
     weakest_first = ", ".join(str(number) for number in sorted(range(len(strengths)), key=strengths.__getitem__))

@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """
     source, path = SOURCES[role], table_path(data_dir, role)
     source.check(spark.read.parquet(path).schema)
-    return spark.read.schema(source.schema).parquet(path)
+    return spark.read.schema(source.schema).parquet(path).to(source.schema)
 
 
 def _conform(source: Source, open_table: Callable[[str], DataFrame]) -> DataFrame:
