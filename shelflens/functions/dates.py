@@ -1,9 +1,13 @@
-"""Calendar arithmetic on dates, independent of the session's time zone."""
+"""Calendar arithmetic on dates, independent of the session's time zone.
+
+Days that are looked up in the data come back as *day numbers*, counted from 1970-01-01, because
+placeholder dates such as 9999-12-31 leave Python's calendar as soon as a day is added.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 
 def week_start(day: str) -> str:
@@ -11,22 +15,27 @@ def week_start(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
-def monday_of(day: date) -> date:
-    """``week_start`` for a Python date."""
-    return day - timedelta(days=day.weekday())
-
-
 def month_start(day: str) -> str:
     """The first day of the day's month."""
     return f"trunc({day}, 'month')"
 
 
-def date_literal(day: date | None) -> str:
-    """A Python date as a SQL constant."""
-    return "CAST(NULL AS DATE)" if day is None else f"DATE '{day.isoformat()}'"
+def date_literal(day: date | int | None) -> str:
+    """A Python date or a day number as a SQL constant."""
+    if isinstance(day, date):
+        return f"DATE '{day.isoformat()}'"
+    return f"date_from_unix_date({'NULL' if day is None else int(day)})"
 
 
-def among_dates(column: str, days: Iterable[date]) -> str:
+def among_days(column: str, days: Iterable[int]) -> str:
     """A predicate on constant dates, which Spark can use to skip partitions and row groups."""
-    listed = ", ".join(date_literal(day) for day in sorted(set(days)))
-    return f"{column} IN ({listed})" if listed else "false"
+    return _among(column, [date_literal(day) for day in sorted(set(days))])
+
+
+def among_weeks(column: str, days: Iterable[int]) -> str:
+    """The same for the Mondays of those days' weeks."""
+    return _among(column, [week_start(date_literal(day)) for day in sorted(set(days))])
+
+
+def _among(column: str, constants: list[str]) -> str:
+    return f"{column} IN ({', '.join(constants)})" if constants else "false"

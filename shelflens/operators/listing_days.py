@@ -6,8 +6,6 @@ holds at most a row per calendar day, however often the listing was observed.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
@@ -16,6 +14,7 @@ from shelflens.operators.market import LISTING
 LISTING_DAY = [*LISTING, "crawl_date"]
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in LISTING_DAY)
 IN_DATE_ORDER = f"PARTITION BY {', '.join(LISTING)} ORDER BY crawl_date"
+EARLIER_DAYS = f"{IN_DATE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # Only this exact spelling means out of stock.
 IS_OUT = "availability = 'unavailable'"
@@ -30,11 +29,11 @@ def listing_days(observations: DataFrame, **aggregates: str) -> DataFrame:
     return observations.where(HAS_KEY).groupBy(*LISTING_DAY).agg(*named(**aggregates))
 
 
-def day_prices(observations: DataFrame) -> DataFrame:
-    """The lowest positive ``price`` of each listing and day that has one."""
-    return listing_days(observations.where("price > 0"), price="min(price)")
+def day_prices(observations: DataFrame, **aggregates: str) -> DataFrame:
+    """The lowest positive ``price`` of each listing and day that has one, and other aggregates."""
+    return listing_days(observations.where("price > 0"), price="min(price)", **aggregates)
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The values of ``crawl_date``, to prune stored tables with. The calendar bounds their number."""
-    return [day for (day,) in rows.select("crawl_date").dropna().distinct().collect()]
+def distinct_days(rows: DataFrame) -> list[int]:
+    """The day numbers of ``crawl_date``, to prune stored tables with. The calendar bounds their count."""
+    return [day for (day,) in rows.selectExpr("unix_date(crawl_date) AS day").dropna().distinct().collect()]

@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null
+from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.market import home_catalog, join_listings, market_total
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.sellers import authorized_sellers, with_seller
-from shelflens.plans.report.batch import PERIODS, ReportBatch
+from shelflens.plans.report.batch import PERIODS, ReportBatch, period_sums
 from shelflens.plans.report.options import ReportOptions
 from shelflens.plans.report.subcategory import market_sum, subcategory_sales, subcategory_units
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -87,6 +87,29 @@ def share_change_decomposition(batch: ReportBatch) -> DataFrame:
     )
 
 
+def revenue_bridge(batch: ReportBatch) -> DataFrame:
+    """Lead from the brand's previous revenue to its current one in four steps that add up to the cent.
+
+    For products that sold in both periods, ``volume_effect`` values the change in units at the earlier
+    price. Products that sold in only one give ``started_effect`` and ``stopped_effect``. What remains
+    is ``price_effect``.
+    """
+    sums = period_sums(["curr_upd", "prev_upd", "curr_revenue", "prev_revenue"])
+    products = batch.summarize(batch.own_listings(), sums).dropna(how="all", subset=list(sums)).fillna(0)
+    change = "curr_revenue - prev_revenue"
+    volume = total(quotient("(curr_upd - prev_upd) * prev_revenue", "prev_upd"), "prev_upd > 0 AND curr_upd > 0")
+    steps = {
+        "prev_revenue": total("prev_revenue"),
+        "volume_effect": volume,
+        "price_effect": f"{total(change, '(prev_upd > 0) = (curr_upd > 0)')} - {volume}",
+        "started_effect": total(change, "prev_upd <= 0 AND curr_upd > 0"),
+        "stopped_effect": total(change, "prev_upd > 0 AND curr_upd <= 0"),
+        "curr_revenue": total("curr_revenue"),
+    }
+    bridges = products.groupBy("scope", "brand").agg(*named(**steps))
+    return batch.per_own_request(bridges, *(f"CAST({step} AS DECIMAL(28, 2)) AS {step}" for step in steps))
+
+
 def unauthorized_seller_ranking(batch: ReportBatch) -> DataFrame:
     """All unauthorized sellers who won the brand's buy boxes this period, ranked by their revenue."""
     figures = named(
@@ -144,6 +167,11 @@ def run_share_change_decomposition(spark: SparkSession, data_dir: str) -> DataFr
     return share_change_decomposition(ReportBatch.read(spark, data_dir))
 
 
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the brand's revenue moved through volume, price, or products starting or stopping to sell."""
+    return revenue_bridge(ReportBatch.read(spark, data_dir))
+
+
 def run_unauthorized_seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unauthorized sellers of the brand's products, by the revenue they take."""
     return unauthorized_seller_ranking(ReportBatch.read(spark, data_dir, "sellers"))

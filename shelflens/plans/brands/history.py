@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, weighted_mean
 from shelflens.functions.columns import named
-from shelflens.functions.dates import date_literal, monday_of, month_start, week_start
+from shelflens.functions.dates import date_literal, month_start, week_start
 from shelflens.operators.joins import with_group_totals
-from shelflens.operators.market import MARKET, daily_sales, market_rows, market_total
+from shelflens.operators.listing_days import HAS_KEY
+from shelflens.operators.market import LISTING, MARKET, daily_sales, market_listings, market_rows, market_total
 from shelflens.operators.rivals import strongest_rivals
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.stored import PartitionedTable
@@ -54,7 +55,7 @@ class WeeklyShareHistory:
         if days is None:
             self.table.commit(weekly_brand_shares(tables))
             return
-        first, last = map(monday_of, days)
+        first, last = (day - timedelta(days=day.weekday()) for day in days)
         # The first week is compared with the one before it, so that one is read too.
         read_from, read_to = date_literal(first - timedelta(days=7)), date_literal(last + timedelta(days=6))
         observations = tables.observations.where(f"crawl_date BETWEEN {read_from} AND {read_to}")
@@ -65,13 +66,16 @@ class WeeklyShareHistory:
 def weekly_brand_quality(tables: Tables) -> DataFrame:
     """Each brand's five scores per week, its listings weighted by their organic impressions."""
     means = {score: f"avg(CAST({score} AS DOUBLE))" for score in SCORES}
-    listings = (
-        market_rows(tables)
-        .groupBy(*MARKET, *named(week_start=week_start("crawl_date")), "brand", "sku")
-        .agg(*named(impressions=market_total("organic_impressions"), **means))
+    weeks = (
+        tables.observations.where(HAS_KEY)
+        .groupBy(*LISTING, *named(week_start=week_start("crawl_date")))
+        .agg(*named(impressions="sum(organic_impressions)", **means))
     )
-    return listings.groupBy(*MARKET, "week_start", "brand").agg(
-        *named(weight="sum(impressions)", **{score: weighted_mean(score, "impressions") for score in SCORES})
+    scores = {score: weighted_mean(score, "impressions * copies") for score in SCORES}
+    return (
+        weeks.join(market_listings(tables), LISTING)
+        .groupBy(*MARKET, "week_start", "brand")
+        .agg(*named(weight=market_total("impressions"), **scores))
     )
 
 
@@ -89,6 +93,28 @@ def all_brand_rivals(tables: Tables, places: int = 3) -> DataFrame:
     )
 
 
+def market_concentration(tables: Tables) -> DataFrame:
+    """Each market's weekly leader by revenue and its Herfindahl-Hirschman index, ``hhi``.
+
+    The index sums the squared percentage shares of the brands with revenue: 10,000 for a single
+    brand, near 0 for a crowded market. It says how much a given share is worth there.
+    """
+    figures = named(
+        brands="count(*)",
+        leader="min(struct(-revenue, brand)).brand",
+        leader_share=percent("max(revenue)", "sum(revenue)"),
+        hhi="1e4 * sum(pow(revenue, 2)) / pow(sum(revenue), 2)",
+    )
+    return (
+        market_rows(tables)
+        .groupBy(*MARKET, *named(week_start=week_start("crawl_date")), "brand")
+        .agg(*named(revenue=market_total("revenue")))
+        .where("brand IS NOT NULL AND revenue > 0")
+        .groupBy(*MARKET, "week_start")
+        .agg(*figures)
+    )
+
+
 def brand_sales_anomalies(tables: Tables, min_days: int = 14, deviations: float = 5) -> DataFrame:
     """The days on which a brand's units lie more than ``deviations`` times ``mad`` from its median.
 
@@ -121,6 +147,11 @@ def run_all_brand_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_brand_rivals(Tables.read(spark, data_dir, *MARKET_TABLES))
 
 
+def run_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who leads each market each week, and how concentrated the market is."""
+    return market_concentration(Tables.read(spark, data_dir, *MARKET_TABLES))
+
+
 def run_brand_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a brand's units were far from its usual level."""
     return brand_sales_anomalies(Tables.read(spark, data_dir, *MARKET_TABLES))

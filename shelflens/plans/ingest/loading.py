@@ -3,30 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.splitting import repeat_rows
-from shelflens.session import concurrently
 from shelflens.sources.schemas import SCORES, SOURCES
 from shelflens.sources.stored import StoredTable
 from shelflens.sources.tables import read_table
-from shelflens.sources.workspace import materialize, new_folder
+from shelflens.sources.workspace import new_folder
 
 _OUT_OF_RANGE = " OR ".join([*(f"{score} NOT BETWEEN 0 AND 100" for score in SCORES), "rating NOT BETWEEN 0 AND 5"])
 _FLAW = f"CASE WHEN NOT ({HAS_KEY}) THEN 'missing_key' WHEN {_OUT_OF_RANGE} THEN 'out_of_range' END"
 
 
 class ObservationStore:
-    """The ``loaded`` observations, which can serve as ``Tables.observations``, and a ``quarantine``."""
+    """The ``loaded`` observations and a ``quarantine``.
+
+    Beside its own columns, a loaded row has the number of ``copies`` in which it was delivered, and
+    a quarantined row the ``outcome`` that put it there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = SOURCES["observations"].schema
-        with_outcome = StructType([*schema, StructField("outcome", StringType())])
-        self.loaded = StoredTable(spark, f"{folder}/loaded", schema, partition_by="crawl_date")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", with_outcome)
+        columns = SOURCES["observations"].schema.toDDL()
+        self.loaded = StoredTable(spark, f"{folder}/loaded", f"{columns}, copies bigint", partition_by="crawl_date")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{columns}, outcome string")
 
     def load(self, raw: DataFrame, delivery: str) -> None:
         """Store every row of the named delivery once, however often the load is repeated.
@@ -34,19 +35,19 @@ class ObservationStore:
         Rows with a missing key or a value out of range go to the quarantine, as do all but one of
         the rows that are equal throughout. Different rows of the same listing and day all load.
         """
-        if delivery in self.loaded.labels() and delivery in self.quarantine.labels():
-            return
-        counted = materialize(raw.groupBy(*raw.columns).agg(*named(copies="count(*)", flaw=_FLAW)))
-        set_aside = repeat_rows(counted, "IF(flaw IS NULL, copies - 1, copies)")
-        concurrently(
-            raw.sparkSession,
-            lambda: self.loaded.commit(counted.where("flaw IS NULL"), delivery),
-            lambda: self.quarantine.commit(set_aside.selectExpr("*", "coalesce(flaw, 'repeat') AS outcome"), delivery),
-        )
+        checked = raw.selectExpr("*", f"{_FLAW} AS outcome")
+        distinct_rows = checked.where("outcome IS NULL").groupBy(*raw.columns).agg(*named(copies="count(*)"))
+        repeated = self.loaded.commit(distinct_rows, delivery).where("copies > 1")
+        repeats = repeat_rows(repeated, "copies - 1").selectExpr(*raw.columns, "'repeat' AS outcome")
+        self.quarantine.commit(checked.where("outcome IS NOT NULL").unionByName(repeats).hint("rebalance"), delivery)
+
+    def observations(self) -> DataFrame:
+        """The loaded rows as they were delivered, to serve as ``Tables.observations``."""
+        return self.loaded.read().drop("copies")
 
     def outcomes(self) -> DataFrame:
         """Rows and units per day and outcome, counted from what is stored."""
-        stored = self.loaded.read().selectExpr("*", "'loaded' AS outcome").unionByName(self.quarantine.read())
+        stored = self.observations().selectExpr("*", "'loaded' AS outcome").unionByName(self.quarantine.read())
         return stored.groupBy("crawl_date", "outcome").agg(*named(row_count="count(*)", units=total("upd")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.dates import among_dates
+from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
 from shelflens.operators.ranking import top_rows
 from shelflens.operators.splitting import split_by
@@ -36,7 +36,7 @@ class LatestObservations:
         """
         usable = delivery.where(HAS_KEY)
         offered = top_rows(usable.selectExpr("*", _PRECEDENCE), LISTING_DAY, "precedence DESC", 1)
-        stored = self.table.history().where(among_dates("crawl_date", distinct_days(usable)))
+        stored = self.table.history().where(among_days("crawl_date", distinct_days(usable)))
         same_day = " AND ".join(f"offered.{column} = stored.{column}" for column in LISTING_DAY)
         beaten = F.expr(f"{same_day} AND offered.precedence <= stored.precedence")
         standing = stored.selectExpr(*LISTING_DAY, _PRECEDENCE).alias("stored")

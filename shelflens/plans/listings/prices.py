@@ -1,37 +1,76 @@
-"""Daily prices condensed into periods of constant price."""
+"""Daily prices condensed into periods of constant price, and the promotions among those periods."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import percent_or_null
+from shelflens.functions.arithmetic import percent_or_null, quotient
+from shelflens.functions.columns import named
 from shelflens.operators.listing_days import IN_DATE_ORDER, day_prices
 from shelflens.operators.market import LISTING
 from shelflens.sources.tables import read_table
 
 
-def price_history(observations: DataFrame) -> DataFrame:
-    """One row per listing and price period; the last period has no ``valid_to``.
+def _previous(column: str) -> str:
+    return f"lag({column}) OVER ({IN_DATE_ORDER})"
 
-    Days without a price don't end a period.
-    """
-    days = day_prices(observations).selectExpr(
-        "*",
-        f"lag(price) OVER ({IN_DATE_ORDER}) AS previous_price",
-        f"row_number() OVER ({IN_DATE_ORDER}) AS day_number",
-        f"count(*) OVER ({IN_DATE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS days",
+
+def _next(column: str) -> str:
+    return f"lead({column}) OVER ({IN_DATE_ORDER})"
+
+
+def _price_periods(observations: DataFrame) -> DataFrame:
+    """Runs of priced days with one price; ``crawl_date`` is the first. Unpriced days don't end a run."""
+    figures = named(crawl_date="min(crawl_date)", priced_days="count(*)", units="sum(units)", unit_days="count(units)")
+    return (
+        day_prices(observations, units="max(upd)")
+        .selectExpr("*", f"price <> {_previous('price')} AS is_change")
+        .selectExpr("*", f"count_if(is_change) OVER ({IN_DATE_ORDER}) AS changes")
+        .groupBy(*LISTING, "changes", "price")
+        .agg(*figures)
+        .select("*", *named(previous_price=_previous("price"), valid_to=f"date_sub({_next('crawl_date')}, 1)"))
     )
-    return days.where("price IS DISTINCT FROM previous_price").selectExpr(
+
+
+def price_history(observations: DataFrame) -> DataFrame:
+    """One row per listing and price period; the last period has no ``valid_to``."""
+    return _price_periods(observations).selectExpr(
         *LISTING,
         "crawl_date AS valid_from",
-        f"date_sub(lead(crawl_date) OVER ({IN_DATE_ORDER}), 1) AS valid_to",
+        "valid_to",
         "price",
-        f"coalesce(lead(day_number) OVER ({IN_DATE_ORDER}), days + 1) - day_number AS priced_days",
+        "priced_days",
         "previous_price",
         f"{percent_or_null('price - previous_price', 'previous_price')} AS change_percent",
     )
 
 
+def promotion_lift(observations: DataFrame, min_discount_percent: int = 10) -> DataFrame:
+    """Each temporary price cut, with mean daily units during it and in the price period before.
+
+    A cut is temporary if the next change of price is a rise, so one that is still running is not
+    listed yet. The means use the priced days that have units.
+    """
+    around = named(next_price=_next("price"), base_units=_previous("units"), base_days=_previous("unit_days"))
+    figures = named(
+        discount_percent=percent_or_null("previous_price - price", "previous_price"),
+        daily_units=quotient("units", "unit_days"),
+        previous_daily_units=quotient("base_units", "base_days"),
+        lift_percent=percent_or_null("units * base_days - base_units * unit_days", "base_units * unit_days"),
+    )
+    return (
+        _price_periods(observations)
+        .select("*", *around)
+        .where(f"100 * price <= {100 - min_discount_percent} * previous_price AND next_price > price")
+        .select(*LISTING, *named(valid_from="crawl_date"), "valid_to", "price", "previous_price", *figures)
+    )
+
+
 def run_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price periods, with the size of every change."""
     return price_history(read_table(spark, data_dir, "observations"))
+
+
+def run_promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temporary price cut of at least a tenth, and how much it lifted daily units."""
+    return promotion_lift(read_table(spark, data_dir, "observations"))

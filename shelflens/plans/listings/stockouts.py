@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import filtered, total
 from shelflens.functions.columns import named
-from shelflens.operators.listing_days import DAY_IS_OUT, IN_DATE_ORDER, listing_days
+from shelflens.operators.listing_days import DAY_IS_OUT, EARLIER_DAYS, IN_DATE_ORDER, listing_days
 from shelflens.operators.market import LISTING
 from shelflens.sources.tables import read_table
 
@@ -15,7 +15,6 @@ def stockout_episodes(observations: DataFrame) -> DataFrame:
     """Each run of out days without an in-stock day between them, and the day stock was back."""
     days = listing_days(observations.where("availability IS NOT NULL"), is_out=DAY_IS_OUT)
     # An episode's out days and the in-stock day that ends it follow the same number of in-stock days.
-    earlier = f"{IN_DATE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     figures = named(
         start_date=filtered("min(crawl_date)", "is_out"),
         end_date=filtered("max(crawl_date)", "is_out"),
@@ -23,7 +22,7 @@ def stockout_episodes(observations: DataFrame) -> DataFrame:
         back_date=filtered("min(crawl_date)", "NOT is_out"),
     )
     return (
-        days.selectExpr("*", f"count_if(NOT is_out) OVER ({earlier}) AS episode")
+        days.selectExpr("*", f"count_if(NOT is_out) OVER ({EARLIER_DAYS}) AS episode")
         .groupBy(*LISTING, "episode")
         .agg(*figures)
         .where("out_days > 0")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import filtered, fraction
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
-from shelflens.operators.listing_days import DAY_IS_OUT, DAY_UNITS_SOLD, LISTING_DAY, listing_days
-from shelflens.operators.market import LISTING, MARKET, market_rows
+from shelflens.operators.listing_days import DAY_IS_OUT, DAY_UNITS_SOLD, HAS_KEY, LISTING_DAY, listing_days
+from shelflens.operators.market import LISTING, MARKET, market_listings
 from shelflens.sources.tables import MARKET_TABLES, Tables, read_table
 from shelflens.sources.workspace import materialize
 
@@ -105,14 +105,13 @@ def price_elasticity(tables: Tables) -> DataFrame:
     The slope is fitted within SKUs, so that cheap products selling more than dear ones is not taken
     for an effect of price. It is null where no SKU ever changed its price.
     """
-    rows = market_rows(tables, "sub_category").where("price > 0 AND upd > 0")
-    moments = named(
-        days="count(*)", repriced="min(price) < max(price)", sxy="regr_sxy(y, x)", sxx="regr_sxx(y, x)"
-    )
+    moments = named(days="count(*)", repriced="min(price) < max(price)", sxy="regr_sxy(y, x)", sxx="regr_sxx(y, x)")
     listings = (
-        rows.selectExpr("*", "ln(price) AS x", "ln(upd) AS y")
-        .groupBy(*MARKET, "sub_category", "sku", "brand", "copies")
+        tables.observations.where(f"{HAS_KEY} AND price > 0 AND upd > 0")
+        .selectExpr("*", "ln(price) AS x", "ln(upd) AS y")
+        .groupBy(*LISTING)
         .agg(*moments)
+        .join(market_listings(tables, "sub_category"), LISTING)
     )
     slope = f"try_divide({filtered('sum(sxy * copies)', 'repriced')}, {filtered('sum(sxx * copies)', 'repriced')})"
     figures = named(

@@ -8,7 +8,6 @@ brand of a market reads and aggregates no more observations than reporting on on
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -141,14 +140,18 @@ class ReportBatch:
         return materialize(join_null_safe(self.tables.requests, firsts, SCOPE_ARGUMENTS))
 
     def _measure_extent(self) -> Row:
-        """One row: the days that any request sees, and the most requests that one market has."""
-        dates = {"window_start": "min", "period_start": "min", "as_of": "max"}
-        bounds = named(**{column: f"{extreme}({column})" for column, extreme in dates.items()})
-        requests = self.tables.requests.selectExpr("*", f"{self._window_start} AS window_start")
-        markets = requests.groupBy(*MARKET).agg(*bounds, *named(requests="count(*)"))
-        return markets.agg(*bounds, *named(busiest_market="coalesce(max(requests), 0)")).first()
-
-    def _observations(self, since: date | None) -> DataFrame:
+        """One row: the outermost day numbers of all requests, and the most requests one market has."""
+        markets = self.tables.requests.groupBy(*MARKET).agg(
+            *named(seen=f"min({self._window_start})", begun="min(period_start)", ended="max(as_of)", asked="count(*)")
+        )
+        return markets.selectExpr(
+            "unix_date(min(seen)) AS window_start",
+            "unix_date(min(begun)) AS period_start",
+            "unix_date(max(ended)) AS as_of",
+            "coalesce(max(asked), 0) AS busiest_market",
+        ).first()
+
+    def _observations(self, since: int | None) -> DataFrame:
         """The bounds are constants so that they reach the scan and skip partitions."""
         first, last = date_literal(since), date_literal(self._extent.as_of)
         return self.tables.observations.where(f"crawl_date BETWEEN {first} AND {last}")

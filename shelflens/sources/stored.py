@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelflens.functions.dates import among_dates, monday_of, week_start
+from shelflens.functions.dates import among_days, among_weeks, week_start
 from shelflens.operators.ranking import top_levels
 
 _SNAPSHOT = "+snapshot"  # quoting keeps "+" out of the labels that callers choose
@@ -127,10 +126,14 @@ class DatedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, week date", "week")
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+    def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
+        return super().commit(rows, label).drop("week")
+
+    def read(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The whole table, or the rows of the given day numbers."""
         rows = super().read()
         if days is not None:
-            rows = rows.where(among_dates("week", map(monday_of, days))).where(among_dates("crawl_date", days))
+            rows = rows.where(among_weeks("week", days)).where(among_days("crawl_date", days))
         return rows.drop("week")
 
     def _write(self, rows: DataFrame, quoted_label: str) -> str:

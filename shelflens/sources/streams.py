@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.operators.splitting import split_by
-from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import read_table, table_path
 from shelflens.sources.workspace import new_folder
@@ -21,18 +20,17 @@ def read_stream(spark: SparkSession, folder: str, role: str, files_per_batch: in
     return spark.readStream.schema(SOURCES[role].schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, role: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to bring a new job up to date.
+def replay_table(spark: SparkSession, data_dir: str, role: str, columns: Sequence[str], batches: int) -> DataFrame:
+    """The named columns of a stored table as a stream of about ``batches`` batches.
 
     A table of many files is streamed where it lies. One with too few is first cut into deliveries
-    by arrival time, every row unchanged.
+    by arrival time, with every row and no value changed.
     """
     rows = read_table(spark, data_dir, role)
     folder, files = table_path(data_dir, role), len(rows.inputFiles())
     if files < batches:
-        landing = new_folder(spark, "deliveries")
-        deliveries = enumerate(split_by(rows, _ARRIVAL_TIMES[role], batches))
-        concurrently(spark, *(partial(delivery.write.parquet, f"{landing}/{n}") for n, delivery in deliveries))
-        folder = f"{landing}/*"
-        files = len(spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing).inputFiles())
-    return read_stream(spark, folder, role, files_per_batch=math.ceil(files / batches))
+        folder = new_folder(spark, "deliveries")
+        for delivery in split_by(rows, _ARRIVAL_TIMES[role], batches):
+            delivery.select(*columns).write.mode("append").parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_stream(spark, folder, role, files_per_batch=math.ceil(files / batches)).select(*columns)

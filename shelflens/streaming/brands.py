@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
-from shelflens.functions.dates import among_dates
+from shelflens.functions.dates import among_days
 from shelflens.operators.joins import with_group_totals
-from shelflens.operators.listing_days import distinct_days
+from shelflens.operators.listing_days import LISTING_DAY, distinct_days
 from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
 from shelflens.sources.stored import KeyedTable
-from shelflens.sources.streams import replay_table
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob
@@ -25,6 +22,8 @@ _BRAND_COLUMNS = "client_id bigint, channel_id bigint, category string, brand st
 class BrandDaily(StreamingJob):
     """Daily totals of every brand. The state is the result itself: a row per brand and day."""
 
+    columns = (*LISTING_DAY, "upd", "revenue", "overall_impressions")
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         totals = "observations bigint, day_upd bigint, day_revenue decimal(28,2), day_impressions bigint"
         schema = f"{_BRAND_COLUMNS}, crawl_date date, {totals}"
@@ -48,6 +47,8 @@ class RollingShare(StreamingJob):
     moves the share of every brand in its market, so each batch rebuilds the windows it touches.
     """
 
+    columns = (*LISTING_DAY, "overall_impressions")
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window_days: int = 7) -> None:
         schema = f"{_BRAND_COLUMNS}, window_end date, impressions bigint, market_impressions bigint, sov decimal(15,2)"
         super().__init__(folder, KeyedTable(spark, f"{folder}/windows", schema, [*_BRAND, "window_end"]))
@@ -62,12 +63,12 @@ class RollingShare(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.days.commit(batch)
         shifts = range(-self._reach, self._reach + 1)
-        nearby = (day + timedelta(days=shift) for day in distinct_days(changed) for shift in shifts)
+        nearby = (day + shift for day in distinct_days(changed) for shift in shifts)
         window_end = f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end"
         touched = changed.select(*MARKET, "crawl_date").distinct().selectExpr(*MARKET, window_end)
         windows = (
             self.days.read()
-            .where(among_dates("crawl_date", nearby))
+            .where(among_days("crawl_date", nearby))
             .selectExpr("*", window_end)
             .groupBy(*_BRAND, "window_end")
             .agg(*named(impressions="sum(overall_impressions)"))
@@ -80,10 +81,10 @@ class RollingShare(StreamingJob):
 def run_stream_brand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into daily totals of every brand in every market."""
     job = BrandDaily(spark, new_folder(spark, "brand-daily"), Tables.read(spark, data_dir, *CATALOG_TABLES))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return job.replay(data_dir)
 
 
 def run_stream_rolling_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into every brand's share of voice over sliding seven-day windows."""
     job = RollingShare(spark, new_folder(spark, "rolling-share"), Tables.read(spark, data_dir, *CATALOG_TABLES))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return job.replay(data_dir)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.sources.stored import StoredTable
+from shelflens.sources.streams import replay_table
 
 
 class StreamingJob:
@@ -13,8 +16,15 @@ class StreamingJob:
 
     No job has a watermark: a row counts however late it comes. After a stop, Spark hands the last
     batch over again, so every ``store`` is written such that a second time changes nothing.
+
+    Attributes:
+        source: The role of the source table that arrives as a stream.
+        columns: The columns of it that the job reads.
     """
 
+    source = "observations"
+    columns: Sequence[str]
+
     def __init__(self, folder: str, table: StoredTable) -> None:
         self.folder = folder
         self.table = table
@@ -38,3 +48,7 @@ class StreamingJob:
         """Process whatever has arrived so far, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.table.read()
+
+    def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Run a new job over the whole stored source table, as if it arrived in several batches."""
+        return self.catch_up(replay_table(self.table.spark, data_dir, self.source, self.columns, batches))

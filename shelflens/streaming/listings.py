@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.columns import named
-from shelflens.operators.listing_days import HAS_KEY, IS_OUT
+from shelflens.operators.listing_days import HAS_KEY, IS_OUT, LISTING_DAY
 from shelflens.operators.market import LISTING
 from shelflens.sources.stored import KeyedTable
-from shelflens.sources.streams import replay_table
 from shelflens.sources.workspace import new_folder
 from shelflens.streaming.job import StreamingJob
 
@@ -22,6 +21,8 @@ class ListingState(StreamingJob):
     a late row can never overwrite a newer one. The state is one row per listing.
     """
 
+    columns = (*LISTING_DAY, "loaded_at", "price", "availability", "buybox")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         seen = "first_date date, last_date date, observations bigint"
         schema = f"{_LISTING_COLUMNS}, {seen}, price decimal(18,2), availability string, buybox string"
@@ -44,6 +45,8 @@ class StockoutAlerts(StreamingJob):
     Runs only grow, so a listing that had an alert always has one to replace it with.
     """
 
+    columns = (*LISTING_DAY, "availability")
+
     def __init__(self, spark: SparkSession, folder: str, min_days: int = 3) -> None:
         schema = f"{_LISTING_COLUMNS}, start_date date, end_date date, out_days bigint"
         super().__init__(folder, KeyedTable(spark, f"{folder}/alerts", schema, LISTING))
@@ -64,11 +67,9 @@ class StockoutAlerts(StreamingJob):
 
 def run_stream_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into each listing's latest price, stock and buy-box seller."""
-    job = ListingState(spark, new_folder(spark, "listing-state"))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return ListingState(spark, new_folder(spark, "listing-state")).replay(data_dir)
 
 
 def run_stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into alerts about listings that are out of stock three days running."""
-    job = StockoutAlerts(spark, new_folder(spark, "stockout-alerts"))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return StockoutAlerts(spark, new_folder(spark, "stockout-alerts")).replay(data_dir)

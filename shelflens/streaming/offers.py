@@ -15,7 +15,6 @@ from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
 from shelflens.sources.stored import DatedTable, KeyedTable
-from shelflens.sources.streams import replay_table
 from shelflens.sources.tables import PEER_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob
@@ -27,6 +26,8 @@ _SHOP_DAY_COLUMNS = "client_id bigint, channel_id bigint, crawl_date date"
 class UnauthorizedBuybox(StreamingJob):
     """Each day's buy-box wins per client and channel. A seller wins a listing's day at most once."""
 
+    columns = (*LISTING_DAY, "buybox")
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, wins bigint, unauthorized_wins bigint, unauthorized_percent decimal(15,2)"
         super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, _SHOP_DAY))
@@ -60,6 +61,8 @@ class PeerUndercuts(StreamingJob):
     product's highest are one, so only those two are kept and observations are never paired up.
     """
 
+    columns = (*LISTING_DAY, "price")
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, max_percent: int = 75) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, sku string, peer_sku string"
         super().__init__(folder, DatedTable(spark, f"{folder}/alerts", schema))
@@ -69,16 +72,18 @@ class PeerUndercuts(StreamingJob):
         self._max_percent = max_percent
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where("price > 0").select(*LISTING_DAY, "price")
+        return stream.where("price > 0").select(*self.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
+        days = distinct_days(batch)
+        earlier = self.prices.read(days)
         arrived = self.prices.commit(listing_days(batch, lowest="min(price)", highest="max(price)"), label)
-        days = distinct_days(arrived)
-        known = self.prices.read(days)
+        # New products meet all known peers, so new peers need only meet the products known before.
+        late = arrived.join(earlier.select(*_SHOP_DAY).distinct(), _SHOP_DAY, "left_semi")
         undercuts = (
-            self._pairs(arrived, "sku", known, "peer_sku")
-            .unionByName(self._pairs(arrived, "peer_sku", known, "sku"))
+            self._pairs(arrived, "sku", earlier.unionByName(arrived), "peer_sku")
+            .unionByName(self._pairs(late, "peer_sku", earlier, "sku"))
             .where(f"100 * lowest <= {self._max_percent} * highest")
             .select(*_SHOP_DAY, "sku", "peer_sku")
             .distinct()
@@ -96,10 +101,10 @@ class PeerUndercuts(StreamingJob):
 def run_stream_unauthorized_buybox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into daily counts of buy boxes won by unauthorized sellers."""
     job = UnauthorizedBuybox(spark, new_folder(spark, "unauthorized-buybox"), Tables.read(spark, data_dir, "sellers"))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return job.replay(data_dir)
 
 
 def run_stream_peer_undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations into alerts about peers offered at least a quarter below a product."""
     job = PeerUndercuts(spark, new_folder(spark, "peer-undercuts"), Tables.read(spark, data_dir, *PEER_TABLES))
-    return job.catch_up(replay_table(spark, data_dir, "observations"))
+    return job.replay(data_dir)

@@ -7,10 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.operators.market import daily_sales, market_rows
-from shelflens.plans.report.batch import ReportBatch
+from shelflens.plans.report.batch import SCOPE_ARGUMENTS, ReportBatch
 from shelflens.plans.report.category import HEADLINE_SHARES, brand_shares
 from shelflens.sources.stored import StoredTable
-from shelflens.sources.streams import replay_table
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob
@@ -25,6 +24,9 @@ class HeadlineShares(StreamingJob):
     those sums. Create the job again, on the same folder, to take newer observations into account.
     """
 
+    source = "requests"
+    columns = ("request_id", "brand", *SCOPE_ARGUMENTS)
+
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = ", ".join(["request_id bigint", *(f"{share} decimal(15,2)" for share in HEADLINE_SHARES)])
         super().__init__(folder, StoredTable(spark, f"{folder}/answers", schema))
@@ -40,4 +42,4 @@ class HeadlineShares(StreamingJob):
 def run_stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests into a table of each report's headline shares."""
     job = HeadlineShares(spark, new_folder(spark, "headline-shares"), Tables.read(spark, data_dir, *MARKET_TABLES))
-    return job.catch_up(replay_table(spark, data_dir, "requests"))
+    return job.replay(data_dir)

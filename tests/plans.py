@@ -14,8 +14,6 @@ class RecordedPlans:
         monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(self.add(rows)))
 
     def add(self, rows: DataFrame) -> DataFrame:
-        # Plans are printed in full only on a thread that has the session's settings.
-        rows.sparkSession._jvm.SparkSession.setActiveSession(rows.sparkSession._jsparkSession)
         self._plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return rows
 

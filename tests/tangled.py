@@ -1,7 +1,7 @@
 """Source rows, made up for the tests, in which everything that may go wrong often does.
 
 Values come from tiny sets, so ties, zero sums and exact halves are common. Any column can be null,
-rows and keys repeat, and texts differ in case, padding and script.
+rows and keys repeat, texts differ in case, padding and script, and some dates are placeholders.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def tangled_rows(seed: int = 7) -> dict[str, Rows]:
         3500,
         **shop,
         sku=SKUS,
-        crawl_date=days,
+        crawl_date=[*days, date.min, date.max],
         **{score: [*decimals("0", "12.345", "50", "99.99", "100") * 12, Decimal("100.0001"), None] for score in SCORES},
         organic_impressions=[0, 0, 8, 160],
         paid_impressions=[0, 23, 400],
@@ -71,7 +71,7 @@ def tangled_rows(seed: int = 7) -> dict[str, Rows]:
         **shop,
         category=["tea", "tea", "tea", "tea", "épicerie", "Tea", ""],
         brand=["acme", "acme", "acme", "bolt", "others", "", "Acme", "nobody"],
-        as_of=days[::4],
+        as_of=[*days[::4], date.min, date.max],
         length=[7, 7, 7, 1, 2, 25, 31, -3],
         requested_at=times,
     )
@@ -110,5 +110,6 @@ def tangled_rows(seed: int = 7) -> dict[str, Rows]:
 
 
 def _request(number: int, row: dict) -> dict:
-    start = row["length"] and (row["as_of"] or FIRST_DAY) - timedelta(days=row["length"] - 1)
+    end = FIRST_DAY if row["as_of"] in (None, date.min, date.max) else row["as_of"]
+    start = row["length"] and end - timedelta(days=row["length"] - 1)
     return {**row, "request_id": number, "period_start": start}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from datetime import date, datetime, timezone
 
@@ -198,7 +199,9 @@ def test_one_report_follows_its_options_and_scans_only_its_own_rows(spark, tmp_p
     scans = plans.scans("sku_analytics")
     assert scans
     for scan in scans:
-        assert "EqualTo(client_id,1)" in scan and "LessThanOrEqual(crawl_date,2023-05-02)" in scan
+        assert re.search(r"Equal(To|NullSafe)\(client_id,1\)", scan)
+        assert re.search(r"Equal(To|NullSafe)\(channel_id,1\)", scan)
+        assert "LessThanOrEqual(crawl_date,2023-05-02)" in scan
         assert "review:" not in scan
 
 

@@ -90,7 +90,7 @@ def test_a_load_that_stopped_halfway_stores_each_row_once(spark, observations, t
     assert files_in(tmp_path) == complete
     quarantine = store.quarantine.read()
     assert {row.outcome for row in quarantine.collect()} == {"missing_key", "out_of_range", "repeat"}
-    assert_same_table(store.loaded.read().unionByName(quarantine.drop("outcome")).toArrow(), observations.toArrow())
+    assert_same_table(store.observations().unionByName(quarantine.drop("outcome")).toArrow(), observations.toArrow())
     assert list(tmp_path.glob("loaded/*/crawl_date=2025-01-02"))
 
 

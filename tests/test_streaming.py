@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelflens import Tables
-from shelflens.sources.streams import read_stream, replay_table
+from shelflens.sources.streams import read_stream
 from shelflens.sources.tables import read_table, table_path
 from shelflens.streaming.brands import BrandDaily, RollingShare
 from shelflens.streaming.listings import ListingState, StockoutAlerts
@@ -62,7 +62,7 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, mixed_dir, tmp_pat
         observations.write.partitionBy("channel_id").parquet(table_path(data_dir, "observations"))
     job = ListingState(spark, str(tmp_path / "job"))
 
-    result = job.catch_up(replay_table(spark, data_dir, "observations", batches=2))
+    result = job.replay(data_dir, batches=2)
 
     assert len(job.table.labels()) == 2
     assert_matches_definition(result, "stream_listing_state", mixed_dir)
