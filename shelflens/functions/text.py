@@ -16,8 +16,8 @@ def clean_name(text: str) -> str:
 
 
 def words(text: str) -> str:
-    """The lower-cased words of a text in any script, in order."""
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    """The words of a text in any script, in upper case, which unlike lower case makes ß and SS alike."""
+    return rf"regexp_extract_all(upper({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
 
 
 def object_keys(text: str) -> str:

@@ -1,4 +1,4 @@
-"""Joins that ``DataFrame.join`` cannot state by column names alone."""
+"""Joins on keys that may be null, or that may hold a large part of all rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def splittable(side: DataFrame) -> DataFrame:
+    """Prepare one side of a join so that Spark can spread a hot key of the join over many tasks.
+
+    Adaptive execution does that only if both sides come straight from a shuffle. A side that was
+    just grouped or joined by the same key needs none, which leaves the hot key in a single task.
+    Coalescing upwards merges nothing, but makes Spark forget that partitioning.
+    """
+    return side.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null, for keys where null is a group too."""
@@ -23,4 +35,5 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], **aggregates: str)
     A window would move a whole group to one task. An aggregate combines before the shuffle, and
     Spark splits a large group in the join. Group columns must not be null.
     """
-    return rows.join(rows.groupBy(*group).agg(*named(**aggregates)), list(group))
+    totals = rows.groupBy(*group).agg(*named(**aggregates))
+    return splittable(rows).join(splittable(totals), list(group))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name
+from shelflens.operators.joins import splittable
 from shelflens.sources.tables import Tables
 
 LISTING = ["client_id", "channel_id", "sku"]
@@ -70,7 +71,7 @@ def join_listings(observations: DataFrame, listings: DataFrame) -> DataFrame:
     other side, and the key spreads even the largest market evenly, so hashing each partition's
     listings is cheap and saves sorting the observations.
     """
-    return observations.where("crawl_date IS NOT NULL").join(listings.hint("shuffle_hash"), LISTING)
+    return observations.where("crawl_date IS NOT NULL").join(splittable(listings).hint("shuffle_hash"), LISTING)
 
 
 def market_rows(tables: Tables, *attributes: str) -> DataFrame:

@@ -34,7 +34,8 @@ def nest(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFr
     """
     parts = [part.rows.selectExpr(key, f"{part.sortable()} AS {name}") for name, part in arrays.items()]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    gathered = stacked.groupBy(key).agg(*named(**{name: f"collect_list({name})" for name in arrays}))
+    # Lists don't shrink by being combined early, so the rows are shuffled as they are.
+    gathered = stacked.repartition(key).groupBy(key).agg(*named(**{name: f"collect_list({name})" for name in arrays}))
     ordered = [f"IF(size({name}) > 0, sort_array({name}).element, NULL) AS {name}" for name in arrays]
     return parents.join(gathered.selectExpr(key, *ordered), key, "left")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name, object_keys
+from shelflens.operators.joins import splittable
 
 
 def authorized_sellers(sellers: DataFrame) -> DataFrame:
@@ -32,4 +33,4 @@ def with_seller(observations: DataFrame) -> DataFrame:
 def with_authorization(rows: DataFrame, authorized: DataFrame) -> DataFrame:
     """Add ``is_authorized`` to rows with a ``client_id`` and a ``seller``; it is never null."""
     known = authorized.selectExpr("client_id", "seller", "true AS is_authorized")
-    return rows.join(known, ["client_id", "seller"], "left").fillna({"is_authorized": False})
+    return rows.join(splittable(known), ["client_id", "seller"], "left").fillna({"is_authorized": False})

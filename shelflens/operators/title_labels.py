@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
 from shelflens.functions.text import words
+from shelflens.operators.joins import splittable
 from shelflens.operators.ranking import top_rows
 from shelflens.sources.workspace import materialize
 
@@ -34,7 +35,7 @@ def predict_labels(titles: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = "transform(leaders, l -> struct(IF(l.label = own, 1, 0) - l.support AS lack, l.label))"
     purity = "-best.lack / (all_support - IF(own IS NULL, 0, 1) + 1)"
     votes = (
-        terms.join(_word_leaders(terms), ["pool", "word"])
+        terms.join(splittable(_word_leaders(terms)), ["pool", "word"])
         .selectExpr("*", f"array_min({held_out}) AS best")
         .where("best.lack < 0")
         .groupBy(*_KEY, "best.label")
@@ -52,7 +53,7 @@ def predict_labels(titles: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         terms.where("word = ''")
         .join(winners, _KEY, "left")
-        .join(spares, "pool", "left")
+        .join(splittable(spares), "pool", "left")
         .selectExpr(
             *_KEY,
             f"coalesce(voted, {spare}) AS predicted",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null, quotient, total
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
+from shelflens.operators.listing_days import listing_days
 from shelflens.operators.market import home_catalog, join_listings, market_total
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.sellers import authorized_sellers, with_seller
@@ -119,7 +121,7 @@ def unauthorized_seller_ranking(batch: ReportBatch) -> DataFrame:
         with_seller(batch.observe_current(batch.own_listings()).where("buybox IS NOT NULL"))
         .groupBy("scope", "brand", "client_id", "seller")
         .agg(*figures)
-        .join(authorized_sellers(batch.tables.sellers), ["client_id", "seller"], "left_anti")
+        .join(splittable(authorized_sellers(batch.tables.sellers)), ["client_id", "seller"], "left_anti")
     )
     ranked = rank_all(sellers, ["scope", "brand"], {"seller_rank": [F.desc("revenue")]})
     return batch.per_own_request(ranked, "seller", "wins", "skus", "revenue", "seller_rank")
@@ -139,8 +141,8 @@ def review_growth_asof(batch: ReportBatch) -> DataFrame:
         latest=last_known("crawl_date <= as_of"),
         prev=last_known("crawl_date < period_start"),
     )
-    history = join_listings(batch.tables.observations, batch.own_listings())
-    products = history.groupBy("scope", "brand", "sku").agg(*counts)
+    history = listing_days(batch.tables.observations, rating_count="max(rating_count)")
+    products = join_listings(history, batch.own_listings()).groupBy("scope", "brand", "sku").agg(*counts)
     return batch.per_own_request(
         products.where("in_market"),
         "sku",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import filtered, fraction
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
+from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import DAY_IS_OUT, DAY_UNITS_SOLD, HAS_KEY, LISTING_DAY, listing_days
 from shelflens.operators.market import LISTING, MARKET, market_listings
 from shelflens.sources.tables import MARKET_TABLES, Tables, read_table
@@ -89,7 +90,7 @@ def units_from_rank(observations: DataFrame, cutoff: date) -> DataFrame:
     slopes = listings.groupBy("client_id", "channel_id").agg(*named(slope=fraction("sum(sxy)", "sum(sxx) + 1")))
     return (
         days.where(f"NOT ({is_training})")
-        .join(listings.join(slopes, ["client_id", "channel_id"]), LISTING, "left")
+        .join(listings.join(splittable(slopes), ["client_id", "channel_id"]), LISTING, "left")
         .selectExpr(
             *LISTING_DAY,
             "best_rank",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.arithmetic import filtered, total
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name
+from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.market import LISTING, MARKET, market_listings
 from shelflens.operators.peer_lists import SHOP, peer_entries
@@ -85,7 +86,7 @@ def _price_neighbours(products: DataFrame, reach: int) -> DataFrame:
 def _best_sellers(products: DataFrame, group: list[str], reason: str, reach: int) -> DataFrame:
     """One more than ``reach`` are taken, because a best-seller is not its own peer."""
     best = top_rows(products, group, "units DESC, sku", reach + 1).selectExpr(*group, "sku AS peer", "place")
-    pairs = products.join(best, group).where("peer <> sku")
+    pairs = products.join(splittable(best), group).where("peer <> sku")
     return pairs.selectExpr(*LISTING, "peer", f"'{reason}' AS reason", "place AS distance")
 
 

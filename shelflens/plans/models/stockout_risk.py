@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
 from shelflens.functions.text import clean_name
+from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import DAY_IS_OUT, IN_DATE_ORDER, LISTING_DAY, listing_days
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import materialize
@@ -42,7 +43,7 @@ def stockout_risk(observations: DataFrame, cutoff: date) -> DataFrame:
     banded = smoothed("bands[score_band].outs", "bands[score_band].days", "rate")
     return (
         _in_stock_days(observations.where(f"crawl_date > {date_literal(cutoff)}"))
-        .join(by_wording, "wording", "left")
+        .join(splittable(by_wording), "wording", "left")
         .selectExpr(*LISTING_DAY, "out_next_day", f"coalesce({banded}, rate, {overall!r}D) AS risk")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import filtered, percent, total
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, day_prices
 from shelflens.operators.market import LISTING
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, dated_entries, list_members
@@ -31,7 +32,7 @@ def monthly_peer_visibility(tables: Tables) -> DataFrame:
         org_index=percent(own_organic, "max(coalesce(organic, 0))"),
         paid_index=percent(own_paid, "max(coalesce(paid, 0))"),
     )
-    members = list_members(tables).join(impressions, [*SHOP, *MONTH, "peer"], "left")
+    members = list_members(tables).join(splittable(impressions), [*SHOP, *MONTH, "peer"], "left")
     return members.groupBy(*SHOP, *MONTH, "sku").agg(*figures)
 
 
@@ -75,7 +76,7 @@ def peer_list_changes(tables: Tables) -> DataFrame:
         .groupBy(*LISTING, "comparison", "peer")
         .agg(*presence)
         .where("in_later <> in_earlier")
-        .join(comparable, [*LISTING, "comparison"], "left_semi")
+        .join(splittable(comparable), [*LISTING, "comparison"], "left_semi")
         .selectExpr(
             *SHOP,
             "sku AS asin",

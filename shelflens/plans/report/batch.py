@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
-from shelflens.operators.joins import join_null_safe
+from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
@@ -129,11 +129,11 @@ class ReportBatch:
 
     def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope."""
-        return rows.join(self.requests.drop("brand"), "scope").selectExpr("request_id", *columns)
+        return splittable(rows).join(self.requests.drop("brand"), "scope").selectExpr("request_id", *columns)
 
     def per_own_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope and its brand."""
-        return rows.join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
+        return splittable(rows).join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
 
     def _number_scopes(self) -> DataFrame:
         firsts = self.tables.requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))

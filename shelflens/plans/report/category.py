@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
 from shelflens.operators.market import MARKET
 from shelflens.operators.nesting import Elements, nest_as_json
 from shelflens.operators.rivals import strongest_rivals
@@ -48,7 +49,7 @@ def brand_shares(batch: ReportBatch, sales: DataFrame, fields: Mapping[str, str]
     """
     markets = sales.groupBy("scope").agg(*named(**{f"all_{name}": f"sum({name})" for name in fields.values()}))
     shares = named(**{field: percent(name, f"all_{name}") for field, name in fields.items()})
-    with_sales = batch.requests.join(sales, ["scope", "brand"], "left").join(markets, "scope", "left")
+    with_sales = batch.requests.join(sales, ["scope", "brand"], "left").join(splittable(markets), "scope", "left")
     return with_sales.select("request_id", *shares)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import filtered, percent, quotient, total
 from shelflens.functions.columns import named
-from shelflens.operators.joins import with_group_totals
+from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import IS_OUT
 from shelflens.operators.market import in_client_country, market_total
 from shelflens.operators.nesting import Elements
@@ -118,7 +118,7 @@ def peer_impressions(batch: ReportBatch, top: DataFrame, totals: DataFrame) -> D
     impressions = totals.groupBy("scope", *named(comp_sku="sku")).agg(
         *named(**{name: total(name) for name in IMPRESSION_SUMS})
     )
-    return entries.join(impressions, ["scope", "comp_sku"]).selectExpr(
+    return entries.join(splittable(impressions), ["scope", "comp_sku"]).selectExpr(
         *_PRODUCT, "comp_sku", "type", *(f"{name} * repeats AS {name}" for name in IMPRESSION_SUMS)
     )
 

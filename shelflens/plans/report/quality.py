@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import mean_score, weighted_mean
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
 from shelflens.operators.market import market_total
 from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.sources.schemas import SCORES
@@ -55,7 +56,7 @@ def weighted_quality(scores: DataFrame, *by: str) -> DataFrame:
 
 def brand_quality(batch: ReportBatch, scores: DataFrame) -> DataFrame:
     """One row of quality fields per request; zeros if its brand has no listings."""
-    return batch.requests.join(weighted_quality(scores), ["scope", "brand"], "left").selectExpr(
+    return batch.requests.join(splittable(weighted_quality(scores)), ["scope", "brand"], "left").selectExpr(
         "request_id", *(f"coalesce({field}, 0) AS {field}" for field in QUALITY_FIELDS)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
 from shelflens.operators.market import market_total
 from shelflens.plans.report.batch import ReportBatch
 from shelflens.sources.stored import KeyedTable
@@ -26,7 +27,7 @@ def shares_by_arrival(batch: ReportBatch) -> DataFrame:
     """
     first_requests = batch.arguments.groupBy("scope").agg(*named(first_request="min(requested_at)"))
     arrivals = materialize(
-        batch.observe_current(batch.listings().join(first_requests, "scope"))
+        batch.observe_current(batch.listings().join(splittable(first_requests), "scope"))
         .groupBy("scope", "brand", *named(arrived_at="IF(loaded_at > first_request, loaded_at, NULL)"))
         .agg(*named(row_count="sum(copies)", **{measure: market_total(measure) for measure in _SHARES.values()}))
     )

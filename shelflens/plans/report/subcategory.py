@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
-from shelflens.operators.joins import join_null_safe, with_group_totals
+from shelflens.operators.joins import join_null_safe, splittable, with_group_totals
 from shelflens.operators.nesting import Elements, nest_as_json
 from shelflens.operators.ranking import top_levels, top_rows
 from shelflens.plans.report.batch import PERIODS, ReportBatch
@@ -83,7 +83,8 @@ def _current_shares(sales: DataFrame) -> DataFrame:
 
 
 def _in_top(top: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.join(top.select("request_id", *_SHELF), _SHELF).selectExpr("request_id", "sub_category", *columns)
+    places = top.select("request_id", *_SHELF)
+    return splittable(rows).join(places, _SHELF).selectExpr("request_id", "sub_category", *columns)
 
 
 def subcategory_waterfall(top: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def subcategory_waterfall(top: DataFrame) -> DataFrame:
 
 def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
     """The brand's quality fields in the top sub-categories where it has listings."""
-    quality = top.join(weighted_quality(scores, "sub_category"), [*_SHELF, "brand"])
+    quality = top.join(splittable(weighted_quality(scores, "sub_category")), [*_SHELF, "brand"])
     return quality.select("request_id", "sub_category", *QUALITY_FIELDS)
 
 

@@ -1,0 +1,20 @@
+"""A layout of the observations that spares the jobs their largest shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelflens.operators.market import LISTING
+
+
+def append_bucketed(observations: DataFrame, table: str, buckets: int) -> None:
+    """Add observations to a catalog table that is divided by day and bucketed by listing.
+
+    Read through ``Tables.connect(spark, spark.table)``, such a table is joined and grouped by listing
+    where it lies: the shuffle is paid once, here, and not by every job. Spark cannot split a bucket,
+    so this suits data in which no single listing is huge, such as the upsert's one row per day.
+    """
+    bucket = F.expr(f"pmod(hash({', '.join(LISTING)}), {buckets})")
+    one_file_each = observations.repartition("crawl_date", bucket)
+    one_file_each.write.partitionBy("crawl_date").bucketBy(buckets, *LISTING).saveAsTable(table, "parquet", "append")

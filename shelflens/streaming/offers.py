@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
+from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, listing_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
@@ -23,6 +24,11 @@ _SHOP_DAY = [*SHOP, "crawl_date"]
 _SHOP_DAY_COLUMNS = "client_id bigint, channel_id bigint, crawl_date date"
 
 
+def _on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose client, channel and day also occur in ``others``."""
+    return rows.join(splittable(others.select(*_SHOP_DAY).distinct()), _SHOP_DAY, "left_semi")
+
+
 class UnauthorizedBuybox(StreamingJob):
     """Each day's buy-box wins per client and channel. A seller wins a listing's day at most once."""
 
@@ -45,8 +51,7 @@ class UnauthorizedBuybox(StreamingJob):
             wins="count(*)", unauthorized_wins=unauthorized, unauthorized_percent=percent(unauthorized, "count(*)")
         )
         self.table.commit(
-            self.wins.read(distinct_days(arrived))
-            .join(arrived.select(*_SHOP_DAY).distinct(), _SHOP_DAY, "left_semi")
+            _on_days_of(self.wins.read(distinct_days(arrived)), arrived)
             .groupBy(*LISTING_DAY, "seller")
             .agg(*named(is_authorized="bool_or(is_authorized)"))
             .groupBy(*_SHOP_DAY)
@@ -80,7 +85,7 @@ class PeerUndercuts(StreamingJob):
         earlier = self.prices.read(days)
         arrived = self.prices.commit(listing_days(batch, lowest="min(price)", highest="max(price)"), label)
         # New products meet all known peers, so new peers need only meet the products known before.
-        late = arrived.join(earlier.select(*_SHOP_DAY).distinct(), _SHOP_DAY, "left_semi")
+        late = _on_days_of(arrived, earlier)
         undercuts = (
             self._pairs(arrived, "sku", earlier.unionByName(arrived), "peer_sku")
             .unionByName(self._pairs(late, "peer_sku", earlier, "sku"))

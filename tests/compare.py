@@ -12,26 +12,22 @@ from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import table_path
 
 
-def query(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
-    """Run SQL over the folder's source tables and the named results, in process."""
+def query(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL over the folder's source tables, in process."""
     with duckdb.connect() as connection:
         for role, source in SOURCES.items():
             connection.read_parquet(table_path(data_dir, role)).create_view(source.name)
-        for name, table in results.items():
-            connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
-    """Check a job's result and return its number of rows."""
-    expected = query(data_dir, sql_definition(name))
-    assert_same_table(result.toArrow(), expected)
-    return expected.num_rows
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), query(data_dir, sql_definition(name)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows. Only doubles may differ, in their last bits."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

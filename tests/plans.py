@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
-class RecordedPlans:
-    def __init__(self, spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
-        self._plans: list[str] = []
-        frame_type = type(spark.range(0))
-        checkpoint = frame_type.checkpoint
-        monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(self.add(rows)))
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands: as prepared before an action on ``rows``, as adapted after one."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def watch_steps(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, see: Callable[[str], None]) -> None:
+    """Call ``see`` with the plan of every DataFrame that is about to be materialized."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def watched(rows: DataFrame) -> DataFrame:
+        see(physical_plan(rows))
+        return checkpoint(rows)
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        self._plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return rows
+    monkeypatch.setattr(frame_type, "checkpoint", watched)
 
-    @property
-    def text(self) -> str:
-        return "\n".join(self._plans)
 
-    def scans(self, table_name: str) -> list[str]:
-        return [line for line in self.text.splitlines() if "FileScan" in line and table_name in line]
+def scans_of(table_name: str, plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and table_name in line]

@@ -3,28 +3,50 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelflens.definitions import has_definition
+from shelflens.definitions import has_definition, sql_definition
 from shelflens.jobs import all_jobs
-from tests.compare import assert_matches_definition
-from tests.plans import RecordedPlans
+from tests.compare import assert_same_table, query
+from tests.plans import physical_plan, watch_steps
 from tests.rows import write_tables
 
 JOBS = all_jobs()
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, mixed_dir, monkeypatch, name):
-    plans = RecordedPlans(spark, monkeypatch)
-    result = plans.add(JOBS[name](spark, mixed_dir))
+def assert_scalable(plan):
+    assert not UNSCALABLE.search(plan)
+
+
+@pytest.fixture(scope="module")
+def results(spark, mixed_dir, tmp_path_factory, request):
+    """The selected jobs, running side by side since each leaves most cores idle on so few rows.
+
+    Jobs with a definition run on the mixed tables, the others on empty ones.
+    """
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
 
-    assert assert_matches_definition(result.drop("report_generated_at"), name, mixed_dir) > 0
-    assert not UNSCALABLE.search(plans.text)
+    def run(name):
+        result = JOBS[name](spark, mixed_dir if has_definition(name) else empty_dir)
+        assert_scalable(physical_plan(result))
+        return result.drop("report_generated_at").toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as streams:
+        watch_steps(spark, patch, assert_scalable)
+        yield {name: (streams if name.startswith("stream_") else batch).submit(run, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
+def test_job_matches_its_definition(results, mixed_dir, name):
+    expected = query(mixed_dir, sql_definition(name))
+    assert expected.num_rows > 0
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_definition(name)])
-def test_job_without_definition_accepts_empty_tables(spark, tmp_path, name):
-    assert JOBS[name](spark, write_tables(tmp_path, {})).collect() == []
+def test_job_without_definition_accepts_empty_tables(results, name):
+    assert results[name].result().num_rows == 0

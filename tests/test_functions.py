@@ -64,8 +64,8 @@ def test_names_lose_case_and_plain_outer_spaces_only(spark):
 
 
 def test_words_of_any_script(spark):
-    found = evaluate(spark, "title string", [('Crêpe PAN, 12" box – नया',)], words("title"))
-    assert found == [["crêpe", "pan", "12", "box", "नया"]]
+    found = evaluate(spark, "title string", [('Crêpe PAN, groß, 12" box – नया',)], words("title"))
+    assert found == [["CRÊPE", "PAN", "GROSS", "12", "BOX", "नया"]]
 
 
 def test_only_a_whole_well_formed_object_has_keys(spark):

@@ -11,7 +11,7 @@ import pytest
 
 from shelflens import ReportOptions, SourceError, Tables, as_documents, brand_report, brand_reports
 from shelflens.plans.report.schema import ARRAY_PATHS
-from tests.plans import RecordedPlans
+from tests.plans import scans_of, watch_steps
 from tests.rows import tables_of, write_tables
 from tests.worked_case import REQUEST, worked_case
 
@@ -186,7 +186,8 @@ def test_seller_details_that_are_no_object_authorize_nobody(reports):
 
 
 def test_one_report_follows_its_options_and_scans_only_its_own_rows(spark, tmp_path, monkeypatch):
-    plans = RecordedPlans(spark, monkeypatch)
+    plans = []
+    watch_steps(spark, monkeypatch, plans.append)
     tables = Tables.read(spark, write_tables(tmp_path, worked_case()))
     options = ReportOptions(lookback_days=29, rivals=1, subcategories=1, leaders=2, products=1, paid_index_base="paid")
 
@@ -196,7 +197,7 @@ def test_one_report_follows_its_options_and_scans_only_its_own_rows(spark, tmp_p
     assert array(report, "sec1_ms_top_brand_ranks") == [("bolt", 1)]
     assert array(report, "sec2_brand_wise_rank") == [("core", "bolt", 63.69), ("core", "cora", 23.57)]
     assert [card[12:16] for card in array(report, "top_products")] == [(75, 50, 100, 33.33)]
-    scans = plans.scans("sku_analytics")
+    scans = scans_of("sku_analytics", plans)
     assert scans
     for scan in scans:
         assert re.search(r"Equal(To|NullSafe)\(client_id,1\)", scan)

@@ -9,7 +9,9 @@ from shelflens.plans.report import batch as batches
 from shelflens.plans.report.batch import ReportBatch
 from shelflens.plans.report.category import MARKET_SHARE, brand_shares
 from shelflens.plans.report.subcategory import run_subcategory_waterfall
+from shelflens.sources.layout import append_bucketed
 from tests.compare import assert_matches_definition
+from tests.plans import scans_of, watch_steps
 from tests.rows import tables_of
 from tests.worked_case import worked_case
 
@@ -40,5 +42,22 @@ def test_copies_are_counted_rather_than_joined(spark):
     assert market_share(replace(tables, **copied)).collect() == market_share(tables).collect()
 
 
+def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
+    tables = tables_of(spark, worked_case())
+    expected = market_share(tables).collect()
+    append_bucketed(tables.observations.where("sku < 'B'"), "sku_analytics", buckets=4)
+    append_bucketed(tables.observations.where("sku >= 'B'"), "sku_analytics", buckets=4)
+    bucketed = Tables.connect(spark, spark.table, "observations").observations
+    plans = []
+    watch_steps(spark, monkeypatch, plans.append)
+
+    assert market_share(replace(tables, observations=bucketed)).collect() == expected
+
+    (scan,) = scans_of("sku_analytics", plans)
+    below_join = plans[-1].partition("ShuffledHashJoin")[2].partition(scan)[0]
+    assert "Bucketed: true" in scan and "Exchange" not in below_join
+    assert "2023-04-04" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+
+
 def test_no_requests_give_no_rows(spark):
     assert market_share(tables_of(spark, worked_case() | {"requests": []})).collect() == []

@@ -112,7 +112,8 @@ def test_whole_winning_rows_depend_on_neither_order_nor_repeats_of_deliveries(sp
 def test_a_backfill_replaces_its_own_weeks_and_leaves_the_others(spark, mixed_dir, tmp_path):
     tables = Tables.read(spark, mixed_dir)
     history = WeeklyShareHistory(spark, str(tmp_path))
-    history.backfill(replace(tables, observations=tables.observations.where("crawl_date < DATE '2025-01-29'")))
+    incomplete = tables.observations.where("crawl_date NOT BETWEEN DATE '2025-01-29' AND DATE '2025-02-09'")
+    history.backfill(replace(tables, observations=incomplete))
     recent = replace(tables, observations=tables.observations.where("crawl_date >= DATE '2025-01-15'"))
 
     history.backfill(recent, days=(date(2025, 1, 29), date(2025, 2, 4)))
