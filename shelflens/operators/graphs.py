@@ -15,7 +15,8 @@ from collections.abc import Callable, Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -23,14 +24,14 @@ from shelflens.functions.columns import named
 from shelflens.operators.joins import with_group_totals
 from shelflens.sources.workspace import materialize
 
-MAX_EDGES_PER_TASK = 500_000
+MAX_EDGES_PER_TASK = 2_000_000  # a few hundred megabytes
 DAMPING = 0.85
 RANK_TOLERANCE = 0.005  # the greatest relative error of any node's PageRank
 
 # The in-task solvers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ArraySolver = Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+_ArraySolver = Callable[[pa.Array, np.ndarray, np.ndarray], dict]
 _JoinSolver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -55,34 +56,36 @@ def page_rank(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int =
 def _solve(
     edges: DataFrame, graph: Sequence[str], of_arrays: _ArraySolver, by_joins: _JoinSolver, columns: str, limit: int
 ) -> DataFrame:
-    def solve_small(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
-        numbers, nodes = pd.factorize(np.concatenate([links["source"], links["target"]]), sort=True)
-        sources, targets = np.split(numbers, 2)
+    def solve_small(key: tuple[pa.Scalar, ...], links: pa.Table) -> pa.Table:
+        nodes = pa.chunked_array([*links["source"].chunks, *links["target"].chunks]).unique().sort()
+        sources, targets = (pc.index_in(links[end], nodes).to_numpy() for end in ("source", "target"))
         proper = sources != targets
-        figures = of_arrays(nodes, sources[proper], targets[proper])
-        return pd.DataFrame({**dict(zip(graph, key)), "node": nodes, **figures})
+        graph_columns = {column: pa.repeat(value, len(nodes)) for column, value in zip(graph, key)}
+        return pa.table({**graph_columns, "node": nodes, **of_arrays(nodes, sources[proper], targets[proper])})
 
     edges = materialize(edges)
     types = dict(edges.dtypes)
     schema = ", ".join([*(f"{column} {types[column]}" for column in graph), "node string", columns])
     large = edges.groupBy(*graph).count().where(f"count > {limit}")
     if large.isEmpty():
-        return edges.groupBy(*graph).applyInPandas(solve_small, schema)
-    small_graphs = edges.join(large, list(graph), "left_anti").groupBy(*graph).applyInPandas(solve_small, schema)
+        return edges.groupBy(*graph).applyInArrow(solve_small, schema)
+    small_graphs = edges.join(large, list(graph), "left_anti").groupBy(*graph).applyInArrow(solve_small, schema)
     return small_graphs.unionByName(by_joins(materialize(edges.join(large, list(graph), "left_semi")), graph))
 
 
-def _components_of_arrays(nodes: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+def _components_of_arrays(nodes: pa.Array, sources: np.ndarray, targets: np.ndarray) -> dict:
+    """Hang the larger root of each edge under the smaller, flatten the trees, and repeat."""
     roots = np.arange(len(nodes))
     while (roots[sources] != roots[targets]).any():
         left, right = roots[sources], roots[targets]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    return {"component": nodes[roots], "size": np.bincount(roots)[roots]}
+    return {"component": nodes.take(roots), "size": np.bincount(roots)[roots]}
 
 
-def _page_rank_of_arrays(nodes: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
+def _page_rank_of_arrays(nodes: pa.Array, sources: np.ndarray, targets: np.ndarray) -> dict:
+    """The steps of ``_page_rank_by_joins``, continued until nothing is left to pass on."""
     shares = DAMPING / np.bincount(sources, minlength=len(nodes))[sources]
     score, fresh = np.ones(len(nodes)), np.ones(len(nodes))
     while fresh.max() > 1e-9:

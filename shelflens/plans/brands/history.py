@@ -14,8 +14,8 @@ from shelflens.operators.joins import with_group_totals
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.market import LISTING, MARKET, daily_sales, market_listings, market_rows, market_total
 from shelflens.operators.rivals import strongest_rivals
+from shelflens.sinks.stored import PartitionedTable
 from shelflens.sources.schemas import SCORES
-from shelflens.sources.stored import PartitionedTable
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 

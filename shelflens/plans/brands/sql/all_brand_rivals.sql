@@ -7,10 +7,9 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT client_id, channel_id, category, month_start, own.brand, other.brand AS rival,
-       dense_rank() OVER (PARTITION BY client_id, channel_id, category, month_start, own.brand ORDER BY other.units DESC)
-           AS ranks,
-       own.units AS brand_units, other.units AS rival_units
+       dense_rank() OVER strongest AS ranks, own.units AS brand_units, other.units AS rival_units
 FROM months own
 JOIN months other USING (client_id, channel_id, category, month_start)
 WHERE own.brand <> other.brand
+WINDOW strongest AS (PARTITION BY client_id, channel_id, category, month_start, own.brand ORDER BY other.units DESC)
 QUALIFY ranks <= 3

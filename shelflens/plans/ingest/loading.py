@@ -8,12 +8,12 @@ from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.splitting import repeat_rows
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SCORES, SOURCES
-from shelflens.sources.stored import StoredTable
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import new_folder
 
-_OUT_OF_RANGE = " OR ".join([*(f"{score} NOT BETWEEN 0 AND 100" for score in SCORES), "rating NOT BETWEEN 0 AND 5"])
+_OUT_OF_RANGE = f"least({', '.join(SCORES)}) < 0 OR greatest({', '.join(SCORES)}) > 100 OR rating < 0 OR rating > 5"
 _FLAW = f"CASE WHEN NOT ({HAS_KEY}) THEN 'missing_key' WHEN {_OUT_OF_RANGE} THEN 'out_of_range' END"
 
 
@@ -35,6 +35,8 @@ class ObservationStore:
         Rows with a missing key or a value out of range go to the quarantine, as do all but one of
         the rows that are equal throughout. Different rows of the same listing and day all load.
         """
+        if delivery in self.quarantine.labels():
+            return
         checked = raw.selectExpr("*", f"{_FLAW} AS outcome")
         distinct_rows = checked.where("outcome IS NULL").groupBy(*raw.columns).agg(*named(copies="count(*)"))
         repeated = self.loaded.commit(distinct_rows, delivery).where("copies > 1")

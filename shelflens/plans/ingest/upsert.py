@@ -9,8 +9,8 @@ from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
 from shelflens.operators.ranking import top_rows
 from shelflens.operators.splitting import split_by
+from shelflens.sinks.stored import KeyedTable
 from shelflens.sources.schemas import SOURCES
-from shelflens.sources.stored import KeyedTable
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import new_folder
 

@@ -1,7 +1,8 @@
 -- Days won only by unauthorized sellers, grouped by the authorized days around them.
 -- uses: keyed_observations, authorized_sellers
 WITH days AS (
-    SELECT client_id, channel_id, sku, crawl_date, count(source_rows) > 0 AS held, min(price) FILTER (price > 0) AS lowest,
+    SELECT client_id, channel_id, sku, crawl_date, count(source_rows) > 0 AS held,
+           min(price) FILTER (price > 0) AS lowest,
            min(price) FILTER (price > 0 AND source_rows > 0) AS held_price
     FROM (SELECT *, trim(lower(buybox), ' ') AS seller FROM keyed_observations WHERE buybox IS NOT NULL)
     LEFT JOIN authorized_sellers USING (client_id, seller)

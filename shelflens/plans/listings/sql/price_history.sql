@@ -5,7 +5,8 @@ WITH runs AS (
               - row_number() OVER (PARTITION BY client_id, channel_id, sku, price ORDER BY crawl_date) AS run
     FROM day_prices
 ), periods AS (
-    SELECT client_id, channel_id, sku, min(crawl_date) AS valid_from, lead(min(crawl_date)) OVER history - 1 AS valid_to,
+    SELECT client_id, channel_id, sku, min(crawl_date) AS valid_from,
+           lead(min(crawl_date)) OVER history - 1 AS valid_to,
            price, count(*) AS priced_days, lag(price) OVER history AS previous_price
     FROM runs
     GROUP BY client_id, channel_id, sku, price, run

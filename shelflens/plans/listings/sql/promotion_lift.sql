@@ -1,7 +1,10 @@
 -- Price periods at least a tenth below the one before and below the one after, with their mean units.
 -- uses: price_history, keyed_observations
 WITH days AS (
-    SELECT client_id, channel_id, sku, crawl_date, max(upd) AS units FROM keyed_observations WHERE price > 0 GROUP BY ALL
+    SELECT client_id, channel_id, sku, crawl_date, max(upd) AS units
+    FROM keyed_observations
+    WHERE price > 0
+    GROUP BY ALL
 ), periods AS (
     SELECT p.*, avg(units) AS mean
     FROM price_history p

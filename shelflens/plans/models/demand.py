@@ -33,7 +33,7 @@ def units_forecast(observations: DataFrame, cutoff: date, horizon_days: int = 7)
     """Forecast each listing's units for the days after ``cutoff`` from the days up to it.
 
     The forecast is the listing's level, a mean in which recent days weigh more, times its channel's
-    factor for the day of the week. ``last_units`` and ``actual_units`` are there to judge it by.
+    factor for the day of the week. ``last_units`` and ``actual_units`` are there to compare it with.
     """
     last_day = date_literal(cutoff)
     history = listing_days(observations.where(f"crawl_date <= {last_day}"), units=DAY_UNITS_SOLD, is_out=DAY_IS_OUT)

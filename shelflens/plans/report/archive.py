@@ -12,7 +12,7 @@ from shelflens.operators.splitting import split_by
 from shelflens.plans.report.document import BODY, HEADER, brand_reports
 from shelflens.plans.report.options import ReportOptions
 from shelflens.plans.report.schema import ARRAY_PATHS, DOCUMENT_SCHEMA
-from shelflens.sources.stored import StoredTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import Tables
 from shelflens.sources.workspace import materialize, new_folder
 

@@ -44,6 +44,8 @@ def period_sums(names: Iterable[str]) -> dict[str, str]:
 class ReportBatch:
     """The requests in ``tables.requests`` and the views of their markets that sections build on.
 
+    Creating a batch reads the requests, to number their scopes and find the days they need.
+
     Attributes:
         arguments: The requests with their ``scope``, which is the id of the scope's first request.
         requests: Only their ``request_id``, ``scope`` and ``brand``.

@@ -6,45 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
-from shelflens.operators.joins import splittable
+from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import market_total
+from shelflens.operators.timeline import sums_after
 from shelflens.plans.report.batch import ReportBatch
-from shelflens.sources.stored import KeyedTable
+from shelflens.sinks.stored import KeyedTable
 from shelflens.sources.workspace import materialize, new_folder
 
 _SHARES = {"ms_value": "revenue", "ms_vol": "upd"}
 _FIRST = [f"first_{share}" for share in _SHARES]
 _FINAL = [f"final_{share}" for share in _SHARES]
-_IS_LATE = "coalesce(arrived_at > requested_at, false)"
+
+# A row is on the timeline of the whole market, which is null, and on that of its brand if it has one.
+_TIMELINES = "explode(array_distinct(array(NULL, brand))) AS timeline"
 
 
 def shares_by_arrival(batch: ReportBatch) -> DataFrame:
     """Each request's current shares without (``first_``) and with (``final_``) its ``late_rows``.
 
-    A row is late if it was loaded after the request was made. Rows that were there before a scope's
-    first request are late for nobody, so they are summed without their load times; only the few
-    others are kept apart to be compared with each request.
+    A row is late if it was loaded after the request was made. Loads and requests are laid on one
+    timeline per scope, and a second per brand, from which each request reads off what came after it.
     """
     first_requests = batch.arguments.groupBy("scope").agg(*named(first_request="min(requested_at)"))
-    arrivals = materialize(
+    amounts = {"row_count": "sum(copies)", **{measure: market_total(measure) for measure in _SHARES.values()}}
+    # Rows that were there before the scope's first request are late for nobody and need no time.
+    loads = (
         batch.observe_current(batch.listings().join(splittable(first_requests), "scope"))
-        .groupBy("scope", "brand", *named(arrived_at="IF(loaded_at > first_request, loaded_at, NULL)"))
-        .agg(*named(row_count="sum(copies)", **{measure: market_total(measure) for measure in _SHARES.values()}))
+        .groupBy("scope", "brand", *named(moment="IF(loaded_at > first_request, loaded_at, NULL)"))
+        .agg(*named(**amounts))
+        .selectExpr("scope", _TIMELINES, "moment", *amounts)
     )
+    asks = batch.arguments.selectExpr("request_id", "brand", "scope", _TIMELINES, "requested_at AS moment")
+    sums = sums_after(loads.unionByName(asks, allowMissingColumns=True), ["scope", "timeline"], "moment", list(amounts))
+
+    def share(amount: str) -> str:
+        return percent(total(amount, "timeline = brand"), total(amount, "timeline IS NULL"))
 
-    def sums(prefix: str, on: list[str]) -> DataFrame:
-        figures = {f"{prefix}_late_rows": total("row_count", _IS_LATE)}
-        for share, measure in _SHARES.items():
-            figures[f"{prefix}_first_{share}"] = total(measure, f"NOT {_IS_LATE}")
-            figures[f"{prefix}_final_{share}"] = total(measure)
-        loads = arrivals.groupBy(*on, "arrived_at").agg(
-            *named(**{column: total(column) for column in ("row_count", *_SHARES.values())})
-        )
-        return batch.arguments.join(loads, on, "left").groupBy("request_id").agg(*named(**figures))
-
-    shares = named(**{share: percent(f"own_{share}", f"all_{share}") for share in _FIRST + _FINAL})
-    both = sums("all", ["scope"]).join(sums("own", ["scope", "brand"]), "request_id")
-    return both.select("request_id", *named(late_rows="all_late_rows"), *shares)
+    figures = named(
+        late_rows=total("later_row_count", "timeline IS NULL"),
+        **{f"first_{name}": share(f"all_{measure} - later_{measure}") for name, measure in _SHARES.items()},
+        **{f"final_{name}": share(f"all_{measure}") for name, measure in _SHARES.items()},
+    )
+    return join_null_safe(asks, sums, ["scope", "timeline", "moment"]).groupBy("request_id").agg(*figures)
 
 
 class ShareLedger:

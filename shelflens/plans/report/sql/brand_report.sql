@@ -4,14 +4,16 @@ WITH first_section AS (
     SELECT request_id, '{' || concat_ws(',', *COLUMNS(* EXCLUDE (request_id))) || '}' AS section_1
     FROM (
         SELECT request_id,
-               '"' || alias(COLUMNS(* EXCLUDE (request_id))) || '":' || coalesce(COLUMNS(* EXCLUDE (request_id)), 'null')
+               '"' || alias(COLUMNS(* EXCLUDE (request_id))) || '":'
+                   || coalesce(COLUMNS(* EXCLUDE (request_id)), 'null')
         FROM category_section
     )
 ), second_section AS (
     SELECT request_id, '{' || concat_ws(',', *COLUMNS(* EXCLUDE (request_id))) || '}' AS section_2
     FROM (
         SELECT request_id,
-               '"' || alias(COLUMNS(* EXCLUDE (request_id))) || '":' || coalesce(COLUMNS(* EXCLUDE (request_id)), 'null')
+               '"' || alias(COLUMNS(* EXCLUDE (request_id))) || '":'
+                   || coalesce(COLUMNS(* EXCLUDE (request_id)), 'null')
         FROM subcategory_section
     )
 ), products AS (

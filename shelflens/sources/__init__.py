@@ -1 +1 @@
-"""Where data comes from and goes to: source tables, stored results and the shared workspace."""
+"""Where data comes from: the source tables, and the shared workspace for intermediate results."""

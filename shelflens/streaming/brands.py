@@ -10,7 +10,7 @@ from shelflens.functions.dates import among_days
 from shelflens.operators.joins import with_group_totals
 from shelflens.operators.listing_days import LISTING_DAY, distinct_days
 from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
-from shelflens.sources.stored import KeyedTable
+from shelflens.sinks.stored import KeyedTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflens.sources.stored import StoredTable
-from shelflens.sources.streams import replay_table
+from shelflens.sinks.stored import StoredTable
+from shelflens.streaming.source import replay_table
 
 
 class StreamingJob:

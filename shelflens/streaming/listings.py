@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.columns import named
 from shelflens.operators.listing_days import HAS_KEY, IS_OUT, LISTING_DAY
 from shelflens.operators.market import LISTING
-from shelflens.sources.stored import KeyedTable
+from shelflens.sinks.stored import KeyedTable
 from shelflens.sources.workspace import new_folder
 from shelflens.streaming.job import StreamingJob
 

@@ -15,7 +15,7 @@ from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, listing_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.sources.stored import DatedTable, KeyedTable
+from shelflens.sinks.stored import DatedTable, KeyedTable
 from shelflens.sources.tables import PEER_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob

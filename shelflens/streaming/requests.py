@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.operators.market import daily_sales, market_rows
 from shelflens.plans.report.batch import SCOPE_ARGUMENTS, ReportBatch
 from shelflens.plans.report.category import HEADLINE_SHARES, brand_shares
-from shelflens.sources.stored import StoredTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob

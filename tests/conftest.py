@@ -36,7 +36,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(samples: Path) -> str:
-    """Realistic tables, large enough to judge estimates and models by."""
+    """Realistic tables, large enough to measure the error of estimates and models."""
     return str(samples / "sf0.01")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelflens.sources.stored import StoredTable
+from shelflens.sinks.stored import StoredTable
 
 
 class Stopped(Exception):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from shelflens.operators.nesting import Elements, nest
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.rivals import strongest_rivals
 from shelflens.operators.splitting import repeat_rows, split_by
+from shelflens.operators.timeline import sums_after
 
 
 @pytest.fixture
@@ -63,6 +64,20 @@ def test_rivals_are_ranked_without_the_brand_itself(spark, places):
     assert sorted(found.select("market", "brand", "rival", "ranks").collect()) == sorted(expected)
 
 
+def test_sums_after_each_time_span_hours_and_days(spark):
+    rng = random.Random(3)
+    times = [None, *(datetime(1969, 12, 31, 22) + timedelta(minutes=20 * step) for step in range(12))]
+    rows = [(rng.choice(["a", "b", None]), rng.choice(times), rng.choice([None, -1, 2, 5])) for _ in range(120)]
+
+    found = sums_after(spark.createDataFrame(rows, "name string, at timestamp_ntz, n long"), ["name"], "at", ["n"])
+
+    def expected(name, at):
+        group = [(time, n or 0) for other, time, n in rows if other == name]
+        return name, at, sum(n for time, n in group if time and at and time > at), sum(n for _, n in group)
+
+    assert Counter(map(tuple, found.collect())) == Counter({expected(name, at) for name, at, _ in rows})
+
+
 def test_arrays_are_sorted_by_code_point_with_nulls_last_and_never_empty(spark):
     names = spark.createDataFrame([(0, name) for name in ("😀", None, "b", "Ａ", "B", "b")], "id long, name string")
     sizes = spark.createDataFrame([(1, 5)], "id long, size int")

@@ -9,7 +9,7 @@ from shelflens.plans.report import batch as batches
 from shelflens.plans.report.batch import ReportBatch
 from shelflens.plans.report.category import MARKET_SHARE, brand_shares
 from shelflens.plans.report.subcategory import run_subcategory_waterfall
-from shelflens.sources.layout import append_bucketed
+from shelflens.sinks.layout import append_bucketed
 from tests.compare import assert_matches_definition
 from tests.plans import scans_of, watch_steps
 from tests.rows import tables_of

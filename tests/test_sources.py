@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from shelflens import SourceError, Tables
+from shelflens.sinks.stored import DatedTable, KeyedTable, PartitionedTable, StoredTable
 from shelflens.sources.schemas import SOURCES
-from shelflens.sources.stored import DatedTable, KeyedTable, PartitionedTable, StoredTable
 from shelflens.sources.tables import read_table, table_path
 from shelflens.sources.workspace import materialize, workspace
 

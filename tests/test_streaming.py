@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelflens import Tables
-from shelflens.sources.streams import read_stream
 from shelflens.sources.tables import read_table, table_path
 from shelflens.streaming.brands import BrandDaily, RollingShare
 from shelflens.streaming.listings import ListingState, StockoutAlerts
 from shelflens.streaming.offers import PeerUndercuts, UnauthorizedBuybox
 from shelflens.streaming.requests import HeadlineShares
+from shelflens.streaming.source import read_stream
 from tests.compare import assert_matches_definition
 from tests.stops import stop_at_commit
 
