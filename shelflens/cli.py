@@ -15,7 +15,8 @@ from shelflens.plans.report.archive import ReportArchive
 from shelflens.plans.report.document import all_brand_reports, as_documents, brand_report
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.session import build_session
-from shelflens.sources.schemas import SourceError
+from shelflens.sources.exports import csv_exports, write_sources
+from shelflens.sources.schemas import SOURCES, SourceError
 from shelflens.sources.tables import REPORT_TABLES, Tables
 
 
@@ -52,7 +53,12 @@ def _all_brands(given: argparse.Namespace) -> None:
 
 def _publish(given: argparse.Namespace) -> None:
     spark = build_session(given.master)
-    ReportArchive(spark, given.archive).publish(Tables.read(spark, given.data), _options(given))
+    ReportArchive(spark, given.archive).publish(Tables.read(spark, given.data), _options(given), given.commits)
+
+
+def _import(given: argparse.Namespace) -> None:
+    spark = build_session(given.master)
+    write_sources(Tables.connect(spark, csv_exports(spark, given.exports), *given.tables), given.data)
 
 
 def _options(given: argparse.Namespace) -> ReportOptions:
@@ -97,5 +103,11 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", parents=[source, variant], help="add the missing reports to an archive")
     publish.add_argument("--archive", required=True, help="folder of the archive")
+    publish.add_argument("--commits", default=1, type=int, help="instalments, of which a stop loses one at most")
     publish.set_defaults(command=_publish)
+
+    convert = commands.add_parser("import", parents=[source], help="turn CSV exports into new source tables")
+    convert.add_argument("--exports", required=True, help="folder of <table>.csv files or folders")
+    convert.add_argument("--tables", nargs="+", default=[], choices=SOURCES, help="all of them if not given")
+    convert.set_defaults(command=_import)
     return parser

@@ -40,6 +40,6 @@ def nest(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFr
     return parents.join(gathered.selectExpr(key, *ordered), key, "left")
 
 
-def nest_as_json(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFrame:
-    """The key of each parent with its arrays as JSON text."""
-    return nest(parents, key, arrays).select(key, *named(**{name: json_text(name) for name in arrays}))
+def as_json_columns(nested: DataFrame, key: str) -> DataFrame:
+    """Turn every column but the key into JSON text."""
+    return nested.select(key, *named(**{name: json_text(name) for name in nested.columns if name != key}))

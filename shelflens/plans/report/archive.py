@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +33,18 @@ class ReportArchive:
         self._shards = shards
 
     def publish(
-        self,
-        tables: Tables,
-        options: ReportOptions = ReportOptions(),
-        reports_per_commit: int = 10_000_000,
-        max_commits: int | None = None,
+        self, tables: Tables, options: ReportOptions = ReportOptions(), commits: int = 1, stop_after: int | None = None
     ) -> None:
         """Make and store the reports that the archive lacks; finished ones are never touched.
 
-        A stop loses at most the commit in progress, of about ``reports_per_commit`` reports.
-        ``max_commits`` ends the run early on purpose, to fit a maintenance window.
+        The oldest requests come first, in up to ``commits`` instalments, and a stop loses only the
+        one in progress. Each instalment reads the days of its own requests, so use few. ``stop_after``
+        ends the run after that many on purpose, to fit a maintenance window.
         """
         missing = materialize(tables.requests.join(self.documents(), "request_id", "left_anti"))
-        commits = math.ceil(missing.count() / reports_per_commit)
-        if commits == 0:
-            return
-        for requests in split_by(missing, "request_id", commits)[:max_commits]:
+        for requests in split_by(missing, "requested_at", commits)[:stop_after]:
+            if requests.isEmpty():
+                continue
             reports = brand_reports(replace(tables, requests=requests), options)
             document = f"struct({', '.join(HEADER + BODY)}) AS report"
             self._nested.commit(reports.selectExpr("request_id", document, f"{self._shard('request_id')} AS shard"))
@@ -91,8 +86,7 @@ def run_report_archive_resume(spark: SparkSession, data_dir: str, folder: str |
     """Publish every report in two runs, the first stopping halfway, and list the archive."""
     tables = Tables.read(spark, data_dir)
     folder = folder or new_folder(spark, "report-archive")
-    half = max(1, math.ceil(tables.requests.count() / 2))
-    ReportArchive(spark, folder).publish(tables, reports_per_commit=half, max_commits=1)
+    ReportArchive(spark, folder).publish(tables, commits=2, stop_after=1)
     resumed = ReportArchive(spark, folder)
     resumed.publish(tables)
     return describe_documents(resumed.documents())

@@ -16,6 +16,7 @@ from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal
 from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
+from shelflens.operators.nesting import Elements, nest
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -137,6 +138,10 @@ class ReportBatch:
         """Give every request the rows of its scope and its brand."""
         return splittable(rows).join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
 
+    def section(self, arrays: Mapping[str, Elements]) -> DataFrame:
+        """One row per request: its ``request_id`` and its rows of each of ``arrays``."""
+        return nest(self.requests.select("request_id"), "request_id", arrays)
+
     def _number_scopes(self) -> DataFrame:
         firsts = self.tables.requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))
         return materialize(join_null_safe(self.tables.requests, firsts, SCOPE_ARGUMENTS))

@@ -13,7 +13,7 @@ from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable
 from shelflens.operators.market import MARKET
-from shelflens.operators.nesting import Elements, nest_as_json
+from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.rivals import strongest_rivals
 from shelflens.plans.report.batch import ReportBatch
 from shelflens.plans.report.quality import brand_quality, listing_scores
@@ -103,8 +103,8 @@ def _shown_brands(batch: ReportBatch, rivals: DataFrame) -> DataFrame:
     return rivals.drop("ranks").unionByName(batch.requests)
 
 
-def category_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
-    """The section's eight arrays, under the names and in the order that its readers expect."""
+def category_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each request's eight arrays, under the names and in the order that readers expect."""
     shares, by_units, by_voice = concurrently(
         batch.spark,
         lambda: materialize(brand_shares(batch, sales, HEADLINE_SHARES)),
@@ -115,7 +115,7 @@ def category_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, score
     def whole(rows: DataFrame, *order: str) -> Elements:
         return Elements(rows, [column for column in rows.columns if column not in ("request_id", "scope")], order)
 
-    return {
+    arrays = {
         "sec1_ms_discreet_values": Elements(shares, list(MARKET_SHARE)),
         "sec1_sov_discreet_values": Elements(shares, list(SHARE_OF_VOICE)),
         "sec1_ms_top_brand_ranks": whole(by_units, "ranks", "brand"),
@@ -125,17 +125,7 @@ def category_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, score
         "category_waterfall_data": whole(brand_waterfall(brand_growth(batch, sales, by_units)), "brand"),
         "section3_cte_dq_data": whole(brand_quality(batch, scores)),
     }
-
-
-def category_section(batch: ReportBatch) -> DataFrame:
-    """The section on its own: one row per request, one JSON array per column."""
-    sales, days, scores = concurrently(
-        batch.spark,
-        lambda: batch.sales(["brand"], CATEGORY_SUMS),
-        lambda: batch.current_days(["market", "brand"], [UNITS, IMPRESSIONS]),
-        lambda: materialize(listing_scores(batch)),
-    )
-    return nest_as_json(batch.requests, "request_id", category_arrays(batch, sales, days, scores))
+    return batch.section(arrays)
 
 
 def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
@@ -217,4 +207,11 @@ def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
-    return category_section(ReportBatch.read(spark, data_dir))
+    batch = ReportBatch.read(spark, data_dir)
+    sales, days, scores = concurrently(
+        spark,
+        lambda: batch.sales(["brand"], CATEGORY_SUMS),
+        lambda: batch.current_days(["market", "brand"], [UNITS, IMPRESSIONS]),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return as_json_columns(category_section(batch, sales, days, scores), "request_id")

@@ -14,14 +14,14 @@ from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
 from shelflens.plans.report.batch import ReportBatch, period_sums
-from shelflens.plans.report.category import CATEGORY_SUMS, IMPRESSIONS, UNITS, category_arrays
+from shelflens.plans.report.category import CATEGORY_SUMS, IMPRESSIONS, UNITS, category_section
 from shelflens.plans.report.options import ReportOptions, ReportRequest
-from shelflens.plans.report.product import RANK_SUMS, listing_totals, product_arrays
+from shelflens.plans.report.product import RANK_SUMS, listing_totals, product_section
 from shelflens.plans.report.quality import IMPRESSION_SUMS, SCORE_MEANS
-from shelflens.plans.report.subcategory import SUBCATEGORY_SUMS, subcategory_arrays
+from shelflens.plans.report.subcategory import SUBCATEGORY_SUMS, subcategory_section
 from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
-from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_clients
+from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_ids
 from shelflens.sources.workspace import materialize
 
 # The document's top-level fields. The "start" date is as_of and the "end" date is period_start.
@@ -34,10 +34,15 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
 
     Observations are read three times, each time for other columns or days: for one row of totals
     per listing, for the current period's charts, and for the details of the top products. The
-    fifteen arrays derive from those much smaller tables.
+    three sections are built side by side from those much smaller tables.
     """
     spark = tables.requests.sparkSession
-    batch, _ = concurrently(spark, lambda: ReportBatch(tables, options), lambda: require_unique_clients(tables.clients))
+    batch, *_ = concurrently(
+        spark,
+        lambda: ReportBatch(tables, options),
+        lambda: require_unique_ids(tables, "clients"),
+        lambda: require_unique_ids(tables, "requests"),
+    )
     measures = period_sums(CATEGORY_SUMS + SUBCATEGORY_SUMS) | RANK_SUMS | IMPRESSION_SUMS | SCORE_MEANS
     totals, days = concurrently(
         spark,
@@ -45,30 +50,29 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         lambda: batch.current_days(["market", "brand", "sub_category"], [UNITS, IMPRESSIONS]),
     )
 
-    def sales(by: list[str], sums: list[str]) -> DataFrame:
-        return materialize(totals.groupBy("scope", *by).agg(*named(**{name: f"sum({name})" for name in sums})))
+    def sales(sums: list[str], *by: str) -> DataFrame:
+        return materialize(totals.groupBy("scope", *by, "brand").agg(*named(**{name: f"sum({name})" for name in sums})))
+
+    def packed(name: str, section: DataFrame) -> DataFrame:
+        return materialize(section.selectExpr("request_id", f"struct(* EXCEPT (request_id)) AS {name}"))
 
     category, subcategory, product = concurrently(
         spark,
-        lambda: category_arrays(batch, sales(["brand"], CATEGORY_SUMS), days, totals),
-        lambda: subcategory_arrays(batch, sales(["sub_category", "brand"], SUBCATEGORY_SUMS), days, totals),
-        lambda: product_arrays(batch, totals),
+        lambda: packed("section_1", category_section(batch, sales(CATEGORY_SUMS), days, totals)),
+        lambda: packed("section_2", subcategory_section(batch, sales(SUBCATEGORY_SUMS, "sub_category"), days, totals)),
+        lambda: packed("section_3", product_section(batch, totals)),
     )
-    channels = batch.arguments.join(tables.channels, F.expr("channel_id = id"))
-    arrays = category | subcategory | product | {"channel_details": Elements(channels, ["id", "name"], ["name"])}
-    generated_at = F.lit(options.generated_at or datetime.now(timezone.utc))
-    return nest(batch.arguments, "request_id", arrays).select(
-        "request_id",
-        "client_id",
-        generated_at.alias("report_generated_at"),
-        *named(
-            data_start_date="as_of",
-            data_end_date="period_start",
-            section_1=f"struct({', '.join(category)})",
-            section_2=f"struct({', '.join(subcategory)})",
-            section_3=f"struct({', '.join(product)})",
-        ),
-        "channel_details",
+    reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
+    return reports.select("request_id", *HEADER, *BODY)
+
+
+def _headers(batch: ReportBatch) -> DataFrame:
+    """Each request with the parts of its report that need no observations."""
+    channels = Elements(batch.tables.channels.selectExpr("*", "id AS channel_id"), ["id", "name"], order=["name"])
+    return (
+        nest(batch.arguments, "channel_id", {"channel_details": channels})
+        .withColumn("report_generated_at", F.lit(batch.options.generated_at or datetime.now(timezone.utc)))
+        .withColumnsRenamed({"as_of": "data_start_date", "period_start": "data_end_date"})
     )
 
 

@@ -21,6 +21,7 @@ from shelflens.operators.ranking import rank_all, top_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
 from shelflens.plans.report.batch import PERIODS, SCOPE_ARGUMENTS, ReportBatch
 from shelflens.plans.report.quality import IMPRESSION_SUMS
+from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
 
 _PRODUCT = ["scope", "brand", "sku"]
@@ -158,16 +159,20 @@ def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> Da
 def product_scorecard(batch: ReportBatch, totals: DataFrame) -> DataFrame:
     """Every figure about each request's top products. Rows that are equal throughout collapse."""
     top = materialize(top_products(batch, totals))
-    figures = top_product_figures(batch, top, totals, PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX)
-    visibility = visibility_index(batch, peer_impressions(batch, top, totals))
+    details = PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX
+    figures, visibility = concurrently(
+        batch.spark,
+        lambda: materialize(top_product_figures(batch, top, totals, details)),
+        lambda: visibility_index(batch, peer_impressions(batch, top, totals)),
+    )
     cards = top.join(figures, _PRODUCT).join(visibility, _PRODUCT, "left")
     return batch.per_own_request(cards.select("scope", "brand", *SCORECARD_FIELDS).distinct(), *SCORECARD_FIELDS)
 
 
-def product_arrays(batch: ReportBatch, totals: DataFrame) -> dict[str, Elements]:
-    """The section's one array."""
-    cards = materialize(product_scorecard(batch, totals))
-    return {"top_products": Elements(cards, SCORECARD_FIELDS, order=["curr_bsr", "sku_url", *IMPRESSION_SUMS])}
+def product_section(batch: ReportBatch, totals: DataFrame) -> DataFrame:
+    """Each request's one array. Rows of the same rank can differ only in address and visibility."""
+    cards = Elements(product_scorecard(batch, totals), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
+    return batch.section({"top_products": cards})
 
 
 def run_sku_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
 from shelflens.operators.joins import join_null_safe, splittable, with_group_totals
-from shelflens.operators.nesting import Elements, nest_as_json
+from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.ranking import top_levels, top_rows
 from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.quality import QUALITY_FIELDS, listing_scores, weighted_quality
@@ -98,10 +98,10 @@ def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
     return quality.select("request_id", "sub_category", *QUALITY_FIELDS)
 
 
-def subcategory_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
-    """The section's five arrays, under the names and in the order that its readers expect."""
+def subcategory_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each request's five arrays, under the names and in the order that readers expect."""
     top = materialize(top_subcategories(batch, sales))
-    return {
+    arrays = {
         "subcat_waterfall_data": Elements(subcategory_waterfall(top), _WATERFALL_FIELDS, order=["sub_category"]),
         "section2_subcat_firstbox": Elements(
             top,
@@ -128,17 +128,7 @@ def subcategory_arrays(batch: ReportBatch, sales: DataFrame, days: DataFrame, sc
             order=["sub_category"],
         ),
     }
-
-
-def subcategory_section(batch: ReportBatch) -> DataFrame:
-    """The section on its own: one row per request, one JSON array per column."""
-    sales, days, scores = concurrently(
-        batch.spark,
-        lambda: subcategory_sales(batch),
-        lambda: batch.current_days(["sub_category"], ["upd"]),
-        lambda: materialize(listing_scores(batch)),
-    )
-    return nest_as_json(batch.requests, "request_id", subcategory_arrays(batch, sales, days, scores))
+    return batch.section(arrays)
 
 
 def run_subcategory_unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,4 +189,11 @@ def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second section of each report: the top sub-categories with shares, leaders and quality."""
-    return subcategory_section(ReportBatch.read(spark, data_dir))
+    batch = ReportBatch.read(spark, data_dir)
+    sales, days, scores = concurrently(
+        spark,
+        lambda: subcategory_sales(batch),
+        lambda: batch.current_days(["sub_category"], ["upd"]),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return as_json_columns(subcategory_section(batch, sales, days, scores), "request_id")

@@ -59,10 +59,13 @@ def read_table(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Read one Parquet source table with its declared schema.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls and
-    the figures would silently be 0.
+    the figures would silently be 0. A table stored exactly as declared is not listed a second time.
     """
     source, path = SOURCES[role], table_path(data_dir, role)
-    source.check(spark.read.parquet(path).schema)
+    stored = spark.read.parquet(path)
+    source.check(stored.schema)
+    if stored.schema == source.schema:
+        return stored
     return spark.read.schema(source.schema).parquet(path).to(source.schema)
 
 
@@ -73,9 +76,10 @@ def _conform(source: Source, open_table: Callable[[str], DataFrame]) -> DataFram
     return rows.selectExpr(*casts)
 
 
-def require_unique_clients(clients: DataFrame) -> None:
-    """Raise ``SourceError`` if a client id is repeated, which would leave its country ambiguous."""
-    repeated = clients.where("id IS NOT NULL").groupBy("id").count().where("count > 1").first()
+def require_unique_ids(tables: Tables, role: str) -> None:
+    """Raise ``SourceError`` if an id of the named table is repeated and so leaves reports ambiguous."""
+    source = SOURCES[role]
+    (column,) = source.key
+    repeated = getattr(tables, role).dropna(subset=column).groupBy(column).count().where("count > 1").first()
     if repeated is not None:
-        table = SOURCES["clients"].name
-        raise SourceError(f"{table}: client id {repeated['id']} is repeated on {repeated['count']} rows")
+        raise SourceError(f"{source.name}: {column} {repeated[column]} is repeated on {repeated['count']} rows")

@@ -63,7 +63,7 @@ def tangled_rows(seed: int = 7) -> dict[str, Rows]:
         rating=decimals("0", "4.2", "4.3", "4.3", "5", "5.1"),
         rating_count=[None, 0, 3, 12],
         buybox=["Shop A", " shop a", "shop b", "HÄNDLER", "nested", "", " "],
-        review=[None, None, 'a "b"\nc'],
+        review=[None, None, 'a "b",\r\nc\n'],
         loaded_at=times,
     )
     requests = rows(

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import json
 
+import duckdb
 import pytest
 
 from shelflens.cli import main
 from shelflens.jobs import all_jobs
-from shelflens.sources.tables import table_path
+from shelflens.sources.schemas import SOURCES
+from shelflens.sources.tables import read_table, table_path
+from tests.compare import assert_same_table
 from tests.rows import write_tables
 from tests.worked_case import worked_case
 
@@ -37,6 +40,17 @@ def test_one_report_is_printed_as_json(data_dir, capsys):
     assert (shares["curr_ms_vol"], shares["prev_ms_vol"]) == (100, 0)
 
 
+def test_csv_exports_are_imported_without_loss(spark, mixed_dir, tmp_path):
+    for role, source in SOURCES.items():
+        duckdb.read_parquet(table_path(mixed_dir, role)).write_csv(str(tmp_path / f"{source.name}.csv"))
+    imported = str(tmp_path / "imported")
+
+    assert main(["import", "--exports", str(tmp_path), "--data", imported]) == 0
+
+    for role in SOURCES:
+        assert_same_table(read_table(spark, imported, role).toArrow(), read_table(spark, mixed_dir, role).toArrow())
+
+
 def test_a_broken_source_is_reported_in_one_line(spark, tmp_path, capsys):
     spark.sql("SELECT 1 AS client_id").write.parquet(table_path(str(tmp_path), "sellers"))
     assert main(["run", "authorized_sellers", "--data", str(tmp_path)]) == 1

@@ -206,10 +206,11 @@ def test_one_report_follows_its_options_and_scans_only_its_own_rows(spark, tmp_p
         assert "review:" not in scan
 
 
-def test_a_repeated_client_stops_the_run(spark):
+@pytest.mark.parametrize("role, named", [("clients", "client_master: id"), ("requests", "report_requests: request_id")])
+def test_a_repeated_id_stops_the_run(spark, role, named):
     case = worked_case()
-    case["clients"] *= 2
-    with pytest.raises(SourceError, match="client_master: client id 1 is repeated on 2 rows"):
+    case[role] *= 2
+    with pytest.raises(SourceError, match=f"{named} 1 is repeated on 2 rows"):
         brand_reports(tables_of(spark, case))
 
 

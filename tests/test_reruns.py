@@ -35,7 +35,7 @@ def observations(spark, mixed_dir):
 
 def test_the_archive_is_completed_without_gaps_or_doubles(spark, mixed_dir, tmp_path):
     tables = Tables.read(spark, mixed_dir)
-    ReportArchive(spark, str(tmp_path)).publish(tables, reports_per_commit=50, max_commits=1)
+    ReportArchive(spark, str(tmp_path)).publish(tables, commits=3, stop_after=1)
     archive = ReportArchive(spark, str(tmp_path))
     assert 0 < archive.documents().count() < tables.requests.count()
     after_stop = files_in(tmp_path)
