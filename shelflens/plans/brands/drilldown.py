@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null, quotient, total
 from shelflens.functions.columns import named
-from shelflens.operators.joins import splittable
+from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import listing_days
 from shelflens.operators.market import home_catalog, join_listings, market_total
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.sellers import authorized_sellers, with_seller
 from shelflens.plans.report.batch import PERIODS, ReportBatch, period_sums
 from shelflens.plans.report.options import ReportOptions
-from shelflens.plans.report.subcategory import market_sum, subcategory_sales, subcategory_units
+from shelflens.plans.report.subcategory import subcategory_sales, subcategory_units
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize
 
@@ -73,11 +73,11 @@ def share_change_decomposition(batch: ReportBatch) -> DataFrame:
     """
     parts = {}
     for period in PERIODS:
-        parts[f"{period}_weight"] = fraction(f"all_{period}", market_sum(f"all_{period}"))
+        parts[f"{period}_weight"] = fraction(f"all_{period}", f"market_{period}")
         parts[f"{period}_share"] = fraction(f"own_{period}", f"all_{period}")
+    units = subcategory_units(batch, subcategory_sales(batch)).where("all_curr IS NOT NULL OR all_prev IS NOT NULL")
     return (
-        subcategory_units(batch, subcategory_sales(batch))
-        .where("all_curr IS NOT NULL OR all_prev IS NOT NULL")
+        with_group_totals(materialize(units), ["request_id"], market_curr="sum(all_curr)", market_prev="sum(all_prev)")
         .select("request_id", "sub_category", *named(**parts))
         .selectExpr(
             "request_id",

@@ -40,9 +40,7 @@ def peer_suggestions(tables: Tables, suggestions: int = 5) -> DataFrame:
         .join(links.selectExpr(*LISTING, "true AS has_list").distinct(), LISTING, "left")
     )
     rates = (
-        candidates.where("has_list")
-        .join(links.selectExpr("*", "true AS is_named"), [*LISTING, "peer"], "left")
-        .unionByName(candidates.where("has_list IS NULL"), allowMissingColumns=True)
+        candidates.join(links.selectExpr("*", "true AS is_named"), [*LISTING, "peer"], "left")
         .groupBy("reason", "distance")
         .agg(*named(rate="(count(is_named) + 1) / (count(has_list) + 2)"))
         .selectExpr("reason", "distance", "min(rate) OVER (PARTITION BY reason ORDER BY distance) AS score")

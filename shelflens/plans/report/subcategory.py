@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import percent
+from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import join_null_safe, splittable, with_group_totals
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.ranking import top_levels, top_rows
 from shelflens.plans.report.batch import PERIODS, ReportBatch
+from shelflens.plans.report.category import brand_shares
 from shelflens.plans.report.quality import QUALITY_FIELDS, listing_scores, weighted_quality
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
@@ -34,30 +35,41 @@ def subcategory_units(batch: ReportBatch, sales: DataFrame) -> DataFrame:
     """One row per request and sub-category of its market, with these columns for both periods.
 
     ``own_curr`` and ``all_curr`` are the units of the request's brand and of all brands; the second
-    is null without rows. ``subcat_curr_value`` is the brand's share of the sub-category, and
-    ``cat_curr_value`` its share of the whole market.
+    is null without rows. ``subcat_curr_value`` is the first as a percentage of the second.
     """
-    shelves = sales.groupBy(*_SHELF).agg(*named(all_curr="sum(curr_upd)", all_prev="sum(prev_upd)"))
-    own = sales.where("brand IS NOT NULL")
-    units = join_null_safe(batch.requests.join(shelves, "scope"), own, [*_SHELF, "brand"], "left")
-    figures = {}
-    for period in PERIODS:
-        ours, everyones = f"{period}_upd", f"all_{period}"
-        figures[f"own_{period}"] = f"coalesce({ours}, 0)"
-        figures[f"subcat_{period}_value"] = percent(ours, everyones)
-        figures[f"cat_{period}_value"] = percent(market_sum(ours), market_sum(everyones))
-    return units.select("*", *named(**figures)).drop(*SUBCATEGORY_SUMS)
+    shelves = batch.requests.join(_shelf_units(sales), "scope")
+    return _with_shares(join_null_safe(shelves, sales.where("brand IS NOT NULL"), [*_SHELF, "brand"], "left"))
 
 
-def market_sum(column: str) -> str:
-    """A column of ``subcategory_units`` summed over the few sub-categories of the row's request."""
-    return f"sum({column}) OVER (PARTITION BY request_id)"
+def top_subcategories(batch: ReportBatch, sales: DataFrame) -> DataFrame:
+    """The ``subcategory_units`` rows with most current own units, even none, numbered in ``place``.
 
+    A brand is not paired with every sub-category. Those it has no rows in tie at 0 and go by name,
+    so only the first few names can take a place: one per place, and one more for each sub-category
+    that returns have pushed below 0.
+    """
+    places, shelves = batch.options.subcategories, _shelf_units(sales)
+    below_zero = sales.where("curr_upd < 0").groupBy("scope", "brand").count()
+    (spare,) = below_zero.selectExpr("coalesce(max(count), 0)").first()
+    first_names = top_rows(shelves.select(*_SHELF), ["scope"], "sub_category NULLS LAST", places + spare)
+    candidates = (
+        batch.requests.join(sales, ["scope", "brand"])
+        .unionByName(batch.requests.join(splittable(first_names), "scope"), allowMissingColumns=True)
+        .groupBy("request_id", "brand", *_SHELF)
+        .agg(*named(**{name: total(name) for name in SUBCATEGORY_SUMS}))
+    )
+    top = top_rows(candidates, ["request_id"], "curr_upd DESC, sub_category NULLS LAST", places)
+    return _with_shares(join_null_safe(top, shelves, _SHELF))
 
-def top_subcategories(batch: ReportBatch, sales: DataFrame) -> DataFrame:
-    """The ``subcategory_units`` rows with most current own units, even none, numbered in ``place``."""
-    order = "own_curr DESC, sub_category NULLS LAST"
-    return top_rows(subcategory_units(batch, sales), ["request_id"], order, batch.options.subcategories)
+
+def _shelf_units(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*_SHELF).agg(*named(all_curr="sum(curr_upd)", all_prev="sum(prev_upd)"))
+
+
+def _with_shares(units: DataFrame) -> DataFrame:
+    own = {f"own_{period}": f"coalesce({period}_upd, 0)" for period in PERIODS}
+    shares = {f"subcat_{period}_value": percent(f"{period}_upd", f"all_{period}") for period in PERIODS}
+    return units.select("*", *named(**own, **shares)).drop(*SUBCATEGORY_SUMS)
 
 
 def subcategory_daily(top: DataFrame, days: DataFrame) -> DataFrame:
@@ -87,9 +99,12 @@ def _in_top(top: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return splittable(rows).join(places, _SHELF).selectExpr("request_id", "sub_category", *columns)
 
 
-def subcategory_waterfall(top: DataFrame) -> DataFrame:
+def subcategory_waterfall(batch: ReportBatch, top: DataFrame, sales: DataFrame) -> DataFrame:
     """Unit shares in the top sub-categories that have current rows, beside those of the category."""
-    return top.where("all_curr IS NOT NULL AND sub_category IS NOT NULL").select("request_id", *_WATERFALL_FIELDS)
+    brands = sales.groupBy("scope", "brand").agg(*named(**{name: total(name) for name in SUBCATEGORY_SUMS}))
+    category = brand_shares(batch, splittable(brands), {"cat_curr_value": "curr_upd", "cat_prev_value": "prev_upd"})
+    steps = top.where("all_curr IS NOT NULL AND sub_category IS NOT NULL")
+    return steps.join(category, "request_id").select("request_id", *_WATERFALL_FIELDS)
 
 
 def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
@@ -102,7 +117,11 @@ def subcategory_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, s
     """Each request's five arrays, under the names and in the order that readers expect."""
     top = materialize(top_subcategories(batch, sales))
     arrays = {
-        "subcat_waterfall_data": Elements(subcategory_waterfall(top), _WATERFALL_FIELDS, order=["sub_category"]),
+        "subcat_waterfall_data": Elements(
+            subcategory_waterfall(batch, top, sales),
+            fields=_WATERFALL_FIELDS,
+            order=["sub_category"],
+        ),
         "section2_subcat_firstbox": Elements(
             top,
             fields=[
@@ -177,7 +196,8 @@ def run_subcategory_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's unit share in its top sub-categories beside its share of the category."""
     batch = ReportBatch.read(spark, data_dir)
-    return subcategory_waterfall(top_subcategories(batch, subcategory_sales(batch)))
+    sales = subcategory_sales(batch)
+    return subcategory_waterfall(batch, top_subcategories(batch, sales), sales)
 
 
 def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:

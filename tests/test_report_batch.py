@@ -7,8 +7,8 @@ from dataclasses import replace
 from shelflens import Tables
 from shelflens.plans.report import batch as batches
 from shelflens.plans.report.batch import ReportBatch
-from shelflens.plans.report.category import MARKET_SHARE, brand_shares
-from shelflens.plans.report.subcategory import run_subcategory_waterfall
+from shelflens.plans.report.category import MARKET_SHARE, brand_shares, top_rivals
+from shelflens.plans.report.subcategory import run_subcategory_waterfall, subcategory_sales, top_subcategories
 from shelflens.sinks.layout import append_bucketed
 from tests.compare import assert_matches_definition
 from tests.plans import scans_of, watch_steps
@@ -42,6 +42,31 @@ def test_copies_are_counted_rather_than_joined(spark):
     assert market_share(replace(tables, **copied)).collect() == market_share(tables).collect()
 
 
+def test_brands_are_paired_with_neither_all_rivals_nor_all_subcategories(spark):
+    """Every product is a requested brand and a sub-category, so either pairing would give 2.5e9 rows."""
+    shop = ["1L AS client_id", "1L AS channel_id", "'in' AS country_code", "'tea' AS category", "'' AS sku_title"]
+    names = [f"string(id) AS {column}" for column in ("sku", "channel_sku_id", "brand", "sub_category")]
+    days = [f"DATE '2025-01-06' AS {column}" for column in ("crawl_date", "as_of", "period_start")]
+    products = spark.range(10_000, 60_000).selectExpr("id AS request_id", "id - 10001 AS upd", *shop, *names, *days)
+    batch = ReportBatch(
+        Tables(
+            observations=products.select("client_id", "channel_id", "sku", "crawl_date", "upd"),
+            catalog=products,
+            brands=products,
+            clients=spark.sql("SELECT 1L AS id, 'IN' AS country"),
+            requests=products,
+        )
+    )
+
+    top = top_subcategories(batch, subcategory_sales(batch)).toPandas().sort_values("place")
+    rivals = top_rivals(batch, batch.sales(["brand"], ["window_upd"]), "upd").toPandas().sort_values("ranks")
+
+    assert len(top) == len(rivals) == 150_000
+    assert list(top.sub_category[top.request_id == 10_000]) == ["10001", "10002", "10003"]
+    assert list(top.sub_category[top.request_id == 59_998]) == ["59998", "10000", "10001"]
+    assert list(rivals.brand[rivals.request_id == 59_998]) == ["59999", "59997", "59996"]
+
+
 def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
     tables = tables_of(spark, worked_case())
     expected = market_share(tables).collect()
