@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens import Tables
+from shelflens.definitions import sql_definition
 from shelflens.operators.peer_lists import peer_entries
 from shelflens.plans.models.attribution import brand_attribution, subcategory_attribution
 from shelflens.plans.models.demand import units_forecast, units_from_rank
@@ -18,7 +19,7 @@ from shelflens.plans.models.segments import listing_segments
 from shelflens.plans.models.stockout_risk import stockout_risk
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.workspace import materialize
-from tests.compare import assert_matches_definition, assert_same_table
+from tests.compare import assert_matches_definition, assert_same_table, query
 from tests.rows import frame, tables_of
 
 CUTOFF, FORECAST_CUTOFF = date(2025, 1, 26), date(2025, 2, 2)
@@ -47,6 +48,15 @@ def assert_same_apart_from(column, left, right):
     assert_same_table(left.drop(column).toArrow(), right.drop(column).toArrow())
 
 
+def assert_among_choices(found, predicted, definition, data_dir):
+    """The defined rows, each with one of its ``choices`` as the prediction, or null if it has none."""
+    expected = query(data_dir, sql_definition(definition))
+    choices = {tuple(row.values())[:-1]: row["choices"] or [None] for row in expected.to_pylist()}
+    rows = found.select(*expected.column_names[:-1], predicted).collect()
+    assert len(rows) == len({row[:-1] for row in rows}) == len(choices)
+    assert all(row[-1] in choices[row[:-1]] for row in rows)
+
+
 def test_forecasts_beat_repeating_the_last_day(sample):
     days = units_forecast(sample.observations, FORECAST_CUTOFF).dropna().toPandas()
     assert len(days) > 1000
@@ -101,6 +111,12 @@ def test_most_brands_are_recovered_and_confidence_tells_which(sample):
     assert right[products.confidence > products.confidence.median()].mean() > 0.9
 
 
+def test_every_titled_product_gets_another_products_label(mixed, mixed_dir):
+    brands, shelves = brand_attribution(mixed), subcategory_attribution(mixed.catalog)
+    assert_among_choices(brands, "predicted_brand", "products_to_brand", mixed_dir)
+    assert_among_choices(shelves, "predicted_sub_category", "products_to_file", mixed_dir)
+
+
 def test_a_products_own_mapping_never_influences_its_brand(mixed):
     own = "channel_id = 101 AND channel_sku_id = 'A1'"
     renamed = altered(mixed.brands, own, brand="'bolt'")
@@ -155,6 +171,11 @@ def test_segments_are_tight_and_numbered_from_the_weakest(sample):
     assert distances.min(axis=1).sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_every_fully_scored_listing_gets_a_segment(mixed, mixed_dir):
+    found = listing_segments(mixed.observations).where("segment BETWEEN 0 AND 3")
+    assert_matches_definition(found.drop("segment"), "listing_profiles", mixed_dir)
+
+
 def test_segments_of_fewer_profiles_than_segments(spark):
     scored = [("A", 10), ("A", 30), ("B", 20), ("C", 90), ("unscored", None), (None, 50)]
     rows = [SHOP | {"sku": sku, "crawl_date": CUTOFF} | dict.fromkeys(SCORES, score) for sku, score in scored]
