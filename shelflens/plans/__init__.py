@@ -1,5 +1,5 @@
 """Batch jobs, by subject.
 
 Each job is a function from DataFrames to a DataFrame. Beside it, ``run_<job>(spark, data_dir)``
-runs it on a folder of Parquet source tables, and ``sql/<job>.sql`` states its result in plain SQL.
+runs it on a folder of Parquet source tables, and ``sql/<job>.sql`` states its result where SQL can.
 """
