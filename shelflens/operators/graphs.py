@@ -1,97 +1,80 @@
-"""Connected components and PageRank for many separate graphs of very different sizes.
+"""Connected components and PageRank for many separate graphs of any size.
 
 ``edges`` has the ``graph`` columns, which are never null, and distinct pairs of ``source`` and
 ``target``. An edge from a node to itself only says that the node exists.
 
-Most graphs are tiny and a few are huge. Those that are checked to be small are solved inside one
-task each, after a single shuffle. The others go through joins and aggregations, step by step, in
-which no node's neighbours are ever gathered. Both ways solve the same problem on all edges.
+All graphs advance together through joins and aggregations, in which no node's neighbours are ever
+gathered. Several steps run as one plan; only then is the state saved and tested for convergence.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
-from shelflens.operators.joins import with_group_totals
+from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.sources.workspace import materialize
 
-MAX_EDGES_PER_TASK = 2_000_000  # a few hundred megabytes
 DAMPING = 0.85
 RANK_TOLERANCE = 0.005  # the greatest relative error of any node's PageRank
+RANK_STEPS_PER_CHECKPOINT = 5
 
-# The in-task solvers travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ArraySolver = Callable[[pa.Array, np.ndarray, np.ndarray], dict]
-_JoinSolver = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def connected_components(
-    edges: DataFrame, graph: Sequence[str], max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``component``, named after the smallest member, and that one's ``size``."""
-    columns = "component string, size bigint"
-    return _solve(edges, graph, _components_of_arrays, _components_by_joins, columns, max_edges_per_task)
+    edges = materialize(edges)
+    members = _nodes(edges, graph).join(component_roots(edges, graph), [*graph, "node"], "left")
+    members = members.selectExpr(*graph, "node", "coalesce(component, node) AS component")
+    return with_group_totals(members, [*graph, "component"], size="count(*)")
 
 
-def page_rank(edges: DataFrame, graph: Sequence[str], max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` with its ``in_degree`` and its PageRank, ``score``, which sums to 1 per graph.
+def component_roots(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` that can reach a smaller one, with the smallest it can reach as ``component``.
 
-    Nodes without outgoing edges spread their score evenly. That only scales all scores of a graph
-    alike, so both solvers ignore it and normalise once at the end.
+    Edges are rewired towards smaller nodes until every component is a star around its smallest. This
+    is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014). Its rounds grow with the logarithm of a component's size, not with its diameter.
+    ``edges`` is read several times.
     """
-    columns = "in_degree bigint, score double"
-    return _solve(edges, graph, _page_rank_of_arrays, _page_rank_by_joins, columns, max_edges_per_task)
+    links = edges.where("source <> target").selectExpr(
+        *graph, "greatest(source, target) AS node", "least(source, target) AS smaller"
+    )
+    while not _are_stars(links, graph):
+        links = materialize(_rewire_smaller_neighbours(_rewire_larger_neighbours(links, graph), graph).distinct())
+    return links.withColumnRenamed("smaller", "component")
 
 
-def _solve(
-    edges: DataFrame, graph: Sequence[str], of_arrays: _ArraySolver, by_joins: _JoinSolver, columns: str, limit: int
-) -> DataFrame:
-    def solve_small(key: tuple[pa.Scalar, ...], links: pa.Table) -> pa.Table:
-        nodes = pa.chunked_array([*links["source"].chunks, *links["target"].chunks]).unique().sort()
-        sources, targets = (pc.index_in(links[end], nodes).to_numpy() for end in ("source", "target"))
-        proper = sources != targets
-        graph_columns = {column: pa.repeat(value, len(nodes)) for column, value in zip(graph, key)}
-        return pa.table({**graph_columns, "node": nodes, **of_arrays(nodes, sources[proper], targets[proper])})
+def page_rank(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Each ``node`` with its ``in_degree`` and its PageRank, ``score``, which sums to 1 per graph.
+
+    Nodes without outgoing edges spread their score evenly. That only scales all scores of a graph
+    alike, so the steps solve ``score = 1 + damped shares received`` and normalise once at the end.
 
+    Every node starts with 1 and keeps passing on a damped share of what it has just received. If no
+    node's latest addition exceeds ``e / n`` of the sum of its ``n`` additions, then all later additions
+    together are within ``e`` of its exact score. That bound ends the loop.
+    """
+    node = [*graph, "node"]
     edges = materialize(edges)
-    types = dict(edges.dtypes)
-    schema = ", ".join([*(f"{column} {types[column]}" for column in graph), "node string", columns])
-    large = edges.groupBy(*graph).count().where(f"count > {limit}")
-    if large.isEmpty():
-        return edges.groupBy(*graph).applyInArrow(solve_small, schema)
-    small_graphs = edges.join(large, list(graph), "left_anti").groupBy(*graph).applyInArrow(solve_small, schema)
-    return small_graphs.unionByName(by_joins(materialize(edges.join(large, list(graph), "left_semi")), graph))
-
-
-def _components_of_arrays(nodes: pa.Array, sources: np.ndarray, targets: np.ndarray) -> dict:
-    """Hang the larger root of each edge under the smaller, flatten the trees, and repeat."""
-    roots = np.arange(len(nodes))
-    while (roots[sources] != roots[targets]).any():
-        left, right = roots[sources], roots[targets]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return {"component": nodes.take(roots), "size": np.bincount(roots)[roots]}
-
-
-def _page_rank_of_arrays(nodes: pa.Array, sources: np.ndarray, targets: np.ndarray) -> dict:
-    """The steps of ``_page_rank_by_joins``, continued until nothing is left to pass on."""
-    shares = DAMPING / np.bincount(sources, minlength=len(nodes))[sources]
-    score, fresh = np.ones(len(nodes)), np.ones(len(nodes))
-    while fresh.max() > 1e-9:
-        fresh = np.bincount(targets, fresh[sources] * shares, minlength=len(nodes))
-        score += fresh
-    return {"in_degree": np.bincount(targets, minlength=len(nodes)), "score": score / score.sum()}
+    nodes = _nodes(edges, graph)
+    links = edges.where("source <> target").selectExpr(*graph, "source AS node", "target")
+    shares = with_group_totals(links, node, share=f"{DAMPING}D / count(*)")
+    # A link to itself carries each node's score along, so that a step reads the state only once.
+    links = materialize(shares.unionByName(nodes.selectExpr(*node, "node AS target", "0D AS share")))
+    state = nodes.selectExpr(*node, "1D AS score", "1D AS fresh")
+    sums = named(score="sum(IF(node = target, score, fresh * share))", fresh="sum(fresh * share)")
+    for steps in count(RANK_STEPS_PER_CHECKPOINT, RANK_STEPS_PER_CHECKPOINT):
+        for _ in range(RANK_STEPS_PER_CHECKPOINT):
+            received = links.join(splittable(state), node).groupBy(*graph, "target").agg(*sums)
+            state = received.withColumnRenamed("target", "node")
+        state = materialize(state)
+        if state.where(f"fresh * {steps + 1} > score * {RANK_TOLERANCE}").isEmpty():
+            break
+    scores = with_group_totals(state, graph, graph_score="sum(score)").join(nodes, node)
+    return scores.selectExpr(*node, "in_degree", "score / graph_score AS score")
 
 
 def _nodes(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -99,36 +82,18 @@ def _nodes(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     return edges.selectExpr(*graph, ends).groupBy(*graph, "node").agg(*named(in_degree="sum(incoming)"))
 
 
-def _components_by_joins(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Rewire edges towards smaller nodes until every component is a star around its smallest.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Its steps grow with the logarithm of a component's size, not with its diameter.
-    """
-    links = edges.where("source <> target").selectExpr(
-        *graph, "greatest(source, target) AS node", "least(source, target) AS smaller"
-    )
-    while not _are_stars(links, graph):
-        links = _rewire_smaller_neighbours(_rewire_larger_neighbours(links, graph), graph)
-    members = _nodes(edges, graph).join(links, [*graph, "node"], "left")
-    members = materialize(members.selectExpr(*graph, "node", "coalesce(smaller, node) AS component"))
-    return with_group_totals(members, [*graph, "component"], size="count(*)")
-
-
 def _both_ways(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     return links.selectExpr(*graph, "stack(2, node, smaller, smaller, node) AS (node, neighbour)")
 
 
 def _rewire_larger_neighbours(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     around = with_group_totals(_both_ways(links, graph), [*graph, "node"], smallest="min(neighbour)")
-    moved = around.where("neighbour > node").selectExpr(*graph, "neighbour AS node", "least(node, smallest) AS smaller")
-    return materialize(moved.distinct())
+    return around.where("neighbour > node").selectExpr(*graph, "neighbour AS node", "least(node, smallest) AS smaller")
 
 
 def _rewire_smaller_neighbours(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     around = with_group_totals(links, [*graph, "node"], smallest="min(smaller)")
-    moved = around.selectExpr(*graph, "IF(smaller = smallest, node, smaller) AS node", "smallest AS smaller")
-    return materialize(moved.distinct())
+    return around.selectExpr(*graph, "IF(smaller = smallest, node, smaller) AS node", "smallest AS smaller")
 
 
 def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
@@ -136,26 +101,3 @@ def _are_stars(links: DataFrame, graph: Sequence[str]) -> bool:
     degrees = named(neighbours="count(*)", has_smaller="bool_or(neighbour < node)")
     nodes = _both_ways(links, graph).groupBy(*graph, "node").agg(*degrees)
     return nodes.where("has_smaller AND neighbours > 1").isEmpty()
-
-
-def _page_rank_by_joins(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Every node starts with 1 and keeps passing on a damped share of what it has just received.
-
-    If no node's latest addition exceeds ``e / n`` of the sum of its ``n`` additions, then all later
-    additions together are within ``e`` of its exact score. That bound ends the loop.
-    """
-    node = [*graph, "node"]
-    links = edges.where("source <> target").selectExpr(*graph, "source AS node", "target")
-    links = materialize(with_group_totals(links, node, share=f"{DAMPING}D / count(*)"))
-    nodes = materialize(_nodes(edges, graph))
-    state = nodes.selectExpr(*node, "1D AS score", "1D AS fresh")
-    for additions in count(2):
-        received = links.join(state.where("fresh > 0"), node).selectExpr(
-            *graph, "target AS node", "fresh * share AS score", "fresh * share AS fresh"
-        )
-        summed = state.selectExpr(*node, "score", "0D AS fresh").unionByName(received).groupBy(*node)
-        state = materialize(summed.agg(*named(score="sum(score)", fresh="sum(fresh)")))
-        if state.where(f"fresh * {additions} > score * {RANK_TOLERANCE}").isEmpty():
-            break
-    scores = with_group_totals(state, graph, graph_score="sum(score)").join(nodes, node)
-    return scores.selectExpr(*node, "in_degree", "score / graph_score AS score")

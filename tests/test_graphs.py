@@ -1,4 +1,4 @@
-"""Both ways of solving graphs against brute force."""
+"""Components and PageRank against brute force."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ from shelflens.operators.graphs import RANK_TOLERANCE, connected_components, pag
 from shelflens.plans.peers.network import run_competitor_influence
 from tests.compare import query
 
-# With a limit of three edges, some graphs are solved in tasks and the others by joins.
-LIMITS = pytest.mark.parametrize("max_edges_per_task", [3, 10_000], ids=["by joins", "in tasks"])
-
 
 @pytest.fixture(scope="module")
 def graphs():
@@ -63,15 +60,13 @@ def by_graph(rows):
     return found
 
 
-@LIMITS
-def test_connected_components(spark, graphs, max_edges_per_task):
-    found = connected_components(edges_of(spark, graphs), ["graph"], max_edges_per_task)
+def test_connected_components(spark, graphs):
+    found = connected_components(edges_of(spark, graphs), ["graph"])
     assert by_graph(found.collect()) == {(name,): exact_components(edges) for name, edges in graphs.items()}
 
 
-@LIMITS
-def test_page_rank(spark, graphs, max_edges_per_task):
-    found = page_rank(edges_of(spark, graphs), ["graph"], max_edges_per_task)
+def test_page_rank(spark, graphs):
+    found = page_rank(edges_of(spark, graphs), ["graph"])
     assert by_graph(found.collect()) == {(name,): exact_page_rank(edges) for name, edges in graphs.items()}
 
 
