@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     edges = materialize(edges)
     members = _nodes(edges, graph).join(component_roots(edges, graph), [*graph, "node"], "left")
     members = members.selectExpr(*graph, "node", "coalesce(component, node) AS component")
-    return with_group_totals(members, [*graph, "component"], size="count(*)")
+    return with_group_totals(members, [*graph, "component"], size="count(*)").select(*members.columns, "size")
 
 
 def component_roots(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
