@@ -22,9 +22,9 @@ def words(rng: random.Random, count: int) -> list[str]:
 
 
 def prose(rng: random.Random, sentences: int) -> str:
-    return "".join(
-        " ".join(words(rng, rng.randint(5, 14))).capitalize() + rng.choice([". ", ". ", ".\n"]) for _ in range(sentences)
-    ).strip()
+    ends = [". ", ". ", ".\n"]
+    parts = (" ".join(words(rng, rng.randint(5, 14))).capitalize() + rng.choice(ends) for _ in range(sentences))
+    return "".join(parts).strip()
 
 
 def documents(spark: SparkSession, texts: list[str | None] | dict[int, str | None]) -> DataFrame:

@@ -40,7 +40,8 @@ def wandering_fingerprints(rng, count):
 def test_fingerprints_and_groups_of_texts(spark, tmp_path):
     rng = random.Random(9)
     originals = [prose(rng, 150) for _ in range(10)]
-    texts = [*odd_texts(), *originals, *originals[:3], *(f"{text} more" for text in originals), "a b c d e", "A B C D E"]
+    texts = [*odd_texts(), *originals, *originals[:3], *(f"{text} more" for text in originals)]
+    texts += ["a b c d e", "A B C D E"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     fingerprints = list(map(plain_fingerprint, texts))
 
