@@ -11,8 +11,9 @@
 Hashes only bring stretches together; the words themselves decide, so the result is exact.
 
 A passage that many documents share costs no more than its copies. Step 3 first runs before the shuffle and
-settles all but one copy per slice of input. The stretches of an anchor with more than ``crowded`` occurrences go
-window by window, each keyed by all its words, which spreads them over the cluster.
+settles all but one copy per slice of input. What could still crowd a task is an anchor with many *different*
+stretches. A hash marks one stretch in ``crowded``, so such an anchor is all but sure to have a marked one. It then
+goes window by window, each keyed by all its words, which spreads it over the cluster and changes no result.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ from shelflens.llm.corpus import quoted, read_corpus, texts_of
 from shelflens.llm.tasks import map_texts, slices, text_function
 from shelflens.llm.words import Words, gram_hashes, mix
 from shelflens.operators.joins import splittable
+from shelflens.sources.workspace import materialize
 
-# ``version`` tells apart different texts under one id. ``lead`` counts a stretch's words before its anchor.
+# ``version`` tells apart different texts under one id. A stretch has several ``starts`` if its text repeats it, and
+# ``lead`` counts its words before the anchor.
+_STRETCHES = "doc_id bigint, version int, length int, key bigint, lead int, words string, starts array<int>"
 _MATCHES = "doc_id bigint, version int, start int, length int"
-_STRETCHES = f"{_MATCHES}, key bigint, lead int, words string"
 _REMAINDER = "struct<text: string, n_words: bigint, n_removed: bigint, repeats: array<struct<start: int, length: int>>>"
 
 _ANCHOR_BITS = 48  # anchors that are equal by chance only cost a comparison, and short ones shuffle cheaper
@@ -49,6 +52,7 @@ class Winnowing:
 
     min_words: int
     anchor_words: int
+    crowded: int
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.min_words:
@@ -73,10 +77,13 @@ class Winnowing:
         return grams[places] & ((1 << _ANCHOR_BITS) - 1), places, windows[runs[:-1]], np.diff(runs)
 
     def seeds(self, part: pa.RecordBatch) -> dict:
-        """Every occurrence of an anchor."""
+        """Every occurrence of an anchor, and whether its stretch is marked."""
         words = Words(part["text"])
-        anchors, places, _, _ = self.anchors(words, words.hashes())
-        return {"doc_id": part["doc_id"].take(words.rows[places]), "anchor": anchors}
+        hashes = words.hashes()
+        anchors, places, firsts, windows = self.anchors(words, hashes)
+        sums = bounds_of(hashes)
+        marked = (sums[firsts + windows - 1 + self.min_words] - sums[firsts]) % self.crowded == 0
+        return {"doc_id": part["doc_id"].take(words.rows[places]), "anchor": anchors, "marked": marked}
 
     def stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The stretches around shared anchors. One that is settled here goes on as a match, without its words."""
@@ -98,34 +105,33 @@ class Winnowing:
                 columns = {
                     "doc_id": part["doc_id"].take(rows[some]),
                     "version": part["version"].take(rows[some]),
-                    "start": (first[some] - words.bounds[rows[some]]).astype(np.int32),
                     "length": length[some].astype(np.int32),
                     "key": key[some],
                     "lead": lead[some].astype(np.int32),
                     "words": words.passages(first[some], length[some]),
                 }
-                yield self._settle(columns)
+                yield self._settle(_fold_repeats(pa.record_batch(columns), first[some] - words.bounds[rows[some]]))
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches among stretches that come ordered by key and ``doc_id``."""
         carried: list[pa.RecordBatch] = []
         for batch in batches:
-            yield batch.filter(batch["words"].is_null()).select(["doc_id", "version", "start", "length"])
+            settled = batch.filter(batch["words"].is_null())
+            yield _at_every_start(settled, np.zeros(len(settled)), settled["length"].to_numpy())
             stretches = pa.concat_batches([*carried, batch.filter(batch["words"].is_valid())])
             if len(stretches):
                 rows, skipped, lengths, leaders = self._extend(stretches)
-                found = stretches.select(["doc_id", "version"]).take(rows)
-                starts = (stretches["start"].to_numpy()[rows] + skipped).astype(np.int32)
-                yield found.append_column("start", starts).append_column("length", lengths.astype(np.int32))
+                yield _at_every_start(stretches.drop_columns("words").take(rows), skipped, lengths)
                 keys = stretches["key"].to_numpy()
                 carried = [stretches.take(leaders[keys[leaders] == keys[-1]])]
 
-    def _settle(self, columns: dict) -> pa.RecordBatch:
-        rows, _, lengths, _ = self._extend(pa.record_batch(columns))
-        settled = np.zeros(len(columns["key"]), bool)
-        settled[rows[lengths == columns["length"][rows]]] = True
+    def _settle(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
+        columns, settled = dict(zip(stretches.column_names, stretches.columns)), np.zeros(len(stretches), bool)
+        rows, _, lengths, _ = self._extend(stretches)
+        settled[rows[lengths == columns["length"].to_numpy()[rows]]] = True
         key = np.where(settled, mix(columns["doc_id"].to_numpy()), columns["key"])
-        return pa.record_batch({**columns, "key": key, "words": pc.if_else(settled, None, columns["words"])})
+        stretches = pa.record_batch({**columns, "key": key, "words": pc.if_else(settled, None, columns["words"])})
+        return stretches.sort_by("doc_id")  # compresses better
 
     def _extend(self, stretches: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Match stretches, ordered by key and ``doc_id``, with those of earlier documents.
@@ -161,7 +167,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5,
     maximal runs removed, as ``start`` and ``length`` in words. White space stays as it was, except that a removed
     word takes along what follows it. A repeat within one document, or between rows of one ``doc_id``, stays.
     """
-    return _remainders(texts_of(docs), Winnowing(min_words, anchor_words), crowded).select("doc_id", "remainder.*")
+    return _remainders(texts_of(docs), Winnowing(min_words, anchor_words, crowded)).select("doc_id", "remainder.*")
 
 
 def strip_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5, crowded: int = 256) -> DataFrame:
@@ -171,7 +177,7 @@ def strip_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5, c
     """
     others = [quoted(name) for name in docs.columns if name != "text"]
     texts = texts_of(docs, F.struct(*others).alias("others"), F.isnull("text").alias("textless"))
-    rows = _remainders(texts, Winnowing(min_words, anchor_words), crowded)
+    rows = _remainders(texts, Winnowing(min_words, anchor_words, crowded))
     changed = {
         "text": F.expr("IF(textless, NULL, remainder.text)"),
         "n_chars": F.expr("IF(remainder.n_removed > 0, length(remainder.text), others.n_chars)"),
@@ -180,12 +186,12 @@ def strip_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5, c
     return rows.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
-def _remainders(texts: DataFrame, winnowing: Winnowing, crowded: int) -> DataFrame:
+def _remainders(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     texts = texts.withColumn("version", F.hash("text"))
-    seeds = map_texts(texts.select("doc_id", "text"), winnowing.seeds, "doc_id bigint, anchor bigint")
-    shared = seeds.groupBy("anchor").count().where("count > 1").selectExpr("anchor", f"count > {crowded} AS busy")
+    seeds = map_texts(texts.select("doc_id", "text"), winnowing.seeds, "doc_id bigint, anchor bigint, marked boolean")
+    shared = seeds.groupBy("anchor").agg(*named(uses="count(*)", busy="bool_or(marked)")).where("uses > 1")
     lists = named(quiet="collect_set(IF(busy, NULL, anchor))", crowded="collect_set(IF(busy, anchor, NULL))")
-    hits = seeds.join(splittable(shared), "anchor").groupBy("doc_id").agg(*lists)
+    hits = _keep_only_result(seeds.join(splittable(shared), "anchor").groupBy("doc_id").agg(*lists))
     seeded = texts.select("doc_id", "text", "version").join(hits, "doc_id")
     stretches = seeded.mapInArrow(winnowing.stretches, _STRETCHES).repartition("key")
     matches = stretches.sortWithinPartitions("key", "doc_id").mapInArrow(winnowing.matches, _MATCHES)
@@ -198,6 +204,27 @@ def _remainders(texts: DataFrame, winnowing: Winnowing, crowded: int) -> DataFra
     return rows.withColumn("remainder", cut("text", F.expr("coalesce(spans, array())")))
 
 
+def _keep_only_result(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and let Spark free the shuffles behind them now, not at its next garbage collection."""
+    kept = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
+def _fold_repeats(stretches: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Make one row of equal neighbours, with all their ``starts``."""
+    changes = np.any([pc.not_equal(column[1:], column[:-1]) for column in stretches.columns], axis=0)
+    bounds = run_bounds(bounds_of(changes)).astype(np.int32)
+    return stretches.take(bounds[:-1]).append_column("starts", pa.ListArray.from_arrays(bounds, np.int32(starts)))
+
+
+def _at_every_start(stretches: pa.RecordBatch, skipped: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    rows = pc.list_parent_indices(stretches["starts"]).to_numpy()
+    starts = np.int32(stretches["starts"].flatten().to_numpy() + skipped[rows])
+    matches = stretches.select(["doc_id", "version"]).take(rows)
+    return matches.append_column("start", starts).append_column("length", np.int32(lengths[rows]))
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words, packed = Words(texts), spans.flatten().to_numpy()
     starts = words.bounds[owners(bounds_of(spans.value_lengths().to_numpy()))] + (packed >> 32)
