@@ -43,13 +43,19 @@ def fraction(part: str, whole: str) -> str:
     return f"coalesce(try_divide(CAST({part} AS DOUBLE), {whole}), 0)"
 
 
-def mean_score(score: str, where: str | None = None) -> str:
-    """The unrounded mean of a score as a double; null without values.
+def score_steps(score: str, where: str | None = None) -> str:
+    """The sum of a score as an integer, which unlike a double does not depend on row order or partitioning."""
+    return filtered(f"sum(CAST({score} * {_SCORE_STEPS} AS BIGINT))", where)
 
-    The sum is kept in integers, so the mean does not depend on row order or partitioning.
-    """
-    steps = filtered(f"sum(CAST({score} * {_SCORE_STEPS} AS BIGINT))", where)
-    return f"{steps} / nullif({filtered(f'count({score})', where)} * {_SCORE_STEPS}, 0)"
+
+def mean_of_steps(steps: str, values: str) -> str:
+    """The unrounded mean of so many ``values`` with these ``score_steps``; null without values."""
+    return f"{steps} / nullif({values} * {_SCORE_STEPS}, 0)"
+
+
+def mean_score(score: str, where: str | None = None) -> str:
+    """The unrounded mean of a score as a double; null without values."""
+    return mean_of_steps(score_steps(score, where), filtered(f"count({score})", where))
 
 
 def weighted_mean(value: str, weight: str) -> str:

@@ -37,5 +37,17 @@ def among_weeks(column: str, days: Iterable[int]) -> str:
     return _among(column, [week_start(date_literal(day)) for day in sorted(set(days))])
 
 
+def within_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """The same for ranges from a first to a last day number. Ranges that touch become one."""
+    merged: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    tests = [f"{column} BETWEEN {date_literal(first)} AND {date_literal(last)}" for first, last in merged]
+    return f"({' OR '.join(tests) or 'false'})"
+
+
 def _among(column: str, constants: list[str]) -> str:
     return f"{column} IN ({', '.join(constants)})" if constants else "false"

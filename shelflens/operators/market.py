@@ -67,11 +67,10 @@ def market_listings(tables: Tables, *attributes: str) -> DataFrame:
 def join_listings(observations: DataFrame, listings: DataFrame) -> DataFrame:
     """Join dated observations to a table with a few rows per listing.
 
-    Listings grow with the data, so they are not broadcast. But a listing has a row a day on the
-    other side, and the key spreads even the largest market evenly, so hashing each partition's
-    listings is cheap and saves sorting the observations.
+    The key spreads even the largest market evenly. Listings grow with the data, so no strategy is
+    forced: Spark broadcasts or hashes them only where their measured size allows it.
     """
-    return observations.where("crawl_date IS NOT NULL").join(splittable(listings).hint("shuffle_hash"), LISTING)
+    return observations.where("crawl_date IS NOT NULL").join(splittable(listings), LISTING)
 
 
 def market_rows(tables: Tables, *attributes: str) -> DataFrame:

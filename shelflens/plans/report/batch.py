@@ -8,15 +8,16 @@ brand of a market reads and aggregates no more observations than reporting on on
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import filtered
+from shelflens.functions.arithmetic import filtered, total
 from shelflens.functions.columns import named
-from shelflens.functions.dates import date_literal
 from shelflens.operators.joins import join_null_safe, splittable
-from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
+from shelflens.operators.market import LISTING, MARKET, daily_sales, join_listings, market_listings
 from shelflens.operators.nesting import Elements, nest
+from shelflens.plans.report.extent import requested_rows
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -26,9 +27,6 @@ from shelflens.sources.workspace import materialize
 PERIODS = ("curr", "prev")
 SCOPE_ARGUMENTS = [*MARKET, "as_of", "period_start"]
 
-# Beyond this many requests about one market, its days are summed before they meet the scopes.
-MAX_DIRECT_REQUESTS = 32
-
 
 def period_sums(names: Iterable[str]) -> dict[str, str]:
     """Aggregates of market rows, for names like ``curr_upd``, ``prev_revenue`` and ``window_upd``.
@@ -42,10 +40,8 @@ def period_sums(names: Iterable[str]) -> dict[str, str]:
     return sums
 
 
-class ReportBatch:
-    """The requests in ``tables.requests`` and the views of their markets that sections build on.
-
-    Creating a batch reads the requests, to number their scopes and find the days they need.
+class RequestScopes:
+    """A table of requests, grouped into scopes, and what can be answered for them from ``market_days``.
 
     Attributes:
         arguments: The requests with their ``scope``, which is the id of the scope's first request.
@@ -54,42 +50,88 @@ class ReportBatch:
         subjects: The same, once for each ``brand`` requested in it.
     """
 
-    def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
-        self.tables = tables
+    def __init__(self, requests: DataFrame, options: ReportOptions = ReportOptions()) -> None:
         self.options = options
-        self.spark = tables.requests.sparkSession
-        if options.equal_periods:
-            self._previous_start = self._window_start = "date_sub(period_start, datediff(as_of, period_start) + 1)"
-        else:
-            self._previous_start = f"date_sub(period_start, {options.previous_days})"
-            self._window_start = f"date_sub(as_of, {options.lookback_days})"
-        self.in_window = f"crawl_date >= {self._window_start} AND crawl_date <= as_of"
-
-        self.arguments, self._extent = concurrently(self.spark, self._number_scopes, self._measure_extent)
+        self.spark = requests.sparkSession
+        self.in_window = f"crawl_date >= {options.window_start} AND crawl_date <= as_of"
+        firsts = requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))
+        self.arguments = materialize(join_null_safe(requests, firsts, SCOPE_ARGUMENTS))
         self.requests = self.arguments.select("request_id", "scope", "brand")
         self.scopes = self.arguments.where("request_id = scope").select("scope", *SCOPE_ARGUMENTS)
         self.subjects = self.arguments.select("scope", "brand", *SCOPE_ARGUMENTS).distinct()
 
+    def sum_periods(self, market_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """The named ``period_sums`` per scope and ``by`` columns, materialized."""
+        rows = self._flag_periods(splittable(market_days).selectExpr("*", "1 AS copies").join(self.scopes, MARKET))
+        return materialize(rows.groupBy("scope", *by).agg(*named(**period_sums(sums))))
+
+    def current_days(self, market_days: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+        """A measure per scope, current ``crawl_date`` and ``by`` columns, for the charts."""
+        days = market_days.groupBy(*MARKET, *by, "crawl_date").agg(*named(**{measure: total(measure)}))
+        rows = days.join(self.scopes, MARKET).where(f"{self.in_window} AND crawl_date >= period_start")
+        return rows.select("scope", "crawl_date", *by, measure)
+
+    def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Give every request the rows of its scope."""
+        return splittable(rows).join(self.requests.drop("brand"), "scope").selectExpr("request_id", *columns)
+
+    def per_own_request(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Give every request the rows of its scope and its brand."""
+        return splittable(rows).join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
+
+    def section(self, arrays: Mapping[str, Elements]) -> DataFrame:
+        """One row per request: its ``request_id`` and its rows of each of ``arrays``."""
+        return nest(self.requests.select("request_id"), "request_id", arrays)
+
+    def _flag_periods(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.in_window).selectExpr(
+            "*",
+            "coalesce(crawl_date >= period_start, false) AS is_curr",
+            f"coalesce(crawl_date >= {self.options.previous_start} AND crawl_date < period_start, false) AS is_prev",
+        )
+
+
+class ReportBatch(RequestScopes):
+    """The requests in ``tables.requests`` and the views of their markets that sections build on.
+
+    Creating a batch numbers the scopes, keeps the listings of the requested markets, and finds the
+    clients, channels and days to which every scan of the observations is then restricted.
+    """
+
+    def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
+        self.tables = tables
+        _, self._listings, self._requested_rows = concurrently(
+            tables.requests.sparkSession,
+            partial(super().__init__, tables.requests, options),
+            lambda: materialize(market_listings(tables, "sub_category").join(tables.requests, MARKET, "left_semi")),
+            lambda: requested_rows(tables.requests, options.window_start),
+        )
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *more_tables: str) -> ReportBatch:
         """All stored requests, with the tables that make up markets and any others named."""
         return cls(Tables.read(spark, data_dir, "requests", *MARKET_TABLES, *more_tables))
 
     def listings(self, *attributes: str) -> DataFrame:
-        """The ``market_listings`` of every scope, with the columns of ``scopes``."""
-        return market_listings(self.tables, *attributes).join(self.scopes, MARKET)
+        """The ``market_listings`` of every scope, with the columns of ``scopes`` and, if named, ``sub_category``."""
+        return self._listings_by("brand", *attributes).join(self.scopes, MARKET)
 
     def own_listings(self, *attributes: str) -> DataFrame:
         """Like ``listings``, but only those of the brands requested in each scope."""
-        return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"])
+        return self._listings_by("brand", *attributes).join(self.subjects, [*MARKET, "brand"])
+
+    def products(self) -> DataFrame:
+        """Like ``listings``, but each SKU once per scope, with the ``copies`` of all its brands."""
+        return self._listings_by().join(self.scopes, MARKET)
 
     def observe(self, listings: DataFrame) -> DataFrame:
         """Pair each scope's listings with their observations in its window."""
-        return self._flag_periods(join_listings(self._observations(self._extent.window_start), listings))
+        return self._flag_periods(join_listings(self.tables.observations.where(self._requested_rows), listings))
 
     def observe_current(self, listings: DataFrame) -> DataFrame:
         """Like ``observe`` for the current period alone, which spares reading the earlier days."""
-        rows = join_listings(self._observations(self._extent.period_start), listings)
+        needed = requested_rows(self.scopes, f"greatest(period_start, {self.options.window_start})")
+        rows = join_listings(self.tables.observations.where(needed), listings)
         return self._flag_periods(rows.where("crawl_date >= period_start"))
 
     def summarize(self, listings: DataFrame, measures: Mapping[str, str]) -> DataFrame:
@@ -98,78 +140,23 @@ class ReportBatch:
         return self.observe(listings).groupBy(*identity).agg(*named(**measures))
 
     def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
-        """The ``daily_sales`` of the requested markets, by ``brand``, ``sub_category``, both or neither."""
-        listings = market_listings(self.tables, *_catalog_columns(by)).join(self.scopes, MARKET, "left_semi")
-        return daily_sales(join_listings(self._observations(self._extent.window_start), listings), by, measures)
+        """The ``daily_sales`` of the requested markets, by ``brand``, ``sub_category``, both or neither.
 
-    def sales(self, by: Sequence[str], sums: Sequence[str], market_days: DataFrame | None = None) -> DataFrame:
-        """The named ``period_sums`` per scope and ``by`` columns, materialized.
-
-        A caller that already has the ``market_days`` passes them, and no observation is read.
+        An observation is handled once here, however many scopes see it.
         """
-        if market_days is None and self._extent.busiest_market > MAX_DIRECT_REQUESTS:
-            market_days = self.market_days(by, dict.fromkeys(name.partition("_")[2] for name in sums))
-        if market_days is None:
-            rows = self.observe(self.listings(*_catalog_columns(by)))
-        else:
-            rows = self._flag_periods(market_days.selectExpr("*", "1 AS copies").join(self.scopes, MARKET))
-        return materialize(rows.groupBy("scope", *by).agg(*named(**period_sums(sums))))
-
-    def current_days(self, levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """Sums per scope and current ``crawl_date``, materialized, for the charts.
-
-        A row's ``level`` is one of ``levels``: 'market', or the column it is split by, which is
-        'brand' or 'sub_category'.
-        """
-        splits = [level for level in levels if level != "market"]
-        day = ["scope", "crawl_date"]
-        level = "'market'"
-        for split in splits:
-            level = f"IF(grouping({split}) = 0, '{split}', {level})"
-        rows = self.observe_current(self.listings(*_catalog_columns(splits)))
-        groups = rows.groupingSets([[*day, name] if name in splits else day for name in levels], *day, *splits)
-        return materialize(groups.agg(*named(level=level, **{measure: market_total(measure) for measure in measures})))
-
-    def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Give every request the rows of its scope."""
-        return splittable(rows).join(self.requests.drop("brand"), "scope").selectExpr("request_id", *columns)
+        rows = join_listings(self.tables.observations.where(self._requested_rows), self._listings)
+        return daily_sales(rows, by, measures)
 
-    def per_own_request(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Give every request the rows of its scope and its brand."""
-        return splittable(rows).join(self.requests, ["scope", "brand"]).selectExpr("request_id", *columns)
-
-    def section(self, arrays: Mapping[str, Elements]) -> DataFrame:
-        """One row per request: its ``request_id`` and its rows of each of ``arrays``."""
-        return nest(self.requests.select("request_id"), "request_id", arrays)
-
-    def _number_scopes(self) -> DataFrame:
-        firsts = self.tables.requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))
-        return materialize(join_null_safe(self.tables.requests, firsts, SCOPE_ARGUMENTS))
+    def sales(self, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """``sum_periods`` for a caller that has no other use for the ``market_days``."""
+        return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
 
-    def _measure_extent(self) -> Row:
-        """One row: the outermost day numbers of all requests, and the most requests one market has."""
-        markets = self.tables.requests.groupBy(*MARKET).agg(
-            *named(seen=f"min({self._window_start})", begun="min(period_start)", ended="max(as_of)", asked="count(*)")
-        )
-        return markets.selectExpr(
-            "unix_date(min(seen)) AS window_start",
-            "unix_date(min(begun)) AS period_start",
-            "unix_date(max(ended)) AS as_of",
-            "coalesce(max(asked), 0) AS busiest_market",
-        ).first()
-
-    def _observations(self, since: int | None) -> DataFrame:
-        """The bounds are constants so that they reach the scan and skip partitions."""
-        first, last = date_literal(since), date_literal(self._extent.as_of)
-        return self.tables.observations.where(f"crawl_date BETWEEN {first} AND {last}")
-
-    def _flag_periods(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.in_window).selectExpr(
-            "*",
-            "coalesce(crawl_date >= period_start, false) AS is_curr",
-            f"coalesce(crawl_date >= {self._previous_start} AND crawl_date < period_start, false) AS is_prev",
-        )
+    def _listings_by(self, *columns: str) -> DataFrame:
+        if "sub_category" in columns:
+            return self._listings
+        return self._listings.groupBy(*LISTING, "category", *columns).agg(*named(copies="sum(copies)"))
 
 
-def _catalog_columns(columns: Sequence[str]) -> list[str]:
-    return [column for column in columns if column != "brand"]
+def measures_of(sums: Iterable[str]) -> list[str]:
+    """The measures behind the named ``period_sums``."""
+    return list(dict.fromkeys(name.partition("_")[2] for name in sums))

@@ -1,6 +1,7 @@
 """The first section: the brand against its whole category.
 
-``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``current_days``.
+``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``market_days`` a materialized one of
+``ReportBatch.market_days`` that is split by brand at least.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shelflens.operators.joins import splittable
 from shelflens.operators.market import MARKET
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.rivals import strongest_rivals
-from shelflens.plans.report.batch import ReportBatch
+from shelflens.plans.report.batch import ReportBatch, RequestScopes, measures_of
 from shelflens.plans.report.quality import brand_quality, listing_scores
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
@@ -42,7 +43,7 @@ CATEGORY_SUMS = [*HEADLINE_SHARES.values(), f"window_{UNITS}", f"window_{IMPRESS
 _DAILY_FIELDS = {UNITS: ("day_upd", "total_units"), IMPRESSIONS: ("day_impressions", "total_impressions")}
 
 
-def brand_shares(batch: ReportBatch, sales: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def brand_shares(batch: RequestScopes, sales: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per request with its brand's percentage of the market, for each of ``fields``.
 
     Listings without a brand count towards the market. A request without sales gets zeros.
@@ -60,11 +61,11 @@ def top_rivals(batch: ReportBatch, sales: DataFrame, measure: str) -> DataFrame:
     return rivals.selectExpr("request_id", "scope", "rival AS brand", "ranks")
 
 
-def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
+def daily_trend(batch: ReportBatch, market_days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
     """Current daily sums of the brand and its rivals beside the market's; gaps are not filled."""
     brand_field, market_field = _DAILY_FIELDS[measure]
-    brands = days.where("level = 'brand'").selectExpr("scope", "crawl_date", "brand", f"{measure} AS {brand_field}")
-    markets = days.where("level = 'market'").selectExpr("scope", "crawl_date", f"{measure} AS {market_field}")
+    brands = batch.current_days(market_days, ["brand"], measure).withColumnRenamed(measure, brand_field)
+    markets = batch.current_days(market_days, [], measure).withColumnRenamed(measure, market_field)
     return (
         brands.join(_shown_brands(batch, rivals), ["scope", "brand"])
         .join(markets, ["scope", "crawl_date"])
@@ -103,8 +104,9 @@ def _shown_brands(batch: ReportBatch, rivals: DataFrame) -> DataFrame:
     return rivals.drop("ranks").unionByName(batch.requests)
 
 
-def category_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> DataFrame:
+def category_section(batch: ReportBatch, market_days: DataFrame, scores: DataFrame) -> DataFrame:
     """Each request's eight arrays, under the names and in the order that readers expect."""
+    sales = batch.sum_periods(market_days, ["brand"], CATEGORY_SUMS)
     shares, by_units, by_voice = concurrently(
         batch.spark,
         lambda: materialize(brand_shares(batch, sales, HEADLINE_SHARES)),
@@ -115,13 +117,16 @@ def category_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, scor
     def whole(rows: DataFrame, *order: str) -> Elements:
         return Elements(rows, [column for column in rows.columns if column not in ("request_id", "scope")], order)
 
+    def trend(rivals: DataFrame, measure: str) -> Elements:
+        return whole(daily_trend(batch, market_days, rivals, measure), "crawl_date", "brand")
+
     arrays = {
         "sec1_ms_discreet_values": Elements(shares, list(MARKET_SHARE)),
         "sec1_sov_discreet_values": Elements(shares, list(SHARE_OF_VOICE)),
         "sec1_ms_top_brand_ranks": whole(by_units, "ranks", "brand"),
-        "sec1_ms_date_wise_brands": whole(daily_trend(batch, days, by_units, UNITS), "crawl_date", "brand"),
+        "sec1_ms_date_wise_brands": trend(by_units, UNITS),
         "sec1_sov_top_brand_ranks": whole(by_voice, "ranks", "brand"),
-        "sec1_sov_date_wise_brands": whole(daily_trend(batch, days, by_voice, IMPRESSIONS), "crawl_date", "brand"),
+        "sec1_sov_date_wise_brands": trend(by_voice, IMPRESSIONS),
         "category_waterfall_data": whole(brand_waterfall(brand_growth(batch, sales, by_units)), "brand"),
         "section3_cte_dq_data": whole(brand_quality(batch, scores)),
     }
@@ -135,12 +140,9 @@ def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
 
 
 def _trend(batch: ReportBatch, measure: str) -> DataFrame:
-    rivals, days = concurrently(
-        batch.spark,
-        lambda: top_rivals(batch, batch.sales(["brand"], [f"window_{measure}"]), measure),
-        lambda: batch.current_days(["market", "brand"], [measure]),
-    )
-    return daily_trend(batch, days, rivals, measure)
+    market_days = materialize(batch.market_days(["brand"], [measure]))
+    rivals = top_rivals(batch, batch.sum_periods(market_days, ["brand"], [f"window_{measure}"]), measure)
+    return daily_trend(batch, market_days, rivals, measure)
 
 
 def _growth(batch: ReportBatch) -> DataFrame:
@@ -208,10 +210,9 @@ def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
     batch = ReportBatch.read(spark, data_dir)
-    sales, days, scores = concurrently(
+    market_days, scores = concurrently(
         spark,
-        lambda: batch.sales(["brand"], CATEGORY_SUMS),
-        lambda: batch.current_days(["market", "brand"], [UNITS, IMPRESSIONS]),
+        lambda: materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS))),
         lambda: materialize(listing_scores(batch)),
     )
-    return as_json_columns(category_section(batch, sales, days, scores), "request_id")
+    return as_json_columns(category_section(batch, market_days, scores), "request_id")

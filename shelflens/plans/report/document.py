@@ -13,12 +13,12 @@ from shelflens.functions.dates import date_literal
 from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.batch import ReportBatch, period_sums
-from shelflens.plans.report.category import CATEGORY_SUMS, IMPRESSIONS, UNITS, category_section
+from shelflens.plans.report.batch import ReportBatch, measures_of
+from shelflens.plans.report.category import CATEGORY_SUMS, category_section
 from shelflens.plans.report.options import ReportOptions, ReportRequest
-from shelflens.plans.report.product import RANK_SUMS, listing_totals, product_section
-from shelflens.plans.report.quality import IMPRESSION_SUMS, SCORE_MEANS
-from shelflens.plans.report.subcategory import SUBCATEGORY_SUMS, subcategory_section
+from shelflens.plans.report.product import SCORECARD_PARTS, product_section, product_totals
+from shelflens.plans.report.quality import SCORE_PARTS, scores_from_totals
+from shelflens.plans.report.subcategory import SHELF_AND_BRAND, subcategory_section
 from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_ids
@@ -32,9 +32,8 @@ BODY = ["section_1", "section_2", "section_3", "channel_details"]
 def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One nested report per row of ``tables.requests``: ``request_id``, ``HEADER`` and ``BODY``.
 
-    Observations are read three times, each time for other columns or days: for one row of totals
-    per listing, for the current period's charts, and for the details of the top products. The
-    three sections are built side by side from those much smaller tables.
+    Observations are read twice: for daily sums per market, sub-category and brand, and for totals per
+    product. The three sections are built side by side from those much smaller tables.
     """
     spark = tables.requests.sparkSession
     batch, *_ = concurrently(
@@ -43,23 +42,20 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         lambda: require_unique_ids(tables, "clients"),
         lambda: require_unique_ids(tables, "requests"),
     )
-    measures = period_sums(CATEGORY_SUMS + SUBCATEGORY_SUMS) | RANK_SUMS | IMPRESSION_SUMS | SCORE_MEANS
-    totals, days = concurrently(
+    market_days, totals = concurrently(
         spark,
-        lambda: listing_totals(batch, measures, "sub_category"),
-        lambda: batch.current_days(["market", "brand", "sub_category"], [UNITS, IMPRESSIONS]),
+        lambda: materialize(batch.market_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS))),
+        lambda: product_totals(batch, SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
     )
-
-    def sales(sums: list[str], *by: str) -> DataFrame:
-        return materialize(totals.groupBy("scope", *by, "brand").agg(*named(**{name: f"sum({name})" for name in sums})))
+    scores = scores_from_totals(batch, totals)
 
     def packed(name: str, section: DataFrame) -> DataFrame:
         return materialize(section.selectExpr("request_id", f"struct(* EXCEPT (request_id)) AS {name}"))
 
     category, subcategory, product = concurrently(
         spark,
-        lambda: packed("section_1", category_section(batch, sales(CATEGORY_SUMS), days, totals)),
-        lambda: packed("section_2", subcategory_section(batch, sales(SUBCATEGORY_SUMS, "sub_category"), days, totals)),
+        lambda: packed("section_1", category_section(batch, market_days, scores)),
+        lambda: packed("section_2", subcategory_section(batch, market_days, scores)),
         lambda: packed("section_3", product_section(batch, totals)),
     )
     reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
@@ -76,15 +72,21 @@ def _headers(batch: ReportBatch) -> DataFrame:
     )
 
 
-def brand_report(tables: Tables, request: ReportRequest, options: ReportOptions = ReportOptions()) -> DataFrame:
-    """One report from its six arguments, as a single row. Only its client's channel is scanned."""
+def request_row(spark: SparkSession, request: ReportRequest) -> DataFrame:
+    """A table of one request, whose ``request_id`` is a hash of its six arguments."""
     types = {field.name: field.dataType for field in SOURCES["requests"].schema}
     arguments = [F.lit(value).cast(types[name]).alias(name) for name, value in asdict(request).items()]
+    request_id = F.xxhash64(F.lit(repr(request))).alias("request_id")
+    return spark.range(0, 1, numPartitions=1).select(request_id, *arguments)
+
+
+def brand_report(tables: Tables, request: ReportRequest, options: ReportOptions = ReportOptions()) -> DataFrame:
+    """One report from its six arguments, as a single row. Only its client's channel is scanned."""
     of_client = F.col("client_id") == request.client_id
     of_shop = of_client & (F.col("channel_id") == request.channel_id)
     narrowed = replace(
         tables,
-        requests=tables.clients.sparkSession.range(0, 1, numPartitions=1).select(*named(request_id="id"), *arguments),
+        requests=request_row(tables.clients.sparkSession, request),
         observations=tables.observations.where(of_shop),
         catalog=tables.catalog.where(of_shop),
         brands=tables.brands.where(of_shop),
@@ -124,9 +126,7 @@ def run_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_json_body(brand_reports(Tables.read(spark, data_dir)))
 
 
-def run_all_brand_reports(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 2), period_start: date = date(2025, 1, 27)
-) -> DataFrame:
+def run_all_brand_reports(spark: SparkSession, data_dir: str, as_of: date, period_start: date) -> DataFrame:
     """The weekly run: the whole report of every brand in every market, without requests."""
     reports = all_brand_reports(Tables.read(spark, data_dir, *REPORT_TABLES), as_of, period_start)
     return with_json_body(reports).select(*MARKET, "brand", *BODY)

@@ -58,3 +58,14 @@ class ReportOptions:
                 raise ValueError(f"{name} must be a positive whole number, not {value!r}")
         if self.paid_index_base not in ("organic", "paid"):
             raise ValueError(f"paid_index_base must be 'organic' or 'paid', not {self.paid_index_base!r}")
+
+    @property
+    def previous_start(self) -> str:
+        """SQL for the first day of a request's previous period."""
+        days = "datediff(as_of, period_start) + 1" if self.equal_periods else self.previous_days
+        return f"date_sub(period_start, {days})"
+
+    @property
+    def window_start(self) -> str:
+        """SQL for the first day that a request sees."""
+        return self.previous_start if self.equal_periods else f"date_sub(as_of, {self.lookback_days})"

@@ -1,7 +1,7 @@
 """The third section: the brand's best-selling products.
 
 Results here are keyed by ``scope`` and ``brand``, and reach requests only in the last step.
-``totals`` is a materialized summary of all listings with ``sku_title`` and the measures in question.
+``totals`` is a result of ``product_totals`` with the measures in question.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from shelflens.functions.arithmetic import filtered, percent, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import IS_OUT
-from shelflens.operators.market import in_client_country, market_total
+from shelflens.operators.market import MARKET, in_client_country, market_listings, market_total
 from shelflens.operators.nesting import Elements
 from shelflens.operators.ranking import rank_all, top_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.plans.report.batch import PERIODS, SCOPE_ARGUMENTS, ReportBatch
+from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.quality import IMPRESSION_SUMS
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
@@ -30,49 +30,66 @@ _OWN_ROW_TYPE = "S"  # marks a product's own row in its peer list
 # Only days on which the marketplace ranked a product count towards its rank here.
 RANK_SUMS = {
     "is_ranked": "bool_or(bsr_2 IS NOT NULL)",
-    **{f"{period}_ranked_upd": market_total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
+    **{f"{period}_ranked_upd": total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
+}
+# What the four groups of figures below are made of.
+FIGURE_PARTS = {
+    "stars": "sum(rating)",
+    "ratings": "count(rating)",
+    **{f"{period}_rows": f"count_if(is_{period})" for period in PERIODS},
+    **{f"{period}_prices": total("price", f"is_{period}") for period in PERIODS},
+    **{f"{period}_out": f"count_if(is_{period} AND {IS_OUT})" for period in PERIODS},
+    **{f"{period}_stock_known": filtered("count(availability)", f"is_{period}") for period in PERIODS},
+    "curr_reviews": filtered("max(coalesce(rating_count, 0))", "crawl_date = as_of"),
+    "prev_reviews": filtered("max(coalesce(rating_count, 0))", "crawl_date = date_sub(period_start, 1)"),
 }
 
 # Means, rates and maxima don't change when all of a SKU's rows repeat, so these ignore copies.
 # The prices are means in which a missing price counts as 0; the rating spans the whole window.
 PRICE_AND_RATING = {
-    "rating": f"coalesce({quotient('sum(rating)', 'count(rating)', places=1)}, 0)",
-    "curr_lates_price": f"coalesce({quotient(total('price', 'is_curr'), 'count_if(is_curr)')}, 0)",
-    "prev_lates_price": quotient(f"nullif({total('price', 'is_prev')}, 0)", "count_if(is_prev)"),
-}
-OUT_OF_STOCK = {
-    f"{period}_oos": percent(f"count_if(is_{period} AND {IS_OUT})", filtered("count(availability)", f"is_{period}"))
-    for period in PERIODS
-}
-REVIEWS = {
-    "latest_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = as_of"),
-    "prev_review": filtered("max(coalesce(rating_count, 0))", "crawl_date = date_sub(period_start, 1)"),
+    "rating": f"coalesce({quotient('sum(stars)', 'sum(ratings)', places=1)}, 0)",
+    "curr_lates_price": f"coalesce({quotient('sum(curr_prices)', 'sum(curr_rows)')}, 0)",
+    "prev_lates_price": quotient("nullif(sum(prev_prices), 0)", "sum(prev_rows)"),
 }
+OUT_OF_STOCK = {f"{period}_oos": percent(f"sum({period}_out)", f"sum({period}_stock_known)") for period in PERIODS}
+REVIEWS = {"latest_review": "max(curr_reviews)", "prev_review": "max(prev_reviews)"}
 # An observation counts once per market row it gives, and per place its SKU holds among the top.
 BUYBOX = {
-    **{f"bb_{period}_authorized": total("copies * places", f"is_{period} AND is_authorized") for period in PERIODS},
-    **{f"bb_{period}_tot": total("copies * places", f"is_{period} AND seller IS NOT NULL") for period in PERIODS},
+    **{f"bb_{period}_authorized": total(f"{period}_rows * copies * places", "is_authorized") for period in PERIODS},
+    **{f"bb_{period}_tot": total(f"{period}_rows * copies * places", "seller IS NOT NULL") for period in PERIODS},
 }
 
 _IDENTITY = ["sku_title", "sku", "curr_bsr", "prev_bsr", "sku_url"]
+SCORECARD_PARTS = RANK_SUMS | IMPRESSION_SUMS | FIGURE_PARTS
 SCORECARD_FIELDS = [*_IDENTITY, *PRICE_AND_RATING, *OUT_OF_STOCK, *REVIEWS, *IMPRESSION_SUMS, *BUYBOX]
 
 
-def listing_totals(batch: ReportBatch, measures: Mapping[str, str], *attributes: str) -> DataFrame:
-    """The ``totals`` table: one pass over the observations of all listings in every scope."""
-    return materialize(batch.summarize(batch.listings("sku_title", *attributes), measures))
+def product_totals(batch: ReportBatch, measures: Mapping[str, str], by_seller: bool = False) -> DataFrame:
+    """One pass over the observations: ``measures`` per ``scope`` and ``sku``, with the SKU's ``copies``.
 
+    With ``by_seller``, a SKU has a row for each ``seller`` who held its buy box.
+    """
+    key = ["scope", "sku", "copies", "seller"] if by_seller else ["scope", "sku", "copies"]
+    return materialize(with_seller(batch.observe(batch.products())).groupBy(*key).agg(*named(**measures)))
 
-def sales_ranks(totals: DataFrame) -> DataFrame:
-    """Number each scope's products across all brands by units, in ``curr_bsr`` and ``prev_bsr``."""
+
+def sales_ranks(batch: ReportBatch, totals: DataFrame) -> DataFrame:
+    """Number each scope's products across all brands by units, in ``curr_bsr`` and ``prev_bsr``.
+
+    Titles can be long, so they meet the totals and never the observations.
+    """
     identity = ["sku", "sku_title", "brand"]
     products = (
         totals.where("is_ranked")
+        .drop("copies")
+        .join(batch.scopes, "scope")
+        .join(market_listings(batch.tables, "sku_title"), [*MARKET, "sku"])
         .groupBy("scope", *identity)
-        .agg(*named(curr_upd=total("curr_ranked_upd"), prev_upd=total("prev_ranked_upd")))
+        .agg(*named(curr_upd=market_total("curr_ranked_upd"), prev_upd=market_total("prev_ranked_upd")))
     )
     ties = [F.asc_nulls_last(column) for column in identity]
-    return rank_all(products, ["scope"], {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS})
+    orders = {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS}
+    return rank_all(materialize(products), ["scope"], orders)
 
 
 def top_products(batch: ReportBatch, totals: DataFrame) -> DataFrame:
@@ -88,7 +105,7 @@ def top_products(batch: ReportBatch, totals: DataFrame) -> DataFrame:
         .select("scope", "brand", "url_format")
     )
     addressed = (
-        sales_ranks(totals)
+        sales_ranks(batch, totals)
         .join(shops, ["scope", "brand"])
         .withColumn("sku_url", F.expr("concat(coalesce(url_format, ''), sku, '/')"))
         .select("scope", "brand", *_IDENTITY)
@@ -143,17 +160,15 @@ def visibility_index(batch: ReportBatch, peers: DataFrame) -> DataFrame:
 def top_product_figures(
     batch: ReportBatch, top: DataFrame, totals: DataFrame, figures: Mapping[str, str]
 ) -> DataFrame:
-    """Aggregate the observations of the top products alone, under any brand or title."""
-    copies = totals.groupBy("scope", "sku").agg(*named(copies="sum(copies)"))
-    rows = with_seller(batch.observe(_places(batch, top).join(copies, ["scope", "sku"])))
-    rows = with_authorization(rows, authorized_sellers(batch.tables.sellers))
-    return rows.groupBy(*_PRODUCT).agg(*named(**figures))
+    """Figures of the top products, under any brand or title, from ``totals`` by seller."""
+    rows = _places(batch, top).join(totals, ["scope", "sku"])
+    return with_authorization(rows, authorized_sellers(batch.tables.sellers)).groupBy(*_PRODUCT).agg(*named(**figures))
 
 
 def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> DataFrame:
     """Figures that ignore copies, for every product in each request's market."""
-    products = batch.listings().select("scope", "sku", *SCOPE_ARGUMENTS).distinct()
-    return batch.per_request(batch.summarize(products, figures), "sku", *figures)
+    parts = batch.summarize(batch.products().drop("copies"), FIGURE_PARTS)
+    return batch.per_request(parts.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
 
 
 def product_scorecard(batch: ReportBatch, totals: DataFrame) -> DataFrame:
@@ -178,21 +193,21 @@ def product_section(batch: ReportBatch, totals: DataFrame) -> DataFrame:
 def run_sku_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of each report's market, numbered by units in both periods."""
     batch = ReportBatch.read(spark, data_dir)
-    ranks = sales_ranks(listing_totals(batch, RANK_SUMS))
+    ranks = sales_ranks(batch, product_totals(batch, RANK_SUMS))
     return batch.per_request(ranks, "sku", "sku_title", "brand", "curr_upd", "curr_bsr", "prev_bsr")
 
 
 def run_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's five best-selling products, with their market-wide ranks and addresses."""
     batch = ReportBatch.read(spark, data_dir, "domains")
-    top = top_products(batch, listing_totals(batch, RANK_SUMS))
+    top = top_products(batch, product_totals(batch, RANK_SUMS))
     return batch.per_own_request(top, "sku_title", "brand", "sku", "curr_bsr", "prev_bsr", "sku_url")
 
 
 def run_peer_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic and paid impressions of each top product's listed peers, in both periods."""
     batch = ReportBatch.read(spark, data_dir, "domains", "peers")
-    totals = listing_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
+    totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
     peers = peer_impressions(batch, top_products(batch, totals), totals)
     return batch.per_own_request(peers, "sku", "comp_sku", "type", *IMPRESSION_SUMS)
 
@@ -200,7 +215,7 @@ def run_peer_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top product's impressions as a percentage of its most visible peer's."""
     batch = ReportBatch.read(spark, data_dir, "domains", "peers")
-    totals = listing_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
+    totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
     index = visibility_index(batch, peer_impressions(batch, top_products(batch, totals), totals))
     maxima = ["max_curr_org_impr AS max_org_impr", "max_prev_org_impr"]
     return batch.per_own_request(index, "sku", "comp_sku", *maxima, *IMPRESSION_SUMS)
@@ -209,7 +224,7 @@ def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_buybox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often authorized sellers held the buy box of each top product, in both periods."""
     batch = ReportBatch.read(spark, data_dir, "domains", "sellers")
-    totals = listing_totals(batch, RANK_SUMS)
+    totals = product_totals(batch, RANK_SUMS | FIGURE_PARTS, by_seller=True)
     counts = top_product_figures(batch, top_products(batch, totals), totals, BUYBOX)
     return batch.per_own_request(counts, "sku", *BUYBOX)
 
@@ -232,4 +247,4 @@ def run_review_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third section of each report: the top five products with all their figures."""
     batch = ReportBatch.read(spark, data_dir, "domains", "peers", "sellers")
-    return product_scorecard(batch, listing_totals(batch, RANK_SUMS | IMPRESSION_SUMS))
+    return product_scorecard(batch, product_totals(batch, SCORECARD_PARTS, by_seller=True))

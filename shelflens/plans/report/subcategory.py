@@ -21,6 +21,7 @@ from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
 
 SUBCATEGORY_SUMS = ["curr_upd", "prev_upd"]
+SHELF_AND_BRAND = ["sub_category", "brand"]
 
 _SHELF = ["scope", "sub_category"]
 _WATERFALL_FIELDS = ["cat_curr_value", "cat_prev_value", "sub_category", "subcat_curr_value", "subcat_prev_value"]
@@ -28,7 +29,7 @@ _WATERFALL_FIELDS = ["cat_curr_value", "cat_prev_value", "sub_category", "subcat
 
 def subcategory_sales(batch: ReportBatch) -> DataFrame:
     """Units of both periods per scope, sub-category and brand."""
-    return batch.sales(["sub_category", "brand"], SUBCATEGORY_SUMS)
+    return batch.sales(SHELF_AND_BRAND, SUBCATEGORY_SUMS)
 
 
 def subcategory_units(batch: ReportBatch, sales: DataFrame) -> DataFrame:
@@ -45,16 +46,16 @@ def top_subcategories(batch: ReportBatch, sales: DataFrame) -> DataFrame:
     """The ``subcategory_units`` rows with most current own units, even none, numbered in ``place``.
 
     A brand is not paired with every sub-category. Those it has no rows in tie at 0 and go by name,
-    so only the first few names can take a place: one per place, and one more for each sub-category
-    that returns have pushed below 0.
+    so only the first few names can take a place. A brand looks further only if returns have pushed
+    one of those below 0.
     """
     places, shelves = batch.options.subcategories, _shelf_units(sales)
-    below_zero = sales.where("curr_upd < 0").groupBy("scope", "brand").count()
-    (spare,) = below_zero.selectExpr("coalesce(max(count), 0)").first()
-    first_names = top_rows(shelves.select(*_SHELF), ["scope"], "sub_category NULLS LAST", places + spare)
+    names, own = shelves.select(*_SHELF), batch.requests.join(sales, ["scope", "brand"])
+    first_names = splittable(top_rows(names, ["scope"], "sub_category NULLS LAST", places))
+    displaced = own.where("curr_upd < 0").join(first_names, _SHELF, "left_semi").select(*batch.requests.columns)
     candidates = (
-        batch.requests.join(sales, ["scope", "brand"])
-        .unionByName(batch.requests.join(splittable(first_names), "scope"), allowMissingColumns=True)
+        own.unionByName(batch.requests.join(first_names, "scope"), allowMissingColumns=True)
+        .unionByName(displaced.join(names, "scope"), allowMissingColumns=True)
         .groupBy("request_id", "brand", *_SHELF)
         .agg(*named(**{name: total(name) for name in SUBCATEGORY_SUMS}))
     )
@@ -72,9 +73,9 @@ def _with_shares(units: DataFrame) -> DataFrame:
     return units.select("*", *named(**own, **shares)).drop(*SUBCATEGORY_SUMS)
 
 
-def subcategory_daily(top: DataFrame, days: DataFrame) -> DataFrame:
+def subcategory_daily(batch: ReportBatch, top: DataFrame, market_days: DataFrame) -> DataFrame:
     """Current daily units of all brands in the top sub-categories; gaps are not filled."""
-    return _in_top(top, days.where("level = 'sub_category'"), "crawl_date", "upd AS day_upd")
+    return _in_top(top, batch.current_days(market_days, ["sub_category"], "upd"), "crawl_date", "upd AS day_upd")
 
 
 def subcategory_brand_share(top: DataFrame, sales: DataFrame) -> DataFrame:
@@ -113,8 +114,9 @@ def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
     return quality.select("request_id", "sub_category", *QUALITY_FIELDS)
 
 
-def subcategory_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, scores: DataFrame) -> DataFrame:
+def subcategory_section(batch: ReportBatch, market_days: DataFrame, scores: DataFrame) -> DataFrame:
     """Each request's five arrays, under the names and in the order that readers expect."""
+    sales = batch.sum_periods(market_days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
     top = materialize(top_subcategories(batch, sales))
     arrays = {
         "subcat_waterfall_data": Elements(
@@ -132,7 +134,7 @@ def subcategory_section(batch: ReportBatch, sales: DataFrame, days: DataFrame, s
             order=["place"],
         ),
         "section2_subcat_firstbox_datechart": Elements(
-            subcategory_daily(top, days),
+            subcategory_daily(batch, top, market_days),
             fields=["sub_category", "crawl_date", "day_upd"],
             order=["sub_category", "crawl_date"],
         ),
@@ -173,10 +175,9 @@ def run_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of all brands in the brand's top sub-categories."""
     batch = ReportBatch.read(spark, data_dir)
-    sales, days = concurrently(
-        spark, lambda: subcategory_sales(batch), lambda: batch.current_days(["sub_category"], ["upd"])
-    )
-    return subcategory_daily(top_subcategories(batch, sales), days)
+    market_days = materialize(batch.market_days(SHELF_AND_BRAND, ["upd"]))
+    sales = batch.sum_periods(market_days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
+    return subcategory_daily(batch, top_subcategories(batch, sales), market_days)
 
 
 def run_subcategory_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,10 +211,9 @@ def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second section of each report: the top sub-categories with shares, leaders and quality."""
     batch = ReportBatch.read(spark, data_dir)
-    sales, days, scores = concurrently(
+    market_days, scores = concurrently(
         spark,
-        lambda: subcategory_sales(batch),
-        lambda: batch.current_days(["sub_category"], ["upd"]),
+        lambda: materialize(batch.market_days(SHELF_AND_BRAND, ["upd"])),
         lambda: materialize(listing_scores(batch)),
     )
-    return as_json_columns(subcategory_section(batch, sales, days, scores), "request_id")
+    return as_json_columns(subcategory_section(batch, market_days, scores), "request_id")

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One client or market can dominate a join, and splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hashing a join's smaller side saves sorting the larger, where every partition is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One report compiles a few hundred classes, which overflows the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Checkpoint files go away with the DataFrames that read them.

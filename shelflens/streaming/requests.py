@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.operators.market import daily_sales, market_rows
-from shelflens.plans.report.batch import SCOPE_ARGUMENTS, ReportBatch
+from shelflens.plans.report.batch import SCOPE_ARGUMENTS, RequestScopes
 from shelflens.plans.report.category import HEADLINE_SHARES, brand_shares
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -30,16 +28,15 @@ class HeadlineShares(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = ", ".join(["request_id bigint", *(f"{share} decimal(15,2)" for share in HEADLINE_SHARES)])
         super().__init__(folder, StoredTable(spark, f"{folder}/answers", schema))
-        self._tables = tables
         self._market_days = materialize(daily_sales(market_rows(tables), ["brand"], _MEASURES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        requests = ReportBatch(replace(self._tables, requests=batch))
-        sales = requests.sales(["brand"], list(HEADLINE_SHARES.values()), self._market_days)
+        requests = RequestScopes(batch)
+        sales = requests.sum_periods(self._market_days, ["brand"], list(HEADLINE_SHARES.values()))
         self.table.commit(brand_shares(requests, sales, HEADLINE_SHARES), f"batch-{batch_id}")
 
 
-def run_stream_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_report_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the requests into a table of each report's headline shares."""
-    job = HeadlineShares(spark, new_folder(spark, "headline-shares"), Tables.read(spark, data_dir, *MARKET_TABLES))
-    return job.replay(data_dir)
+    folder = folder or new_folder(spark, "headline-shares")
+    return HeadlineShares(spark, folder, Tables.read(spark, data_dir, *MARKET_TABLES)).replay(data_dir)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -14,6 +16,7 @@ from tests.plans import physical_plan, watch_steps
 from tests.rows import write_tables
 
 JOBS = all_jobs()
+DATES = {"as_of": date(2025, 2, 2), "period_start": date(2025, 1, 27), "cutoff": date(2025, 1, 26)}
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
@@ -30,7 +33,8 @@ def results(spark, mixed_dir, tmp_path_factory, request):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
 
     def run(name):
-        result = JOBS[name](spark, mixed_dir if has_definition(name) else empty_dir)
+        dates = {key: day for key, day in DATES.items() if key in inspect.signature(JOBS[name]).parameters}
+        result = JOBS[name](spark, mixed_dir if has_definition(name) else empty_dir, **dates)
         assert_scalable(physical_plan(result))
         return result.drop("report_generated_at").toArrow()
 
