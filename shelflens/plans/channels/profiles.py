@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
 from shelflens.functions.dates import week_start
-from shelflens.operators.joins import with_group_totals
-from shelflens.operators.market import LISTING, MARKET, branded_catalog, join_listings
+from shelflens.operators.joins import join_null_safe, with_group_totals
+from shelflens.operators.market import MARKET, market_rows
 from shelflens.operators.sellers import with_seller
 from shelflens.sources.tables import MARKET_TABLES, Tables, read_table
+from shelflens.sources.workspace import materialize
 
 _SKETCH_BITS = 14  # HyperLogLog with 2**14 registers has a standard error of 0.8%
-_QUANTILE_ACCURACY = 1000  # a quantile is off by at most a thousandth of the rows
+_RANGES_PER_OCTAVE = 8
 
 
 def channel_breadth(observations: DataFrame) -> DataFrame:
@@ -55,16 +56,31 @@ def heavy_sellers(observations: DataFrame, min_percent: float = 1) -> DataFrame:
 
 
 def price_bands(tables: Tables) -> DataFrame:
-    """The approximate 10th, 50th and 90th percentile of positive prices per market and sub-category."""
-    # The quantile sketch takes no weights, so repeated catalog rows stay repeated here.
-    listings = branded_catalog(tables).selectExpr(*LISTING, "lower(category) AS category", "sub_category")
-    bands = f"percentile_approx(price, array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY})"
-    return (
-        join_listings(tables.observations.where("price > 0"), listings.where("category IS NOT NULL"))
-        .groupBy(*MARKET, "sub_category")
-        .agg(*named(prices="count(*)", bands=bands))
-        .selectExpr(*MARKET, "sub_category", "prices", "bands[0] AS p10", "bands[1] AS p50", "bands[2] AS p90")
+    """The 10th, 50th and 90th percentile of positive prices per market and sub-category.
+
+    A quantile sketch takes no weights, and multiplying rows for it could be ruinous. So each distinct
+    price gets the ``copies`` of its rows as a weight, and running sums give the percentiles exactly.
+    The sums run within narrow ranges of prices, so that no group is sorted in one task.
+    """
+    group = [*MARKET, "sub_category"]
+    weights = materialize(
+        market_rows(tables, "sub_category")
+        .where("price > 0")
+        .groupBy(*group, *named(price_range=f"floor({_RANGES_PER_OCTAVE} * log2(price))"), "price")
+        .agg(*named(weight="sum(copies)"))
+    )
+    in_group = f"PARTITION BY {', '.join(group)}"
+    ranges = weights.groupBy(*group, "price_range").agg(*named(weight="sum(weight)"))
+    ranges = ranges.selectExpr(
+        *group,
+        "price_range",
+        f"sum(weight) OVER ({in_group} ORDER BY price_range) - weight AS cheaper",
+        f"sum(weight) OVER ({in_group}) AS prices",
     )
+    reached = f"cheaper + sum(weight) OVER ({in_group}, price_range ORDER BY price) AS reached"
+    bands = {f"p{level}": filtered("min(price)", f"reached / prices >= {level / 100}D") for level in (10, 50, 90)}
+    rows = join_null_safe(weights, ranges, [*group, "price_range"]).selectExpr("*", reached)
+    return rows.groupBy(*group, "prices").agg(*named(**bands))
 
 
 def run_approx_channel_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from datetime import date
 
 from shelflens import Tables
-from shelflens.plans.report import batch as batches
+from shelflens.plans.channels.profiles import price_bands
+from shelflens.plans.report import extent
 from shelflens.plans.report.batch import ReportBatch
 from shelflens.plans.report.category import MARKET_SHARE, brand_shares, top_rivals
-from shelflens.plans.report.subcategory import run_subcategory_waterfall, subcategory_sales, top_subcategories
+from shelflens.plans.report.subcategory import subcategory_sales, top_subcategories
 from shelflens.sinks.layout import append_bucketed
 from tests.compare import assert_matches_definition
 from tests.plans import scans_of, watch_steps
-from tests.rows import tables_of
+from tests.rows import tables_of, write_tables
 from tests.worked_case import worked_case
 
 
@@ -21,10 +24,35 @@ def market_share(tables):
     return brand_shares(batch, batch.sales(["brand"], list(MARKET_SHARE.values())), MARKET_SHARE)
 
 
-def test_summing_days_first_for_busy_markets_changes_nothing(spark, mixed_dir, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_DIRECT_REQUESTS", 0)
+def test_a_small_batch_scans_neither_other_clients_nor_the_days_between_its_windows(spark, tmp_path, monkeypatch):
+    case = {role: rows + worked_case(2)[role] for role, rows in worked_case().items()}
+    case["requests"][1] = case["requests"][0] | {"request_id": 2, "as_of": date(2020, 1, 31)}
+    tables, plans = Tables.read(spark, write_tables(tmp_path, case)), []
+    watch_steps(spark, monkeypatch, plans.append)
+
+    assert market_share(tables).count() == 2
+
+    (scan,) = scans_of("sku_analytics", plans)
+    pushed = scan.partition("PushedFilters")[2]
+    assert "EqualTo(client_id,1)" in pushed and "EqualTo(channel_id,1)" in pushed
+    assert re.findall(r"\d{4}-\d\d-\d\d", pushed) == ["2020-01-03", "2020-01-31", "2023-04-04", "2023-05-02"]
+
+
+def test_a_batch_with_too_many_clients_to_name_loses_nothing(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(extent, "MAX_LISTED_SHOPS", 1)
     assert_matches_definition(market_share(Tables.read(spark, mixed_dir)), "market_share", mixed_dir)
-    assert_matches_definition(run_subcategory_waterfall(spark, mixed_dir), "subcategory_waterfall", mixed_dir)
+
+
+def test_returns_in_the_first_names_let_later_subcategories_take_the_places(spark):
+    case = worked_case()
+    listings = [case["catalog"][0] | {"channel_sku_id": name, "sub_category": name} for name in "abcdef"]
+    own_units = {"a": -1, "b": -2, "d": -3}
+    case["catalog"] = listings
+    case["brands"] = [row | {"brand": "acme" if row["sub_category"] in own_units else "bolt"} for row in listings]
+    case["observations"] = [case["observations"][1] | {"sku": name, "upd": own_units.get(name, 5)} for name in "abcdef"]
+    batch = ReportBatch(tables_of(spark, case))
+    top = top_subcategories(batch, subcategory_sales(batch)).sort("place")
+    assert [row.sub_category for row in top.collect()] == ["c", "e", "f"]
 
 
 def test_row_order_and_partitioning_change_nothing(spark, mixed_dir):
@@ -40,6 +68,8 @@ def test_copies_are_counted_rather_than_joined(spark):
         for role in ("observations", "catalog", "brands")
     }
     assert market_share(replace(tables, **copied)).collect() == market_share(tables).collect()
+    bands = price_bands(replace(tables, **copied)).sort("sub_category").collect()
+    assert [row[3:] for row in bands] == [("core", 6 * 10**12, 1, 7, 10), ("kids", 3 * 10**12, 1, 3, 20)]
 
 
 def test_brands_are_paired_with_neither_all_rivals_nor_all_subcategories(spark):
@@ -68,6 +98,8 @@ def test_brands_are_paired_with_neither_all_rivals_nor_all_subcategories(spark):
 
 
 def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = tables_of(spark, worked_case())
     expected = market_share(tables).collect()
     append_bucketed(tables.observations.where("sku < 'B'"), "sku_analytics", buckets=4)
@@ -79,7 +111,7 @@ def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
     assert market_share(replace(tables, observations=bucketed)).collect() == expected
 
     (scan,) = scans_of("sku_analytics", plans)
-    below_join = plans[-1].partition("ShuffledHashJoin")[2].partition(scan)[0]
+    below_join = plans[-1].partition(scan)[0].rpartition("Join")[2]
     assert "Bucketed: true" in scan and "Exchange" not in below_join
     assert "2023-04-04" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 

@@ -8,15 +8,19 @@ from shelflens import Tables
 from shelflens.operators.joins import with_group_totals
 from shelflens.operators.market import market_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization
+from shelflens.plans.channels.profiles import price_bands
 from tests.plans import physical_plan
 
 ROWS = 30_000
 
 
-@pytest.fixture(scope="module")
-def hot_rows(spark):
+@pytest.fixture(scope="module", params=[True, False], ids=["recommended settings", "Spark's defaults"])
+def hot_rows(spark, request):
     """Half of the rows have key 0, in a session that treats kilobytes as a cluster treats gigabytes."""
     session = spark.newSession()
+    if not request.param:
+        session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+        session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -33,17 +37,31 @@ def test_a_hot_group_meets_its_total_in_several_tasks(hot_rows):
     assert_whole_and_split(with_group_totals(hot_rows, ["key"], members="count(*)"))
 
 
-def test_a_hot_listing_meets_the_catalog_in_several_tasks(hot_rows):
+@pytest.fixture
+def hot_tables(hot_rows):
     listing = ["key AS client_id", "key AS channel_id"]
     listings = hot_rows.selectExpr(*listing, "string(key) AS channel_sku_id").distinct()
     described = ["'in' AS country_code", "'tea' AS category", "'' AS sub_category", "'' AS sku_title"]
-    tables = Tables(
-        observations=hot_rows.selectExpr(*listing, "string(key) AS sku", "DATE '2025-01-01' AS crawl_date", "noise"),
+    observed = ["string(key) AS sku", "DATE '2025-01-01' AS crawl_date", "abs(noise) / 1e4 AS price"]
+    return Tables(
+        observations=hot_rows.selectExpr(*listing, *observed),
         catalog=listings.selectExpr("*", *described),
         brands=listings.selectExpr("*", "'acme' AS brand"),
         clients=listings.selectExpr("client_id AS id", "'IN' AS country"),
     )
-    assert_whole_and_split(market_rows(tables))
+
+
+def test_a_hot_listing_meets_the_catalog_in_several_tasks(hot_tables):
+    assert_whole_and_split(market_rows(hot_tables))
+
+
+def test_a_whole_job_splits_a_hot_listing(hot_tables, monkeypatch):
+    frame_type, steps = type(hot_tables.catalog), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+
+    assert sum(row.prices for row in price_bands(hot_tables).collect()) == ROWS
+    assert "(skew=true)" in physical_plan(steps[0])
 
 
 def test_a_hot_seller_is_looked_up_in_several_tasks(hot_rows):
