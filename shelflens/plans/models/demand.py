@@ -75,27 +75,31 @@ def units_forecast(observations: DataFrame, cutoff: date, horizon_days: int = 7)
     )
 
 
-def units_from_rank(observations: DataFrame, cutoff: date) -> DataFrame:
+def units_from_rank(observations: DataFrame, cutoff: date, borrow_level: bool = False) -> DataFrame:
     """Estimate units from the best-seller rank on every ranked day that was not trained on.
 
     Training days are those up to ``cutoff`` with known units. Units follow a power of the rank, with
     a level that is the listing's own and an exponent shared by the client's listings on the channel.
-    A listing without training days has no level and gets 0.
+    A listing without training days has no level and gets 0; with ``borrow_level`` it takes the mean level
+    of those listings instead.
     """
     days = materialize(listing_days(observations, units=DAY_UNITS_SOLD, best_rank=filtered("min(bsr_2)", "bsr_2 > 0")))
     days = days.where("best_rank IS NOT NULL").selectExpr("*", "ln(best_rank) AS x", "log1p(units) AS y")
     is_training = f"crawl_date <= {date_literal(cutoff)} AND units IS NOT NULL"
     moments = named(mean_x="avg(x)", mean_y="avg(y)", sxy="regr_sxy(y, x)", sxx="regr_sxx(y, x)")
     listings = days.where(is_training).groupBy(*LISTING).agg(*moments)
-    slopes = listings.groupBy("client_id", "channel_id").agg(*named(slope=fraction("sum(sxy)", "sum(sxx) + 1")))
+    shared = named(slope=fraction("sum(sxy)", "sum(sxx) + 1"), shop_x="avg(mean_x)", shop_y="avg(mean_y)")
+    shops = listings.groupBy("client_id", "channel_id").agg(*shared)
+    borrowed = "shop_y + slope * (x - shop_x)" if borrow_level else "NULL"
     return (
         days.where(f"NOT ({is_training})")
-        .join(listings.join(splittable(slopes), ["client_id", "channel_id"]), LISTING, "left")
+        .join(listings, LISTING, "left")
+        .join(splittable(shops), ["client_id", "channel_id"], "left")
         .selectExpr(
             *LISTING_DAY,
             "best_rank",
             "units AS actual_units",
-            f"{_as_units('coalesce(mean_y + slope * (x - mean_x), 0)')} AS estimated_units",
+            f"{_as_units(f'coalesce(mean_y + slope * (x - mean_x), {borrowed}, 0)')} AS estimated_units",
         )
     )
 
@@ -121,12 +125,12 @@ def price_elasticity(tables: Tables) -> DataFrame:
     return listings.groupBy(*MARKET, "sub_category").agg(*figures)
 
 
-def run_units_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 2)) -> DataFrame:
+def run_units_forecast(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Every listing's forecast daily units for the week after the cutoff."""
     return units_forecast(read_table(spark, data_dir, "observations"), cutoff)
 
 
-def run_units_from_rank(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 26)) -> DataFrame:
+def run_units_from_rank(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Units estimated from the best-seller rank, for days on which reports would count zero."""
     return units_from_rank(read_table(spark, data_dir, "observations"), cutoff)
 

@@ -30,7 +30,7 @@ def listing_segments(observations: DataFrame, segments: int = 4, starts: int = 3
     means = named(**{score: mean_score(score) for score in SCORES})
     profiles = materialize(observations.where(HAS_KEY).groupBy(*LISTING).agg(*means).dropna(subset=SCORES))
     # MLlib fails if it finds fewer starting centres than it was asked for.
-    segments = min(segments, profiles.select(*SCORES).distinct().count())
+    segments = profiles.select(*SCORES).distinct().limit(segments).count()
     if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SCORES)))

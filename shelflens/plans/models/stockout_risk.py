@@ -65,6 +65,6 @@ def _in_stock_days(observations: DataFrame) -> DataFrame:
     return days.selectExpr("*", outcome).where("NOT is_out")
 
 
-def run_stockout_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 26)) -> DataFrame:
+def run_stockout_risk(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """The probability that each listing in stock after the cutoff is out of stock the next day."""
     return stockout_risk(read_table(spark, data_dir, "observations"), cutoff)
