@@ -27,6 +27,10 @@ _PER_BRAND = f"PARTITION BY {', '.join(MARKET)}, brand"
 
 def weekly_brand_shares(tables: Tables) -> DataFrame:
     """Each brand's market share and share of voice per week, beside its unit share a week before."""
+    return _with_week_before(_weekly_shares(tables))
+
+
+def _weekly_shares(tables: Tables) -> DataFrame:
     weeks = materialize(
         market_rows(tables)
         .groupBy(*MARKET, *named(week_start=week_start("crawl_date")), "brand")
@@ -34,33 +38,41 @@ def weekly_brand_shares(tables: Tables) -> DataFrame:
     )
     totals = {f"all_{measure}": f"sum({measure})" for measure in _SHARES.values()}
     shares = named(units="upd", **{share: percent(measure, f"all_{measure}") for share, measure in _SHARES.items()})
+    return with_group_totals(weeks, [*MARKET, "week_start"], **totals).select(*MARKET, "week_start", "brand", *shares)
+
+
+def _with_week_before(shares: DataFrame) -> DataFrame:
     week_before = f"{_PER_BRAND} ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    return (
-        with_group_totals(weeks, [*MARKET, "week_start"], **totals)
-        .select(*MARKET, "week_start", "brand", *shares)
-        .selectExpr("*", f"coalesce(max(ms_vol) OVER ({week_before}), 0) AS prev_ms_vol")
-    )
+    return shares.selectExpr("*", f"coalesce(max(ms_vol) OVER ({week_before}), 0) AS prev_ms_vol")
 
 
 class WeeklyShareHistory:
-    """``weekly_brand_shares`` as a table divided by week."""
+    """``weekly_brand_shares`` as a table divided by week.
+
+    A stored week depends on no other. ``prev_ms_vol`` is added on reading, so it follows a corrected week.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         key = "client_id bigint, channel_id bigint, category string, week_start date, brand string"
-        shares = ", ".join(f"{share} decimal(15,2)" for share in (*_SHARES, "prev_ms_vol"))
+        shares = ", ".join(f"{share} decimal(15,2)" for share in _SHARES)
         self.table = PartitionedTable(spark, path, f"{key}, units bigint, {shares}", "week_start")
 
     def backfill(self, tables: Tables, days: tuple[date, date] | None = None) -> None:
-        """Replace all observed weeks, or only those from the first through the last of ``days``."""
-        if days is None:
-            self.table.commit(weekly_brand_shares(tables))
+        """Replace the weeks from the first through the last of ``days``, or of the observed days.
+
+        A week in that range that no longer has observations disappears.
+        """
+        days = days or tables.observations.selectExpr("min(crawl_date)", "max(crawl_date)").first()
+        if None in tuple(days):
             return
         first, last = (day - timedelta(days=day.weekday()) for day in days)
-        # The first week is compared with the one before it, so that one is read too.
-        read_from, read_to = date_literal(first - timedelta(days=7)), date_literal(last + timedelta(days=6))
-        observations = tables.observations.where(f"crawl_date BETWEEN {read_from} AND {read_to}")
-        shares = weekly_brand_shares(replace(tables, observations=observations))
-        self.table.commit(shares.where(f"week_start >= {date_literal(first)}"))
+        in_range = f"crawl_date BETWEEN {date_literal(first)} AND date_add({date_literal(last)}, 6)"
+        shares = _weekly_shares(replace(tables, observations=tables.observations.where(in_range)))
+        self.table.replace_range(shares, first, last)
+
+    def read(self) -> DataFrame:
+        """All stored weeks."""
+        return _with_week_before(self.table.read())
 
 
 def weekly_brand_quality(tables: Tables) -> DataFrame:
@@ -134,7 +146,7 @@ def run_weekly_brand_shares(spark: SparkSession, data_dir: str, folder: str | No
     """Backfill and return the stored weekly shares of every brand."""
     history = WeeklyShareHistory(spark, folder or new_folder(spark, "weekly-shares"))
     history.backfill(Tables.read(spark, data_dir, *MARKET_TABLES))
-    return history.table.read()
+    return history.read()
 
 
 def run_weekly_brand_quality(spark: SparkSession, data_dir: str) -> DataFrame:

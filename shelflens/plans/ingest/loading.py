@@ -6,46 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
+from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.splitting import repeat_rows
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SCORES, SOURCES
 from shelflens.sources.tables import read_table
-from shelflens.sources.workspace import new_folder
+from shelflens.sources.workspace import materialize, new_folder
 
+_SCHEMA = SOURCES["observations"].schema
 _OUT_OF_RANGE = f"least({', '.join(SCORES)}) < 0 OR greatest({', '.join(SCORES)}) > 100 OR rating < 0 OR rating > 5"
 _FLAW = f"CASE WHEN NOT ({HAS_KEY}) THEN 'missing_key' WHEN {_OUT_OF_RANGE} THEN 'out_of_range' END"
 
 
 class ObservationStore:
-    """The ``loaded`` observations and a ``quarantine``.
-
-    Beside its own columns, a loaded row has the number of ``copies`` in which it was delivered, and
-    a quarantined row the ``outcome`` that put it there.
-    """
+    """The ``loaded`` observations, unchanged, and a ``quarantine`` whose rows say which ``outcome`` put them there."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = SOURCES["observations"].schema.toDDL()
-        self.loaded = StoredTable(spark, f"{folder}/loaded", f"{columns}, copies bigint", partition_by="crawl_date")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{columns}, outcome string")
+        self.loaded = StoredTable(spark, f"{folder}/loaded", _SCHEMA, partition_by="crawl_date")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{_SCHEMA.toDDL()}, outcome string")
 
-    def load(self, raw: DataFrame, delivery: str) -> None:
-        """Store every row of the named delivery once, however often the load is repeated.
+    def load(self, delivery: DataFrame) -> None:
+        """Store the rows of a delivery that the store lacks.
 
         Rows with a missing key or a value out of range go to the quarantine, as do all but one of
         the rows that are equal throughout. Different rows of the same listing and day all load.
+
+        A row is known by its whole content, arrival time included, and not by a name for its delivery.
+        So deliveries may be repeated, overlap, or come in any order, and a stopped load is simply run again.
         """
-        if delivery in self.quarantine.labels():
-            return
-        checked = raw.selectExpr("*", f"{_FLAW} AS outcome")
-        distinct_rows = checked.where("outcome IS NULL").groupBy(*raw.columns).agg(*named(copies="count(*)"))
-        repeated = self.loaded.commit(distinct_rows, delivery).where("copies > 1")
-        repeats = repeat_rows(repeated, "copies - 1").selectExpr(*raw.columns, "'repeat' AS outcome")
-        self.quarantine.commit(checked.where("outcome IS NOT NULL").unionByName(repeats).hint("rebalance"), delivery)
+        same_arrivals = _arrivals_of(delivery)
+        tallies = (
+            delivery.selectExpr(*_SCHEMA.names, "1 AS change", "false AS is_loaded")
+            .unionByName(self.loaded.read().where(same_arrivals).selectExpr("*", "-1 AS change", "true AS is_loaded"))
+            .union(self.quarantine.read().where(same_arrivals).selectExpr(*_SCHEMA.names, "-1", "false"))
+        )
+        counts = named(missing="sum(change)", is_new="NOT bool_or(is_loaded)")
+        lacking = materialize(tallies.groupBy(*_SCHEMA.names).agg(*counts).where("missing > 0"))
+        lacking = lacking.select("*", *named(flaw=_FLAW, to_load="INT(flaw IS NULL AND is_new)"))
+        any_to_load, any_to_set_aside = lacking.selectExpr("bool_or(to_load = 1)", "bool_or(missing > to_load)").first()
+        if any_to_load:
+            self.loaded.commit(lacking.where("to_load = 1"))
+        if any_to_set_aside:
+            rest = repeat_rows(lacking, "missing - to_load")
+            self.quarantine.commit(rest.select("*", *named(outcome="coalesce(flaw, 'repeat')")))
 
     def observations(self) -> DataFrame:
-        """The loaded rows as they were delivered, to serve as ``Tables.observations``."""
-        return self.loaded.read().drop("copies")
+        """The loaded rows, to serve as ``Tables.observations``."""
+        return self.loaded.read()
 
     def outcomes(self) -> DataFrame:
         """Rows and units per day and outcome, counted from what is stored."""
@@ -53,8 +61,17 @@ class ObservationStore:
         return stored.groupBy("crawl_date", "outcome").agg(*named(row_count="count(*)", units=total("upd")))
 
 
+def _arrivals_of(delivery: DataFrame) -> str:
+    """A constant predicate for the stored rows that can equal one of the delivery's, so that the rest is not read."""
+    days, earliest, latest = delivery.selectExpr(
+        "collect_set(unix_date(crawl_date))", "string(min(loaded_at))", "string(max(loaded_at))"
+    ).first()
+    times = f"loaded_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}'" if earliest else "false"
+    return f"(crawl_date IS NULL OR {among_days('crawl_date', days)}) AND (loaded_at IS NULL OR {times})"
+
+
 def run_observation_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the observations and account for every row: loaded, or set aside and why."""
     store = ObservationStore(spark, folder or new_folder(spark, "observation-store"))
-    store.load(read_table(spark, data_dir, "observations"), delivery="backfill")
+    store.load(read_table(spark, data_dir, "observations"))
     return store.outcomes()

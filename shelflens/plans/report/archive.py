@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelflens.functions.columns import named
 from shelflens.functions.text import REPORT_JSON
 from shelflens.operators.splitting import split_by
 from shelflens.plans.report.document import BODY, HEADER, brand_reports
@@ -20,7 +23,10 @@ class ReportArchive:
     """One JSON line per request, ``{"request_id": ..., "report": {...}}``.
 
     Lines are spread over ``shards`` sub-folders by a hash of the id, so that finding one report
-    reads one shard. Keep that number for the life of the archive.
+    reads one shard of one instalment. Keep that number for the life of the archive.
+
+    A narrow Parquet index names each id's instalment, so resuming reads no document. It is written
+    first, and its rows count only once their instalment has been committed.
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 16) -> None:
@@ -30,6 +36,7 @@ class ReportArchive:
 
         self._nested = table(f"struct<{DOCUMENT_SCHEMA}>")
         self._verbatim = table("string")
+        self._index = StoredTable(spark, f"{path}/_index", "request_id bigint, instalment string")
         self._shards = shards
 
     def publish(
@@ -37,17 +44,22 @@ class ReportArchive:
     ) -> None:
         """Make and store the reports that the archive lacks; finished ones are never touched.
 
-        The oldest requests come first, in up to ``commits`` instalments, and a stop loses only the
+        The lowest ids come first, in up to ``commits`` instalments, and a stop loses only the
         one in progress. Each instalment reads the days of its own requests, so use few. ``stop_after``
         ends the run after that many on purpose, to fit a maintenance window.
         """
-        missing = materialize(tables.requests.join(self.documents(), "request_id", "left_anti"))
-        for requests in split_by(missing, "requested_at", commits)[:stop_after]:
+        missing = materialize(tables.requests.join(self.published(), "request_id", "left_anti"))
+        for requests in split_by(missing, "request_id", commits)[:stop_after]:
             if requests.isEmpty():
                 continue
-            reports = brand_reports(replace(tables, requests=requests), options)
-            document = f"struct({', '.join(HEADER + BODY)}) AS report"
-            self._nested.commit(reports.selectExpr("request_id", document, f"{self._shard('request_id')} AS shard"))
+            reports, instalment = brand_reports(replace(tables, requests=requests), options), uuid.uuid4().hex
+            columns = named(report=f"struct({', '.join(HEADER + BODY)})", shard=self._shard("request_id"))
+            self._index.commit(requests.select("request_id", F.lit(instalment).alias("instalment")))
+            self._nested.commit(reports.select("request_id", *columns), instalment)
+
+    def published(self) -> DataFrame:
+        """The ``request_id`` of every stored report, with its ``instalment``."""
+        return self._index.read().where(F.col("instalment").isin(self._nested.labels()))
 
     def documents(self) -> DataFrame:
         """Every ``request_id`` with its ``report`` as JSON text."""
@@ -60,8 +72,11 @@ class ReportArchive:
     def find(self, request_id: int) -> str | None:
         """The JSON text of one report, if it has been published."""
         wanted = f"{request_id:d}L"
-        found = self._verbatim.read().where(f"shard = {self._shard(wanted)} AND request_id = {wanted}").first()
-        return None if found is None else found["report"]
+        entry = self.published().where(f"request_id = {wanted}").first()
+        if entry is None:
+            return None
+        documents = self._verbatim.committed(entry["instalment"])
+        return documents.where(f"shard = {self._shard(wanted)} AND request_id = {wanted}").first()["report"]
 
     def _shard(self, request_id: str) -> str:
         return f"pmod(hash({request_id}), {self._shards})"
@@ -82,11 +97,15 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def run_report_archive_resume(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish every report in two runs, the first stopping halfway, and list the archive."""
+def run_report_archive_resume(
+    spark: SparkSession, data_dir: str, folder: str | None = None, runs: int = 1
+) -> DataFrame:
+    """Publish the reports that the archive lacks, and list the archive.
+
+    With several ``runs``, each opens the archive anew and stops after its share of what is missing.
+    """
     tables = Tables.read(spark, data_dir)
     folder = folder or new_folder(spark, "report-archive")
-    ReportArchive(spark, folder).publish(tables, commits=2, stop_after=1)
-    resumed = ReportArchive(spark, folder)
-    resumed.publish(tables)
-    return describe_documents(resumed.documents())
+    for remaining in range(runs, 0, -1):
+        ReportArchive(spark, folder).publish(tables, commits=remaining, stop_after=1)
+    return describe_documents(ReportArchive(spark, folder).documents())

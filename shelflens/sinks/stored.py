@@ -3,17 +3,19 @@
 Spark's file writer publishes files one by one, so a job that dies can leave part of its output
 behind. Here every write goes to a new folder and counts only once a marker file names it::
 
-    <path>/version=0000000002-9f3c41d07be2/...      ordinary Spark output
+    <path>/_data/version=0000000002-9f3c41d07be2/...      ordinary Spark output
     <path>/_commits/0000000002-9f3c41d07be2=<label>
 
 Nothing is overwritten or removed, so readers are never disturbed and object stores work as well
-as HDFS. A table takes one writer at a time.
+as HDFS. A table takes one writer at a time. Superseded and unfinished folders lie beside the live
+ones, so all are hidden: a plain read of ``<path>`` fails instead of counting rows twice.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -23,7 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelflens.functions.dates import among_days, among_weeks, week_start
 from shelflens.operators.ranking import top_levels
 
-_SNAPSHOT = "+snapshot"  # quoting keeps "+" out of the labels that callers choose
+FAN_IN = 4  # ``tidy`` merges this many commits of the same age into one
+_REPLACES = "+"  # "+3" replaces the three newest live commits; quoting keeps "+" out of callers' labels
 
 
 class _Commit(NamedTuple):
@@ -45,6 +48,7 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.path = path
+        self._data = f"{path}/_data"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.file_format = file_format
@@ -57,30 +61,45 @@ class StoredTable:
 
         A commit with a label happens at most once: trying it again returns the rows of the first.
         """
-        quoted = quote(label, safe="")
-        done = [commit.version for commit in self._commits() if label and commit.quoted_label == quoted]
-        version = done[0] if done else self._write(rows, quoted)
-        return self._scan([f"version={version}"]).drop("version")
+        if label and label in self.labels():
+            return self.committed(label)
+        return self._rows([f"version={self._write(rows, quote(label, safe=''))}"])
+
+    def committed(self, label: str) -> DataFrame:
+        """The rows that were committed under a label."""
+        return self._rows([f"version={version}" for version, name in self._commits() if name == quote(label, safe="")])
 
     def labels(self) -> list[str]:
         """The label of every commit so far, oldest first; empty text where none was given."""
-        return [unquote(label) for _, label in self._commits() if label != _SNAPSHOT]
+        return [unquote(label) for _, label in self._commits() if not label.startswith(_REPLACES)]
 
     def read(self) -> DataFrame:
         """The table as of this call; later commits don't change the DataFrame."""
-        return self._scan(self._live_folders()).drop("version")
+        return self._rows(self._live_folders())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, at once."""
+        self._write(rows, f"{_REPLACES}{len(self._live())}")
 
     def compact(self) -> None:
         """Rewrite the table as one commit, after which readers no longer open the earlier ones."""
-        self._write(self.read(), _SNAPSHOT)
+        self.replace(self.read())
+
+    def tidy(self) -> None:
+        """Merge the newest commits if enough have gathered.
+
+        Called after every commit, it keeps both the folders that a reader opens and the times that a
+        row is rewritten logarithmic in the number of commits.
+        """
+        while len(newest := self._live()[-FAN_IN:]) == FAN_IN and len({merged for _, merged in newest}) == 1:
+            self._write(self._rows([folder for folder, _ in newest]), f"{_REPLACES}{FAN_IN}")
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be expired while nothing uses the table."""
         live = {folder.split("/")[0] for folder in self._live_folders()}
-        written = [name for name in self._children("") if name.startswith("version=")]
-        return [f"{self.path}/{name}" for name in written if name not in live]
+        return [f"{self._data}/{name}" for name in self._children(self._data) if name not in live]
 
-    def _write(self, rows: DataFrame, quoted_label: str) -> str:
+    def _write(self, rows: DataFrame, quoted_label: str, emptied: Sequence[str] = ()) -> str:
         version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
         rows = rows.to(self.schema)
         if self.partition_by is None:
@@ -88,23 +107,31 @@ class StoredTable:
         else:
             # Few files per partition, while a large partition is still split between tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.format(self.file_format).options(**self.write_options).save(f"{self.path}/version={version}")
+        writer.format(self.file_format).options(**self.write_options).save(f"{self._data}/version={version}")
+        for partition in emptied:
+            self._files.createNewFile(self._hadoop_path(f"{self._data}/version={version}/{partition}/_replaced"))
         self._files.createNewFile(self._hadoop_path(f"{self.path}/_commits/{version}={quoted_label}"))
         return version
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("=")) for name in self._children("_commits")]
+        return [_Commit(*name.split("=")) for name in self._children(f"{self.path}/_commits")]
 
-    def _live_folders(self) -> list[str]:
-        folders: list[str] = []
+    def _live(self) -> list[tuple[str, int]]:
+        """The folders that make up the table, oldest first, with the number of commits merged in each."""
+        live: list[tuple[str, int]] = []
         for version, label in self._commits():
-            if label == _SNAPSHOT:
-                folders.clear()
-            folders.append(f"version={version}")
-        return folders
+            kept = len(live) - (int(label) if label.startswith(_REPLACES) else 0)
+            live[kept:] = [(f"version={version}", max(sum(merged for _, merged in live[kept:]), 1))]
+        return live
+
+    def _live_folders(self) -> list[str]:
+        return [folder for folder, _ in self._live()]
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).drop("version")
 
     def _children(self, folder: str) -> list[str]:
-        location = self._hadoop_path(f"{self.path}/{folder}")
+        location = self._hadoop_path(folder)
         if not self._files.exists(location):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(location))
@@ -113,31 +140,8 @@ class StoredTable:
         schema = StructType([*self.schema, StructField("version", StringType())])
         reader = self.spark.read.format(self.file_format).schema(schema)
         if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).selectExpr(*schema.names)
-
-
-class DatedTable(StoredTable):
-    """A growing table that is read a few values of ``crawl_date`` at a time.
-
-    It is divided by week, since frequent commits would leave too many small files per day.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, f"{schema}, week date", "week")
-
-    def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
-        return super().commit(rows, label).drop("week")
-
-    def read(self, days: Sequence[int] | None = None) -> DataFrame:
-        """The whole table, or the rows of the given day numbers."""
-        rows = super().read()
-        if days is not None:
-            rows = rows.where(among_weeks("week", days)).where(among_days("crawl_date", days))
-        return rows.drop("week")
-
-    def _write(self, rows: DataFrame, quoted_label: str) -> str:
-        return super()._write(rows.selectExpr("*", f"{week_start('crawl_date')} AS week"), quoted_label)
+            reader = reader.option("basePath", self._data)
+        return reader.load([f"{self._data}/{folder}" for folder in folders]).selectExpr(*schema.names)
 
 
 class PartitionedTable(StoredTable):
@@ -146,11 +150,20 @@ class PartitionedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:
         super().__init__(spark, path, schema, partition_by)
 
+    def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
+        """Commit ``rows`` in place of all partitions from ``first`` to ``last``, even those it has no rows for."""
+        low, high = (f"{self.partition_by}={day}" for day in (first, last))
+        stored = (folder.split("/")[1] for folder in self._live_folders())
+        self._write(rows, "", emptied=[partition for partition in stored if low <= partition <= high])
+
+    def tidy(self) -> None:
+        """Nothing to merge: every partition is read from one folder."""
+
     def _live_folders(self) -> list[str]:
         newest = {
             partition: f"{folder}/{partition}"
             for folder in super()._live_folders()
-            for partition in self._children(folder)
+            for partition in self._children(f"{self._data}/{folder}")
             if partition.startswith(f"{self.partition_by}=")
         }
         return list(newest.values())
@@ -174,13 +187,35 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            rows = top_levels(rows, self.key, "version DESC", 1).drop("level")
-        return rows.drop("version")
-
     def history(self) -> DataFrame:
         """All rows since the last compaction, replaced ones included. Reading them needs no shuffle."""
-        return super().read()
+        return super()._rows(self._live_folders())
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) < 2 or not self.key:
+            return super()._rows(folders)
+        return top_levels(self._scan(folders), self.key, "version DESC", 1).drop("level", "version")
+
+
+class DatedTable(KeyedTable):
+    """A table that is read a few values of ``crawl_date`` at a time. Without a ``key``, commits only add rows.
+
+    It is divided by week, since frequent commits would leave too many small files per day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, f"{schema}, week date", key and [*key, "week"], "week")
+
+    def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
+        return super().commit(rows, label).drop("week")
+
+    def read(self, days: Sequence[int] | None = None) -> DataFrame:
+        """The whole table, or the rows of the given day numbers."""
+        rows = super().read()
+        if days is not None:
+            rows = rows.where(among_weeks("week", days)).where(among_days("crawl_date", days))
+        return rows.drop("week")
+
+    def _write(self, rows: DataFrame, quoted_label: str, emptied: Sequence[str] = ()) -> str:
+        dated = rows.drop("week").selectExpr("*", f"{week_start('crawl_date')} AS week")
+        return super()._write(dated, quoted_label, emptied)

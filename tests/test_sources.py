@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelflens import SourceError, Tables
 from shelflens.sinks.stored import DatedTable, KeyedTable, PartitionedTable, StoredTable
@@ -78,7 +79,7 @@ def test_a_write_without_its_marker_stays_invisible(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by="day")
     table.commit(rows((1, "a")))
     # A half-written file, made up to look like what a stopped writer leaves.
-    abandoned = tmp_path / "version=0000000001-abandoned"
+    abandoned = tmp_path / "_data" / "version=0000000001-abandoned"
     (abandoned / "day=2").mkdir(parents=True)
     (abandoned / "day=2" / "part-0.parquet").write_bytes(b"PAR1")
 
@@ -111,6 +112,25 @@ def test_compaction_keeps_contents_and_labels(spark, tmp_path, rows):
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
+def test_a_plain_read_fails_rather_than_count_superseded_rows(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.commit(rows((1, "a")))
+    table.compact()
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_tidying_merges_commits_of_the_same_age_and_keeps_the_newest_rows(spark, tmp_path):
+    table, live = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"]), []
+    for number in range(17):
+        table.commit(spark.sql(f"SELECT {number % 3} AS day, '{number}' AS name"))
+        table.tidy()
+        live.append(len({Path(name).parent for name in table.read().inputFiles()}))
+
+    assert live == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert contents(table) == [(0, "15"), (1, "16"), (2, "14")]
+
+
 def test_a_commit_replaces_only_its_own_partitions(spark, tmp_path, rows):
     table = PartitionedTable(spark, str(tmp_path), SCHEMA, "day")
     table.commit(rows((1, "a"), (1, "b"), (2, "kept")))
