@@ -24,7 +24,7 @@ DAY_IS_OUT = f"bool_or({IS_OUT})"
 DAY_UNITS_SOLD = "max(IF(upd < 0, 0, upd))"
 
 
-def listing_days(observations: DataFrame, **aggregates: str) -> DataFrame:
+def listing_days(observations: DataFrame, /, **aggregates: str) -> DataFrame:
     """Aggregate observations per listing and day, ignoring those with an incomplete key."""
     return observations.where(HAS_KEY).groupBy(*LISTING_DAY).agg(*named(**aggregates))
 

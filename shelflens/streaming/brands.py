@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import percent
+from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
-from shelflens.functions.dates import among_days
 from shelflens.operators.joins import with_group_totals
-from shelflens.operators.listing_days import LISTING_DAY, distinct_days
-from shelflens.operators.market import MARKET, daily_sales, join_listings, market_listings, market_total
-from shelflens.sinks.stored import KeyedTable
+from shelflens.operators.listing_days import LISTING_DAY, distinct_days, listing_days
+from shelflens.operators.market import MARKET, join_listings, market_listings
+from shelflens.sinks.stored import DatedTable, KeyedTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
 from shelflens.streaming.job import StreamingJob
@@ -19,31 +18,40 @@ _BRAND = [*MARKET, "brand"]
 _BRAND_COLUMNS = "client_id bigint, channel_id bigint, category string, brand string"
 
 
+def _add_to_days(days: DatedTable, batch: DataFrame, batch_id: int, listings: DataFrame, **sums: str) -> DataFrame:
+    """Add a batch to the stored ``sums`` per brand and day, exactly once, and return the rows that changed.
+
+    The batch is summed per listing and day before it meets the catalog, so a hot listing brings one row a day
+    to that join. Only the batch's own days are read from the table.
+    """
+    key, arrived = [*_BRAND, "crawl_date"], materialize(listing_days(batch, **sums))
+    added = join_listings(arrived, listings).select(*key, *named(**{name: f"{name} * copies" for name in sums}))
+    stored = days.read(distinct_days(arrived))
+    both = added.selectExpr("*", "true AS is_added").unionByName(stored, allowMissingColumns=True)
+    totals = both.groupBy(*key).agg(*named(is_changed="bool_or(is_added)", **{name: total(name) for name in sums}))
+    return days.commit(totals.where("is_changed"), f"batch-{batch_id}")
+
+
 class BrandDaily(StreamingJob):
-    """Daily totals of every brand. The state is the result itself: a row per brand and day."""
+    """Daily totals of every brand. The stored result is all the state there is."""
 
     columns = (*LISTING_DAY, "upd", "revenue", "overall_impressions")
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         totals = "observations bigint, day_upd bigint, day_revenue decimal(28,2), day_impressions bigint"
         schema = f"{_BRAND_COLUMNS}, crawl_date date, {totals}"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, [*_BRAND, "crawl_date"]))
+        super().__init__(folder, DatedTable(spark, f"{folder}/days", schema, [*_BRAND, "crawl_date"]))
         self._listings = materialize(market_listings(tables))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        totals = named(
-            observations="sum(copies)",
-            day_upd=market_total("upd"),
-            day_revenue=market_total("revenue"),
-            day_impressions=market_total("overall_impressions"),
-        )
-        return join_listings(stream, self._listings).groupBy(*_BRAND, "crawl_date").agg(*totals)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        sums = {"day_upd": "sum(upd)", "day_revenue": "sum(revenue)", "day_impressions": "sum(overall_impressions)"}
+        _add_to_days(self.table, batch, batch_id, self._listings, observations="count(*)", **sums)
 
 
 class RollingShare(StreamingJob):
     """Every brand's share of its market's impressions over the ``window_days`` up to each day.
 
-    The state holds days rather than windows, which makes it that many times smaller. One new row
+    The job remembers days rather than windows, which is that many times less. One new row
     moves the share of every brand in its market, so each batch rebuilds the windows it touches.
     """
 
@@ -51,24 +59,20 @@ class RollingShare(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window_days: int = 7) -> None:
         schema = f"{_BRAND_COLUMNS}, window_end date, impressions bigint, market_impressions bigint, sov decimal(15,2)"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/windows", schema, [*_BRAND, "window_end"]))
         day_schema = f"{_BRAND_COLUMNS}, crawl_date date, overall_impressions bigint"
-        self.days = KeyedTable(spark, f"{folder}/days", day_schema, [*_BRAND, "crawl_date"])
+        self.days = DatedTable(spark, f"{folder}/days", day_schema, [*_BRAND, "crawl_date"])
+        super().__init__(folder, KeyedTable(spark, f"{folder}/windows", schema, [*_BRAND, "window_end"]), self.days)
         self._listings = materialize(market_listings(tables))
         self._reach = window_days - 1
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return daily_sales(join_listings(stream, self._listings), ["brand"], ["overall_impressions"])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.days.commit(batch)
-        shifts = range(-self._reach, self._reach + 1)
-        nearby = (day + shift for day in distinct_days(changed) for shift in shifts)
+        sums = {"overall_impressions": "sum(overall_impressions)"}
+        changed = _add_to_days(self.days, batch, batch_id, self._listings, **sums)
+        nearby = [day + shift for day in distinct_days(changed) for shift in range(-self._reach, self._reach + 1)]
         window_end = f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end"
         touched = changed.select(*MARKET, "crawl_date").distinct().selectExpr(*MARKET, window_end)
         windows = (
-            self.days.read()
-            .where(among_days("crawl_date", nearby))
+            self.days.read(nearby)
             .selectExpr("*", window_end)
             .groupBy(*_BRAND, "window_end")
             .agg(*named(impressions="sum(overall_impressions)"))
@@ -78,13 +82,13 @@ class RollingShare(StreamingJob):
         self.table.commit(shares.select("*", *named(sov=percent("impressions", "market_impressions"))))
 
 
-def run_stream_brand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_brand_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into daily totals of every brand in every market."""
-    job = BrandDaily(spark, new_folder(spark, "brand-daily"), Tables.read(spark, data_dir, *CATALOG_TABLES))
-    return job.replay(data_dir)
+    folder = folder or new_folder(spark, "brand-daily")
+    return BrandDaily(spark, folder, Tables.read(spark, data_dir, *CATALOG_TABLES)).replay(data_dir)
 
 
-def run_stream_rolling_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_rolling_share(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into every brand's share of voice over sliding seven-day windows."""
-    job = RollingShare(spark, new_folder(spark, "rolling-share"), Tables.read(spark, data_dir, *CATALOG_TABLES))
-    return job.replay(data_dir)
+    folder = folder or new_folder(spark, "rolling-share")
+    return RollingShare(spark, folder, Tables.read(spark, data_dir, *CATALOG_TABLES)).replay(data_dir)

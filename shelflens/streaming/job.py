@@ -16,6 +16,7 @@ class StreamingJob:
 
     No job has a watermark: a row counts however late it comes. After a stop, Spark hands the last
     batch over again, so every ``store`` is written such that a second time changes nothing.
+    Commits are merged as the job runs, so a batch opens few folders however many came before it.
 
     Attributes:
         source: The role of the source table that arrives as a stream.
@@ -25,13 +26,14 @@ class StreamingJob:
     source = "observations"
     columns: Sequence[str]
 
-    def __init__(self, folder: str, table: StoredTable) -> None:
+    def __init__(self, folder: str, table: StoredTable, *working_tables: StoredTable) -> None:
         self.folder = folder
         self.table = table
+        self._all_tables = (table, *working_tables)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job; an aggregate passes on only the rows that changed."""
-        return stream
+        return stream.select(*self.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of ``transform``'s output to the stored tables."""
@@ -39,7 +41,7 @@ class StreamingJob:
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 hour"``."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -50,5 +52,11 @@ class StreamingJob:
         return self.table.read()
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Run a new job over the whole stored source table, as if it arrived in several batches."""
-        return self.catch_up(replay_table(self.table.spark, data_dir, self.source, self.columns, batches))
+        """Run or resume the job over the whole stored source table, as if it arrived in several batches."""
+        spark, deliveries = self.table.spark, f"{self.folder}/deliveries"
+        return self.catch_up(replay_table(spark, data_dir, self.source, self.columns, deliveries, batches))
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        for table in self._all_tables:
+            table.tidy()

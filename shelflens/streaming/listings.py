@@ -65,11 +65,11 @@ class StockoutAlerts(StreamingJob):
         self.table.commit(runs.where(f"out_days >= {self._min_days}"))
 
 
-def run_stream_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_listing_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into each listing's latest price, stock and buy-box seller."""
-    return ListingState(spark, new_folder(spark, "listing-state")).replay(data_dir)
+    return ListingState(spark, folder or new_folder(spark, "listing-state")).replay(data_dir)
 
 
-def run_stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_stockout_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into alerts about listings that are out of stock three days running."""
-    return StockoutAlerts(spark, new_folder(spark, "stockout-alerts")).replay(data_dir)
+    return StockoutAlerts(spark, folder or new_folder(spark, "stockout-alerts")).replay(data_dir)

@@ -36,9 +36,9 @@ class UnauthorizedBuybox(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, wins bigint, unauthorized_wins bigint, unauthorized_percent decimal(15,2)"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, _SHOP_DAY))
         win_schema = f"{_SHOP_DAY_COLUMNS}, sku string, seller string, is_authorized boolean"
         self.wins = DatedTable(spark, f"{folder}/wins", win_schema)
+        super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, _SHOP_DAY), self.wins)
         self._authorized = materialize(authorized_sellers(tables.sellers))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ class PeerUndercuts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, max_percent: int = 75) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, sku string, peer_sku string"
-        super().__init__(folder, DatedTable(spark, f"{folder}/alerts", schema))
         price_schema = f"{_SHOP_DAY_COLUMNS}, sku string, lowest decimal(18,2), highest decimal(18,2)"
         self.prices = DatedTable(spark, f"{folder}/prices", price_schema)
+        super().__init__(folder, DatedTable(spark, f"{folder}/alerts", schema), self.prices)
         self._links = materialize(monthly_links(tables).withColumnRenamed("peer", "peer_sku"))
         self._max_percent = max_percent
 
@@ -103,13 +103,13 @@ class PeerUndercuts(StreamingJob):
         return near.join(self._links, [*SHOP, *MONTH, arrived_end]).join(far, [*_SHOP_DAY, other_end])
 
 
-def run_stream_unauthorized_buybox(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_unauthorized_buybox(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into daily counts of buy boxes won by unauthorized sellers."""
-    job = UnauthorizedBuybox(spark, new_folder(spark, "unauthorized-buybox"), Tables.read(spark, data_dir, "sellers"))
-    return job.replay(data_dir)
+    folder = folder or new_folder(spark, "unauthorized-buybox")
+    return UnauthorizedBuybox(spark, folder, Tables.read(spark, data_dir, "sellers")).replay(data_dir)
 
 
-def run_stream_peer_undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_peer_undercuts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into alerts about peers offered at least a quarter below a product."""
-    job = PeerUndercuts(spark, new_folder(spark, "peer-undercuts"), Tables.read(spark, data_dir, *PEER_TABLES))
-    return job.replay(data_dir)
+    folder = folder or new_folder(spark, "peer-undercuts")
+    return PeerUndercuts(spark, folder, Tables.read(spark, data_dir, *PEER_TABLES)).replay(data_dir)

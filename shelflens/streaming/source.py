@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.operators.splitting import split_by
-from shelflens.sources.schemas import SOURCES
+from shelflens.sinks.stored import StoredTable
+from shelflens.sources.schemas import SOURCES, SourceError
 from shelflens.sources.tables import read_table, table_path
-from shelflens.sources.workspace import new_folder
 
-_ARRIVAL_TIMES = {"observations": "loaded_at", "requests": "requested_at"}
+FILES_PER_BATCH = 1000
+ROWS_PER_FILE = 2_000_000
 
 
-def read_stream(spark: SparkSession, folder: str, role: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, role: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the files that arrive in a folder, with the source table's declared schema."""
     return spark.readStream.schema(SOURCES[role].schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, role: str, columns: Sequence[str], batches: int) -> DataFrame:
-    """The named columns of a stored table as a stream of about ``batches`` batches.
+def replay_table(
+    spark: SparkSession, data_dir: str, role: str, columns: Sequence[str], folder: str, batches: int
+) -> DataFrame:
+    """The named columns of a stored table as a stream of about ``batches`` batches, or more if it is large.
 
-    A table of many files is streamed where it lies. One with too few is first cut into deliveries
-    by arrival time, with every row and no value changed.
+    Whatever the table's layout, its rows are dealt once into files below ``folder``, so that a stopped replay can
+    resume. No batch exceeds ``FILES_PER_BATCH`` files of ``ROWS_PER_FILE`` rows.
     """
-    rows = read_table(spark, data_dir, role)
-    folder, files = table_path(data_dir, role), len(rows.inputFiles())
-    if files < batches:
-        folder = new_folder(spark, "deliveries")
-        for delivery in split_by(rows, _ARRIVAL_TIMES[role], batches):
-            delivery.select(*columns).write.mode("append").parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_stream(spark, folder, role, files_per_batch=math.ceil(files / batches)).select(*columns)
+    rows = read_table(spark, data_dir, role).select(*columns)
+    count = rows.count()
+    file_size = {"maxRecordsPerFile": str(min(math.ceil(count / batches), ROWS_PER_FILE))}
+    deliveries = StoredTable(spark, folder, rows.schema, write_options=file_size)
+    origin = f"{count} rows, {zlib.crc32(table_path(data_dir, role).encode()):08x}"
+    if deliveries.labels() not in ([], [origin]):
+        raise SourceError(f"{SOURCES[role].name}: {folder} replays other rows; follow a growing table with read_stream")
+    files = deliveries.commit(rows, origin).inputFiles()
+    files_per_batch = min(math.ceil(len(files) / batches), FILES_PER_BATCH)
+    return read_stream(spark, unquote(files[0].rpartition("/")[0]), role, files_per_batch).select(*columns)

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelflens import Tables
+from shelflens import SourceError, Tables
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import read_table, table_path
 from shelflens.streaming.brands import BrandDaily, RollingShare
 from shelflens.streaming.listings import ListingState, StockoutAlerts
@@ -16,7 +17,9 @@ from shelflens.streaming.offers import PeerUndercuts, UnauthorizedBuybox
 from shelflens.streaming.requests import HeadlineShares
 from shelflens.streaming.source import read_stream
 from tests.compare import assert_matches_definition
+from tests.rows import write_tables
 from tests.stops import stop_at_commit
+from tests.worked_case import worked_case
 
 
 @pytest.mark.parametrize(
@@ -54,7 +57,7 @@ def test_a_job_stopped_between_writing_and_noting_its_progress_resumes(
 
 
 @pytest.mark.parametrize("in_many_files", [False, True])
-def test_a_stored_table_is_replayed_in_several_batches(spark, mixed_dir, tmp_path, in_many_files):
+def test_a_stored_table_is_replayed_in_several_batches(spark, mixed_dir, sample_dir, tmp_path, in_many_files):
     data_dir = mixed_dir
     if in_many_files:
         data_dir = str(tmp_path)
@@ -64,5 +67,20 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, mixed_dir, tmp_pat
 
     result = job.replay(data_dir, batches=2)
 
-    assert len(job.table.labels()) == 2
     assert_matches_definition(result, "stream_listing_state", mixed_dir)
+    job.replay(data_dir)
+    assert len(job.table.labels()) == 2
+    with pytest.raises(SourceError, match="other rows"):
+        job.replay(sample_dir)
+
+
+def test_the_folders_that_a_batch_reads_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    data_dir, scan, opened = write_tables(tmp_path, worked_case()), StoredTable._scan, []
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, folders: opened.append(folders) or scan(table, folders))
+    job = RollingShare(spark, str(tmp_path / "a job"), Tables.read(spark, data_dir))
+
+    result = job.replay(data_dir, batches=11)
+
+    assert len(job.days.labels()) == 11
+    assert max(map(len, opened)) == 5
+    assert_matches_definition(result, "stream_rolling_share", data_dir)
