@@ -6,18 +6,23 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shelflens.jobs import all_jobs
+from shelflens.plans.ingest.loading import ObservationStore
 from shelflens.plans.report.archive import ReportArchive
 from shelflens.plans.report.document import all_brand_reports, as_documents, brand_report
+from shelflens.plans.report.end_to_end import load_and_report_one
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.session import build_session
 from shelflens.sources.exports import csv_exports, write_sources
 from shelflens.sources.schemas import SOURCES, SourceError
-from shelflens.sources.tables import REPORT_TABLES, Tables
+from shelflens.sources.tables import REPORT_TABLES, Tables, read_table
+
+_JOB_ARGUMENTS = ("folder", "as_of", "period_start", "cutoff")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,23 +42,47 @@ def _list(given: argparse.Namespace) -> None:
 
 
 def _run(given: argparse.Namespace) -> None:
-    _deliver(all_jobs()[given.job](build_session(given.master), given.data), given)
+    job = all_jobs()[given.job]
+    arguments = {name: getattr(given, name) for name in _JOB_ARGUMENTS if getattr(given, name) is not None}
+    try:
+        inspect.signature(job).bind(None, given.data, **arguments)
+    except TypeError as error:
+        given.parser.error(f"{given.job}: {error}")
+    _deliver(job(build_session(given.master), given.data, **arguments), given)
+
+
+def _load(given: argparse.Namespace) -> None:
+    spark = build_session(given.master)
+    ObservationStore(spark, given.store).load(read_table(spark, given.data, "observations"))
 
 
 def _report(given: argparse.Namespace) -> None:
-    tables = Tables.read(build_session(given.master), given.data, *REPORT_TABLES)
     request = ReportRequest(given.client, given.channel, given.category, given.brand, given.as_of, given.period_start)
-    print(as_documents(brand_report(tables, request, _options(given))).first()["report"])
+    if given.folder is None:
+        print(as_documents(brand_report(_tables(given, *REPORT_TABLES), request, _options(given))).first()["report"])
+    else:
+        print(load_and_report_one(_tables(given, *REPORT_TABLES), given.folder, request, _options(given)))
 
 
 def _all_brands(given: argparse.Namespace) -> None:
-    tables = Tables.read(build_session(given.master), given.data, *REPORT_TABLES)
-    _deliver(as_documents(all_brand_reports(tables, given.as_of, given.period_start, _options(given))), given)
+    reports = all_brand_reports(_tables(given, *REPORT_TABLES), given.as_of, given.period_start, _options(given))
+    _deliver(as_documents(reports), given)
 
 
 def _publish(given: argparse.Namespace) -> None:
+    archive = ReportArchive(build_session(given.master), given.archive)
+    archive.publish(_tables(given, *SOURCES), _options(given), given.commits, given.stop_after)
+
+
+def _tables(given: argparse.Namespace, *roles: str) -> Tables:
     spark = build_session(given.master)
-    ReportArchive(spark, given.archive).publish(Tables.read(spark, given.data), _options(given), given.commits)
+    if given.store is None:
+        return Tables.read(spark, given.data, *roles)
+    store = ObservationStore(spark, given.store)
+    if not store.loaded.labels():
+        raise SourceError(f"nothing has been loaded into {given.store}")
+    others = Tables.read(spark, given.data, *(role for role in roles if role != "observations"))
+    return replace(others, observations=store.observations())
 
 
 def _import(given: argparse.Namespace) -> None:
@@ -80,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     period.add_argument("--as-of", required=True, type=date.fromisoformat, help="last day of the current period")
     period.add_argument("--period-start", required=True, type=date.fromisoformat, help="its first day")
+    variant.add_argument("--store", help="take the observations from this folder of the load command")
     variant.add_argument("--equal-periods", action="store_true", help="compare with an equally long earlier period")
     variant.add_argument("--paid-index-base", default="organic", choices=["organic", "paid"])
 
@@ -89,13 +119,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[source, output], help="run a job by name")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.set_defaults(command=_run)
+    run.add_argument("--folder", help="where a job that stores a table keeps it, and resumes from")
+    for day in ("--as-of", "--period-start", "--cutoff"):
+        run.add_argument(day, type=date.fromisoformat, help="for the jobs that take this date")
+    run.set_defaults(command=_run, parser=run)
+
+    load = commands.add_parser("load", parents=[source], help="add the observations that a store lacks")
+    load.add_argument("--store", required=True, help="folder of the loaded and the quarantined rows")
+    load.set_defaults(command=_load)
 
     report = commands.add_parser("report", parents=[source, period, variant], help="print one report as JSON")
     report.add_argument("--client", required=True, type=int)
     report.add_argument("--channel", required=True, type=int)
     report.add_argument("--category", required=True, help="in lower case")
     report.add_argument("--brand", required=True, help="in lower case")
+    report.add_argument("--folder", help="first load the observations into this folder, and keep the report there")
     report.set_defaults(command=_report)
 
     brands = commands.add_parser("all-brands", parents=[source, period, variant, output], help="report on every brand")
@@ -104,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", parents=[source, variant], help="add the missing reports to an archive")
     publish.add_argument("--archive", required=True, help="folder of the archive")
     publish.add_argument("--commits", default=1, type=int, help="instalments, of which a stop loses one at most")
+    publish.add_argument("--stop-after", type=int, help="end after this many instalments")
     publish.set_defaults(command=_publish)
 
     convert = commands.add_parser("import", parents=[source], help="turn CSV exports into new source tables")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 # How reports are printed: null fields stay, and times keep their microseconds and offset.
 REPORT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"  # a letter, mark or number of any script
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,7 +18,7 @@ def clean_name(text: str) -> str:
 
 def words(text: str) -> str:
     """The words of a text in any script, in upper case, which unlike lower case makes ß and SS alike."""
-    return rf"regexp_extract_all(upper({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    return f"regexp_extract_all(upper({text}), r'{WORD_CHARACTER}+', 0)"
 
 
 def object_keys(text: str) -> str:

@@ -7,12 +7,15 @@ import pytest
 
 from shelflens.cli import main
 from shelflens.jobs import all_jobs
+from shelflens.plans.report.archive import ReportArchive
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import read_table, table_path
 from tests.compare import assert_same_table
 from tests.rows import write_tables
 from tests.worked_case import worked_case
 
+WORKED_REQUEST = "--client 1 --channel 1 --category vitamins --brand acme --as-of 2023-05-02 --period-start 2023-04-26"
+
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
@@ -40,6 +43,37 @@ def test_one_report_is_printed_as_json(data_dir, capsys):
     assert (shares["curr_ms_vol"], shares["prev_ms_vol"]) == (100, 0)
 
 
+def test_load_then_report_then_stop_and_resume_publishing(spark, tmp_path, capsys):
+    case = worked_case()
+    case["observations"] += [case["observations"][1], case["observations"][1] | {"rating": 9}]
+    case["requests"].append(case["requests"][0] | {"request_id": 2})
+    sources = ["--data", write_tables(tmp_path, case), "--store", str(tmp_path / "store")]
+    publish = ["publish", *sources, "--archive", str(tmp_path / "archive")]
+    archive = ReportArchive(spark, str(tmp_path / "archive"))
+
+    assert main(publish) == 1
+    assert main(["load", *sources]) == main(["load", *sources]) == 0
+    assert main([*publish, "--commits", "2", "--stop-after", "1"]) == 0
+    assert archive.documents().count() == 1
+    assert main(publish) == 0
+    assert main(["report", *sources[:2], "--folder", str(tmp_path / "store"), *WORKED_REQUEST.split()]) == 0
+
+    reports = [capsys.readouterr().out, *(row.report for row in archive.documents().collect())]
+    shares = [json.loads(report)["section_1"]["sec1_ms_discreet_values"][0]["curr_ms_vol"] for report in reports]
+    assert shares == [14.38] * 3
+
+
+def test_a_job_takes_its_dates_and_its_folder(data_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "units_forecast", "--data", data_dir])
+    assert "'cutoff'" in capsys.readouterr().err
+
+    assert main(["run", "units_forecast", "--data", data_dir, "--cutoff", "2023-04-25"]) == 0
+    assert "2023-04-26" in capsys.readouterr().out
+    assert main(["run", "weekly_brand_shares", "--data", data_dir, "--folder", str(tmp_path / "weeks")]) == 0
+    assert list(tmp_path.glob("weeks/_data/*/week_start=2023-04-24"))
+
+
 def test_csv_exports_are_imported_without_loss(spark, mixed_dir, tmp_path):
     for role, source in SOURCES.items():
         duckdb.read_parquet(table_path(mixed_dir, role)).write_csv(str(tmp_path / f"{source.name}.csv"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -13,6 +13,7 @@ from shelflens.definitions import sql_definition
 from shelflens.operators.splitting import split_by
 from shelflens.plans.brands.history import WeeklyShareHistory
 from shelflens.plans.ingest.loading import ObservationStore
+from shelflens.plans.ingest.master import run_listing_master
 from shelflens.plans.ingest.upsert import LatestObservations
 from shelflens.plans.report.archive import ReportArchive, describe_documents
 from shelflens.plans.report.batch import ReportBatch
@@ -21,7 +22,9 @@ from shelflens.plans.report.restatement import ShareLedger, shares_by_arrival
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import materialize
 from tests.compare import assert_matches_definition, assert_same_table, query
+from tests.rows import tables_of, write_tables
 from tests.stops import Stopped, stop_at_commit
+from tests.worked_case import worked_case
 
 
 def files_in(folder):
@@ -80,18 +83,56 @@ def test_a_load_that_stopped_halfway_stores_each_row_once(spark, observations, t
     stopping = ObservationStore(spark, str(tmp_path))
     stop_at_commit(stopping.quarantine, after_writing=False)
     with pytest.raises(Stopped):
-        stopping.load(observations, "monday")
+        stopping.load(observations)
 
     store = ObservationStore(spark, str(tmp_path))
-    store.load(observations, "monday")
+    store.load(observations)
     complete = files_in(tmp_path)
-    store.load(observations, "monday")
+    store.load(observations)
 
     assert files_in(tmp_path) == complete
     quarantine = store.quarantine.read()
     assert {row.outcome for row in quarantine.collect()} == {"missing_key", "out_of_range", "repeat"}
     assert_same_table(store.observations().unionByName(quarantine.drop("outcome")).toArrow(), observations.toArrow())
-    assert list(tmp_path.glob("loaded/*/crawl_date=2025-01-02"))
+    assert list(tmp_path.glob("loaded/_data/*/crawl_date=2025-01-02"))
+
+
+def test_a_second_input_is_loaded_and_overlapping_deliveries_count_once(spark, observations, tmp_path):
+    store = ObservationStore(spark, str(tmp_path))
+    for part in ("coalesce(upd, 0) < 5", "coalesce(upd, 0) > 2", "loaded_at IS NULL"):
+        store.load(observations.where(part))
+
+    stored = store.observations().unionByName(store.quarantine.read().drop("outcome"))
+    assert_same_table(stored.toArrow(), observations.toArrow())
+    assert store.observations().count() == store.observations().distinct().count()
+
+
+@pytest.mark.parametrize("requested_at", [None, datetime(2023, 5, 3)])
+def test_requests_of_one_moment_are_published_in_parts(spark, tmp_path, requested_at):
+    case = worked_case()
+    case["requests"] = [case["requests"][0] | {"request_id": n, "requested_at": requested_at} for n in range(6)]
+    archive = ReportArchive(spark, str(tmp_path))
+    archive.publish(tables_of(spark, case), commits=3, stop_after=1)
+    assert sorted(row.request_id for row in archive.documents().collect()) == [0, 1]
+    assert all(name.endswith(".parquet") for name in archive.published().inputFiles())
+
+
+def test_ids_that_were_indexed_before_a_stop_are_still_published(spark, tmp_path):
+    tables, stopping = tables_of(spark, worked_case()), ReportArchive(spark, str(tmp_path))
+    stop_at_commit(stopping._nested, after_writing=False)
+    with pytest.raises(Stopped):
+        stopping.publish(tables)
+
+    archive = ReportArchive(spark, str(tmp_path))
+    assert archive.find(1) is None
+    archive.publish(tables)
+
+    assert archive.published().count() == archive.documents().count() == 1
+
+
+def test_a_rerun_replaces_the_whole_listing_master(spark, mixed_dir, tmp_path):
+    run_listing_master(spark, mixed_dir, str(tmp_path / "master"))
+    assert run_listing_master(spark, write_tables(tmp_path, worked_case()), str(tmp_path / "master")).count() == 7
 
 
 def test_whole_winning_rows_depend_on_neither_order_nor_repeats_of_deliveries(spark, observations, tmp_path):
@@ -118,4 +159,18 @@ def test_a_backfill_replaces_its_own_weeks_and_leaves_the_others(spark, mixed_di
 
     history.backfill(recent, days=(date(2025, 1, 29), date(2025, 2, 4)))
 
-    assert_matches_definition(history.table.read(), "weekly_brand_shares", mixed_dir)
+    assert_matches_definition(history.read(), "weekly_brand_shares", mixed_dir)
+
+
+def test_an_emptied_week_disappears_and_the_week_after_a_correction_follows_it(spark, tmp_path):
+    tables, history = tables_of(spark, worked_case()), WeeklyShareHistory(spark, str(tmp_path))
+
+    def after_backfill(kept):
+        history.backfill(replace(tables, observations=tables.observations.where(kept)), (date(2023, 4, 26),) * 2)
+        weeks = history.read().where("brand IN ('acme', 'dune')").sort("week_start").collect()
+        return [(row.week_start.day, float(row.ms_vol), float(row.prev_ms_vol)) for row in weeks]
+
+    history.backfill(tables)
+
+    assert after_backfill("sku <> 'B1'") == [(17, 100, 0), (24, 37.29, 0), (1, 100, 37.29)]
+    assert after_backfill("false") == [(17, 100, 0), (1, 100, 0)]
