@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -80,6 +81,9 @@ class _Memo:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._ids, self._pieces = tokenizer, array("I"), 0
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], int)
         self._hashes = np.zeros(_MEMO_SLOTS, np.int64)
         self._spans = np.full(_MEMO_SLOTS, -1)  # where a piece's ids start, and in the low half their number
 
@@ -92,7 +96,7 @@ class _Memo:
         spans = self._spans.take(slots)
         unknown = np.flatnonzero(spans < 0)
         new_slots, examples = np.unique(slots[unknown], return_index=True)
-        self._spans[new_slots] = self._learn(cut_bytes(data, bounds).view(pa.string()).take(unknown[examples]))
+        self._learn(new_slots, cut_bytes(data, bounds).view(pa.string()).take(unknown[examples]))
         spans[unknown] = self._spans[slots[unknown]]
         counts = spans & 0xFFFFFFFF
         return np.frombuffer(self._ids, "<u4").take(ranges(spans >> 32, counts)), counts
@@ -107,16 +111,30 @@ class _Memo:
             slots[waiting] = (slots[waiting] + 1) % _MEMO_SLOTS
         return slots
 
-    def _learn(self, new_pieces: pa.Array) -> np.ndarray:
-        pieces, starts = new_pieces.to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            starts.append(len(self._ids) + np.searchsorted(encoding.word_ids, np.arange(len(some))))
-            self._ids.fromlist(encoding.ids)
-        self._pieces += len(pieces)
-        bounds = np.concatenate([*starts, [len(self._ids)]])
-        return bounds[:-1] << 32 | np.diff(bounds)
+    def _learn(self, slots: np.ndarray, pieces: pa.Array) -> None:
+        texts = pieces.to_numpy(zero_copy_only=False)
+        if len(self._word_ends):
+            # Such a vocabulary shows where each word ends, which spares the tokenizer tracking offsets.
+            plain = np.flatnonzero(pc.match_substring_regex(pieces, "^ [a-zß-öø-ÿ]+$"))
+            lines = ["".join(texts[some]) for some in _in_calls(plain)]
+            ids = np.fromiter(chain(*(_ids_of_texts(self._tokenizer, [line])[0] for line in lines)), "<u4")
+            ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
+            if len(ends) == len(plain):
+                self._remember(slots[plain], ids, ends)
+        for some in _in_calls(np.flatnonzero(self._spans[slots] < 0)):
+            encoding = self._tokenizer.encode(texts[some].tolist(), is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(encoding.word_ids, np.arange(len(some)), "right")
+            self._remember(slots[some], np.array(encoding.ids, "<u4"), ends)
+
+    def _remember(self, slots: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        counts, first = np.diff(ends, prepend=0), len(self._ids)
+        self._ids.frombytes(ids.tobytes())
+        self._spans[slots] = (first + ends - counts) << 32 | counts
+        self._pieces += len(slots)
+
+
+def _in_calls(places: np.ndarray) -> list[np.ndarray]:
+    return [places[first : first + _PIECES_PER_CALL] for first in range(0, len(places), _PIECES_PER_CALL)]
 
 
 def _ids_of_texts(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
