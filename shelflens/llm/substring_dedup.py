@@ -192,7 +192,8 @@ def _remainders(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     shared = seeds.groupBy("anchor").agg(*named(uses="count(*)", busy="bool_or(marked)")).where("uses > 1")
     lists = named(quiet="collect_set(IF(busy, NULL, anchor))", crowded="collect_set(IF(busy, anchor, NULL))")
     hits = _keep_only_result(seeds.join(splittable(shared), "anchor").groupBy("doc_id").agg(*lists))
-    seeded = texts.select("doc_id", "text", "version").join(hits, "doc_id")
+    # What a slice settles depends on its rows, so a task that is run again must see them in the same order.
+    seeded = texts.select("doc_id", "text", "version").join(hits, "doc_id").sortWithinPartitions("doc_id", "version")
     stretches = seeded.mapInArrow(winnowing.stretches, _STRETCHES).repartition("key")
     matches = stretches.sortWithinPartitions("key", "doc_id").mapInArrow(winnowing.matches, _MATCHES)
     spans = matches.groupBy(*named(cut_id="doc_id", cut_version="version")).agg(

@@ -39,7 +39,8 @@ def test_the_share_of_differing_bits_estimates_the_angle_between_weighted_terms(
 
 
 def test_a_fingerprint_depends_on_the_terms_alone(spark):
-    found = by_id(document_fingerprints(documents(spark, ["Équal terms, here!", None, "équal\tterms here", "?!", "x"])))
+    texts = ["Équal terms, here!", None, "équal\tterms here", "?!", "x"]
+    found = by_id(document_fingerprints(documents(spark, texts)))
     assert found[0].fingerprint == found[2].fingerprint != found[4].fingerprint
     assert found[1].fingerprint == found[3].fingerprint == 0
 
