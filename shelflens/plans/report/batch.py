@@ -41,7 +41,7 @@ def period_sums(names: Iterable[str]) -> dict[str, str]:
 
 
 class RequestScopes:
-    """A table of requests, grouped into scopes, and what can be answered for them from ``market_days``.
+    """A table of requests, grouped into scopes.
 
     Attributes:
         arguments: The requests with their ``scope``, which is the id of the scope's first request.
@@ -60,16 +60,9 @@ class RequestScopes:
         self.scopes = self.arguments.where("request_id = scope").select("scope", *SCOPE_ARGUMENTS)
         self.subjects = self.arguments.select("scope", "brand", *SCOPE_ARGUMENTS).distinct()
 
-    def sum_periods(self, market_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """The named ``period_sums`` per scope and ``by`` columns, materialized."""
-        rows = self._flag_periods(splittable(market_days).selectExpr("*", "1 AS copies").join(self.scopes, MARKET))
-        return materialize(rows.groupBy("scope", *by).agg(*named(**period_sums(sums))))
-
-    def current_days(self, market_days: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-        """A measure per scope, current ``crawl_date`` and ``by`` columns, for the charts."""
-        days = market_days.groupBy(*MARKET, *by, "crawl_date").agg(*named(**{measure: total(measure)}))
-        rows = days.join(self.scopes, MARKET).where(f"{self.in_window} AND crawl_date >= period_start")
-        return rows.select("scope", "crawl_date", *by, measure)
+    def in_scopes(self, market_days: DataFrame) -> DataFrame:
+        """Give each scope the days of its window, flagged by period."""
+        return self._flag_periods(market_days.join(self.scopes, MARKET)).drop(*SCOPE_ARGUMENTS)
 
     def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope."""
@@ -94,8 +87,8 @@ class RequestScopes:
 class ReportBatch(RequestScopes):
     """The requests in ``tables.requests`` and the views of their markets that sections build on.
 
-    Creating a batch numbers the scopes, keeps the listings of the requested markets, and finds the
-    clients, channels and days to which every scan of the observations is then restricted.
+    Creating a batch numbers the scopes, and finds the clients, channels and days to which every scan of
+    the observations is then restricted.
     """
 
     def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
@@ -103,8 +96,8 @@ class ReportBatch(RequestScopes):
         _, self._listings, self._requested_rows = concurrently(
             tables.requests.sparkSession,
             partial(super().__init__, tables.requests, options),
-            lambda: materialize(market_listings(tables, "sub_category").join(tables.requests, MARKET, "left_semi")),
-            lambda: requested_rows(tables.requests, options.window_start),
+            self._prepare_listings,
+            partial(requested_rows, tables.requests, options.window_start),
         )
 
     @classmethod
@@ -113,16 +106,12 @@ class ReportBatch(RequestScopes):
         return cls(Tables.read(spark, data_dir, "requests", *MARKET_TABLES, *more_tables))
 
     def listings(self, *attributes: str) -> DataFrame:
-        """The ``market_listings`` of every scope, with the columns of ``scopes`` and, if named, ``sub_category``."""
-        return self._listings_by("brand", *attributes).join(self.scopes, MARKET)
+        """The ``market_listings`` of every scope, with the columns of ``scopes``."""
+        return market_listings(self.tables, *attributes).join(self.scopes, MARKET)
 
     def own_listings(self, *attributes: str) -> DataFrame:
         """Like ``listings``, but only those of the brands requested in each scope."""
-        return self._listings_by("brand", *attributes).join(self.subjects, [*MARKET, "brand"])
-
-    def products(self) -> DataFrame:
-        """Like ``listings``, but each SKU once per scope, with the ``copies`` of all its brands."""
-        return self._listings_by().join(self.scopes, MARKET)
+        return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"])
 
     def observe(self, listings: DataFrame) -> DataFrame:
         """Pair each scope's listings with their observations in its window."""
@@ -140,21 +129,56 @@ class ReportBatch(RequestScopes):
         return self.observe(listings).groupBy(*identity).agg(*named(**measures))
 
     def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
-        """The ``daily_sales`` of the requested markets, by ``brand``, ``sub_category``, both or neither.
+        """The ``daily_sales`` of the requested clients, by ``brand``, ``sub_category``, both or neither.
 
         An observation is handled once here, however many scopes see it.
         """
         rows = join_listings(self.tables.observations.where(self._requested_rows), self._listings)
         return daily_sales(rows, by, measures)
 
+    def scope_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
+        """The ``market_days`` of each scope, materialized, for ``sum_periods`` and ``current_days``."""
+        return materialize(self.in_scopes(self.market_days(by, measures)))
+
     def sales(self, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """``sum_periods`` for a caller that has no other use for the ``market_days``."""
-        return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
+        """``sum_periods`` for a caller that has no other use for the days."""
+        return sum_periods(self.in_scopes(self.market_days(by, measures_of(sums))), by, sums)
+
+    def _prepare_listings(self) -> DataFrame:
+        return market_listings(self.tables, "sub_category")
+
+
+class ProductBatch(ReportBatch):
+    """A batch that also tells products apart by title.
+
+    Titles can be long, so they meet neither the observations nor the ranking. ``title_order``, a title's rank
+    among those of its listing, stands in for them until ``with_titles``.
+    """
+
+    def titled_listings(self) -> DataFrame:
+        """Like ``listings("sub_category")``, with ``title_order``."""
+        return self._listings.drop("sku_title", "place").join(self.scopes, MARKET)
+
+    def with_titles(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``title_order`` of rows that name a market and a SKU by ``sku_title``."""
+        key = [*MARKET, "sku", "title_order"]
+        return rows.join(self._listings.where("place = title_order").select(*key, "sku_title"), key).drop("title_order")
+
+    def _prepare_listings(self) -> DataFrame:
+        by_title = f"OVER (PARTITION BY {', '.join(LISTING)}, category ORDER BY sku_title NULLS LAST)"
+        numbers = named(title_order=f"rank() {by_title}", place=f"row_number() {by_title}")
+        listings = market_listings(self.tables, "sku_title", "sub_category").select("*", *numbers)
+        return materialize(listings.join(self.tables.requests, MARKET, "left_semi"))
+
+
+def sum_periods(scope_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The named ``period_sums`` per scope and ``by`` columns, materialized."""
+    return materialize(scope_days.selectExpr("*", "1 AS copies").groupBy("scope", *by).agg(*named(**period_sums(sums))))
+
 
-    def _listings_by(self, *columns: str) -> DataFrame:
-        if "sub_category" in columns:
-            return self._listings
-        return self._listings.groupBy(*LISTING, "category", *columns).agg(*named(copies="sum(copies)"))
+def current_days(scope_days: DataFrame, by: Sequence[str], measure: str, name: str) -> DataFrame:
+    """A measure as ``name`` per scope, current ``crawl_date`` and ``by`` columns, for the charts."""
+    return scope_days.where("is_curr").groupBy("scope", "crawl_date", *by).agg(*named(**{name: total(measure)}))
 
 
 def measures_of(sums: Iterable[str]) -> list[str]:

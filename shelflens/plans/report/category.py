@@ -1,7 +1,6 @@
 """The first section: the brand against its whole category.
 
-``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``market_days`` a materialized one of
-``ReportBatch.market_days`` that is split by brand at least.
+``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``scope_days``.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from shelflens.operators.joins import splittable
 from shelflens.operators.market import MARKET
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.rivals import strongest_rivals
-from shelflens.plans.report.batch import ReportBatch, RequestScopes, measures_of
+from shelflens.plans.report.batch import ReportBatch, RequestScopes, current_days, measures_of, sum_periods
 from shelflens.plans.report.quality import brand_quality, listing_scores
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
@@ -61,11 +60,11 @@ def top_rivals(batch: ReportBatch, sales: DataFrame, measure: str) -> DataFrame:
     return rivals.selectExpr("request_id", "scope", "rival AS brand", "ranks")
 
 
-def daily_trend(batch: ReportBatch, market_days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
+def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
     """Current daily sums of the brand and its rivals beside the market's; gaps are not filled."""
     brand_field, market_field = _DAILY_FIELDS[measure]
-    brands = batch.current_days(market_days, ["brand"], measure).withColumnRenamed(measure, brand_field)
-    markets = batch.current_days(market_days, [], measure).withColumnRenamed(measure, market_field)
+    brands = current_days(days, ["brand"], measure, brand_field)
+    markets = current_days(days, [], measure, market_field)
     return (
         brands.join(_shown_brands(batch, rivals), ["scope", "brand"])
         .join(markets, ["scope", "crawl_date"])
@@ -104,9 +103,9 @@ def _shown_brands(batch: ReportBatch, rivals: DataFrame) -> DataFrame:
     return rivals.drop("ranks").unionByName(batch.requests)
 
 
-def category_section(batch: ReportBatch, market_days: DataFrame, scores: DataFrame) -> DataFrame:
+def category_section(batch: ReportBatch, days: DataFrame, scores: DataFrame) -> DataFrame:
     """Each request's eight arrays, under the names and in the order that readers expect."""
-    sales = batch.sum_periods(market_days, ["brand"], CATEGORY_SUMS)
+    sales = sum_periods(days, ["brand"], CATEGORY_SUMS)
     shares, by_units, by_voice = concurrently(
         batch.spark,
         lambda: materialize(brand_shares(batch, sales, HEADLINE_SHARES)),
@@ -118,7 +117,7 @@ def category_section(batch: ReportBatch, market_days: DataFrame, scores: DataFra
         return Elements(rows, [column for column in rows.columns if column not in ("request_id", "scope")], order)
 
     def trend(rivals: DataFrame, measure: str) -> Elements:
-        return whole(daily_trend(batch, market_days, rivals, measure), "crawl_date", "brand")
+        return whole(daily_trend(batch, days, rivals, measure), "crawl_date", "brand")
 
     arrays = {
         "sec1_ms_discreet_values": Elements(shares, list(MARKET_SHARE)),
@@ -140,9 +139,9 @@ def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
 
 
 def _trend(batch: ReportBatch, measure: str) -> DataFrame:
-    market_days = materialize(batch.market_days(["brand"], [measure]))
-    rivals = top_rivals(batch, batch.sum_periods(market_days, ["brand"], [f"window_{measure}"]), measure)
-    return daily_trend(batch, market_days, rivals, measure)
+    days = batch.scope_days(["brand"], [measure])
+    rivals = top_rivals(batch, sum_periods(days, ["brand"], [f"window_{measure}"]), measure)
+    return daily_trend(batch, days, rivals, measure)
 
 
 def _growth(batch: ReportBatch) -> DataFrame:
@@ -210,9 +209,9 @@ def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
     batch = ReportBatch.read(spark, data_dir)
-    market_days, scores = concurrently(
+    days, scores = concurrently(
         spark,
-        lambda: materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS))),
+        lambda: batch.scope_days(["brand"], measures_of(CATEGORY_SUMS)),
         lambda: materialize(listing_scores(batch)),
     )
-    return as_json_columns(category_section(batch, market_days, scores), "request_id")
+    return as_json_columns(category_section(batch, days, scores), "request_id")

@@ -13,7 +13,7 @@ from shelflens.functions.dates import date_literal
 from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.batch import ReportBatch, measures_of
+from shelflens.plans.report.batch import ProductBatch, measures_of
 from shelflens.plans.report.category import CATEGORY_SUMS, category_section
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.plans.report.product import SCORECARD_PARTS, product_section, product_totals
@@ -38,31 +38,31 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
     spark = tables.requests.sparkSession
     batch, *_ = concurrently(
         spark,
-        lambda: ReportBatch(tables, options),
+        lambda: ProductBatch(tables, options),
         lambda: require_unique_ids(tables, "clients"),
         lambda: require_unique_ids(tables, "requests"),
     )
-    market_days, totals = concurrently(
+    days, totals = concurrently(
         spark,
-        lambda: materialize(batch.market_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS))),
+        lambda: batch.scope_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS)),
         lambda: product_totals(batch, SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
     )
-    scores = scores_from_totals(batch, totals)
+    scores = scores_from_totals(totals)
 
     def packed(name: str, section: DataFrame) -> DataFrame:
         return materialize(section.selectExpr("request_id", f"struct(* EXCEPT (request_id)) AS {name}"))
 
     category, subcategory, product = concurrently(
         spark,
-        lambda: packed("section_1", category_section(batch, market_days, scores)),
-        lambda: packed("section_2", subcategory_section(batch, market_days, scores)),
+        lambda: packed("section_1", category_section(batch, days, scores)),
+        lambda: packed("section_2", subcategory_section(batch, days, scores)),
         lambda: packed("section_3", product_section(batch, totals)),
     )
     reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
     return reports.select("request_id", *HEADER, *BODY)
 
 
-def _headers(batch: ReportBatch) -> DataFrame:
+def _headers(batch: ProductBatch) -> DataFrame:
     """Each request with the parts of its report that need no observations."""
     channels = Elements(batch.tables.channels.selectExpr("*", "id AS channel_id"), ["id", "name"], order=["name"])
     return (

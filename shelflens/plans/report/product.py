@@ -15,11 +15,11 @@ from shelflens.functions.arithmetic import filtered, percent, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import IS_OUT
-from shelflens.operators.market import MARKET, in_client_country, market_listings, market_total
+from shelflens.operators.market import MARKET, in_client_country, market_total
 from shelflens.operators.nesting import Elements
 from shelflens.operators.ranking import rank_all, top_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.plans.report.batch import PERIODS, ReportBatch
+from shelflens.plans.report.batch import PERIODS, SCOPE_ARGUMENTS, ProductBatch, ReportBatch
 from shelflens.plans.report.quality import IMPRESSION_SUMS
 from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
@@ -30,7 +30,7 @@ _OWN_ROW_TYPE = "S"  # marks a product's own row in its peer list
 # Only days on which the marketplace ranked a product count towards its rank here.
 RANK_SUMS = {
     "is_ranked": "bool_or(bsr_2 IS NOT NULL)",
-    **{f"{period}_ranked_upd": total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
+    **{f"{period}_ranked_upd": market_total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
 }
 # What the four groups of figures below are made of.
 FIGURE_PARTS = {
@@ -64,35 +64,28 @@ SCORECARD_PARTS = RANK_SUMS | IMPRESSION_SUMS | FIGURE_PARTS
 SCORECARD_FIELDS = [*_IDENTITY, *PRICE_AND_RATING, *OUT_OF_STOCK, *REVIEWS, *IMPRESSION_SUMS, *BUYBOX]
 
 
-def product_totals(batch: ReportBatch, measures: Mapping[str, str], by_seller: bool = False) -> DataFrame:
-    """One pass over the observations: ``measures`` per ``scope`` and ``sku``, with the SKU's ``copies``.
+def product_totals(batch: ProductBatch, measures: Mapping[str, str], by_seller: bool = False) -> DataFrame:
+    """One pass over the observations: ``measures`` for each of the ``titled_listings`` of every scope.
 
-    With ``by_seller``, a SKU has a row for each ``seller`` who held its buy box.
+    With ``by_seller``, a listing has a row for each ``seller`` who held its buy box.
     """
-    key = ["scope", "sku", "copies", "seller"] if by_seller else ["scope", "sku", "copies"]
-    return materialize(with_seller(batch.observe(batch.products())).groupBy(*key).agg(*named(**measures)))
+    key = [*_PRODUCT, "title_order", "sub_category", "copies", *(["seller"] if by_seller else [])]
+    return materialize(with_seller(batch.observe(batch.titled_listings())).groupBy(*key).agg(*named(**measures)))
 
 
-def sales_ranks(batch: ReportBatch, totals: DataFrame) -> DataFrame:
-    """Number each scope's products across all brands by units, in ``curr_bsr`` and ``prev_bsr``.
-
-    Titles can be long, so they meet the totals and never the observations.
-    """
-    identity = ["sku", "sku_title", "brand"]
+def sales_ranks(totals: DataFrame) -> DataFrame:
+    """Number each scope's products across all brands by units, in ``curr_bsr`` and ``prev_bsr``."""
+    identity = ["sku", "title_order", "brand"]
     products = (
         totals.where("is_ranked")
-        .drop("copies")
-        .join(batch.scopes, "scope")
-        .join(market_listings(batch.tables, "sku_title"), [*MARKET, "sku"])
         .groupBy("scope", *identity)
-        .agg(*named(curr_upd=market_total("curr_ranked_upd"), prev_upd=market_total("prev_ranked_upd")))
+        .agg(*named(curr_upd=total("curr_ranked_upd"), prev_upd=total("prev_ranked_upd")))
     )
     ties = [F.asc_nulls_last(column) for column in identity]
-    orders = {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS}
-    return rank_all(materialize(products), ["scope"], orders)
+    return rank_all(products, ["scope"], {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS})
 
 
-def top_products(batch: ReportBatch, totals: DataFrame) -> DataFrame:
+def top_products(batch: ProductBatch, totals: DataFrame) -> DataFrame:
     """Each requested brand's best-ranked products, with their ``sku_url``.
 
     The cut comes after the addresses are attached, so a product takes one place per domain row.
@@ -102,23 +95,23 @@ def top_products(batch: ReportBatch, totals: DataFrame) -> DataFrame:
     shops = (
         batch.subjects.join(countries, "client_id")
         .join(prefixes, ["channel_id", "country"], "left")
-        .select("scope", "brand", "url_format")
+        .select("scope", "brand", *MARKET, "url_format")
     )
     addressed = (
-        sales_ranks(batch, totals)
+        sales_ranks(totals)
         .join(shops, ["scope", "brand"])
         .withColumn("sku_url", F.expr("concat(coalesce(url_format, ''), sku, '/')"))
-        .select("scope", "brand", *_IDENTITY)
     )
-    return top_rows(addressed, ["scope", "brand"], "curr_bsr, sku_url", batch.options.products).drop("place")
+    top = top_rows(addressed, ["scope", "brand"], "curr_bsr, sku_url", batch.options.products)
+    return batch.with_titles(top).select("scope", "brand", *_IDENTITY)
 
 
-def _places(batch: ReportBatch, top: DataFrame) -> DataFrame:
+def _places(batch: ProductBatch, top: DataFrame) -> DataFrame:
     """Each top SKU once, with the number of ``places`` it holds and the arguments of its scope."""
     return top.groupBy(*_PRODUCT).agg(*named(places="count(*)")).join(batch.scopes, "scope")
 
 
-def peer_impressions(batch: ReportBatch, top: DataFrame, totals: DataFrame) -> DataFrame:
+def peer_impressions(batch: ProductBatch, top: DataFrame, totals: DataFrame) -> DataFrame:
     """Impressions of the listed peers (``comp_sku``) of each top product, per ``type`` of entry.
 
     The list is that of the month in which the current period starts. Peers outside the market drop
@@ -141,7 +134,7 @@ def peer_impressions(batch: ReportBatch, top: DataFrame, totals: DataFrame) -> D
     )
 
 
-def visibility_index(batch: ReportBatch, peers: DataFrame) -> DataFrame:
+def visibility_index(batch: ProductBatch, peers: DataFrame) -> DataFrame:
     """The own rows of ``peer_impressions``, as percentages of the most visible entry in the list."""
     paid_base = "org" if batch.options.paid_index_base == "organic" else "paid"
     indexes = {
@@ -158,20 +151,20 @@ def visibility_index(batch: ReportBatch, peers: DataFrame) -> DataFrame:
 
 
 def top_product_figures(
-    batch: ReportBatch, top: DataFrame, totals: DataFrame, figures: Mapping[str, str]
+    batch: ProductBatch, top: DataFrame, totals: DataFrame, figures: Mapping[str, str]
 ) -> DataFrame:
     """Figures of the top products, under any brand or title, from ``totals`` by seller."""
-    rows = _places(batch, top).join(totals, ["scope", "sku"])
+    rows = _places(batch, top).join(totals.drop("brand"), ["scope", "sku"])
     return with_authorization(rows, authorized_sellers(batch.tables.sellers)).groupBy(*_PRODUCT).agg(*named(**figures))
 
 
 def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> DataFrame:
     """Figures that ignore copies, for every product in each request's market."""
-    parts = batch.summarize(batch.products().drop("copies"), FIGURE_PARTS)
+    parts = batch.summarize(batch.listings().select("scope", "sku", *SCOPE_ARGUMENTS).distinct(), FIGURE_PARTS)
     return batch.per_request(parts.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
 
 
-def product_scorecard(batch: ReportBatch, totals: DataFrame) -> DataFrame:
+def product_scorecard(batch: ProductBatch, totals: DataFrame) -> DataFrame:
     """Every figure about each request's top products. Rows that are equal throughout collapse."""
     top = materialize(top_products(batch, totals))
     details = PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX
@@ -184,7 +177,7 @@ def product_scorecard(batch: ReportBatch, totals: DataFrame) -> DataFrame:
     return batch.per_own_request(cards.select("scope", "brand", *SCORECARD_FIELDS).distinct(), *SCORECARD_FIELDS)
 
 
-def product_section(batch: ReportBatch, totals: DataFrame) -> DataFrame:
+def product_section(batch: ProductBatch, totals: DataFrame) -> DataFrame:
     """Each request's one array. Rows of the same rank can differ only in address and visibility."""
     cards = Elements(product_scorecard(batch, totals), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
     return batch.section({"top_products": cards})
@@ -192,21 +185,22 @@ def product_section(batch: ReportBatch, totals: DataFrame) -> DataFrame:
 
 def run_sku_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of each report's market, numbered by units in both periods."""
-    batch = ReportBatch.read(spark, data_dir)
-    ranks = sales_ranks(batch, product_totals(batch, RANK_SUMS))
-    return batch.per_request(ranks, "sku", "sku_title", "brand", "curr_upd", "curr_bsr", "prev_bsr")
+    batch = ProductBatch.read(spark, data_dir)
+    ranks = splittable(sales_ranks(product_totals(batch, RANK_SUMS)))
+    ranks = batch.with_titles(ranks.join(batch.arguments.drop("brand"), "scope"))
+    return ranks.select("request_id", "sku", "sku_title", "brand", "curr_upd", "curr_bsr", "prev_bsr")
 
 
 def run_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's five best-selling products, with their market-wide ranks and addresses."""
-    batch = ReportBatch.read(spark, data_dir, "domains")
+    batch = ProductBatch.read(spark, data_dir, "domains")
     top = top_products(batch, product_totals(batch, RANK_SUMS))
     return batch.per_own_request(top, "sku_title", "brand", "sku", "curr_bsr", "prev_bsr", "sku_url")
 
 
 def run_peer_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic and paid impressions of each top product's listed peers, in both periods."""
-    batch = ReportBatch.read(spark, data_dir, "domains", "peers")
+    batch = ProductBatch.read(spark, data_dir, "domains", "peers")
     totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
     peers = peer_impressions(batch, top_products(batch, totals), totals)
     return batch.per_own_request(peers, "sku", "comp_sku", "type", *IMPRESSION_SUMS)
@@ -214,7 +208,7 @@ def run_peer_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top product's impressions as a percentage of its most visible peer's."""
-    batch = ReportBatch.read(spark, data_dir, "domains", "peers")
+    batch = ProductBatch.read(spark, data_dir, "domains", "peers")
     totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
     index = visibility_index(batch, peer_impressions(batch, top_products(batch, totals), totals))
     maxima = ["max_curr_org_impr AS max_org_impr", "max_prev_org_impr"]
@@ -223,7 +217,7 @@ def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_buybox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often authorized sellers held the buy box of each top product, in both periods."""
-    batch = ReportBatch.read(spark, data_dir, "domains", "sellers")
+    batch = ProductBatch.read(spark, data_dir, "domains", "sellers")
     totals = product_totals(batch, RANK_SUMS | FIGURE_PARTS, by_seller=True)
     counts = top_product_figures(batch, top_products(batch, totals), totals, BUYBOX)
     return batch.per_own_request(counts, "sku", *BUYBOX)
@@ -246,5 +240,5 @@ def run_review_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third section of each report: the top five products with all their figures."""
-    batch = ReportBatch.read(spark, data_dir, "domains", "peers", "sellers")
+    batch = ProductBatch.read(spark, data_dir, "domains", "peers", "sellers")
     return product_scorecard(batch, product_totals(batch, SCORECARD_PARTS, by_seller=True))

@@ -19,11 +19,10 @@ IMPRESSION_SUMS = {
 }
 _PERIOD_SCORES = {f"{period}_{score}": (score, f"is_{period}") for score in SCORES for period in PERIODS}
 SCORE_MEANS = {name: f"coalesce({mean_score(score, during)}, 0)" for name, (score, during) in _PERIOD_SCORES.items()}
-# The same means and their weights as sums, for ``scores_from_totals``.
+# The same means as sums, for ``scores_from_totals``.
 SCORE_PARTS = {
     **{f"{name}_steps": score_steps(score, during) for name, (score, during) in _PERIOD_SCORES.items()},
     **{f"{name}_values": filtered(f"count({score})", during) for name, (score, during) in _PERIOD_SCORES.items()},
-    **{f"{period}_seen": total("organic_impressions", f"is_{period}") for period in PERIODS},
 }
 
 # The report's ten quality fields in order, with the period and score of each.
@@ -46,12 +45,11 @@ def listing_scores(batch: ReportBatch) -> DataFrame:
     return batch.summarize(batch.own_listings("sub_category"), SCORE_MEANS | IMPRESSION_SUMS)
 
 
-def scores_from_totals(batch: ReportBatch, totals: DataFrame) -> DataFrame:
-    """The means and organic impressions of ``listing_scores``, from ``SCORE_PARTS`` per scope and SKU."""
-    own = batch.own_listings("sub_category").select("scope", "sku", "brand", "sub_category", "copies")
+def scores_from_totals(totals: DataFrame) -> DataFrame:
+    """``listing_scores`` of all brands, from ``SCORE_PARTS`` and ``IMPRESSION_SUMS`` of parts of each listing."""
     means = {name: f"coalesce({mean_of_steps(f'sum({name}_steps)', f'sum({name}_values)')}, 0)" for name in SCORE_MEANS}
-    weights = {f"{period}_org_impr": market_total(f"{period}_seen") for period in PERIODS}
-    return totals.drop("copies").join(own, ["scope", "sku"]).groupBy(*own.columns).agg(*named(**means, **weights))
+    sums = {name: total(name) for name in IMPRESSION_SUMS}
+    return totals.groupBy("scope", "sku", "brand", "sub_category").agg(*named(**means, **sums))
 
 
 def weighted_quality(scores: DataFrame, *by: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.operators.market import daily_sales, market_rows
-from shelflens.plans.report.batch import SCOPE_ARGUMENTS, RequestScopes
+from shelflens.plans.report.batch import SCOPE_ARGUMENTS, RequestScopes, sum_periods
 from shelflens.plans.report.category import HEADLINE_SHARES, brand_shares
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -32,7 +32,7 @@ class HeadlineShares(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         requests = RequestScopes(batch)
-        sales = requests.sum_periods(self._market_days, ["brand"], list(HEADLINE_SHARES.values()))
+        sales = sum_periods(requests.in_scopes(self._market_days), ["brand"], list(HEADLINE_SHARES.values()))
         self.table.commit(brand_shares(requests, sales, HEADLINE_SHARES), f"batch-{batch_id}")
 
 

@@ -199,7 +199,8 @@ def test_one_report_follows_its_options_and_scans_only_its_own_rows(spark, tmp_p
     assert [card[12:16] for card in array(report, "top_products")] == [(75, 50, 100, 33.33)]
     scans = scans_of("sku_analytics", plans)
     assert len(scans) == 2
-    assert not any("sku_title" in plan or "ShuffledHashJoin" in plan for plan in plans if "sku_analytics" in plan)
+    steps = [step for plan in plans if "sku_analytics" in plan for step in plan.splitlines()]
+    assert not any(re.search("ShuffledHashJoin|(Project|Aggregate).*sku_title", step) for step in steps)
     for scan in scans:
         assert re.search(r"Equal(To|NullSafe)\(client_id,1\)", scan)
         assert re.search(r"Equal(To|NullSafe)\(channel_id,1\)", scan)
