@@ -17,10 +17,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One client or market can dominate a join, and splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # File sizes understate tables severalfold, so all but the tiniest are broadcast by their measured size only.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Hashing a join's smaller side saves sorting the larger, where every partition is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One report compiles a few hundred classes, which overflows the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles longer methods, which aggregates with dozens of sums would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These jobs have far more groups than the small first-level map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Every sort and hash table clears a page of memory to begin with, 64 MB by default.
+    "spark.buffer.pageSize": "4m",
+    # Each adaptive step describes the whole plan anew, even without a user interface.
+    "spark.sql.ui.explainMode": "simple",
     # Checkpoint files go away with the DataFrames that read them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows count however late they come, so streaming state is never evicted; keep it off the heap.

@@ -22,6 +22,7 @@ def hot_rows(spark, request):
         session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
         session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
