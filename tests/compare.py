@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelflens.definitions import sql_definition
-from shelflens.sources.schemas import SOURCES
-from shelflens.sources.tables import table_path
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL over the folder's source tables, in process."""
+    """Run SQL over the folder's tables, in process."""
     with duckdb.connect() as connection:
-        for role, source in SOURCES.items():
-            connection.read_parquet(table_path(data_dir, role)).create_view(source.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
