@@ -49,8 +49,8 @@ def train_sentence_model(
     max_labelled: int = 20_000,
     max_labelled_bytes: int = 64 << 20,
     max_features: int = 2048,
-    sparsity: float = 0.4,
-    dropout: float = 0.4,
+    sparsity: float = 0.2,
+    dropout: float = 0.7,
 ) -> SentenceModel:
     """Fit the model on labelled documents: at most ``max_labelled``, with at most ``max_labelled_bytes`` of text.
 
@@ -151,9 +151,11 @@ def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float)
     values = np.append(np.zeros(len(features)), np.log(labels.sum() / (sizes.sum() + 1)))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step, rate in enumerate(_LEARNING_RATES, 1):
-        shown = random.random(len(bag)) >= dropout * labels[bag]
-        logits = values[-1] + np.bincount(sentence, values[feature], len(bag)) * shown
-        hazards = np.logaddexp(0, logits)
+        evidence = np.bincount(sentence, values[feature], len(bag))
+        # Hiding a document's only offending sentence would shift the blame to innocent ones.
+        has_spare = labels * (np.bincount(bag, values[-1] + evidence > 0, len(labels)) > 1)
+        shown = random.random(len(bag)) >= dropout * has_spare[bag]
+        hazards = np.logaddexp(0, values[-1] + evidence * shown)
         hazard = np.bincount(bag, hazards, len(labels)) + plain * np.logaddexp(0, values[-1])
         by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(1e-12, 50)), 1)
         by_logit = by_hazard[bag] * -np.expm1(-hazards)

@@ -9,7 +9,7 @@ import pytest
 
 from shelflens.llm.corpus import read_corpus
 from shelflens.llm.quality import CoTraining, classify_quality, drop_low_quality
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import documents, prose
 
 
 def labels_of(spark, labels):
