@@ -75,32 +75,27 @@ def units_forecast(observations: DataFrame, cutoff: date, horizon_days: int = 7)
     )
 
 
-def units_from_rank(observations: DataFrame, cutoff: date, borrow_level: bool = False) -> DataFrame:
+def units_from_rank(observations: DataFrame, cutoff: date) -> DataFrame:
     """Estimate units from the best-seller rank on every ranked day that was not trained on.
 
-    Training days are those up to ``cutoff`` with known units. Units follow a power of the rank, with
-    a level that is the listing's own and an exponent shared by the client's listings on the channel.
-    A listing without training days has no level and gets 0; with ``borrow_level`` it takes the mean level
-    of those listings instead.
+    Training days are those up to ``cutoff`` with known units. Units follow a power of the rank, fitted
+    over all of a client's listings on a channel, so a listing needs no training days of its own. Where
+    none of those has any, the curve of all listings is used; without any training day, estimates are 0.
     """
     days = materialize(listing_days(observations, units=DAY_UNITS_SOLD, best_rank=filtered("min(bsr_2)", "bsr_2 > 0")))
     days = days.where("best_rank IS NOT NULL").selectExpr("*", "ln(best_rank) AS x", "log1p(units) AS y")
     is_training = f"crawl_date <= {date_literal(cutoff)} AND units IS NOT NULL"
-    moments = named(mean_x="avg(x)", mean_y="avg(y)", sxy="regr_sxy(y, x)", sxx="regr_sxx(y, x)")
-    listings = days.where(is_training).groupBy(*LISTING).agg(*moments)
-    shared = named(slope=fraction("sum(sxy)", "sum(sxx) + 1"), shop_x="avg(mean_x)", shop_y="avg(mean_y)")
-    shops = listings.groupBy("client_id", "channel_id").agg(*shared)
-    borrowed = "shop_y + slope * (x - shop_x)" if borrow_level else "NULL"
+    training, means = days.where(is_training), named(mean_x="avg(x)", mean_y="avg(y)")
+    overall = training.agg(*means, *named(slope=fraction("regr_sxy(y, x)", "regr_sxx(y, x) + 1"))).fillna(0).first()
+    # A slope that rests on few different ranks stays near the overall one.
+    slope = named(slope=fraction(f"regr_sxy(y, x) + {overall.slope}D", "regr_sxx(y, x) + 1"))
+    shops = training.groupBy("client_id", "channel_id").agg(*means, *slope)
+    fallback = f"{overall.mean_y}D + {overall.slope}D * (x - {overall.mean_x}D)"
+    estimate = _as_units(f"coalesce(mean_y + slope * (x - mean_x), {fallback})")
     return (
         days.where(f"NOT ({is_training})")
-        .join(listings, LISTING, "left")
         .join(splittable(shops), ["client_id", "channel_id"], "left")
-        .selectExpr(
-            *LISTING_DAY,
-            "best_rank",
-            "units AS actual_units",
-            f"{_as_units(f'coalesce(mean_y + slope * (x - mean_x), {borrowed}, 0)')} AS estimated_units",
-        )
+        .select(*LISTING_DAY, "best_rank", *named(actual_units="units", estimated_units=estimate))
     )
 
 

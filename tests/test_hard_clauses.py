@@ -186,10 +186,15 @@ def test_elasticity_is_fitted_within_products(spark):
     assert values(fitted, "sub_category", "elasticity") == [("core", pytest.approx(-2)), ("kids", None)]
 
 
-def test_a_listing_that_never_told_its_units_can_borrow_a_level(spark):
-    rows = frame(spark, "observations", [seen("A1", day(1), bsr_2=5, upd=7), seen("B1", day(1), bsr_2=5)])
-    estimates = [units_from_rank(rows, day(1), borrow).first().estimated_units for borrow in (False, True)]
-    assert estimates == pytest.approx([0, 7])
+def test_a_listing_that_never_told_its_units_follows_its_shop_or_else_all_listings(spark):
+    known = [seen("A1", day(1), bsr_2=5, upd=7), seen("A1", day(1), bsr_2=5, upd=1, client_id=98)]
+    unknown = [seen("B1", day(1), bsr_2=5), seen("C1", day(1), bsr_2=5, client_id=99)]
+
+    def estimates(rows):
+        return values(units_from_rank(frame(spark, "observations", rows), day(1)), "sku", "estimated_units")
+
+    assert estimates(known + unknown) == [("B1", 7), ("C1", 3)]
+    assert estimates(unknown) == [("B1", 0), ("C1", 0)]
 
 
 def test_a_seller_with_exactly_one_percent_is_heavy(spark):

@@ -79,6 +79,15 @@ def test_units_from_rank_beat_the_best_constant(sample):
     assert log_error(days.estimated_units, days.actual_units) < 0.65 * log_error(constant, days.actual_units)
 
 
+def test_units_from_rank_beat_it_for_listings_without_training_days_too(sample):
+    is_new = "pmod(xxhash64(sku), 4) = 0"
+    untold = altered(sample.observations, f"{is_new} AND crawl_date <= '{CUTOFF}'", upd="NULL")
+    days = units_from_rank(untold, CUTOFF).where(is_new).dropna().toPandas()
+    constant = days.actual_units.median()
+    assert len(days) > 1000
+    assert log_error(days.estimated_units, days.actual_units) < 0.65 * log_error(constant, days.actual_units)
+
+
 def test_units_from_rank_cover_the_other_days_and_ignore_their_sales(mixed, mixed_dir):
     found = materialize(units_from_rank(mixed.observations, CUTOFF))
     other_sales = altered(mixed.observations, f"crawl_date > '{CUTOFF}'", upd=999, revenue=1)
