@@ -1,14 +1,18 @@
 """Find benchmark passages in training documents by spaced seeds, even if some words were replaced.
 
 A document overlaps a benchmark item if some ``window`` consecutive tokens of both agree in all but
-``substitutions`` places. Tokens are lower-cased runs of letters, marks and digits.
+``substitutions`` places, or if it quotes a shorter item whole. Tokens are lower-cased runs of letters, marks and
+digits.
 
 A mask such as ``##-#--##`` hashes the tokens under its ``#`` and ignores the others (Ma et al., "PatternHunter",
 2002). The masks are checked to be lossless: wherever the substitutions fall, one mask fits between them, so every
 overlap has a hit. Hashes of documents and items are joined, and the tokens around each hit are compared.
 
+The texts are read once and never shuffled. A Bloom filter of the benchmark's hashes, whose size is bounded, stops
+nearly all hashes in the task that made them; the rest take the few tokens around them into the join.
+
 Only built-in Spark functions are used. Documents meet items, never each other, so a passage that many documents
-quote costs one verification each.
+quote costs the same in each of them.
 """
 
 from __future__ import annotations
@@ -22,9 +26,13 @@ from pyspark.sql import functions as F
 from shelflens.functions.columns import named
 from shelflens.llm.corpus import read_corpus, texts_of, without
 
-MAX_BROADCAST_SEEDS = 1_000_000  # about 100 MB as a hash table
+MAX_BROADCAST_BYTES = 64 << 20
+FILTER_WORDS = 1 << 22  # of 64 bits; enough for the seeds of some ten million benchmark tokens
 
 _TOKENS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
+_SEED_BYTES = 64  # what a seed takes in a hash table
+_FILTER_WORD = f"seed & {FILTER_WORDS - 1}"
+_FILTER_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(seed, {shift}) & 63))" for shift in (46, 52, 58))
 
 
 @dataclass(frozen=True)
@@ -34,6 +42,7 @@ class SpacedSeeds:
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#-#####", "###---##-#")
+    shortest_item: int = 8  # fewer tokens than this also agree by chance
 
     def __post_init__(self) -> None:
         placements = [
@@ -44,32 +53,47 @@ class SpacedSeeds:
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"the masks miss a window with substitutions at {list(replaced)}")
+        if self.shortest_item < min(map(len, self.masks)):
+            raise ValueError(f"the masks miss an item of {self.shortest_item} tokens")
+
+    @property
+    def reach(self) -> int:
+        """How far before a hit a window can start that holds the hit's whole mask."""
+        return self.window - min(map(len, self.masks))
 
 
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     seeds: SpacedSeeds | None = None,
-    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document, benchmark item and alignment under which the two overlap.
 
     ``benchmark`` has ``item_id`` and ``text``. The overlap runs from the first to the last agreeing token of the
-    windows that qualify: ``length`` tokens from ``doc_start`` and ``item_start``, of which ``substituted`` differ.
-    A document or item shorter than the window overlaps nothing. Repeated rows on either side count once.
-    The benchmark's hashes are counted, and broadcast only if there are at most ``max_broadcast_seeds``.
+    windows that qualify: ``length`` tokens from ``doc_start`` and ``item_start``. Of these, ``substituted`` agree
+    in no such window. An item shorter than ``shortest_item`` overlaps nothing. Repeated rows on either side count
+    once, and rows that share a ``doc_id`` are one document. The benchmark is measured, and broadcast only if it
+    takes at most ``max_broadcast_bytes`` with its seeds.
     """
-    texts, seeds = texts_of(docs), seeds or SpacedSeeds()
-    items = benchmark.selectExpr("item_id", f"{_TOKENS} AS tokens").where(f"size(tokens) >= {seeds.window}").distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "tokens"))
-    item_seeds = _hash_seeds(items, "item", seeds).withColumnRenamed("place", "item_place")
-    if item_seeds.count() <= max_broadcast_seeds:
-        item_seeds = F.broadcast(item_seeds)
-    hits = _hash_seeds(texts.selectExpr("doc_id", f"{_TOKENS} AS tokens"), "doc_id", seeds).join(item_seeds, "seed")
-    alignments = hits.groupBy("doc_id", "item", *named(shift="place - item_place")).agg(
-        *named(first_hit="min(item_place)", last_hit="max(item_place)")
+    seeds = seeds or SpacedSeeds()
+    items = benchmark.selectExpr("item_id", f"{_TOKENS} AS tokens").where(f"size(tokens) >= {seeds.shortest_item}")
+    items = items.distinct().withColumn("item", F.xxhash64("item_id", "tokens"))
+    item_seeds = _hash_seeds(items, seeds).selectExpr("seed", "item", "place AS item_place")
+    size = f"octet_length(array_join(tokens, '')) + BIGINT(size(tokens)) * {len(seeds.masks) * _SEED_BYTES}"
+    if items.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= max_broadcast_bytes:
+        items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
+    hits = _likely_hits(texts_of(docs), item_seeds, seeds).join(item_seeds, "seed").join(items, "item")
+    extent = named(first="min(agreeing)", last="max(agreeing)", equal="count(DISTINCT agreeing)")
+    overlaps = _verify(hits, seeds).groupBy("doc_id", "item_id", "item", "shift").agg(*extent)
+    return overlaps.selectExpr(
+        "doc_id",
+        "item_id",
+        "first + shift AS doc_start",
+        "first AS item_start",
+        "last - first + 1 AS length",
+        "INT(last - first + 1 - equal) AS substituted",
     )
-    return _verify(texts, _regions(alignments, items, seeds.window), seeds).distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
@@ -95,45 +119,46 @@ def _hashed_places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
-def _hash_seeds(rows: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
-    """The ``seed`` of every mask at every ``place`` where it fits."""
+def _hash_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each row with the ``seed`` of every mask at every ``place`` of its ``tokens`` where it fits."""
     hashes = [
         f"IF(place + {len(mask)} <= size(tokens), "
         f"xxhash64({number}, {', '.join(f'tokens[place + {step}]' for step in _hashed_places(mask))}), NULL)"
         for number, mask in enumerate(seeds.masks)
     ]
     # An outer explode, because Spark would split the text a second time to see whether a plain one has rows.
-    places = rows.selectExpr(key, "tokens", "posexplode_outer(tokens) AS (place, token)")
-    return places.selectExpr(key, "place", f"stack({len(hashes)}, {', '.join(hashes)}) AS seed").dropna(subset="seed")
-
-
-def _regions(alignments: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For each document, the items' tokens within a window's reach of its hits."""
-    around = alignments.join(items, "item").withColumn("start", F.expr(f"greatest(first_hit - {window}, -shift, 0)"))
-    expected = f"slice(tokens, start + 1, last_hit + {window} - start)"
-    region = f"struct(item_id, start AS item_start, start + shift AS doc_start, {expected} AS expected)"
-    return around.groupBy("doc_id").agg(*named(regions=f"collect_list({region})"))
-
-
-def _verify(texts: DataFrame, regions: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    rows = texts.join(regions, "doc_id").selectExpr("doc_id", "regions", f"{_TOKENS} AS tokens")
-    rows = rows.selectExpr("doc_id", "tokens", "inline(regions)")
-    rows = rows.withColumn("found", F.expr("slice(tokens, doc_start + 1, size(expected))")).drop("tokens")
-    # One character per token: "=" where document and item agree, "x" where they differ.
-    marks = "array_join(transform(found, (token, n) -> IF(token = expected[n], '=', 'x')), '')"
-    window = f"substr(marks, n + 1, {seeds.window})"
-    fits = f"n + {seeds.window} <= length(marks) AND length(replace({window}, '=')) <= {seeds.substitutions}"
-    covered = f"substr(marks, windows[0] + 1, array_max(windows) + {seeds.window} - windows[0])"
-    overlap = f"array(struct(windows[0] + instr({covered}, '=') - 1 AS skipped, btrim({covered}, 'x') AS overlap))"
-    rows = rows.withColumn("marks", F.expr(marks))
-    rows = rows.withColumn("windows", F.expr(f"filter(sequence(0, length(marks)), n -> {fits})"))
-    return rows.selectExpr("*", f"inline(IF(size(windows) > 0, {overlap}, NULL))").selectExpr(
-        "doc_id",
-        "item_id",
-        "doc_start + skipped AS doc_start",
-        "item_start + skipped AS item_start",
-        "length(overlap) AS length",
-        "length(replace(overlap, '=')) AS substituted",
+    places = rows.selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
+    return places.selectExpr("*", f"stack({len(hashes)}, {', '.join(hashes)}) AS seed").where("seed IS NOT NULL")
+
+
+def _likely_hits(texts: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The documents' seeds that pass the Bloom filter, each with the tokens ``around`` it from ``start`` on."""
+    bloom = item_seeds.groupBy(*named(word=_FILTER_WORD)).agg(*named(bits=f"bit_or({_FILTER_BITS})"))
+    passes = F.expr(f"word = ({_FILTER_WORD}) AND (~bits & ({_FILTER_BITS})) = 0")
+    hashed = _hash_seeds(texts.selectExpr("doc_id", f"{_TOKENS} AS tokens"), seeds)
+    start = f"greatest(place - {seeds.reach}, 0)"
+    context = named(start=start, around=f"slice(tokens, {start} + 1, place - {start} + {seeds.window})")
+    return hashed.join(F.broadcast(bloom), passes, "left_semi").select("doc_id", "place", "seed", *context)
+
+
+def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A row for each ``agreeing`` token of the windows that qualify around a hit. Places count within the item."""
+    bounds = named(
+        shift="place - item_place",
+        low="greatest(item_place - place + start, 0)",
+        high="least(item_place - place + start + size(around), size(tokens))",
+        span=f"least(size(tokens), {seeds.window})",
+        tolerated=f"IF(size(tokens) < {seeds.window}, 0, {seeds.substitutions})",
+    )
+    differing = "filter(sequence(low, high - 1), n -> tokens[n] <> around[n + shift - start])"
+    qualifies = "size(filter(differing, n -> n >= first AND n < first + span)) <= tolerated"
+    covered = "sequence(array_min(windows), array_max(windows) + span - 1)"
+    return (
+        hits.select("*", *bounds)
+        .where("high - low >= span")
+        .withColumn("differing", F.expr(differing))
+        .withColumn("windows", F.expr(f"filter(sequence(low, high - span), first -> {qualifies})"))
+        .withColumn("agreeing", F.expr(f"explode(array_except({covered}, differing))"))
     )
 
 

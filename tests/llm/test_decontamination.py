@@ -17,25 +17,26 @@ def benchmark_of(spark, texts):
 
 
 def plain_overlaps(doc, item):
+    span, needed = (13, 11) if len(item) >= 13 else (len(item), max(len(item), 8))
     for shift in range(-len(item), len(doc)):
         first = max(0, -shift)
         equal = [a == b for a, b in zip(doc[first + shift :], item[first:])]
-        windows = [start for start in range(len(equal) - 12) if sum(equal[start : start + 13]) >= 11]
-        if agreeing := [n for start in windows for n in range(start, start + 13) if equal[n]]:
+        windows = [start for start in range(len(equal) - span + 1) if sum(equal[start : start + span]) >= needed]
+        if agreeing := {n for start in windows for n in range(start, start + span) if equal[n]}:
             start, stop = min(agreeing), max(agreeing) + 1
-            yield first + shift + start, first + start, stop - start, equal[start:stop].count(False)
+            yield first + shift + start, first + start, stop - start, stop - start - len(agreeing)
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [10**6, 0])
-def test_every_overlap_is_found_with_its_extent(spark, max_broadcast_seeds):
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
+def test_every_overlap_is_found_with_its_extent(spark, max_broadcast_bytes):
     rng = random.Random(18)
-    items, texts = [words(rng, length) for length in (5, 13, 20, 45)] + [["la", "di"] * 9], []
-    for _ in range(150):
+    items, texts = [words(rng, length) for length in (5, 8, 12, 13, 20, 45)] + [["la", "di"] * 9], []
+    for _ in range(300):
         quoted = [word if rng.random() > 0.12 else "other" for word in rng.choice(items)[rng.randrange(4) :]]
         texts.append(words(rng, rng.randrange(8)) + quoted[: rng.randint(10, 45)] + words(rng, rng.randrange(8)))
     docs, benchmark = documents(spark, list(map(" ".join, texts))), benchmark_of(spark, list(map(" ".join, items)))
 
-    found = benchmark_overlaps(docs.union(docs), benchmark.union(benchmark), None, max_broadcast_seeds)
+    found = benchmark_overlaps(docs.union(docs), benchmark.union(benchmark), None, max_broadcast_bytes)
 
     assert sorted(map(tuple, found.collect())) == sorted(
         (doc_id, item_id, *overlap)
@@ -53,6 +54,27 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert [flags[number].contaminated for number in range(len(texts))] == [len(chosen) == 2 for chosen in choices]
 
 
+def test_a_short_item_counts_only_if_it_is_quoted_whole(spark):
+    item = "a b c d e f g h i"
+    texts = [item, f"x {item} y", item[:-2], item.replace("e", "x"), "j k l m n o p"]
+    flags = by_id(flag_contaminated(documents(spark, texts), benchmark_of(spark, [item, texts[-1]])))
+    assert [flags[number].overlap_tokens for number in range(len(texts))] == [9, 9, 0, 0, 0]
+
+
+def test_the_texts_are_read_once_and_not_shuffled_even_for_a_large_benchmark(spark, tmp_path):
+    session, item = spark.newSession(), " ".join(words(random.Random(24), 30))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    documents(session, [f"{odd_texts()[-1]} {item}"]).write.parquet(str(tmp_path / "corpus"))
+
+    found = benchmark_overlaps(session.read.parquet(str(tmp_path / "corpus")), benchmark_of(session, [item]), None, 0)
+
+    plan = physical_plan(found)
+    assert plan.count("FileScan") == 1
+    assert "AS around" in plan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert [row.length for row in found.collect()] == [30]
+
+
 def test_case_and_punctuation_hide_nothing_and_no_python_runs(spark):
     item = [f"é{number}" for number in range(14)]
     docs = documents(spark, [*odd_texts(), f"{odd_texts()[-1]} {',  '.join(item).upper()}!"])
@@ -62,6 +84,7 @@ def test_case_and_punctuation_hide_nothing_and_no_python_runs(spark):
     assert not any(node in physical_plan(kept) for node in ("EvalPython", "InArrow", "InPandas", "NestedLoop"))
 
 
-def test_masks_that_could_miss_an_overlap_are_refused():
+@pytest.mark.parametrize("settings", [{"masks": ("######",)}, {"shortest_item": 6}])
+def test_masks_that_could_miss_an_overlap_are_refused(settings):
     with pytest.raises(ValueError, match="miss"):
-        SpacedSeeds(masks=("######",))
+        SpacedSeeds(**settings)
