@@ -5,6 +5,10 @@ model over its words and their stems, and the document gets their noisy-or, ``1
 document labels and maximises their likelihood through the noisy-or, which leaves the blame on the sentences that
 explain them. Weights are sparse and never negative, so harmless words cannot dilute an insult.
 
+Length alone must not make a document toxic. So in training the noisy-or has a leak, which takes the labels that no
+sentence explains; in scoring, sentences below ``NEGLIGIBLE`` count as harmless; and a sentence of more than
+``SENTENCE_WORDS`` words counts as several, so that faint evidence cannot pile up in one.
+
 The model is fitted on a bounded sample of the labelled documents; every document is scored, whole and without a
 shuffle. Only the text enters a score.
 """
@@ -19,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
-from shelflens.llm.arrays import bounds_of, find, nest, owners, run_bounds, sigmoid, tally
+from shelflens.llm.arrays import bounds_of, find, nest, owners, ranges, run_bounds, sigmoid, tally
 from shelflens.llm.corpus import bounded_sample, known_labels, read_corpus, texts_of
 from shelflens.llm.tasks import map_texts
 from shelflens.llm.words import Words, span_hashes, term_counts
 from shelflens.sources.workspace import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
+SENTENCE_WORDS = 40
+NEGLIGIBLE = 0.02
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
 _FEATURE_BITS = 39
@@ -51,13 +57,15 @@ def train_sentence_model(
     max_features: int = 2048,
     sparsity: float = 0.2,
     dropout: float = 0.7,
+    leak: float = 0.02,
 ) -> SentenceModel:
     """Fit the model on labelled documents: at most ``max_labelled``, with at most ``max_labelled_bytes`` of text.
 
     The sample is chosen by a hash of ``doc_id``. Copies of a text count once. Spark picks the ``max_features`` words
     and stems that lean most towards toxic documents; ``sparsity`` is the penalty on each unit of weight. Each step
     hides a share ``dropout`` of the toxic documents' sentences, or the first insult learned would explain a
-    document and the others in it would never be. Without toxic examples the model finds nothing toxic.
+    document and the others in it would never be. ``leak`` is the chance that a harmless document is labelled
+    toxic. Without toxic examples the model finds nothing toxic.
     """
     chosen = F.broadcast(bounded_sample(known_labels(labels, label_column), max_labelled))
     copies = texts_of(docs).join(chosen, "doc_id").where(f"octet_length(text) <= {max_labelled_bytes}")
@@ -74,7 +82,7 @@ def train_sentence_model(
         return {"doc_id": part["doc_id"], "label": part["label"], "sentences": np.diff(text_bounds), "uses": uses}
 
     schema = "doc_id bigint, label int, sentences bigint, uses array<struct<sentence: int, feature: int>>"
-    return _fit(map_texts(sample, bags, schema).toArrow().sort_by("doc_id"), features, sparsity, dropout)
+    return _fit(map_texts(sample, bags, schema).toArrow().sort_by("doc_id"), features, sparsity, dropout, leak)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:
@@ -87,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.5
     def score(part: pa.RecordBatch) -> dict:
         bounds, text_bounds, sentences, numbers = _instances(Words.terms(part["text"]), model.features)
         logits, rows = model.bias + np.bincount(sentences, model.weights[numbers], len(bounds) - 1), owners(text_bounds)
-        scores = 1 - np.exp(-np.bincount(rows, np.logaddexp(0, logits), len(part)))
+        scores = 1 - np.exp(-np.bincount(rows, np.logaddexp(0, logits) * (sigmoid(logits) >= NEGLIGIBLE), len(part)))
         blamed = sigmoid(logits) >= threshold
         for row in np.flatnonzero((scores >= threshold) & (scores > 0)):
             blamed[text_bounds[row] + logits[text_bounds[row] : text_bounds[row + 1]].argmax()] = True
@@ -110,9 +118,15 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes) & ((1 << _FEATURE_BITS) - 1), np.concatenate(word_of)
 
 
+def _sentence_bounds(words: Words) -> np.ndarray:
+    bounds = words.sentence_bounds()
+    pieces = -(-np.diff(bounds) // SENTENCE_WORDS)
+    return np.append(np.repeat(bounds[:-1], pieces) + SENTENCE_WORDS * ranges(0 * pieces, pieces), bounds[-1])
+
+
 def _instances(words: Words, features: np.ndarray) -> tuple[np.ndarray, ...]:
     """The bounds of sentences among words and of texts among sentences; each use's sentence and feature number."""
-    bounds, (hashes, word_of) = words.sentence_bounds(), _features(words)
+    bounds, (hashes, word_of) = _sentence_bounds(words), _features(words)
     places, numbers = find(hashes, features)
     sentences = np.searchsorted(bounds, word_of[places], "right") - 1
     order = np.argsort(sentences, kind="stable")
@@ -137,7 +151,7 @@ def _telling_features(sample: DataFrame, count: int) -> np.ndarray:
     return tally(best.toArrow()["feature"].to_numpy())[0]
 
 
-def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float) -> SentenceModel:
+def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float, leak: float) -> SentenceModel:
     """Maximise the noisy-or likelihood of the labels by projected Adam."""
     labels, sizes, uses = bags["label"].to_numpy(), bags["sentences"].to_numpy(), bags["uses"].combine_chunks()
     if not labels.any():
@@ -156,7 +170,7 @@ def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float)
         has_spare = labels * (np.bincount(bag, values[-1] + evidence > 0, len(labels)) > 1)
         shown = random.random(len(bag)) >= dropout * has_spare[bag]
         hazards = np.logaddexp(0, values[-1] + evidence * shown)
-        hazard = np.bincount(bag, hazards, len(labels)) + plain * np.logaddexp(0, values[-1])
+        hazard = np.bincount(bag, hazards, len(labels)) + plain * np.logaddexp(0, values[-1]) - np.log1p(-leak)
         by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(1e-12, 50)), 1)
         by_logit = by_hazard[bag] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(values[-1])

@@ -54,6 +54,17 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert scores[4].score == scores[5].score == 0
 
 
+def test_length_alone_makes_nothing_toxic_even_with_wrong_labels(spark, docs):
+    labels = spark.range(600).selectExpr("id AS doc_id", "INT(id % 4 = 0 OR id % 100 = 1) AS toxic")
+    harmless = ["plain old words here"] * 50_000
+    texts = [". ".join(harmless), " ".join(harmless), " ".join([*harmless, "grobnak", *harmless])]
+
+    scores = by_id(score_toxicity(documents(spark, texts), train_sentence_model(docs, labels)))
+
+    assert [scores[number].score >= 0.5 for number in range(3)] == [False, False, True]
+    assert [(one.number, len(one.sentence.split())) for one in scores[2].offending] == [(5000, 40)]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark, docs):
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, 0), (4, None), (8, 7), (None, 1)], "doc_id long, toxic int")
     assert {row.score for row in score_toxicity(docs, train_sentence_model(docs, labels)).collect()} == {0}
