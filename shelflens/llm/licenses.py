@@ -26,7 +26,9 @@ from shelflens.llm.words import Words, gram_hashes, term_counts
 from shelflens.operators.joins import splittable
 from shelflens.sources.workspace import materialize
 
-LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)(-[\w.-]*|\.(txt|md|rst|lesser))?$"
+# Names such as LICENSE, COPYING.LESSER, LICENSE-2.0.txt, LICENSE.APACHE and MIT-LICENSE.md.
+_FAMILY = r"(apache|bsd|mit|isc|mpl|[al]?gpl|lesser|lib)v?[\d.]*"
+LICENSE_FILE = rf"(?i)^({_FAMILY}[-_])?((un)?licen[sc]e|copying|copyright)(-[\w.-]*|[._]{_FAMILY})?(\.(txt|md|rst))?$"
 UNRECOGNISED = "NOASSERTION"
 
 Templates = Sequence[tuple[str, str]]

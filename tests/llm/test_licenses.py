@@ -73,6 +73,13 @@ def test_files_inherit_from_the_nearest_ancestor(spark):
     assert scan(spark, files)[: len(folders)] == list(map(walk_up, folders))
 
 
+def test_licence_files_are_told_from_code_by_their_names(spark):
+    licences = ["LICENCE", "COPYING.LESSER", "LICENSE.APACHE", "LICENSE_MIT.txt", "MIT-LICENSE.md", "COPYING.GPLv3"]
+    code = ["license.py", "license_check.txt", "submit-license.md", "copyright.c"]
+    origins = [origin for _, origin, _ in scan(spark, [(name, "") for name in licences + code])]
+    assert origins == ["license_file"] * len(licences) + ["inherited"] * len(code)
+
+
 def test_headers_ties_unknown_licences_and_odd_paths(spark):
     cases = [
         ("COPYING", TEXTS["MIT"], ("MIT", "license_file", "COPYING")),
