@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.llm.corpus import texts_of
-from shelflens.llm.hamming import BITS, ROWS_PER_TILE, facing_pairs, map_tiles, signed, table_keys
+from shelflens.llm.hamming import BITS, ROWS_PER_TILE, facing_pairs, facing_tiles, map_tiles, signed, table_keys
 from shelflens.llm.tasks import text_function
 from shelflens.llm.words import Words, gram_hashes, mix, term_counts
 from shelflens.operators.joins import splittable
@@ -132,4 +132,4 @@ def _search(
             if len(close := close[first_table == tables[left[close]]]):
                 yield left[close], right[close]
 
-    return map_tiles(entries, lambda batch: report(batch, matches(batch)), schema, rows_per_tile)
+    return map_tiles(facing_tiles(entries, rows_per_tile), lambda batch: report(batch, matches(batch)), schema)

@@ -51,25 +51,33 @@ def table_keys(places: int, entropy: float, radius: int, fingerprints: int) -> l
     return [np.concatenate(chosen).tolist() for chosen in combinations(blocks, kept)]
 
 
-def map_tiles(
-    entries: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str, rows_per_tile: int
-) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles. Any two entries of a ``cell`` face each other in exactly one tile.
-
-    Most cells are one tile. A cell of more than ``rows_per_tile`` entries is dealt into parts by ``fingerprint``,
-    and every part with itself and with each other part is a tile, on whichever executor. ``tile`` and ``side``
-    take the place of ``cell``; see ``facing_pairs``. ``entries`` is read twice.
+def crowded_cells(entries: DataFrame, rows_per_tile: int, settled: str = "false") -> DataFrame:
+    """Each ``cell`` that needs several ``parts`` of about ``rows_per_tile`` entries.
+
+    The first ``open_parts`` of them are for the entries of which the SQL condition ``settled`` is false.
+    """
+    open_parts, settled_parts = (f"ceil(count_if({some}) / {rows_per_tile})" for some in (f"NOT ({settled})", settled))
+    sizes = named(open_parts=open_parts, parts=f"{open_parts} + {settled_parts}")
+    return entries.groupBy("cell").agg(*sizes).where("parts > 1")
+
+
+def single_tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Put each entry into one tile: its cell, or its part of a ``crowded`` one. Different parts do not meet."""
+    return _as_tiles(_dealt(entries, crowded, "false").withColumn("facing", F.col("part")))
+
+
+def facing_tiles(entries: DataFrame, rows_per_tile: int, settled: str = "false") -> DataFrame:
+    """Put any two entries of a ``cell`` into exactly one tile, unless both are ``settled``.
+
+    Most cells are one tile. In a crowded cell, every open part with itself and with each other part is a tile,
+    on whichever executor. ``entries`` is read twice.
     """
-    crowded = entries.groupBy("cell").agg(*named(parts=f"ceil(count(*) / {rows_per_tile})")).where("parts > 1")
-    dealt = entries.join(splittable(crowded), "cell", "left").fillna({"parts": 1})
-    dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
-    tiles = dealt.withColumn("facing", F.expr("explode(sequence(0, parts - 1))")).select(
-        *entries.drop("cell").columns,
-        *named(
-            tile="xxhash64(cell, least(part, facing), greatest(part, facing))",
-            side="CAST(sign(part - facing) AS TINYINT)",
-        ),
-    )
+    dealt = _dealt(entries, crowded_cells(entries, rows_per_tile, settled), settled).where("open_parts > 0")
+    return _as_tiles(dealt.withColumn("facing", F.expr(f"explode(sequence(0, IF({settled}, open_parts, parts) - 1))")))
+
+
+def map_tiles(tiles: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work`` to batches of whole tiles; see ``facing_pairs``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(columns) for batch in _whole_tiles(batches) for columns in work(batch))
@@ -89,6 +97,19 @@ def facing_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
         yield left, left + gap
 
 
+def _dealt(entries: DataFrame, crowded: DataFrame, settled: str) -> DataFrame:
+    draw = "xxhash64(fingerprint, cell)"
+    part = f"IF({settled}, open_parts + pmod({draw}, parts - open_parts), pmod({draw}, open_parts))"
+    dealt = entries.join(splittable(crowded), "cell", "left").withColumn("part", F.expr(part))
+    return dealt.fillna({"part": 0, "open_parts": 1, "parts": 1})
+
+
+def _as_tiles(dealt: DataFrame) -> DataFrame:
+    """Name the ``tile`` of each ``part`` and the one that it is ``facing``, and its ``side`` there."""
+    tile, side = "xxhash64(cell, least(part, facing), greatest(part, facing))", "TINYINT(sign(part - facing))"
+    return dealt.select("*", *named(tile=tile, side=side)).drop("cell", "open_parts", "parts", "part", "facing")
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:

@@ -10,7 +10,9 @@ alone, so a close pair disagrees in at most ``radius`` of these 32 offsets. Tabl
 therefore lose no pair; see ``hamming``.
 
 Copies collapse to one fingerprint before the search, and a task returns only a forest that connects what it
-found, never the pairs of a group.
+found, never the pairs of a group. A huge group of near copies crowds its cells with different fingerprints. Such
+cells are first searched part by part, at linear cost, which already connects most of the group. Only fingerprints
+left outside a cell's largest component then face the whole cell, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +28,18 @@ from xxhash import xxh64_intdigest
 
 from shelflens.functions.columns import named
 from shelflens.llm.corpus import read_corpus, texts_of
-from shelflens.llm.hamming import BITS, ROWS_PER_TILE, as_hex, facing_pairs, map_tiles, signed, table_keys
+from shelflens.llm.hamming import (
+    BITS,
+    ROWS_PER_TILE,
+    as_hex,
+    crowded_cells,
+    facing_pairs,
+    facing_tiles,
+    map_tiles,
+    signed,
+    single_tiles,
+    table_keys,
+)
 from shelflens.llm.tasks import map_texts
 from shelflens.llm.words import mix
 from shelflens.operators.graphs import component_roots
@@ -69,7 +82,7 @@ def fingerprint_components(fingerprints: DataFrame, radius: int = 4, rows_per_ti
     """
     docs = materialize(fingerprints.groupBy("doc_id").agg(*named(fingerprint="min(fingerprint)")))
     nodes = materialize(docs.groupBy("fingerprint").agg(*named(node="min(doc_id)")))
-    roots = component_roots(materialize(_forest_links(nodes, radius, rows_per_tile).distinct()))
+    roots = _roots(_table_entries(nodes, radius), radius, rows_per_tile)
     labels = nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
     return docs.join(splittable(labels), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -86,15 +99,34 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     return top_rows(rows, ["doc_id"], "row.text", 1).select("row.*")
 
 
-def _forest_links(nodes: DataFrame, radius: int, rows_per_tile: int) -> DataFrame:
-    """Links ``source`` to ``target`` that connect exactly the nodes that close pairs connect."""
+def _table_entries(nodes: DataFrame, radius: int) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` with its ``cell`` in every table."""
     offsets = {
         f"offset_{number}": f"bit_count(fingerprint ^ {signed(pivot)}L) - bit_count(fingerprint)"
         for number, pivot in enumerate(PAIR_PIVOTS)
     }
     keys = table_keys(len(offsets), len(offsets) * _OFFSET_ENTROPY, radius, nodes.count())
     cells = F.array([F.xxhash64(F.lit(table), *(f"offset_{n}" for n in key)) for table, key in enumerate(keys)])
-    entries = nodes.select("*", *named(**offsets)).select("node", "fingerprint", F.explode(cells).alias("cell"))
+    return nodes.select("*", *named(**offsets)).select("node", "fingerprint", F.explode(cells).alias("cell"))
+
+
+def _roots(entries: DataFrame, radius: int, rows_per_tile: int) -> DataFrame:
+    """Each ``node`` that can reach a smaller one, with the smallest as ``component``."""
+    crowded = materialize(crowded_cells(entries, rows_per_tile))
+    roots = component_roots(_forest_links(single_tiles(entries, crowded), radius))
+    if crowded.isEmpty():
+        return roots
+    members = entries.join(splittable(crowded), "cell", "left_semi").join(roots, "node", "left")
+    members = materialize(members.selectExpr("coalesce(component, node) AS node", "fingerprint", "cell"))
+    sizes = members.groupBy("cell", "node").agg(*named(members="count(*)"))
+    largest = sizes.groupBy("cell").agg(*named(largest="max(struct(members, node)).node"))
+    tiles = facing_tiles(materialize(members.join(splittable(largest), "cell")), rows_per_tile, "node = largest")
+    known = roots.selectExpr("node AS source", "component AS target")
+    return component_roots(known.unionByName(_forest_links(tiles.drop("largest"), radius)))
+
+
+def _forest_links(tiles: DataFrame, radius: int) -> DataFrame:
+    """Links ``source`` to ``target`` that connect exactly the nodes that the tiles' close pairs connect."""
 
     def link(batch: pa.RecordBatch) -> Iterator[dict]:
         names, member = np.unique(batch["node"].to_numpy(), return_inverse=True)
@@ -108,7 +140,7 @@ def _forest_links(nodes: DataFrame, radius: int, rows_per_tile: int) -> DataFram
         linked = np.flatnonzero(roots != np.arange(len(names)))
         yield {"source": names[linked], "target": names[roots[linked]]}
 
-    return map_tiles(entries, link, "source bigint, target bigint", rows_per_tile)
+    return materialize(map_tiles(tiles, link, "source bigint, target bigint").distinct())
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

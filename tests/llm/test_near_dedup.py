@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from shelflens.llm.hamming import signed, table_keys
+from shelflens.llm.hamming import facing_tiles, signed, table_keys
 from shelflens.llm.near_dedup import drop_near_duplicates, fingerprint_components, run_near_dedup
 from tests.llm.corpora import by_id, documents, odd_texts, prose
 
@@ -60,6 +60,21 @@ def test_no_link_is_lost_to_pivots_or_tiles(spark, radius, rows_per_tile):
     assert [found[n].component_id for n in range(700)] == plain_components(values, radius)
 
 
+def test_a_cloud_of_near_copies_keeps_the_links_of_its_fringe(spark):
+    rng, flips = random.Random(25), [0.5] * 6 + [0.15] * 12 + [0.02] * 46
+    values = [sum(1 << bit for bit, chance in enumerate(flips) if rng.random() < chance) for _ in range(2500)]
+    rows = spark.createDataFrame(list(enumerate(map(signed, values))), "doc_id bigint, fingerprint bigint")
+    found, expected = by_id(fingerprint_components(rows, 4, rows_per_tile=16)), plain_components(values, 4)
+    assert [found[n].component_id for n in range(len(values))] == expected
+    assert 1 < len(set(expected)) < 250
+
+
+@pytest.mark.parametrize(("unsettled", "tiled"), [(0, 0), (3, 997 + 3 * 101), (1000, 100 * 1000)])
+def test_settled_entries_of_a_crowded_cell_do_not_face_each_other(spark, unsettled, tiled):
+    entries = spark.range(1000).selectExpr("id AS fingerprint", "0L AS cell")
+    assert facing_tiles(entries, 10, f"fingerprint >= {unsettled}").count() == tiled
+
+
 @pytest.mark.parametrize("fingerprints", [10, 10**5, 10**7, 10**11])
 def test_the_tables_for_any_corpus_size_have_a_key_that_avoids_any_four_places(fingerprints):
     rng, keys = random.Random(11), table_keys(32, 45, 4, fingerprints)
