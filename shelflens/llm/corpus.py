@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
+from shelflens.sources.workspace import materialize
+
+MAX_BROADCAST_IDS = 4_000_000  # about 130 MB as a hash table
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -13,6 +16,12 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def files_digest(table: DataFrame) -> int:
+    """A hash of the names, sizes and times of the files that hold a table's rows. No column is read."""
+    files = table.selectExpr("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return files.distinct().selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id bigint`` and ``text``, neither of them null, followed by ``more``."""
     columns = named(doc_id="CAST(doc_id AS BIGINT)", text="coalesce(text, '')")
@@ -31,9 +40,13 @@ def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
-    ids = unwanted.select("doc_id").alias("unwanted")
+def without(docs: DataFrame, unwanted: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were.
+
+    The ids are counted first: adaptive execution would learn that they are few only after shuffling the texts.
+    """
+    ids = materialize(unwanted.select("doc_id").distinct()).alias("unwanted")
+    ids = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids.hint("merge")
     identified = docs.where("doc_id IS NOT NULL").alias("docs")
     return identified.join(ids, F.expr("docs.doc_id = unwanted.doc_id"), "left_anti")
 
