@@ -3,20 +3,30 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. Rows without ``doc_id`` are left out, a
 null text counts as empty, and no documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA FOLDER``, and again with the same arguments to resume after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelflens.llm.corpus import read_corpus
+from shelflens.llm.corpus import files_digest, read_corpus
 from shelflens.llm.decontamination import drop_contaminated
 from shelflens.llm.near_dedup import drop_near_duplicates
 from shelflens.llm.quality import drop_low_quality
 from shelflens.llm.retrieval_packing import pack_documents, with_checksums
 from shelflens.llm.substring_dedup import strip_repeats
+from shelflens.session import build_session
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.workspace import new_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects. Without labels for any, all stay."""
@@ -52,14 +62,44 @@ STAGES = [
 ]
 
 
+def progress(spark: SparkSession, folder: str) -> StoredTable:
+    """The finished stages of a run: the ``path`` and ``rows`` of each, and digests of the run's ``inputs``."""
+    schema = "step int, stage string, path string, rows bigint, inputs array<bigint>"
+    return StoredTable(spark, f"{folder}/progress", schema)
+
+
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to ``<folder>/<stage>`` as Parquet and read by the next.
+    """Apply all stages to ``documents``. Each is written below ``folder`` as Parquet and read by the next.
 
-    Without ``folder``, a new one below ``spark.checkpoint.dir`` is used.
+    A stage counts once ``progress`` names it, so a second run skips the finished stages and never reads a
+    half-written one. A folder that was begun with other input files is refused. Without ``folder``, a new one
+    below ``spark.checkpoint.dir`` is used.
     """
     folder = folder or new_folder(spark, "corpus")
-    docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    inputs, log = [files_digest(read_corpus(spark, sf_dir, table)) for table in INPUT_TABLES], progress(spark, folder)
+    finished = log.read().collect()
+    if any(entry.inputs != inputs for entry in finished):
+        raise ValueError(f"{folder} holds a run over other input files; use a new folder")
+    docs, paths = read_corpus(spark, sf_dir), {entry.stage: entry.path for entry in finished}
+    for step, (name, stage) in enumerate(STAGES, 1):
+        if name not in paths:
+            path = paths[name] = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            facts = {"step": F.lit(step), "stage": F.lit(name), "path": F.lit(path), "inputs": F.lit(inputs)}
+            log.commit(spark.read.parquet(path).selectExpr("count(*) AS rows").withColumns(facts), name)
+        docs = spark.read.parquet(paths[name])
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where the stages are written")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.data, arguments.folder)
+    progress(spark, arguments.folder).read().orderBy("step").select("stage", "rows", "path").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
