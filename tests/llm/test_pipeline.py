@@ -33,12 +33,32 @@ def planted(spark, tmp_path_factory):
     return str(folder), {**dict(zip(CLEAN, texts)), QUOTING: own}
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, planted, tmp_path):
-    data_dir, survivors = planted
+@pytest.fixture(scope="module")
+def stopped_folder(spark, planted, tmp_path_factory):
+    """The folder of a run that failed while writing its third stage."""
+    folder, stages = str(tmp_path_factory.mktemp("run")), corpus_pipeline.STAGES
+    failing = stages[2][0], lambda spark, docs, data_dir: docs.where("assert_true(doc_id <> 7, 'stopped') IS NULL")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [*stages[:2], failing])
+        corpus_pipeline.run(spark, planted[0], folder)
+    return folder
+
+
+def test_a_folder_begun_with_other_input_is_refused(spark, stopped_folder, sample_dir):
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, sample_dir, stopped_folder)
+
+
+def test_each_stage_removes_its_own_cases_once_and_the_rest_is_packed(spark, planted, stopped_folder):
+    (data_dir, survivors), progress = planted, corpus_pipeline.progress(spark, stopped_folder)
+    before_the_stop = sorted(progress.read().collect())
 
-    pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
+    pieces = corpus_pipeline.run(spark, data_dir, stopped_folder).collect()
 
-    kept = [set(by_id(spark.read.parquet(str(tmp_path / name)))) for name, _ in corpus_pipeline.STAGES[:-1]]
+    finished = sorted(progress.read().collect())
+    kept = [set(by_id(spark.read.parquet(entry.path))) for entry in finished[:-1]]
+    assert finished[:2] == before_the_stop
+    assert [entry.rows for entry in finished] == [*map(len, kept), len(pieces)]
     removed = [before - after for before, after in zip([set(range(134)), *kept], kept)]
     assert removed == [set(JUNK), {COPY, NEAR_COPY}, set(), {LEAKING}]
     expected = {doc_id: [*ids, 1] for doc_id, ids in zip(survivors, token_ids(list(survivors.values())))}
