@@ -1,6 +1,6 @@
 """Score documents by masked pseudo-likelihood, with a window network trained on the corpus itself.
 
-A token is a lower-cased run of characters between white space, hashed into ``VOCABULARY`` slots. The network
+A token is a lower-cased run of characters between white space, known by a 64-bit hash. The network
 hides one token and predicts it from the tokens on both sides. The sum of these conditional log-probabilities
 over a document is its pseudo-log-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
@@ -9,7 +9,8 @@ binned by frequency, the network gives the probability of the class, and the cor
 within it. The probabilities of all tokens add up to 1 in every context.
 
 Training covers every token of the corpus. It runs in steps: each task improves a copy of the weights on its own
-documents, and Spark averages the copies. Only the model, whose size is fixed, ever leaves the executors.
+documents, and Spark averages the copies. Only the model ever leaves the executors. It counts every distinct token
+apart, and its embeddings and classes grow with their number.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.columns import named
-from shelflens.llm.arrays import bounds_of
+from shelflens.llm.arrays import bounds_of, tally
 from shelflens.llm.corpus import read_corpus, texts_of
-from shelflens.llm.tasks import map_texts, sum_vectors
+from shelflens.llm.tasks import map_texts, slices
 from shelflens.llm.words import Words
 
-VOCABULARY = 1 << 20
 UNSEEN_COUNT = 0.01  # added to every token's count, so that none is impossible
 
+_TOKENS_PER_TALLY = 1 << 21
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -42,6 +44,15 @@ class Architecture:
     hidden_size: int = 32
     classes: int = 48
 
+    @classmethod
+    def for_vocabulary(cls, size: int) -> Architecture:
+        """Sizes for this many distinct tokens, the defaults at least.
+
+        By Zipf's law every doubling of the rank holds the same mass, so each gets the same number of classes.
+        """
+        embedded_tokens, classes = round(size**0.75), 4 * size.bit_length()
+        return cls(embedded_tokens=max(embedded_tokens, cls.embedded_tokens), classes=max(classes, cls.classes))
+
     @property
     def edge(self) -> int:
         """The embedding that stands before and after a text."""
@@ -61,24 +72,29 @@ class Architecture:
 
 @dataclass(frozen=True)
 class WindowModel:
-    """The network's ``weights``, and for each token its embedding, its class and its log-share of the class."""
+    """The network's ``weights``, and for each token its embedding, its class and its log-share of the class.
+
+    Tokens are numbered by the ascending hashes in ``vocabulary``. One more, the last, stands for any unseen word.
+    """
 
     architecture: Architecture
+    vocabulary: np.ndarray
     embedding_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, architecture: Architecture) -> WindowModel:
+    def from_counts(cls, vocabulary: np.ndarray, counts: np.ndarray, architecture: Architecture) -> WindowModel:
         """An untrained model, which predicts each token by its frequency alone."""
-        counts = counts + UNSEEN_COUNT
+        counts = np.append(counts, 0) + UNSEEN_COUNT
         by_frequency = np.argsort(-counts, kind="stable")
         mass_before = np.cumsum(counts[by_frequency]) - counts[by_frequency]
-        class_of = np.empty(VOCABULARY, np.int16)
+        class_of = np.empty(len(counts), np.int16)
         class_of[by_frequency] = mass_before / counts.sum() * architecture.classes
         embedding_of = architecture.embedded_tokens + class_of.astype(np.int32)
-        embedding_of[by_frequency[: architecture.embedded_tokens]] = np.arange(architecture.embedded_tokens)
+        embedded = by_frequency[: min(architecture.embedded_tokens, len(vocabulary))]
+        embedding_of[embedded] = np.arange(len(embedded))
         class_counts = np.bincount(class_of, counts, architecture.classes)
         random, shapes = np.random.default_rng(0), architecture.shapes
         layers = [
@@ -89,11 +105,20 @@ class WindowModel:
             np.log(np.maximum(class_counts / counts.sum(), 1e-12)),
         ]
         weights = np.concatenate([layer.ravel() for layer in layers], dtype=np.float32)
-        return cls(architecture, embedding_of, class_of, np.float32(np.log(counts / class_counts[class_of])), weights)
+        log_share = np.log(counts / class_counts[class_of]).astype(np.float32)
+        return cls(architecture, vocabulary, embedding_of, class_of, log_share, weights)
+
+    def tokens(self, words: Words) -> np.ndarray:
+        """The number of each word's token."""
+        hashes, spread = np.unique(words.hashes(), return_inverse=True)
+        numbers = np.searchsorted(self.vocabulary, hashes)
+        if len(self.vocabulary):
+            numbers[self.vocabulary.take(numbers, mode="clip") != hashes] = len(self.vocabulary)
+        return numbers.take(spread)
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the embeddings around it and its own token. No window reaches into another text."""
-        reach, tokens = self.architecture.reach, _tokens(words)
+        reach, tokens = self.architecture.reach, self.tokens(words)
         places = np.arange(len(tokens)) + reach * (words.rows + 1)
         padded = np.full(len(tokens) + reach * len(words.bounds), self.architecture.edge)
         padded[places] = self.embedding_of.take(tokens)
@@ -110,17 +135,24 @@ class WindowModel:
 
     def gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities by ``weights``."""
+        places, values = self.sparse_gradient(contexts, tokens)
+        return np.bincount(places, values, len(self.weights))
+
+    def sparse_gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``weights`` that these examples bear on, and the gradient there."""
         layers = embeddings, to_hidden, _, to_classes, _ = self._layers()
         inputs, hidden, errors, total = _forward(layers, contexts)
         errors /= total[:, None]
         errors[np.arange(len(tokens)), self.class_of.take(tokens)] -= 1
         hidden_errors = errors @ to_classes.T
         hidden_errors *= hidden > 0
-        cells = contexts.reshape(-1, 1) * embeddings.shape[1] + np.arange(embeddings.shape[1])
-        by_embedding = np.bincount(cells.ravel(), (hidden_errors @ to_hidden.T).ravel(), embeddings.size)
+        (used, spread), columns = np.unique(contexts, return_inverse=True), np.arange(embeddings.shape[1])
+        cells = spread.reshape(-1, 1) * len(columns) + columns
+        by_embedding = np.bincount(cells.ravel(), (hidden_errors @ to_hidden.T).ravel())
+        places = np.append(used[:, None] * len(columns) + columns, np.arange(embeddings.size, len(self.weights)))
         ones = np.ones(len(tokens), np.float32)
         parts = by_embedding, inputs.T @ hidden_errors, ones @ hidden_errors, hidden.T @ errors, ones @ errors
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        return places, np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
     def _layers(self) -> list[np.ndarray]:
         shapes = self.architecture.shapes
@@ -130,7 +162,7 @@ class WindowModel:
 
 def train_window_model(
     docs: DataFrame,
-    architecture: Architecture = Architecture(),
+    architecture: Architecture | None = None,
     epochs: int = 1,
     averagings: int = 2,
     batch_size: int = 2048,
@@ -140,9 +172,11 @@ def train_window_model(
 
     An epoch deals the documents into ``averagings`` shares by a hash of ``doc_id``, and works through one share
     after the other; the tasks' weights are averaged after each. Repeated rows count each time.
+    Without ``architecture``, the network is sized for the vocabulary.
     """
     texts = texts_of(docs)
-    model = WindowModel.from_counts(sum_vectors(texts.select("text"), _count_tokens, VOCABULARY), architecture)
+    vocabulary, counts = _count_tokens(texts.select("text"))
+    model = WindowModel.from_counts(vocabulary, counts, architecture or Architecture.for_vocabulary(len(vocabulary)))
     for step in range(epochs * averagings):
         share = texts.where(f"pmod(xxhash64(doc_id), {averagings}) = {step % averagings}").select("text")
         model = _train_and_average(share, model, batch_size, rate / (1 + step) ** 0.5)
@@ -154,9 +188,10 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
 
     A text without tokens has the likelihood of an empty sum, 0, and a null perplexity.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> dict:
-        words = _words(part)
+        model, words = shared.value, _words(part)
         sums = np.bincount(words.rows, model.log_probabilities(*model.examples(words)), len(part)).astype(float)
         return {"doc_id": part["doc_id"], "n_tokens": np.diff(words.bounds), "pseudo_log_likelihood": sums}
 
@@ -168,15 +203,23 @@ def _words(part: pa.RecordBatch) -> Words:
     return Words(pc.utf8_lower(part["text"]))
 
 
-def _tokens(words: Words) -> np.ndarray:
-    return words.hashes() & (VOCABULARY - 1)
+def _count_tokens(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of all distinct tokens, and how often each occurs."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = []
+        for part in slices(batches):
+            hashes.append(_words(part).hashes())
+            if sum(map(len, hashes)) >= _TOKENS_PER_TALLY:
+                yield pa.record_batch(list(tally(np.concatenate(hashes))), ["token", "count"])
+                hashes = []
+        if hashes:
+            yield pa.record_batch(list(tally(np.concatenate(hashes))), ["token", "count"])
 
-def _count_tokens(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(VOCABULARY, np.int64)
-    for part in parts:
-        np.add.at(counts, _tokens(_words(part)), 1)
-    return counts
+    totals = texts.mapInArrow(count, "token bigint, count bigint").groupBy("token").sum("count").toArrow()
+    tokens, counts = (column.to_numpy() for column in totals.columns)
+    order = np.argsort(tokens)
+    return tokens[order], counts[order]
 
 
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -194,20 +237,25 @@ def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray
 
 def _train_and_average(texts: DataFrame, model: WindowModel, batch_size: int, rate: float) -> WindowModel:
     """Run AdaGrad in every task, and average the changes, each weighted by its task's tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def train(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def train(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         copy, squares, seen = replace(model, weights=model.weights.copy()), np.ones_like(model.weights), 0
-        for part in parts:
+        for part in slices(rows):
             contexts, tokens = model.examples(_words(part))
             batches = -(-len(tokens) // batch_size)
             for first in range(batches):  # striding mixes all documents of the slice in each batch
-                gradient = copy.gradient(contexts[first::batches].copy(), tokens[first::batches])
-                squares += gradient * gradient
-                copy.weights[:] -= rate * gradient / np.sqrt(squares)
+                places, gradient = copy.sparse_gradient(contexts[first::batches].copy(), tokens[first::batches])
+                squares[places] = summed = squares.take(places) + gradient * gradient
+                copy.weights[places] -= rate * gradient / np.sqrt(summed)
             seen += len(tokens)
-        return np.append((copy.weights - model.weights) * seen, seen)
+        if seen:
+            yield pa.record_batch({"change": [(np.append(copy.weights - model.weights, 1.0) * seen).tobytes()]})
 
-    sums = sum_vectors(texts, train, len(model.weights) + 1)
+    changes = texts.mapInArrow(train, "change binary").rdd.map(lambda row: np.frombuffer(row.change))
+    sums = np.zeros(len(model.weights) + 1) + changes.treeAggregate(0.0, np.add, np.add)
+    shared.destroy()
     return replace(model, weights=model.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelflens.llm.pseudo_likelihood import VOCABULARY, score_documents, train_window_model
+from shelflens.llm.pseudo_likelihood import Architecture, score_documents, train_window_model
 from shelflens.llm.words import Words
 from tests.llm.corpora import by_id, documents
 
@@ -50,8 +50,18 @@ def test_both_sides_inform_a_prediction_and_the_token_itself_does_not(model):
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one(model):
-    contexts = np.tile(examples(model, "w1 w2 w3 unseen")[0][2], (VOCABULARY, 1))
-    assert np.exp(model.log_probabilities(contexts, np.arange(VOCABULARY))).sum() == pytest.approx(1, abs=1e-4)
+    tokens = np.arange(len(model.class_of))
+    contexts = np.tile(examples(model, "w1 w2 w3 unseen")[0][2], (len(tokens), 1))
+    assert np.exp(model.log_probabilities(contexts, tokens)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_a_large_vocabulary_is_counted_word_by_word_and_widens_the_network(spark):
+    texts = [" ".join(f"once{text}x{word}" for word in range(1000)) for text in range(100)]
+    wide = train_window_model(documents(spark, texts))
+    seen, unseen = (set(examples(wide, text)[1]) for text in (" ".join(texts), texts[0].replace("once", "never")))
+    assert len(seen) == 100_000 and not seen & unseen
+    assert wide.architecture.embedded_tokens > Architecture().embedded_tokens
+    assert wide.architecture.classes > Architecture().classes
 
 
 def test_the_gradient_matches_finite_differences(model):
