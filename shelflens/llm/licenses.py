@@ -1,8 +1,9 @@
 """Find the licence of every file: in its own text, or in the licence file of its nearest ancestor directory.
 
-A notice may stand anywhere in a text. Every sentence that draws mostly on the templates' words is a candidate, and
-so is every run of such sentences, which is what a header or a licence text is. Candidates and templates are sparse
-TF-IDF vectors of words and pairs of words, compared by cosine through the templates' posting lists.
+A notice may stand anywhere in a text. Candidates and templates are sparse TF-IDF vectors of words and pairs of
+words, compared by cosine through the templates' posting lists. A cosine cannot exceed the share of a vector's norm
+that the templates' terms carry, so every sentence in which that share reaches the threshold is a candidate. So is
+every run of such sentences, or of sentences made mostly of the templates' words: a header or a licence text.
 
 The texts are read once and never shuffled. Inheritance is worked out once per directory, by joining each
 directory's ancestors with the directories that have a licence file.
@@ -35,6 +36,7 @@ Templates = Sequence[tuple[str, str]]
 
 _NOTICE = "struct<license: string, similarity: double>"
 _LEAST_WORDS = 3
+_DIGITS = 9
 _CANDIDATES_AT_ONCE = 4096
 
 
@@ -57,7 +59,7 @@ class TemplateIndex:
         """Each text's best notice: of the candidates that reach ``threshold``, the one that matches most wording."""
         words = Words.terms(texts)
         hashes = words.hashes()
-        first, counts = self._candidates(words, hashes)
+        first, counts = self._candidates(words, hashes, threshold)
         template, cosine = np.zeros(len(first), np.int64), np.zeros(len(first))
         for start in range(0, len(first), _CANDIDATES_AT_ONCE):
             some = slice(start, start + _CANDIDATES_AT_ONCE)
@@ -71,26 +73,38 @@ class TemplateIndex:
         places[words.rows[first[best]]] = np.arange(len(best))
         return found.to_struct_array().take(pa.array(places, mask=places < 0))
 
-    def _candidates(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(self, words: Words, hashes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the number of words of each candidate."""
         bounds = words.sentence_bounds()
+        sentence, weights, known, _ = self._unit_vectors(hashes, np.diff(bounds))
+        ceiling = np.sqrt(np.bincount(sentence[known], weights[known] ** 2, len(bounds) - 1))
+        promising = ceiling + 10.0**-_DIGITS >= threshold
         familiar = np.diff(np.searchsorted(find(hashes, self._vocabulary)[0], bounds)) * 2 >= np.diff(bounds)
-        runs = run_bounds(2 * words.rows[bounds[:-1]] + familiar)
-        long_runs = np.flatnonzero(familiar[runs[:-1]] & (np.diff(runs) > 1))
-        first = bounds[np.append(np.flatnonzero(familiar), runs[long_runs])]
-        counts = bounds[np.append(np.flatnonzero(familiar) + 1, runs[long_runs + 1])] - first
+        starts, stops = [np.flatnonzero(promising)], [np.flatnonzero(promising) + 1]
+        for member in (promising, familiar):
+            runs = run_bounds(2 * words.rows[bounds[:-1]] + member)
+            long_runs = np.flatnonzero(member[runs[:-1]] & (np.diff(runs) > 1))
+            starts.append(runs[long_runs])
+            stops.append(runs[long_runs + 1])
+        first = bounds[np.concatenate(starts)]
+        counts = bounds[np.concatenate(stops)] - first
         return first[counts >= _LEAST_WORDS], counts[counts >= _LEAST_WORDS]
 
-    def _cosines(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        terms, candidate, weights = _term_frequencies(hashes, owners(bounds_of(counts)))
+    def _unit_vectors(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each entry's passage and weight; then the entries whose term a template has, and those terms' numbers."""
+        terms, passage, weights = _term_frequencies(hashes, owners(bounds_of(counts)))
         known, numbers = find(terms, self._terms)
         weights[known] *= self._idf[numbers]
-        weights /= np.sqrt(np.bincount(candidate, weights**2))[candidate]
+        weights /= np.sqrt(np.bincount(passage, weights**2))[passage]
+        return passage, weights, known, numbers
+
+    def _cosines(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        candidate, weights, known, numbers = self._unit_vectors(hashes, counts)
         sizes = np.diff(self._lists)[numbers]
         postings, entries = ranges(self._lists[numbers], sizes), np.repeat(known, sizes)
         cells = candidate[entries] * len(self._norms) + self._template[postings]
         products = np.bincount(cells, weights[entries] * self._weight[postings], len(counts) * len(self._norms))
-        return products.reshape(len(counts), -1).round(9)
+        return products.reshape(len(counts), -1).round(_DIGITS)
 
 
 def license_notice(text: Column | str, templates: Templates = TEMPLATES, threshold: float = 0.7) -> Column:

@@ -58,6 +58,13 @@ def test_a_licence_outweighs_a_reservation_and_mere_mentions_are_no_notice(spark
     assert [notice and notice.license for notice in found] == ["BSD-3-Clause", None, None, None, None]
 
 
+def test_a_banner_is_recognised_though_most_of_its_words_are_in_no_template(spark):
+    # The product and its author are made up for the test.
+    banner = "/*! Foo Slider v1.4 | (c) 2021 Jane Doe | Released under the MIT License */"
+    found = notices(spark, [banner, f"{banner}\n{prose(random.Random(23), 30)}"])
+    assert found == [("MIT", pytest.approx(0.89, abs=0.01))] * 2
+
+
 def test_files_inherit_from_the_nearest_ancestor(spark):
     rng = random.Random(22)
     folders = sorted({tuple(rng.choices(["a", "ab", "b"], k=rng.randint(1, 4))) for _ in range(150)})
