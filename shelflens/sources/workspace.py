@@ -38,3 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them, for a result with several readers or a long lineage."""
     workspace(rows.sparkSession)
     return rows.checkpoint()
+
+
+def keep_only_result(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and let Spark free the shuffles behind them now, not at its next garbage collection."""
+    kept = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
+def write_aside(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and each reader gets only the columns that it asks for."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
