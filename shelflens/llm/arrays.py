@@ -66,6 +66,16 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def cut_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values as lists with these bounds."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Concatenate the lists between each two ``bounds``."""
+    return cut_lists(lists.flatten(), bounds_of(lists.value_lengths().to_numpy())[bounds])
+
+
 def nest(rows: np.ndarray, count: int, **fields: np.ndarray | pa.Array) -> pa.Array:
     """``count`` lists of structs; ``rows`` ascends and says to which list each struct belongs."""
     bounds = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)

@@ -12,7 +12,7 @@ MAX_BROADCAST_IDS = 4_000_000  # about 130 MB as a hash table
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` from ``<data_dir>/<table>.parquet``."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings`` from ``<data_dir>/<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

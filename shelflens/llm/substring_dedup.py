@@ -33,7 +33,7 @@ from shelflens.llm.corpus import quoted, read_corpus, texts_of
 from shelflens.llm.tasks import map_texts, slices, text_function
 from shelflens.llm.words import Words, gram_hashes, mix
 from shelflens.operators.joins import splittable
-from shelflens.sources.workspace import materialize
+from shelflens.sources.workspace import keep_only_result
 
 # ``version`` tells apart different texts under one id. A stretch has several ``starts`` if its text repeats it, and
 # ``lead`` counts its words before the anchor.
@@ -191,7 +191,7 @@ def _remainders(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     seeds = map_texts(texts.select("doc_id", "text"), winnowing.seeds, "doc_id bigint, anchor bigint, marked boolean")
     shared = seeds.groupBy("anchor").agg(*named(uses="count(*)", busy="bool_or(marked)")).where("uses > 1")
     lists = named(quiet="collect_set(IF(busy, NULL, anchor))", crowded="collect_set(IF(busy, anchor, NULL))")
-    hits = _keep_only_result(seeds.join(splittable(shared), "anchor").groupBy("doc_id").agg(*lists))
+    hits = keep_only_result(seeds.join(splittable(shared), "anchor").groupBy("doc_id").agg(*lists))
     # What a slice settles depends on its rows, so a task that is run again must see them in the same order.
     seeded = texts.select("doc_id", "text", "version").join(hits, "doc_id").sortWithinPartitions("doc_id", "version")
     stretches = seeded.mapInArrow(winnowing.stretches, _STRETCHES).repartition("key")
@@ -205,13 +205,6 @@ def _remainders(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     return rows.withColumn("remainder", cut("text", F.expr("coalesce(spans, array())")))
 
 
-def _keep_only_result(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and let Spark free the shuffles behind them now, not at its next garbage collection."""
-    kept = materialize(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return kept
-
-
 def _fold_repeats(stretches: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
     """Make one row of equal neighbours, with all their ``starts``."""
     changes = np.any([pc.not_equal(column[1:], column[:-1]) for column in stretches.columns], axis=0)

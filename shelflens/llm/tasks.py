@@ -19,9 +19,13 @@ SLICE_BYTES = 1 << 20
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text``, or one longer text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise(run_bounds(ends // size)):
-            yield batch[start:stop]
+        yield from slices_by(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+
+
+def slices_by(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows into slices that weigh about ``size``, or have one heavier row."""
+    for start, stop in pairwise(run_bounds(np.cumsum(weights, dtype=np.int64) // size)):
+        yield batch[start:stop]
 
 
 def map_texts(

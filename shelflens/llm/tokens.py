@@ -27,27 +27,33 @@ ID_BYTES = 4
 _MEMO_SLOTS = 1 << 22  # 64 MB in each worker, and as much again for the ids
 _PIECES_PER_LOOKUP = 1 << 19
 _PIECES_PER_CALL = 64
-_PROBE = "One two, THREE.\nIt's 4,000.5 e.g. (five)...\n\n  Six\tété? a-b  \n seven!! "
+# A tokenizer that gives the same for this text and for its pieces may be asked piece by piece.
+PROBE = "One two, THREE.\nIt's 4,000.5 e.g. (five)...\n\n  Six\tété? a-b  \n seven!! "
 _IS_PUNCTUATION = bytes(byte in PUNCTUATION for byte in range(256))
 # The last byte but one of every white-space character outside ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 _FIRST_COMBINING_MARK = 0xCC
 
 
+def load_tokenizer(tokenizer_file: str | None = None) -> Tokenizer:
+    """Read a tokenizer that neither truncates nor pads; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Encoder:
     """A tokenizer that can be used in tasks. Its file is read once, here; executors need no copy.
 
-    Without ``tokenizer_file``, ``DEFAULT_TOKENIZER`` is taken from the folder ``$TOKENIZER_DIR``.
-    No special tokens are added, and nothing is truncated or padded.
+    No special tokens are added.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None) -> None:
-        tokenizer = Tokenizer.from_file(str(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        data, bounds = raw_bytes(pa.array([_PROBE]))
-        pieces = cut_bytes(data, _piece_bounds(_lower(data), bounds)).view(pa.string()).to_pylist()
-        whole, lowered, *apart = _ids_of_texts(tokenizer, [_PROBE, _PROBE.lower(), *pieces])
+        tokenizer = load_tokenizer(tokenizer_file)
+        data, bounds = raw_bytes(pa.array([PROBE]))
+        pieces = cut_bytes(data, piece_bounds(_lower(data), bounds)).view(pa.string()).to_pylist()
+        whole, lowered, *apart = _ids_of_texts(tokenizer, [PROBE, PROBE.lower(), *pieces])
         self._by_pieces, self._uncased = whole == list(chain(*apart)), whole == lowered
         self._special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
         # A worker keeps a broadcast value from task to task, and with it the memo that it puts there.
@@ -58,7 +64,7 @@ class Encoder:
         data, text_bounds = raw_bytes(texts)
         lowered = _lower(data)
         if self._by_pieces and not any(map(lowered.tobytes().__contains__, self._special)):
-            bounds = _piece_bounds(lowered, text_bounds)
+            bounds = piece_bounds(lowered, text_bounds)
             ids, counts = self._ids_of_pieces(lowered if self._uncased else data, bounds)
             id_bounds = bounds_of(counts)[np.searchsorted(bounds, text_bounds)]
         else:
@@ -148,7 +154,7 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return data | (capitals.view(np.uint8) << 5)
 
 
-def _piece_bounds(lowered: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def piece_bounds(lowered: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, where a run of white space starts, and between a Latin letter and punctuation."""
     earlier, before, here = lowered[:-2], lowered[1:-1], lowered[2:]
     gap_starts = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))

@@ -28,7 +28,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight bytes at a time."""
-    eight_bytes_at = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
 
     def hash_blocks(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         blocks = eight_bytes_at[places] & _FIRST_BYTES.take(remaining, mode="clip")

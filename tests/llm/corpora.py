@@ -6,6 +6,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -59,6 +60,10 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema).coalesce(3)
 
 
+def sample_texts(folder: str) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+
+
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
