@@ -29,6 +29,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
+    """Whether each element is among the first ``count`` of its run of equal neighbours."""
+    sizes = np.diff(run_bounds(groups))
+    return ranges(0 * sizes, sizes) < count
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)

@@ -8,13 +8,15 @@ Probabilities are whole billionths, so no figure depends on the order of summing
 1. Each task counts its texts with Arrow's compute kernels, and deals the counts into shards by term. A shard's
    counts cross the shuffle as one row of columns, not as a row per term.
 2. Each shard merges its counts and drops the rare terms.
-3. With every source's total known, each shard computes its share of every distance, and its best terms.
+3. With every source's total known, the kept terms are sharded anew, by their number. Each shard computes its share
+   of every distance, and its best terms.
 
 Shards are cut by term, so a language or source that holds most of the corpus is spread over all of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.columns import named
-from shelflens.llm.arrays import bounds_of, cut_lists, raw_bytes, run_bounds
+from shelflens.llm.arrays import bounds_of, cut_lists, first_of_each, raw_bytes, run_bounds
 from shelflens.llm.corpus import read_corpus, texts_of
 from shelflens.llm.tasks import map_texts
 from shelflens.llm.words import span_hashes
@@ -33,25 +35,23 @@ from shelflens.sources.workspace import materialize, write_aside
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 _PARTIAL_COUNTS = "lang string, shard int, source array<string>, term array<string>, count array<int>, docs array<int>"
-_COUNTS = "lang string, shard int, source string, term string, count bigint"
+_COUNTS = "lang string, source string, term string, count bigint"
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
 _SLICE_BYTES = 8 << 20
-_PAIRS_PER_TASK = 1 << 20
 
 
 def term_counts_by_source(docs: DataFrame, min_documents: int = 30, shards: int | None = None) -> DataFrame:
     """The ``count`` of each ``term`` per ``lang`` and ``source``, and under a null source that of the language.
 
-    Only terms in at least ``min_documents`` of their language's documents are kept. ``shard`` names the term's part
-    of the vocabulary, one of ``shards``, which defaults to the session's number of shuffle partitions.
+    Only terms in at least ``min_documents`` of their language's documents are kept. They are merged in ``shards``,
+    by default as many as the session has shuffle partitions.
     """
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _merge_shard(batches, min_documents)
-        keys = {name: pa.repeat(value, len(counts)) for name, value in zip(("lang", "shard"), key)}
-        yield from pa.table(keys | dict(zip(counts.column_names, counts.columns))).to_batches()
+        yield from counts.add_column(0, "lang", pa.repeat(key[0], len(counts))).to_batches()
 
-    count = partial(_count_slice, shards=shards or _shuffle_partitions(docs))
+    count = partial(_count_slice, shards=shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     partials = map_texts(_sourced_texts(docs), count, _PARTIAL_COUNTS, _SLICE_BYTES)
     return partials.groupBy("lang", "shard").applyInArrow(merge, _COUNTS)
 
@@ -61,8 +61,8 @@ def source_divergences(
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    shards: int | None = None,
-    pairs_per_task: int = _PAIRS_PER_TASK,
+    terms_per_shard: int = 2048,
+    pairs_per_task: int = 1 << 20,
 ) -> DataFrame:
     """For each ``lang`` and ``source`` two ranked lists, told apart by ``part``; ``value`` is in billionths.
 
@@ -74,15 +74,15 @@ def source_divergences(
     A null language or source is the empty text. A source without terms has the uniform distribution, and all
     distances are 0 in a language that keeps no term. A repeated row counts as a further document.
     """
-    shards = shards or _shuffle_partitions(docs)
-    counts = write_aside(term_counts_by_source(docs, min_documents, shards), "term-counts")
+    counts = write_aside(term_counts_by_source(docs, min_documents), "term-counts")
     sources = materialize(_denominators(docs, counts, smoothing))
+    languages = sources.groupBy("lang", "terms").count()
+    most_terms, most_sources = languages.selectExpr("greatest(max(terms), 1)", "greatest(max(count), 1)").first()
     # The distances of very many sources are computed a block of sources at a time.
-    (most_sources,) = sources.groupBy("lang").count().selectExpr("coalesce(max(count), 1)").first()
-    blocks = -(-(most_sources**2) // pairs_per_task)
+    shards, blocks = math.ceil(most_terms / terms_per_shard), math.ceil(most_sources**2 / pairs_per_task)
     in_blocks = f"explode(sequence(0, {blocks - 1})) AS block"
-    sources = sources.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard").selectExpr("*", in_blocks)
-    counts = counts.where("source IS NOT NULL").selectExpr("*", in_blocks)
+    sources = sources.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard").selectExpr("*", in_blocks)
+    counts = counts.where("source IS NOT NULL").selectExpr("*", f"pmod(xxhash64(term), {shards}) AS shard", in_blocks)
 
     def compare(key: tuple[pa.Scalar, ...], counts: pa.Table, sources: pa.Table) -> pa.Table:
         (lang, _, block), shard = key, _Shard(counts, sources, smoothing)
@@ -133,7 +133,7 @@ class _Shard:
         excess = self.probability - self.in_language[self.term]
         cells = np.flatnonzero((excess > 0) & np.isin(self.source, chosen))
         cells = cells[np.lexsort((-excess[cells], self.source[cells]))]
-        cells = cells[np.arange(len(cells)) - np.searchsorted(self.source[cells], self.source[cells]) < count]
+        cells = cells[first_of_each(self.source[cells], count)]
         return self._findings("term", self.source[cells], self.terms.take(self.term[cells]), excess[cells])
 
     def _distances_from(self, source: int) -> np.ndarray:
@@ -156,10 +156,6 @@ def _sourced_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, *names).drop("doc_id")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _count_slice(part: pa.RecordBatch, shards: int) -> dict:
     """Per language and shard, how often each source of a slice uses each term, and in how many ``docs``."""
     lists = pc.split_pattern_regex(pc.ascii_lower(part["text"]).cast(pa.binary()), BETWEEN_TERMS)
@@ -202,13 +198,13 @@ def _summed(counts: pa.Table, *key: str) -> pa.Table:
 
 
 def _denominators(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
-    """Every language and source that occurs, with the sum of its smoothed counts and that of its language's."""
+    """Every language and source, with the kept ``terms`` and the sums of its and its language's smoothed counts."""
     totals = counts.groupBy("lang", "source").agg(*named(uses="sum(count)", terms="count(*)"))
     languages = totals.where("source IS NULL").selectExpr("lang", "uses AS lang_uses", "terms")
     sources = _sourced_texts(docs).select("lang", "source").distinct()
     sources = sources.join(totals.drop("terms"), ["lang", "source"], "left").join(languages, "lang", "left").fillna(0)
     sums = {f"{of}denominator": f"greatest({of}uses + {smoothing} * terms, 1)" for of in ("", "lang_")}
-    return sources.select("lang", "source", *named(**sums))
+    return sources.select("lang", "source", "terms", *named(**sums))
 
 
 def _billionths(numerators: np.ndarray | int, denominators: np.ndarray | int) -> np.ndarray:

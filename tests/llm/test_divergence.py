@@ -45,7 +45,7 @@ def sourced(spark, rows):
     return spark.createDataFrame(numbered, "doc_id bigint, text string, lang string, source string").coalesce(3)
 
 
-@pytest.mark.parametrize("layout", [{"shards": 1}, {"shards": 5, "pairs_per_task": 9}])
+@pytest.mark.parametrize("layout", [{}, {"terms_per_shard": 12, "pairs_per_task": 9}])
 def test_the_audit_equals_dense_distributions_however_it_is_sharded(spark, layout):
     rng, words = random.Random(3), [*VOCABULARY[:60], "É", "é", "￿", "😀", "It's", "a1b", "A_Z"]
     places = [(lang, source) for lang in ("en", "de", None) for source in ("a", "a", "a", "b", "ü", "", None)]
@@ -61,7 +61,7 @@ def test_the_audit_equals_dense_distributions_however_it_is_sharded(spark, layou
 
 def test_a_term_is_kept_by_its_documents_not_by_its_uses(spark):
     rows = [("loud loud loud Wide", "en", "a"), ("wide", "en", "b"), ("wide", "de", "b")]
-    counts = term_counts_by_source(sourced(spark, rows), min_documents=2).drop("shard").collect()
+    counts = term_counts_by_source(sourced(spark, rows), min_documents=2, shards=3).collect()
     assert set(counts) == {("en", "a", "wide", 1), ("en", "b", "wide", 1), ("en", None, "wide", 2)}
 
 
