@@ -4,17 +4,22 @@ A token is a lower-cased run of characters between white space, known by a 64-bi
 hides one token and predicts it from the tokens on both sides. The sum of these conditional log-probabilities
 over a document is its pseudo-log-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
-The softmax is factored by classes (Goodman, "Classes for Fast Maximum Entropy Training", 2001): tokens are
-binned by frequency, the network gives the probability of the class, and the corpus counts give that of the token
-within it. The probabilities of all tokens add up to 1 in every context.
+The softmax is factored by classes (Goodman, "Classes for Fast Maximum Entropy Training", 2001): the network gives
+the probability of the token's class, and the corpus counts give that of the token within it. Frequent tokens are
+classed by their frequency, and all others by how they end. The probabilities of all tokens add up to 1 in every
+context.
+
+The vocabulary grows with the corpus, so it stays a Spark table that counts every distinct token apart. Tasks are sent
+only the network and the frequent tokens, whose sizes have fixed limits. A rare token's class follows from its
+spelling, and its count reaches the score by a join.
 
 Training covers every token of the corpus. It runs in steps: each task improves a copy of the weights on its own
-documents, and Spark averages the copies. Only the model ever leaves the executors. It counts every distinct token
-apart, and its embeddings and classes grow with their number.
+documents, and Spark averages the copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -22,16 +27,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
-from shelflens.llm.arrays import bounds_of, tally
+from shelflens.llm.arrays import bounds_of, cut_lists
 from shelflens.llm.corpus import read_corpus, texts_of
 from shelflens.llm.tasks import map_texts, slices
+from shelflens.llm.vocabulary import count_keys, most_frequent, places_in
 from shelflens.llm.words import Words
+from shelflens.sources.workspace import write_aside
 
 UNSEEN_COUNT = 0.01  # added to every token's count, so that none is impossible
+ENDINGS = 8  # the classes of rare tokens; a token's key modulo this is that of its ending
+MAX_FREQUENT_TOKENS = 1 << 19  # 18 bytes each
+MAX_EMBEDDED_TOKENS = 1 << 15
 
-_TOKENS_PER_TALLY = 1 << 21
+_CHANGES_PER_SUM = 32
 
 
 @dataclass(frozen=True)
@@ -42,16 +53,22 @@ class Architecture:
     embedded_tokens: int = 4096  # the most frequent have embeddings of their own; the rest share their class's
     embedding_size: int = 12
     hidden_size: int = 32
-    classes: int = 48
+    frequency_classes: int = 48
 
     @classmethod
     def for_vocabulary(cls, size: int) -> Architecture:
-        """Sizes for this many distinct tokens, the defaults at least.
+        """Sizes for this many distinct tokens: the defaults at least, and no more than tasks may be sent.
 
         By Zipf's law every doubling of the rank holds the same mass, so each gets the same number of classes.
         """
-        embedded_tokens, classes = round(size**0.75), 4 * size.bit_length()
-        return cls(embedded_tokens=max(embedded_tokens, cls.embedded_tokens), classes=max(classes, cls.classes))
+        return cls(
+            embedded_tokens=min(max(round(size**0.75), cls.embedded_tokens), MAX_EMBEDDED_TOKENS),
+            frequency_classes=max(3 * min(size, MAX_FREQUENT_TOKENS).bit_length(), cls.frequency_classes),
+        )
+
+    @property
+    def classes(self) -> int:
+        return self.frequency_classes + ENDINGS
 
     @property
     def edge(self) -> int:
@@ -71,54 +88,52 @@ class Architecture:
 
 
 @dataclass(frozen=True)
-class WindowModel:
-    """The network's ``weights``, and for each token its embedding, its class and its log-share of the class.
+class WindowNetwork:
+    """The network's ``weights``, and for each token number its embedding, its class and its log-share of the class.
 
-    Tokens are numbered by the ascending hashes in ``vocabulary``. One more, the last, stands for any unseen word.
+    The ``frequent`` tokens are numbered by their ascending keys. One more number follows for each ending, which
+    stands for any other token that ends so, as if its count were 1.
     """
 
     architecture: Architecture
-    vocabulary: np.ndarray
+    frequent: np.ndarray
     embedding_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, vocabulary: np.ndarray, counts: np.ndarray, architecture: Architecture) -> WindowModel:
-        """An untrained model, which predicts each token by its frequency alone."""
-        counts = np.append(counts, 0) + UNSEEN_COUNT
-        by_frequency = np.argsort(-counts, kind="stable")
-        mass_before = np.cumsum(counts[by_frequency]) - counts[by_frequency]
-        class_of = np.empty(len(counts), np.int16)
-        class_of[by_frequency] = mass_before / counts.sum() * architecture.classes
+    def from_counts(
+        cls, frequent: np.ndarray, counts: np.ndarray, rare_counts: np.ndarray, architecture: Architecture
+    ) -> WindowNetwork:
+        """An untrained network, which predicts by frequency alone. ``rare_counts`` are smoothed sums by ending."""
+        bands, by_frequency = architecture.frequency_classes, np.argsort(-counts, kind="stable")
+        class_of = np.append(np.zeros(len(counts)), bands + np.arange(ENDINGS)).astype(np.int16)
+        class_of[by_frequency] = bounds_of(counts[by_frequency])[:-1] * bands // max(counts.sum(), 1)
         embedding_of = architecture.embedded_tokens + class_of.astype(np.int32)
-        embedded = by_frequency[: min(architecture.embedded_tokens, len(vocabulary))]
+        embedded = by_frequency[: architecture.embedded_tokens]
         embedding_of[embedded] = np.arange(len(embedded))
-        class_counts = np.bincount(class_of, counts, architecture.classes)
+        class_counts = np.bincount(class_of, np.append(counts + UNSEEN_COUNT, rare_counts))
         random, shapes = np.random.default_rng(0), architecture.shapes
         layers = [
             random.normal(0, 0.3, shapes[0]),
             random.normal(0, shapes[1][0] ** -0.5, shapes[1]),
             np.zeros(shapes[2]),
             np.zeros(shapes[3]),
-            np.log(np.maximum(class_counts / counts.sum(), 1e-12)),
+            np.log(np.maximum(class_counts / class_counts.sum(), 1e-12)),
         ]
         weights = np.concatenate([layer.ravel() for layer in layers], dtype=np.float32)
-        log_share = np.log(counts / class_counts[class_of]).astype(np.float32)
-        return cls(architecture, vocabulary, embedding_of, class_of, log_share, weights)
-
-    def tokens(self, words: Words) -> np.ndarray:
-        """The number of each word's token."""
-        hashes, spread = np.unique(words.hashes(), return_inverse=True)
-        numbers = np.searchsorted(self.vocabulary, hashes)
-        if len(self.vocabulary):
-            numbers[self.vocabulary.take(numbers, mode="clip") != hashes] = len(self.vocabulary)
-        return numbers.take(spread)
-
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        log_share = np.log(np.append(counts + UNSEEN_COUNT, np.ones(ENDINGS)) / class_counts[class_of])
+        return cls(architecture, frequent, embedding_of, class_of, log_share.astype(np.float32), weights)
+
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the token with each key."""
+        places = places_in(self.frequent, keys)
+        return np.where(places < len(self.frequent), places, places + (keys & (ENDINGS - 1)))
+
+    def examples(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the embeddings around it and its own token. No window reaches into another text."""
-        reach, tokens = self.architecture.reach, self.tokens(words)
+        reach, tokens = self.architecture.reach, self.tokens(keys)
         places = np.arange(len(tokens)) + reach * (words.rows + 1)
         padded = np.full(len(tokens) + reach * len(words.bounds), self.architecture.edge)
         padded[places] = self.embedding_of.take(tokens)
@@ -160,6 +175,21 @@ class WindowModel:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
+@dataclass(frozen=True)
+class WindowModel:
+    """A ``network``, and the ``vocabulary`` that it was made for: each token's ``key`` and ``count``."""
+
+    network: WindowNetwork
+    vocabulary: DataFrame
+
+
+def tokenize(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The tokens of some texts, and the key of each: its hash, with the class of its last two bytes in the low bits."""
+    words = Words(pc.utf8_lower(texts))
+    last, before_last = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)]
+    return words, words.hashes() & -ENDINGS | (last + 3 * before_last) % ENDINGS
+
+
 def train_window_model(
     docs: DataFrame,
     architecture: Architecture | None = None,
@@ -167,59 +197,59 @@ def train_window_model(
     averagings: int = 2,
     batch_size: int = 2048,
     rate: float = 0.1,
+    frequent_tokens: int = MAX_FREQUENT_TOKENS,
 ) -> WindowModel:
     """Count the tokens of ``docs`` and train on each of them once per epoch.
 
     An epoch deals the documents into ``averagings`` shares by a hash of ``doc_id``, and works through one share
-    after the other; the tasks' weights are averaged after each. Repeated rows count each time.
-    Without ``architecture``, the network is sized for the vocabulary.
+    after the other; the tasks' weights are averaged after each. Repeated rows count each time. At most
+    ``frequent_tokens`` are classed by frequency. Without ``architecture``, the network is sized for the vocabulary.
     """
     texts = texts_of(docs)
-    vocabulary, counts = _count_tokens(texts.select("text"))
-    model = WindowModel.from_counts(vocabulary, counts, architecture or Architecture.for_vocabulary(len(vocabulary)))
+    vocabulary = count_keys(texts, lambda some: tokenize(some)[1])
+    frequent, counts = most_frequent(vocabulary, min(frequent_tokens, MAX_FREQUENT_TOKENS))
+    rare = vocabulary.where(f"count < {counts.min(initial=2**62)}").groupBy(*named(ending=f"key & {ENDINGS - 1}"))
+    rare_counts, size = np.full(ENDINGS, UNSEEN_COUNT), len(frequent)  # each class keeps a place for an unseen token
+    for ending, tokens, uses in rare.agg(*named(tokens="count(*)", uses="sum(count)")).collect():
+        rare_counts[ending] += uses + tokens * UNSEEN_COUNT
+        size += tokens
+    architecture = architecture or Architecture.for_vocabulary(size)
+    network = WindowNetwork.from_counts(frequent, counts, rare_counts, architecture)
     for step in range(epochs * averagings):
         share = texts.where(f"pmod(xxhash64(doc_id), {averagings}) = {step % averagings}").select("text")
-        model = _train_and_average(share, model, batch_size, rate / (1 + step) ** 0.5)
-    return model
+        network = _train_and_average(share, network, batch_size, rate / (1 + step) ** 0.5)
+    return WindowModel(network, vocabulary)
 
 
 def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     """Each row's ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``; lower perplexity is more usual.
 
-    A text without tokens has the likelihood of an empty sum, 0, and a null perplexity.
+    A text without tokens has the likelihood of an empty sum, 0, and a null perplexity. Rows that share an id, or
+    are equal throughout, are each scored by themselves.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    network = model.network
 
     def score(part: pa.RecordBatch) -> dict:
-        model, words = shared.value, _words(part)
-        sums = np.bincount(words.rows, model.log_probabilities(*model.examples(words)), len(part)).astype(float)
-        return {"doc_id": part["doc_id"], "n_tokens": np.diff(words.bounds), "pseudo_log_likelihood": sums}
-
-    scores = map_texts(texts_of(docs), score, "doc_id bigint, n_tokens bigint, pseudo_log_likelihood double")
-    return scores.select("*", *named(pseudo_perplexity="exp(try_divide(-pseudo_log_likelihood, n_tokens))"))
-
-
-def _words(part: pa.RecordBatch) -> Words:
-    return Words(pc.utf8_lower(part["text"]))
-
-
-def _count_tokens(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hashes of all distinct tokens, and how often each occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = []
-        for part in slices(batches):
-            hashes.append(_words(part).hashes())
-            if sum(map(len, hashes)) >= _TOKENS_PER_TALLY:
-                yield pa.record_batch(list(tally(np.concatenate(hashes))), ["token", "count"])
-                hashes = []
-        if hashes:
-            yield pa.record_batch(list(tally(np.concatenate(hashes))), ["token", "count"])
-
-    totals = texts.mapInArrow(count, "token bigint, count bigint").groupBy("token").sum("count").toArrow()
-    tokens, counts = (column.to_numpy() for column in totals.columns)
-    order = np.argsort(tokens)
-    return tokens[order], counts[order]
+        words, keys = tokenize(part["text"])
+        contexts, tokens = network.examples(words, keys)
+        sums = np.bincount(words.rows, network.log_probabilities(contexts, tokens), len(part)).astype(float)
+        places = np.flatnonzero(tokens >= len(network.frequent))
+        rare = cut_lists(keys[places], np.searchsorted(places, words.bounds))
+        return {"doc_id": part["doc_id"], "n_tokens": np.diff(words.bounds), "by_network": sums, "rare": rare}
+
+    scores = map_texts(texts_of(docs), score, "doc_id bigint, n_tokens bigint, by_network double, rare array<bigint>")
+    scores = write_aside(scores.withColumn("row", F.monotonically_increasing_id()), "network-scores")
+    counts = (
+        scores.selectExpr("row", "explode(rare) AS key")
+        .join(model.vocabulary, "key", "left")
+        .groupBy("row")
+        .agg(*named(by_counts=f"sum(ln(coalesce(count, 0) + {UNSEEN_COUNT}D))"))
+    )
+    figures = named(
+        pseudo_log_likelihood="by_network + coalesce(by_counts, 0)",
+        pseudo_perplexity="exp(try_divide(-pseudo_log_likelihood, n_tokens))",
+    )
+    return scores.join(counts, "row", "left").select("doc_id", "n_tokens", *figures)
 
 
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -235,15 +265,13 @@ def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray
     return inputs, hidden, odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
-def _train_and_average(texts: DataFrame, model: WindowModel, batch_size: int, rate: float) -> WindowModel:
+def _train_and_average(texts: DataFrame, network: WindowNetwork, batch_size: int, rate: float) -> WindowNetwork:
     """Run AdaGrad in every task, and average the changes, each weighted by its task's tokens."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def train(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        copy, squares, seen = replace(model, weights=model.weights.copy()), np.ones_like(model.weights), 0
+        copy, squares, seen = replace(network, weights=network.weights.copy()), np.ones_like(network.weights), 0
         for part in slices(rows):
-            contexts, tokens = model.examples(_words(part))
+            contexts, tokens = network.examples(*tokenize(part["text"]))
             batches = -(-len(tokens) // batch_size)
             for first in range(batches):  # striding mixes all documents of the slice in each batch
                 places, gradient = copy.sparse_gradient(contexts[first::batches].copy(), tokens[first::batches])
@@ -251,12 +279,12 @@ def _train_and_average(texts: DataFrame, model: WindowModel, batch_size: int, ra
                 copy.weights[places] -= rate * gradient / np.sqrt(summed)
             seen += len(tokens)
         if seen:
-            yield pa.record_batch({"change": [(np.append(copy.weights - model.weights, 1.0) * seen).tobytes()]})
+            yield pa.record_batch({"change": [(np.append(copy.weights - network.weights, 1.0) * seen).tobytes()]})
 
     changes = texts.mapInArrow(train, "change binary").rdd.map(lambda row: np.frombuffer(row.change))
-    sums = np.zeros(len(model.weights) + 1) + changes.treeAggregate(0.0, np.add, np.add)
-    shared.destroy()
-    return replace(model, weights=model.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
+    levels = max(math.ceil(math.log(changes.getNumPartitions() + 1, _CHANGES_PER_SUM)), 2)
+    sums = np.zeros(len(network.weights) + 1) + changes.treeAggregate(0.0, np.add, np.add, levels)
+    return replace(network, weights=network.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
 def run_pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

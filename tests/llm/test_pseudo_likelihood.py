@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelflens.llm.pseudo_likelihood import Architecture, score_documents, train_window_model
-from shelflens.llm.words import Words
-from tests.llm.corpora import by_id, documents
+from shelflens.llm.pseudo_likelihood import (
+    ENDINGS,
+    UNSEEN_COUNT,
+    Architecture,
+    WindowNetwork,
+    run_pseudo_likelihood,
+    score_documents,
+    tokenize,
+    train_window_model,
+)
+from tests.llm.corpora import by_id, documents, sample_texts
 
 
 def chain(rng, length):
@@ -24,7 +33,7 @@ def chain(rng, length):
 
 
 def examples(model, text):
-    return model.examples(Words(pa.array([text])))
+    return model.network.examples(*tokenize(pa.array([text])))
 
 
 @pytest.fixture(scope="module")
@@ -42,40 +51,99 @@ def test_held_out_text_is_likelier_than_its_shuffle_and_than_frequencies_say(spa
 
 def test_both_sides_inform_a_prediction_and_the_token_itself_does_not(model):
     def likelihood(text, place):
-        return model.log_probabilities(*examples(model, text))[place]
+        return model.network.log_probabilities(*examples(model, text))[place]
 
     assert likelihood("w1 w2 w3 w4 w5", 2) > likelihood("w1 w2 w3 w16 w17", 2) + 1
     assert likelihood("w1 w2 w3 w4 w5", 2) > likelihood("w16 w17 w3 w4 w5", 2) + 1
     assert examples(model, "w1 w2 w3 w4 w5")[0][2].tolist() == examples(model, "w1 w2 w9 w4 w5")[0][2].tolist()
 
 
-def test_the_probabilities_of_all_tokens_add_up_to_one(model):
-    tokens = np.arange(len(model.class_of))
-    contexts = np.tile(examples(model, "w1 w2 w3 unseen")[0][2], (len(tokens), 1))
-    assert np.exp(model.log_probabilities(contexts, tokens)).sum() == pytest.approx(1, abs=1e-4)
+@pytest.fixture(scope="module")
+def long_tailed(spark):
+    """A model that knows only a few of its tokens to be frequent, and the counts of all."""
+    rng = random.Random(11)
+    texts = [[f"t{int(rng.paretovariate(0.7))}" for _ in range(60)] for _ in range(50)]
+    model = train_window_model(documents(spark, list(map(" ".join, texts))), batch_size=32, frequent_tokens=12)
+    return model, Counter(word for text in texts for word in text)
+
+
+def plain_probabilities(network, counts, context, tokens):
+    """The chance of each of ``tokens`` between these four words, of which None lies outside the text."""
+    shape, numbers, layers = network.architecture, iter(network.weights.tolist()), []
+    for rows, columns in shape.shapes:
+        layers.append([[next(numbers) for _ in range(columns)] for _ in range(rows)])
+    embeddings, to_hidden, (hidden_bias,), to_classes, (class_bias,) = layers
+    words = [*counts, *filter(None, context), *tokens]
+    keys, frequent = dict(zip(words, tokenize(pa.array(words))[1].tolist())), network.frequent.tolist()
+    rare = {word for word in words if keys[word] not in frequent}
+    number = {word: len(frequent) + keys[word] % ENDINGS if word in rare else frequent.index(keys[word]) for word in words}
+    class_totals = Counter({shape.frequency_classes + ending: UNSEEN_COUNT for ending in range(ENDINGS)})
+    for word, count in counts.items():
+        class_totals[network.class_of[number[word]]] += count + UNSEEN_COUNT
+
+    def layer(inputs, weights, bias):
+        return [sum(x * row[unit] for x, row in zip(inputs, weights)) + offset for unit, offset in enumerate(bias)]
+
+    inputs = [x for word in context for x in embeddings[network.embedding_of[number[word]] if word else shape.edge]]
+    hidden = [max(value, 0) for value in layer(inputs, to_hidden, hidden_bias)]
+    odds = list(map(math.exp, layer(hidden, to_classes, class_bias)))
+    classes = [network.class_of[number[token]] for token in tokens]
+    return [odds[c] / sum(odds) * (counts[token] + UNSEEN_COUNT) / class_totals[c] for token, c in zip(tokens, classes)]
+
+
+def test_a_score_is_the_plain_sum_over_frequent_rare_and_unseen_tokens(spark, long_tailed):
+    (model, counts), edge = long_tailed, [None, None]
+    texts = ["T1 t2\nt3", None, "t4", " ", " ".join([*list(counts)[-5:] * 2, "never-seen", "t1"])]
+    docs = documents(spark, texts).coalesce(1)
+
+    scores = sorted(score_documents(docs.union(docs), model).collect())
+
+    assert 0 < len(model.network.frequent) <= 12 < len(counts) == model.vocabulary.count()
+    for doc_id, text in enumerate(texts):
+        words = [*edge, *(text or "").lower().split(), *edge]
+        windows = [(words[n - 2 : n] + words[n + 1 : n + 3], [words[n]]) for n in range(2, len(words) - 2)]
+        terms = [math.log(*plain_probabilities(model.network, counts, *window)) for window in windows]
+        perplexity = pytest.approx(math.exp(-np.mean(terms)), rel=1e-4) if terms else None
+        expected = (doc_id, len(terms), pytest.approx(sum(terms), rel=1e-4), perplexity)
+        assert list(map(tuple, scores[2 * doc_id : 2 * doc_id + 2])) == [expected] * 2
+
+
+def test_the_probabilities_of_all_tokens_add_up_to_one(spark, long_tailed):
+    model, counts = long_tailed
+    scores = score_documents(documents(spark, [*counts, *(f"unseen{digit}" for digit in range(ENDINGS))]), model)
+    assert scores.selectExpr("sum(exp(pseudo_log_likelihood))").first()[0] == pytest.approx(1, abs=1e-4)
 
 
-def test_a_large_vocabulary_is_counted_word_by_word_and_widens_the_network(spark):
+def test_a_large_vocabulary_is_counted_word_by_word_in_spark_and_widens_the_network(spark):
     texts = [" ".join(f"once{text}x{word}" for word in range(1000)) for text in range(100)]
-    wide = train_window_model(documents(spark, texts))
-    seen, unseen = (set(examples(wide, text)[1]) for text in (" ".join(texts), texts[0].replace("once", "never")))
-    assert len(seen) == 100_000 and not seen & unseen
-    assert wide.architecture.embedded_tokens > Architecture().embedded_tokens
-    assert wide.architecture.classes > Architecture().classes
+    wide = train_window_model(documents(spark, [*texts, "often " * 9]), frequent_tokens=500)
+    scores = by_id(score_documents(documents(spark, [texts[0], texts[0].replace("once", "never")]), wide))
+
+    assert (wide.vocabulary.count(), len(wide.network.frequent)) == (100_001, 1)
+    assert scores[1].pseudo_perplexity / scores[0].pseudo_perplexity == pytest.approx(1 + 1 / UNSEEN_COUNT, rel=1e-3)
+    assert wide.network.architecture.embedded_tokens > Architecture().embedded_tokens
+    assert wide.network.architecture.classes > Architecture().classes
+    assert Architecture.for_vocabulary(10**7) == Architecture.for_vocabulary(10**11)
+
+
+def test_millions_of_tokens_stay_within_their_classes():
+    ranks, shape = np.arange(1, 3_000_001), Architecture.for_vocabulary(3_000_000)
+    network = WindowNetwork.from_counts(ranks, np.maximum(1, 5_000_000 // ranks), np.ones(ENDINGS), shape)
+    assert network.class_of[:-ENDINGS].max() == shape.frequency_classes - 1
+    assert len(network.weights) == sum(map(math.prod, shape.shapes))
 
 
 def test_the_gradient_matches_finite_differences(model):
-    exact, batch = replace(model, weights=model.weights.astype(float)), examples(model, "w1 w2 w9 w4 w5 w5 other")
-    direction = np.random.default_rng(0).normal(size=len(model.weights))
+    exact = replace(model.network, weights=model.network.weights.astype(float))
+    batch = examples(model, "w1 w2 w9 w4 w5 w5 other")
+    direction = np.random.default_rng(0).normal(size=len(exact.weights))
     moved = [replace(exact, weights=exact.weights + step * direction) for step in (1e-6, -1e-6)]
     ahead, behind = (-one.log_probabilities(*batch).sum() for one in moved)
     assert exact.gradient(*batch) @ direction == pytest.approx((ahead - behind) / 2e-6, rel=1e-3)
 
 
-def test_a_score_is_the_sum_over_its_own_tokens_alone(spark, model):
-    texts = ["W1 w2\nw3", None, "w4", " ", "w5 w6 never-seen w13 w14 w15"]
-    scores = by_id(score_documents(documents(spark, texts).coalesce(1), model))
-    for doc_id, text in enumerate(texts):
-        terms = model.log_probabilities(*examples(model, (text or "").lower()))
-        perplexity = pytest.approx(math.exp(-terms.mean()), rel=1e-4) if len(terms) else None
-        assert tuple(scores[doc_id]) == (doc_id, len(terms), pytest.approx(terms.sum(), rel=1e-4), perplexity)
+def test_every_sample_document_gets_a_finite_score_over_all_its_tokens(spark, sample_dir):
+    scores = by_id(run_pseudo_likelihood(spark, sample_dir))
+    lengths = {doc_id: len(text.encode().split()) for doc_id, text in sample_texts(sample_dir).items()}
+    assert {doc_id: row.n_tokens for doc_id, row in scores.items()} == lengths
+    assert all(-20 * row.n_tokens <= row.pseudo_log_likelihood <= 0 for row in scores.values())
