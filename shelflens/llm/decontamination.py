@@ -1,12 +1,13 @@
 """Find benchmark passages in training documents by spaced seeds, even if some words were replaced.
 
 A document overlaps a benchmark item if some ``window`` consecutive tokens of both agree in all but
-``substitutions`` places, or if it quotes a shorter item whole. Tokens are lower-cased runs of letters, marks and
-digits.
+``substitutions`` places. A shorter item is its own window, and tolerates the same share of substitutions, rounded
+down. Tokens are lower-cased runs of letters, marks and digits.
 
 A mask such as ``##-#--##`` hashes the tokens under its ``#`` and ignores the others (Ma et al., "PatternHunter",
-2002). The masks are checked to be lossless: wherever the substitutions fall, one mask fits between them, so every
-overlap has a hit. Hashes of documents and items are joined, and the tokens around each hit are compared.
+2002). Each length of window has its own family of masks, checked to be lossless: wherever the substitutions fall, one
+mask fits between them, so every overlap has a hit. Documents are hashed with the families that the benchmark needs.
+Hashes of documents and items are joined, and the tokens around each hit are compared.
 
 The texts are read once and never shuffled. A Bloom filter of the benchmark's hashes, whose size is bounded, stops
 nearly all hashes in the task that made them; the rest take the few tokens around them into the join.
@@ -17,6 +18,7 @@ quote costs the same in each of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -37,29 +39,29 @@ _FILTER_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(seed, {shift}) & 63))"
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, and the masks that find it."""
+    """What counts as an overlap, and the ``masks`` that find it in a whole window."""
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#-#####", "###---##-#")
-    shortest_item: int = 8  # fewer tokens than this also agree by chance
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + place for place in _hashed_places(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {list(replaced)}")
-        if self.shortest_item < min(map(len, self.masks)):
-            raise ValueError(f"the masks miss an item of {self.shortest_item} tokens")
-
-    @property
-    def reach(self) -> int:
-        """How far before a hit a window can start that holds the hit's whole mask."""
-        return self.window - min(map(len, self.masks))
+        if (replaced := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"the masks miss a window with substitutions at {list(replaced)}")
+
+    def masks_for(self, span: int) -> tuple[str, ...]:
+        """The family for windows of ``span`` tokens. Below ``window`` it is the lossless mask that hashes most.
+
+        The choice is between a solid mask that is short enough to fit between any substitutions, and longer masks with
+        evenly spaced gaps, which can be shifted until a gap lies on the substitution.
+        """
+        if span >= self.window:
+            return self.masks
+        tolerated = span * self.substitutions // self.window
+        gapped = [("#" * run + "-") * span for run in range(1, span)]
+        masks = ["#" * (span // (tolerated + 1)), *(mask[: span - mask.index("-")].strip("-") for mask in gapped)]
+        lossless = [mask for mask in masks if _missed([mask], span, tolerated) is None]
+        return (max(lossless, key=lambda mask: mask.count("#")),)
 
 
 def benchmark_overlaps(
@@ -72,18 +74,21 @@ def benchmark_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``. The overlap runs from the first to the last agreeing token of the
     windows that qualify: ``length`` tokens from ``doc_start`` and ``item_start``. Of these, ``substituted`` agree
-    in no such window. An item shorter than ``shortest_item`` overlaps nothing. Repeated rows on either side count
-    once, and rows that share a ``doc_id`` are one document. The benchmark is measured, and broadcast only if it
-    takes at most ``max_broadcast_bytes`` with its seeds.
+    in no such window. An item without tokens overlaps nothing; one of a single token overlaps every document that
+    holds it, so leave out items that are too short to prove a leak. Repeated rows on either side count once, and rows
+    that share a ``doc_id`` are one document. The benchmark is measured, and broadcast only if it takes at most
+    ``max_broadcast_bytes`` with its seeds.
     """
     seeds = seeds or SpacedSeeds()
-    items = benchmark.selectExpr("item_id", f"{_TOKENS} AS tokens").where(f"size(tokens) >= {seeds.shortest_item}")
-    items = items.distinct().withColumn("item", F.xxhash64("item_id", "tokens"))
-    item_seeds = _hash_seeds(items, seeds).selectExpr("seed", "item", "place AS item_place")
-    size = f"octet_length(array_join(tokens, '')) + BIGINT(size(tokens)) * {len(seeds.masks) * _SEED_BYTES}"
-    if items.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= max_broadcast_bytes:
+    items = benchmark.selectExpr("item_id", f"{_TOKENS} AS tokens").where("size(tokens) > 0").distinct()
+    items = items.select("*", *named(item="xxhash64(item_id, tokens)", span=f"least(size(tokens), {seeds.window})"))
+    item_bytes = f"octet_length(array_join(tokens, '')) + BIGINT(size(tokens)) * {len(seeds.masks) * _SEED_BYTES}"
+    size, spans = items.selectExpr(f"coalesce(sum({item_bytes}), 0)", "collect_set(span)").first()
+    masks = [(span, mask) for span in sorted(spans or [seeds.window]) for mask in seeds.masks_for(span)]
+    item_seeds = _hash_seeds(items, masks, own_span="span").selectExpr("seed", "item", "place AS item_place")
+    if size <= max_broadcast_bytes:
         items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
-    hits = _likely_hits(texts_of(docs), item_seeds, seeds).join(item_seeds, "seed").join(items, "item")
+    hits = _likely_hits(texts_of(docs), item_seeds, masks).join(item_seeds, "seed").join(items, "item")
     extent = named(first="min(agreeing)", last="max(agreeing)", equal="count(DISTINCT agreeing)")
     overlaps = _verify(hits, seeds).groupBy("doc_id", "item_id", "item", "shift").agg(*extent)
     return overlaps.selectExpr(
@@ -119,25 +124,40 @@ def _hashed_places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
-def _hash_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each row with the ``seed`` of every mask at every ``place`` of its ``tokens`` where it fits."""
+def _missed(masks: Sequence[str], span: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions in a window between which none of the masks fits, if there are any."""
+    placements = [
+        {start + place for place in _hashed_places(mask)} for mask in masks for start in range(span - len(mask) + 1)
+    ]
+    for replaced in combinations(range(span), substitutions):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            return replaced
+    return None
+
+
+def _hash_seeds(rows: DataFrame, masks: Sequence[tuple[int, str]], own_span: str | None = None) -> DataFrame:
+    """Each row with the ``seed`` of every mask at every ``place`` of its ``tokens`` where it fits.
+
+    ``masks`` come with the span of their family. With the column ``own_span``, a row gets that family only.
+    """
     hashes = [
-        f"IF(place + {len(mask)} <= size(tokens), "
+        f"IF(place + {len(mask)} <= size(tokens) AND {own_span or span} = {span}, "
         f"xxhash64({number}, {', '.join(f'tokens[place + {step}]' for step in _hashed_places(mask))}), NULL)"
-        for number, mask in enumerate(seeds.masks)
+        for number, (span, mask) in enumerate(masks)
     ]
     # An outer explode, because Spark would split the text a second time to see whether a plain one has rows.
     places = rows.selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
     return places.selectExpr("*", f"stack({len(hashes)}, {', '.join(hashes)}) AS seed").where("seed IS NOT NULL")
 
 
-def _likely_hits(texts: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _likely_hits(texts: DataFrame, item_seeds: DataFrame, masks: Sequence[tuple[int, str]]) -> DataFrame:
     """The documents' seeds that pass the Bloom filter, each with the tokens ``around`` it from ``start`` on."""
     bloom = item_seeds.groupBy(*named(word=_FILTER_WORD)).agg(*named(bits=f"bit_or({_FILTER_BITS})"))
     passes = F.expr(f"word = ({_FILTER_WORD}) AND (~bits & ({_FILTER_BITS})) = 0")
-    hashed = _hash_seeds(texts.selectExpr("doc_id", f"{_TOKENS} AS tokens"), seeds)
-    start = f"greatest(place - {seeds.reach}, 0)"
-    context = named(start=start, around=f"slice(tokens, {start} + 1, place - {start} + {seeds.window})")
+    hashed = _hash_seeds(texts.selectExpr("doc_id", f"{_TOKENS} AS tokens"), masks)
+    # The earliest start of a window that holds the hit's whole mask.
+    start, longest = f"greatest(place - {max(span - len(mask) for span, mask in masks)}, 0)", max(masks)[0]
+    context = named(start=start, around=f"slice(tokens, {start} + 1, place - {start} + {longest})")
     return hashed.join(F.broadcast(bloom), passes, "left_semi").select("doc_id", "place", "seed", *context)
 
 
@@ -147,8 +167,7 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         shift="place - item_place",
         low="greatest(item_place - place + start, 0)",
         high="least(item_place - place + start + size(around), size(tokens))",
-        span=f"least(size(tokens), {seeds.window})",
-        tolerated=f"IF(size(tokens) < {seeds.window}, 0, {seeds.substitutions})",
+        tolerated=f"span * {seeds.substitutions} DIV {seeds.window}",
     )
     differing = "filter(sequence(low, high - 1), n -> tokens[n] <> around[n + shift - start])"
     qualifies = "size(filter(differing, n -> n >= first AND n < first + span)) <= tolerated"
@@ -163,5 +182,5 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents share 13 tokens with a benchmark item, allowing for two substitutions."""
+    """Which documents share 13 tokens with a benchmark item, or all of a shorter one, but for two in thirteen."""
     return flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelflens.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated, flag_contaminated
-from tests.llm.corpora import by_id, documents, odd_texts, words
+from shelflens.llm.decontamination import (
+    SpacedSeeds,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contaminated,
+    run_decontamination,
+)
+from tests.llm.corpora import by_id, documents, odd_texts, sample_texts, words
 from tests.plans import physical_plan
 
 
@@ -17,7 +25,8 @@ def benchmark_of(spark, texts):
 
 
 def plain_overlaps(doc, item):
-    span, needed = (13, 11) if len(item) >= 13 else (len(item), max(len(item), 8))
+    span = min(len(item), 13)
+    needed = math.ceil(span * 11 / 13)
     for shift in range(-len(item), len(doc)):
         first = max(0, -shift)
         equal = [a == b for a, b in zip(doc[first + shift :], item[first:])]
@@ -30,8 +39,8 @@ def plain_overlaps(doc, item):
 @pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0])
 def test_every_overlap_is_found_with_its_extent(spark, max_broadcast_bytes):
     rng = random.Random(18)
-    items, texts = [words(rng, length) for length in (5, 8, 12, 13, 20, 45)] + [["la", "di"] * 9], []
-    for _ in range(300):
+    items, texts = [words(rng, length) for length in (*range(1, 14), 20, 20, 45, 45)] + [["la", "di"] * 9], []
+    for _ in range(900):
         quoted = [word if rng.random() > 0.12 else "other" for word in rng.choice(items)[rng.randrange(4) :]]
         texts.append(words(rng, rng.randrange(8)) + quoted[: rng.randint(10, 45)] + words(rng, rng.randrange(8)))
     docs, benchmark = documents(spark, list(map(" ".join, texts))), benchmark_of(spark, list(map(" ".join, items)))
@@ -54,11 +63,15 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert [flags[number].contaminated for number in range(len(texts))] == [len(chosen) == 2 for chosen in choices]
 
 
-def test_a_short_item_counts_only_if_it_is_quoted_whole(spark):
-    item = "a b c d e f g h i"
-    texts = [item, f"x {item} y", item[:-2], item.replace("e", "x"), "j k l m n o p"]
-    flags = by_id(flag_contaminated(documents(spark, texts), benchmark_of(spark, [item, texts[-1]])))
-    assert [flags[number].overlap_tokens for number in range(len(texts))] == [9, 9, 0, 0, 0]
+def test_items_of_every_shorter_length_tolerate_the_same_share_of_substitutions(spark):
+    items = [[f"w{length}x{number}" for number in range(length)] for length in range(1, 13)]
+    cases = [(item, some) for item in items for count in range(3) for some in combinations(item, count)]
+    texts = [" ".join(["before", *("x" if word in some else word for word in item)]) for item, some in cases]
+
+    flags = by_id(flag_contaminated(documents(spark, texts), benchmark_of(spark, list(map(" ".join, items)))))
+
+    expected = [len(some) <= (len(item) >= 7) for item, some in cases]
+    assert [flags[number].contaminated for number in range(len(texts))] == expected
 
 
 def test_the_texts_are_read_once_and_not_shuffled_even_for_a_large_benchmark(spark, tmp_path):
@@ -80,11 +93,18 @@ def test_case_and_punctuation_hide_nothing_and_no_python_runs(spark):
     docs = documents(spark, [*odd_texts(), f"{odd_texts()[-1]} {',  '.join(item).upper()}!"])
     kept = drop_contaminated(docs, benchmark_of(spark, {None: " ".join(item), 1: None, 2: "", 3: "one"}))
 
-    assert sorted(by_id(kept)) == list(range(len(odd_texts())))
+    assert sorted(by_id(kept)) == [doc_id for doc_id, text in enumerate(odd_texts()) if text != "one"]
     assert not any(node in physical_plan(kept) for node in ("EvalPython", "InArrow", "InPandas", "NestedLoop"))
 
 
-@pytest.mark.parametrize("settings", [{"masks": ("######",)}, {"shortest_item": 6}])
+@pytest.mark.parametrize("settings", [{"masks": ("######",)}, {"substitutions": 3}])
 def test_masks_that_could_miss_an_overlap_are_refused(settings):
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(**settings)
+
+
+def test_the_sample_documents_that_quote_an_item_are_flagged_and_few_others(spark, sample_dir):
+    items, texts = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist(), sample_texts(sample_dir)
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    flagged = {row.doc_id for row in run_decontamination(spark, sample_dir).collect() if row.contaminated}
+    assert set() < quoting <= flagged and len(flagged) < len(texts) / 20
