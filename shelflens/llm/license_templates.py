@@ -25,12 +25,30 @@ NAMES = {
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
     "CC0-1.0": ("CC0 1.0 Universal",),
 }
 
-# The usual words before a name in a one-line notice.
+# The usual words before a name in a one-line notice. A name may also stand alone, as a title.
 NOTICES = ("Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
 
+# The labels before an identifier. The first makes a line a notice, whatever follows.
+SPDX_TAG = "SPDX-License-Identifier:"
+TAGS = (SPDX_TAG, "License:")
+
+# Words that a name may have or lack and still mean the same licence.
+FILLERS = ("the", "a", "license", "version", "v", "0", "international", "universal")
+
+# Words that make another licence of a name to which they are added.
+QUALIFIERS = ("nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "lesser", "affero")
+
 # The standard header of the GNU licences, and the licences that use it.
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
@@ -85,7 +103,8 @@ MPL was not distributed with this file, You can obtain one at""",
 
 TEMPLATES = (
     *((spdx_id, f"{notice} {name}") for spdx_id, names in NAMES.items() for name in names for notice in NOTICES),
-    *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
+    *((spdx_id, name.removeprefix("the ").removeprefix("a ")) for spdx_id, names in NAMES.items() for name in names),
+    *((spdx_id, f"{tag} {spdx_id}") for spdx_id in (*NAMES, "Unlicense") for tag in TAGS),
     *((spdx_id, GNU_HEADER.format(name=name, version=version)) for spdx_id, (name, version) in GNU_LICENSES.items()),
     *TEXTS.items(),
 )

@@ -5,23 +5,31 @@ words, compared by cosine through the templates' posting lists. A cosine cannot
 that the templates' terms carry, so every sentence in which that share reaches the threshold is a candidate. So is
 every run of such sentences, or of sentences made mostly of the templates' words: a header or a licence text.
 
+Licences of one family differ in a word or two, which a cosine hardly sees: "CC BY-NC-SA 3.0" is close to
+"CC BY-SA 4.0". So a template is accepted only if the candidate has every term of the licence's name that the template
+has, and no qualifier that it lacks. A candidate that is close to a family but fits none of its members is a notice of
+an unknown licence, and so is an SPDX tag that is not recognised.
+
 The texts are read once and never shuffled. Inheritance is worked out once per directory, by joining each
 directory's ancestors with the directories that have a licence file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.llm.arrays import bounds_of, find, owners, ranges, run_bounds
 from shelflens.llm.corpus import texts_of
-from shelflens.llm.license_templates import TEMPLATES
+from shelflens.llm.license_templates import FILLERS, NAMES, QUALIFIERS, SPDX_TAG, TEMPLATES
 from shelflens.llm.tasks import text_function
 from shelflens.llm.words import Words, gram_hashes, term_counts
 from shelflens.operators.joins import splittable
@@ -35,17 +43,49 @@ UNRECOGNISED = "NOASSERTION"
 Templates = Sequence[tuple[str, str]]
 
 _NOTICE = "struct<license: string, similarity: double>"
-_LEAST_WORDS = 3
 _DIGITS = 9
 _CANDIDATES_AT_ONCE = 4096
 
 
+class Distinctions:
+    """The terms that tell each template's licence from its relatives."""
+
+    def __init__(self, templates: Templates) -> None:
+        needed, barred, families = zip(*(self._of_template(*template) for template in templates))
+        terms = sorted(set().union(*needed, *barred), key=self._hash)
+        self._terms = np.array(list(map(self._hash, terms)), np.int64)
+        self._needed, self._barred, self._family = (
+            np.float32([[term in some for some in sets] for term in terms]) for sets in (needed, barred, families)
+        )
+
+    def compare(self, terms: np.ndarray, candidate: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each candidate and template: whether they agree, and whether the candidate names the family at all."""
+        places, numbers = find(terms, self._terms)
+        held = np.zeros((count, len(self._terms)), np.float32)
+        held[candidate[places], numbers] = 1
+        return (1 - held) @ self._needed + held @ self._barred == 0, held @ self._family > 0
+
+    @staticmethod
+    def _of_template(spdx_id: str, wording: str) -> tuple[set[str], set[str], set[str]]:
+        """The terms that a candidate needs, those that it must not have, and those that begin a name."""
+        words, *names = (re.findall("[a-z0-9]+", text.lower()) for text in (wording, spdx_id, *NAMES.get(spdx_id, ())))
+        names = [[word for word in name if word not in FILLERS] for name in names]
+        own, *in_names = ({*some, *map(" ".join, pairwise(some))} for some in (words, *names))
+        return own & set().union(*in_names), set(QUALIFIERS) - own, own & {word for name in names for word in name[:1]}
+
+    @staticmethod
+    def _hash(term: str) -> int:
+        hashes = Words.terms(pa.array([term])).hashes()
+        return term_counts(hashes if len(hashes) == 1 else gram_hashes(hashes, 2), 0)[0].item()
+
+
 class TemplateIndex:
     """The templates as unit TF-IDF vectors, stored by term. A term that no template has weighs 1."""
 
     def __init__(self, templates: Templates) -> None:
-        self._licenses, texts = map(pa.array, zip(*templates))
-        words = Words.terms(texts)
+        licenses, texts = zip(*templates)
+        self._licenses, self._distinctions = pa.array([*licenses, UNRECOGNISED]), Distinctions(templates)
+        words = Words.terms(pa.array(texts))
         hashes = words.hashes()
         self._vocabulary = np.unique(hashes)
         terms, self._template, frequency = _term_frequencies(hashes, words.rows)
@@ -56,27 +96,30 @@ class TemplateIndex:
         self._weight = weights / self._norms[self._template]
 
     def notices(self, texts: pa.Array, threshold: float) -> pa.Array:
-        """Each text's best notice: of the candidates that reach ``threshold``, the one that matches most wording."""
+        """Each text's best notice: of the accepted candidates, the one that matches most wording."""
         words = Words.terms(texts)
-        hashes = words.hashes()
+        hashes, unknown = words.hashes(), len(self._norms)
         first, counts = self._candidates(words, hashes, threshold)
-        template, cosine = np.zeros(len(first), np.int64), np.zeros(len(first))
+        template, cosine, kinship = np.zeros(len(first), np.int64), np.zeros(len(first)), np.zeros(len(first))
         for start in range(0, len(first), _CANDIDATES_AT_ONCE):
             some = slice(start, start + _CANDIDATES_AT_ONCE)
-            cosines = self._cosines(hashes[ranges(first[some], counts[some])], counts[some])
-            template[some], cosine[some] = cosines.argmax(axis=1), cosines.max(axis=1)
+            accepted, related = self._cosines(hashes[ranges(first[some], counts[some])], counts[some])
+            template[some], cosine[some], kinship[some] = accepted.argmax(1), accepted.max(1), related.max(1)
         ranked = np.lexsort((first, -cosine * self._norms[template], words.rows[first]))
         ranked = ranked[cosine[ranked] >= threshold]
         best = ranked[run_bounds(words.rows[first[ranked]])[:-1]]
-        found = pa.record_batch({"license": self._licenses.take(template[best]), "similarity": cosine[best]})
-        places = np.full(len(texts), -1)
-        places[words.rows[first[best]]] = np.arange(len(best))
-        return found.to_struct_array().take(pa.array(places, mask=places < 0))
+
+        stated = np.where(pc.match_substring(texts, SPDX_TAG), unknown, -1)
+        stated[words.rows[first[kinship >= threshold]]] = unknown
+        similarity = np.zeros(len(texts))
+        stated[words.rows[first[best]]], similarity[words.rows[first[best]]] = template[best], cosine[best]
+        fields = [self._licenses.take(stated.clip(0)), pa.array(similarity, mask=stated == unknown)]
+        return pa.StructArray.from_arrays(fields, ["license", "similarity"], mask=pa.array(stated < 0))
 
     def _candidates(self, words: Words, hashes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the number of words of each candidate."""
         bounds = words.sentence_bounds()
-        sentence, weights, known, _ = self._unit_vectors(hashes, np.diff(bounds))
+        _, sentence, weights, known, _ = self._unit_vectors(hashes, np.diff(bounds))
         ceiling = np.sqrt(np.bincount(sentence[known], weights[known] ** 2, len(bounds) - 1))
         promising = ceiling + 10.0**-_DIGITS >= threshold
         familiar = np.diff(np.searchsorted(find(hashes, self._vocabulary)[0], bounds)) * 2 >= np.diff(bounds)
@@ -87,30 +130,33 @@ class TemplateIndex:
             starts.append(runs[long_runs])
             stops.append(runs[long_runs + 1])
         first = bounds[np.concatenate(starts)]
-        counts = bounds[np.concatenate(stops)] - first
-        return first[counts >= _LEAST_WORDS], counts[counts >= _LEAST_WORDS]
+        return first, bounds[np.concatenate(stops)] - first
 
     def _unit_vectors(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each entry's passage and weight; then the entries whose term a template has, and those terms' numbers."""
+        """Each entry's term, passage and weight; then the entries whose term a template has, and its number."""
         terms, passage, weights = _term_frequencies(hashes, owners(bounds_of(counts)))
         known, numbers = find(terms, self._terms)
         weights[known] *= self._idf[numbers]
         weights /= np.sqrt(np.bincount(passage, weights**2))[passage]
-        return passage, weights, known, numbers
+        return terms, passage, weights, known, numbers
 
-    def _cosines(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        candidate, weights, known, numbers = self._unit_vectors(hashes, counts)
+    def _cosines(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates' cosines to the templates that they agree with, and to those whose family they name."""
+        terms, candidate, weights, known, numbers = self._unit_vectors(hashes, counts)
         sizes = np.diff(self._lists)[numbers]
         postings, entries = ranges(self._lists[numbers], sizes), np.repeat(known, sizes)
         cells = candidate[entries] * len(self._norms) + self._template[postings]
         products = np.bincount(cells, weights[entries] * self._weight[postings], len(counts) * len(self._norms))
-        return products.reshape(len(counts), -1).round(_DIGITS)
+        cosines = products.reshape(len(counts), -1).round(_DIGITS)
+        agrees, is_related = self._distinctions.compare(terms, candidate, len(counts))
+        return cosines * agrees, cosines * is_related
 
 
 def license_notice(text: Column | str, templates: Templates = TEMPLATES, threshold: float = 0.7) -> Column:
     """The ``license`` that a text states and its cosine ``similarity`` to the template, or null.
 
     ``templates`` are pairs of a licence and a wording. Ties go to the earlier notice and the earlier template.
+    A text whose only notices are of unknown licences gets ``NOASSERTION`` and no similarity.
     """
     index = TemplateIndex(templates)
     return text_function(lambda texts: index.notices(texts, threshold), _NOTICE)(F.coalesce(text, F.lit("")))
@@ -123,6 +169,7 @@ def scan_licenses(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     ``origin`` is ``header`` or ``license_file`` for a row's own notice, ``inherited``, or ``none``. A licence file that
     matches no template, an empty one too, gives ``NOASSERTION`` and hides those above it. Of several licence files in
     a directory the best match counts, then the first by path. A row without a path neither inherits nor bequeaths.
+    Repeated rows, ids and paths each keep their own row.
     """
     steps = F.expr("filter(split(CAST(path AS STRING), '/'), step -> step NOT IN ('', '.'))")
     rows = texts_of(files, F.col("path"), steps.alias("steps"))

@@ -31,7 +31,7 @@ def terms(text):
     return Counter([*words, *zip(words, words[1:])])
 
 
-def test_the_similarity_is_the_tf_idf_cosine(spark):
+def best_cosine(text, spdx_id):
     holders = Counter(term for _, wording in TEMPLATES for term in terms(wording))
 
     def unit_vector(text):
@@ -39,10 +39,46 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
         weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
-    text = "This little work is licensed under the Apache License version 2.0 only"
-    vectors = [unit_vector(wording) for _, wording in TEMPLATES]
-    best = max(sum(weight * vector[term] for term, weight in unit_vector(text).items()) for vector in vectors)
-    assert notices(spark, [text]) == [("Apache-2.0", pytest.approx(best))]
+    vectors = [unit_vector(wording) for name, wording in TEMPLATES if name == spdx_id]
+    return max(sum(weight * vector[term] for term, weight in unit_vector(text).items()) for vector in vectors)
+
+
+def test_the_similarity_is_the_tf_idf_cosine(spark):
+    cases = [("Apache-2.0", "This little work is licensed under the Apache License version 2.0 only")]
+    cases += [(spdx_id, f"Note {' '.join(re.findall('[A-Za-z0-9]+', text))} kalo kalo") for spdx_id, text in TEMPLATES]
+    expected = [(spdx_id, pytest.approx(best_cosine(text, spdx_id))) for spdx_id, text in cases]
+    assert notices(spark, [text for _, text in cases]) == expected
+
+
+def test_relatives_are_told_apart_and_unknown_licences_stop_inheritance(spark):
+    cases = {
+        "This work is licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "This work is licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under CC BY-NC-SA 3.0": "NOASSERTION",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License": "NOASSERTION",
+        "Licensed under the Apache License, Version 1.0": "NOASSERTION",
+        "Released under the BSD 4-Clause License": "NOASSERTION",
+        "Licensed under the GNU Affero General Public License, version 2": "NOASSERTION",
+        **{f"// SPDX-License-Identifier: {tag}": "NOASSERTION" for tag in ("BUSL-1.1", "SSPL-1.0", "Zlib", "UNLICENSED")},
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "MIT License": "MIT",
+        "License: MIT": "MIT",
+        "GPLv3": "GPL-3.0",
+    }
+    no_notices = ["Version 2.0", "Mit.", "By nd.", "License", "1.1"]
+    files = [("LICENSE", TEXTS["ISC"]), *(("code.c", text) for text in [*cases, *no_notices])]
+    expected = [(spdx_id, "header") for spdx_id in cases.values()] + [("ISC", "inherited")] * len(no_notices)
+    assert dict(zip([*cases, *no_notices], (row[:2] for row in scan(spark, files)[1:]))) == dict(
+        zip([*cases, *no_notices], expected)
+    )
+
+
+def test_a_near_match_is_refused_even_if_no_template_is_nearer(spark):
+    only_share_alike = [template for template in TEMPLATES if "NC" not in template[0]]
+    notice = license_notice("text", only_share_alike).alias("notice")
+    found = documents(spark, ["This work is licensed under CC BY-NC-SA 4.0"]).select(notice).first()
+    assert found.notice == ("NOASSERTION", None)
 
 
 def test_every_template_is_recognised_as_a_wrapped_comment_inside_other_text(spark):
@@ -62,7 +98,7 @@ def test_a_banner_is_recognised_though_most_of_its_words_are_in_no_template(spar
     # The product and its author are made up for the test.
     banner = "/*! Foo Slider v1.4 | (c) 2021 Jane Doe | Released under the MIT License */"
     found = notices(spark, [banner, f"{banner}\n{prose(random.Random(23), 30)}"])
-    assert found == [("MIT", pytest.approx(0.89, abs=0.01))] * 2
+    assert found == [("MIT", pytest.approx(best_cosine(banner, "MIT")))] * 2
 
 
 def test_files_inherit_from_the_nearest_ancestor(spark):
