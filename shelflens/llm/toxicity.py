@@ -5,9 +5,11 @@ model over its words and their stems, and the document gets their noisy-or, ``1
 document labels and maximises their likelihood through the noisy-or, which leaves the blame on the sentences that
 explain them. Weights are sparse and never negative, so harmless words cannot dilute an insult.
 
-Length alone must not make a document toxic. So in training the noisy-or has a leak, which takes the labels that no
-sentence explains; in scoring, sentences below ``NEGLIGIBLE`` count as harmless; and a sentence of more than
-``SENTENCE_WORDS`` words counts as several, so that faint evidence cannot pile up in one.
+Length alone must not make a document toxic, and the model sees to that alike in training and in scoring. In a text of
+more than ``LONG_TEXT`` sentences, each probability is raised to the power ``log(sentences) / log(LONG_TEXT)``. A clear
+insult hardly notices that, while probabilities below ``1 / LONG_TEXT`` shrink faster than their number grows. A
+sentence of more than ``SENTENCE_WORDS`` words counts as several, so that faint evidence cannot pile up in one. In
+training, a leak takes the labels that no sentence explains.
 
 The model is fitted on a bounded sample of the labelled documents; every document is scored, whole and without a
 shuffle. Only the text enters a score.
@@ -31,9 +33,10 @@ from shelflens.sources.workspace import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 SENTENCE_WORDS = 40
-NEGLIGIBLE = 0.02
+LONG_TEXT = 100
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
+_CERTAIN = 30  # beyond these log-odds a probability would round to 1
 _FEATURE_BITS = 39
 _LEARNING_RATES = np.linspace(0.4, 0.02, 300)
 _SCORES = "doc_id bigint, score double, offending array<struct<number: bigint, score: double, sentence: string>>"
@@ -89,25 +92,39 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.5
     """Each row's ``score`` from 0 to 1, and its ``offending`` sentences with their ``number``, from 0, and ``score``.
 
     Those are the sentences that reach ``threshold``; if only the document does, its worst, the first of equals.
-    A text without words has no sentence and scores 0.
+    A text without words has no sentence and scores 0. Repeated rows are each scored by themselves.
     """
 
     def score(part: pa.RecordBatch) -> dict:
         bounds, text_bounds, sentences, numbers = _instances(Words.terms(part["text"]), model.features)
         logits, rows = model.bias + np.bincount(sentences, model.weights[numbers], len(bounds) - 1), owners(text_bounds)
-        scores = 1 - np.exp(-np.bincount(rows, np.logaddexp(0, logits) * (sigmoid(logits) >= NEGLIGIBLE), len(part)))
-        blamed = sigmoid(logits) >= threshold
+        hazards = _hazards(logits, _powers(np.diff(text_bounds))[rows])
+        scores, chances = -np.expm1(-np.bincount(rows, hazards, len(part)).astype(float)), -np.expm1(-hazards)
+        blamed = chances >= threshold
         for row in np.flatnonzero((scores >= threshold) & (scores > 0)):
             blamed[text_bounds[row] + logits[text_bounds[row] : text_bounds[row + 1]].argmax()] = True
         worst = np.flatnonzero(blamed)
         quotes = Words.terms(part["text"], lower=False).passages(bounds[worst], np.diff(bounds)[worst])
         places = worst - text_bounds[rows[worst]]
-        offending = nest(rows[worst], len(part), number=places, score=sigmoid(logits[worst]), sentence=quotes)
+        offending = nest(rows[worst], len(part), number=places, score=chances[worst], sentence=quotes)
         return {"doc_id": part["doc_id"], "score": scores, "offending": offending}
 
     return map_texts(texts_of(docs), score, _SCORES)
 
 
+def _powers(sentences: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(sentences, LONG_TEXT)) / np.log(LONG_TEXT)
+
+
+def _hazards(logits: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` for ``p = sigmoid(logit) ** power``. Under a noisy-or these add up."""
+    return -np.log1p(-(sigmoid(np.minimum(logits, _CERTAIN)) ** powers))
+
+
+def _hazard_slopes(logits: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    return powers * sigmoid(-np.minimum(logits, _CERTAIN)) * np.expm1(_hazards(logits, powers))
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and stems, and the word that each comes from."""
     hashes, word_of = [words.hashes()], [np.arange(len(words.rows))]
@@ -161,7 +178,7 @@ def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float,
     # Sentences without any feature are all alike, so they are only counted.
     _, first_use, sentence = np.unique(bounds_of(sizes)[bag_of_use] + sentence, return_index=True, return_inverse=True)
     bag, random = bag_of_use[first_use], np.random.default_rng(0)
-    plain = sizes - np.bincount(bag, minlength=len(labels))
+    plain, powers = sizes - np.bincount(bag, minlength=len(labels)), _powers(sizes)
     values = np.append(np.zeros(len(features)), np.log(labels.sum() / (sizes.sum() + 1)))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step, rate in enumerate(_LEARNING_RATES, 1):
@@ -169,11 +186,11 @@ def _fit(bags: pa.Table, features: np.ndarray, sparsity: float, dropout: float,
         # Hiding a document's only offending sentence would shift the blame to innocent ones.
         has_spare = labels * (np.bincount(bag, values[-1] + evidence > 0, len(labels)) > 1)
         shown = random.random(len(bag)) >= dropout * has_spare[bag]
-        hazards = np.logaddexp(0, values[-1] + evidence * shown)
-        hazard = np.bincount(bag, hazards, len(labels)) + plain * np.logaddexp(0, values[-1]) - np.log1p(-leak)
+        logits, plain_hazard = values[-1] + evidence * shown, plain * _hazards(values[-1], powers)
+        hazard = np.bincount(bag, _hazards(logits, powers[bag]), len(labels)) + plain_hazard - np.log1p(-leak)
         by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(1e-12, 50)), 1)
-        by_logit = by_hazard[bag] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(values[-1])
+        by_logit = by_hazard[bag] * _hazard_slopes(logits, powers[bag])
+        by_bias = by_logit.sum() + by_hazard @ (plain * _hazard_slopes(values[-1], powers))
         penalty = sparsity * step / len(_LEARNING_RATES)  # at full strength from the start, no weight would leave 0
         gradient = np.append(np.bincount(feature, (by_logit * shown)[sentence], len(features)) + penalty, by_bias)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelflens.llm.toxicity import run_toxicity, score_toxicity, train_sentence_model
+from shelflens.llm.words import Words
 from tests.llm.corpora import by_id, documents, words
 
 INSULTS = ["grobnak", "snivwit", "blorf", "zug"]
@@ -54,6 +56,28 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert scores[4].score == scores[5].score == 0
 
 
+@pytest.mark.parametrize("count", [1, 30, 700])
+def test_every_sentence_enters_the_score_however_harmless(spark, model, count):
+    rng, weights = random.Random(count), dict(zip(model.features.tolist(), model.weights))
+
+    def evidence(word):
+        spelled = word.encode()
+        stems = [spelled[:size] for size in (4, 5, 6, 7) if len(spelled) > size]
+        whole, *parts = Words(pa.array([spelled, *stems]).view(pa.string())).hashes().tolist()
+        return sum(weights.get(feature % 2**39, 0) for feature in [whole, *(~part for part in parts)])
+
+    def noisy_or(sentences):
+        power = max(math.log(len(sentences), 100), 1)
+        chances = [(1 + math.exp(-model.bias - sum(map(evidence, sentence)))) ** -power for sentence in sentences]
+        return 1 - math.prod(1 - chance for chance in chances)
+
+    harmless = [words(rng, rng.randint(3, 10)) for _ in range(count)]
+    texts = [harmless, [*harmless, ["kalo", "snivwit"]]]
+    scores = by_id(score_toxicity(documents(spark, [". ".join(map(" ".join, text)) for text in texts]), model))
+    assert [scores[0].score, scores[1].score] == pytest.approx(list(map(noisy_or, texts)))
+    assert 0 < scores[0].score < 0.5 < scores[1].score
+
+
 def test_length_alone_makes_nothing_toxic_even_with_wrong_labels(spark, docs):
     labels = spark.range(600).selectExpr("id AS doc_id", "INT(id % 4 = 0 OR id % 100 = 1) AS toxic")
     harmless = ["plain old words here"] * 50_000
