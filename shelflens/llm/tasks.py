@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from shelflens.llm.arrays import run_bounds
 
 SLICE_BYTES = 1 << 20
+ROW_BITS = 12  # enough to number the rows of such a slice, however short they are
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text``, or one longer text."""
     for batch in batches:
-        yield from slices_by(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+        yield from slices_by(batch, pc.binary_length(batch["text"]).to_numpy() + (SLICE_BYTES >> ROW_BITS), size)
 
 
 def slices_by(batch: pa.RecordBatch, weights: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from shelflens.llm.words import PUNCTUATION, span_hashes
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
-_MEMO_SLOTS = 1 << 22  # 64 MB in each worker, and as much again for the ids
+_MEMO_SLOTS = 1 << 21  # 32 MB in each worker, and as much again for the ids
 _PIECES_PER_LOOKUP = 1 << 19
 _PIECES_PER_CALL = 64
 # A tokenizer that gives the same for this text and for its pieces may be asked piece by piece.
@@ -51,6 +51,7 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None) -> None:
         tokenizer = load_tokenizer(tokenizer_file)
+        self.greatest_id = max(tokenizer.get_vocab().values())
         data, bounds = raw_bytes(pa.array([PROBE]))
         pieces = cut_bytes(data, piece_bounds(_lower(data), bounds)).view(pa.string()).to_pylist()
         whole, lowered, *apart = _ids_of_texts(tokenizer, [PROBE, PROBE.lower(), *pieces])

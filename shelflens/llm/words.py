@@ -13,7 +13,6 @@ from shelflens.llm.arrays import bounds_of, cut_bytes, owners, ranges, raw_bytes
 WHITESPACE = string.whitespace.encode()
 PUNCTUATION = string.punctuation.encode()
 
-_ROW_BITS = 24
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -52,10 +51,10 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(grams)
 
 
-def term_counts(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of a term and a row, ordered by term, with its count. Terms keep 40 bits."""
-    pairs, counts = tally(hashes << _ROW_BITS | rows)
-    return pairs >> _ROW_BITS, pairs & ((1 << _ROW_BITS) - 1), counts
+def term_counts(hashes: np.ndarray, rows: np.ndarray, row_bits: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a term and a row, ordered by term, with its count. Terms lose ``row_bits`` bits."""
+    pairs, counts = tally(hashes << row_bits | rows)
+    return pairs >> row_bits, pairs & ((1 << row_bits) - 1), counts
 
 
 class Words:
