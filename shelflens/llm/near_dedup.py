@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelflens.functions.columns import named
-from shelflens.llm.corpus import read_corpus, texts_of
+from shelflens.llm.corpus import read_corpus, texts_of, without
 from shelflens.llm.hamming import (
     BITS,
     ROWS_PER_TILE,
@@ -93,10 +93,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Keep one row of each group: that of the smallest ``doc_id``, and of several such, the first by text."""
-    firsts = near_duplicate_groups(docs, shingle_words, radius).where("doc_id = component_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    return top_rows(rows, ["doc_id"], "row.text", 1).select("row.*")
+    """Keep one row of each group: that of the smallest ``doc_id``, and of several such, the first by text.
+
+    Rows are dropped by id. Only the texts of ids that occur more than once are sorted.
+    """
+    fingerprints = materialize(shingle_fingerprints(docs, shingle_words))
+    kept = without(docs, fingerprint_components(fingerprints, radius).where("doc_id <> component_id"))
+    repeated = materialize(fingerprints.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    rivals = kept.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
+    return without(kept, repeated).union(top_rows(rivals, ["doc_id"], "row.text", 1).select("row.*"))
 
 
 def _table_entries(nodes: DataFrame, radius: int) -> DataFrame:
