@@ -40,15 +40,17 @@ def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
 
 
-def without(docs: DataFrame, unwanted: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were.
+def without(
+    docs: DataFrame, unwanted: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS, key: str = "doc_id"
+) -> DataFrame:
+    """The documents whose id, the column ``key``, is not in ``unwanted``, with their columns as they were.
 
     The ids are counted first: adaptive execution would learn that they are few only after shuffling the texts.
     """
-    ids = materialize(unwanted.select("doc_id").distinct()).alias("unwanted")
+    ids = materialize(unwanted.select(key).distinct()).alias("unwanted")
     ids = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids.hint("merge")
-    identified = docs.where("doc_id IS NOT NULL").alias("docs")
-    return identified.join(ids, F.expr("docs.doc_id = unwanted.doc_id"), "left_anti")
+    identified = docs.where(f"{key} IS NOT NULL").alias("docs")
+    return identified.join(ids, F.expr(f"docs.{key} = unwanted.{key}"), "left_anti")
 
 
 def quoted(name: str) -> Column:
