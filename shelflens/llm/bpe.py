@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,90 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.columns import named
-from shelflens.llm.arrays import bounds_of, cut_bytes, cut_lists, join_lists, owners, ranges, raw_bytes, run_bounds
+from shelflens.llm.arrays import bounds_of, cut_bytes, cut_lists, join_lists, raw_bytes
 from shelflens.llm.corpus import read_corpus, texts_of
+from shelflens.llm.merges import Merges, bytes_of, spelled
 from shelflens.llm.tasks import map_texts, slices_by
 from shelflens.llm.tokens import PROBE, load_tokenizer, piece_bounds
 
-# A byte-level vocabulary writes printable Latin-1 bytes as themselves, and the others as characters from U+0100 on.
-_PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-_BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
-
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_KNOWN_BYTES = 24 << 20
 _SLICE_BYTES = 4 << 20
 _SLICE_IDS = 1 << 20
 
 
-class Merges:
-    """The ranked merges of a byte-level vocabulary, and the pairs of bytes that are ``joinable`` in some token."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], word_end: str = "") -> None:
-        letters = [chr(code) for code in sorted(_BYTE_OF, key=_BYTE_OF.get)]
-        made = {letter + end for letter in letters for end in ("", word_end)}
-        if not made <= vocabulary.keys():
-            raise ValueError("the vocabulary must have a token for every byte")
-        for left, right in merges:
-            if left not in made or right not in made or left + right in made:
-                raise ValueError(f"the merge of {left!r} and {right!r} must make a new token of earlier ones")
-            made.add(left + right)
-        self._id_of_symbol = np.int32([vocabulary[letter + end] for end in ("", word_end) for letter in letters])
-        self._id_of_merge = np.int32([vocabulary[left + right] for left, right in merges])
-        pairs = np.int64([vocabulary[left] << 32 | vocabulary[right] for left, right in merges] + [2**63 - 1])
-        self._ranks = np.argsort(pairs).astype(np.int32)
-        self._pairs, self._no_merge = pairs[self._ranks], len(merges)
-
-        data, bounds = _spelled([token.removesuffix(word_end) for token in vocabulary])
-        inside = np.flatnonzero(np.diff(owners(bounds)) == 0)
-        self.joinable = np.zeros((256, 256), bool)
-        self.joinable[data[inside], data[inside + 1]] = True
-
-    def fragment_bounds(self, data: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
-        """The certain cuts in these bytes: between words, and between bytes that no token joins."""
-        cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~self.joinable[data[:-1], data[1:]]
-        cuts[word_bounds] = True
-        return np.flatnonzero(cuts)
-
-    def encode(self, words: list[str]) -> pa.Array:
-        """The ids of each word, which is written in the vocabulary's letters."""
-        data, word_bounds = _spelled(words)
-        bounds, symbols = self.fragment_bounds(data, word_bounds), data.astype(np.uint16)
-        symbols[word_bounds[1:] - 1] += 256
-        fragments = pc.dictionary_encode(cut_bytes(symbols, bounds * symbols.itemsize))
-        distinct, distinct_bounds = raw_bytes(fragments.dictionary)
-        ids = self._merge(self._id_of_symbol[distinct.view(np.uint16)], owners(distinct_bounds // symbols.itemsize))
-        return join_lists(ids.take(fragments.indices), np.searchsorted(bounds, word_bounds))
-
-    def _merge(self, ids: np.ndarray, fragment: np.ndarray) -> pa.Array:
-        """Apply each fragment's best-ranked merge wherever it fits, again and again until none is left."""
-        finished, ranks = [(ids[:0], fragment[:0])], self._rank(ids, fragment, np.arange(len(ids)))
-        while len(ids):
-            bounds = run_bounds(fragment)
-            best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
-            going_on = best < self._no_merge
-            finished.append((ids[~going_on], fragment[~going_on]))
-            places = np.flatnonzero(going_on & (ranks == best))
-            # In a run such as "aaa" the pairs overlap, and the leftmost goes first.
-            runs = np.diff(run_bounds(places - np.arange(len(places))))
-            places = places[ranges(0 * runs, runs) % 2 == 0]
-            ids[places], going_on[places + 1] = self._id_of_merge[ranks[places]], False
-            kept = np.flatnonzero(going_on)
-            ids, fragment, ranks, places = ids[kept], fragment[kept], ranks[kept], np.searchsorted(kept, places)
-            changed = np.append(places, places[places > 0] - 1)
-            ranks[changed] = self._rank(ids, fragment, changed)
-        ids, fragment = map(np.concatenate, zip(*finished))
-        return cut_lists(ids[np.argsort(fragment, kind="stable")], bounds_of(np.bincount(fragment)))
-
-    def _rank(self, ids: np.ndarray, fragment: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The rank of merging the token at each place with the next one."""
-        following = np.minimum(places + 1, len(ids) - 1)
-        pairs = ids[places].astype(np.int64) << 32 | ids[following]
-        found = np.searchsorted(self._pairs, pairs)
-        known = (self._pairs[found] == pairs) & (following > places) & (fragment[places] == fragment[following])
-        return np.where(known, self._ranks[found], self._no_merge)
-
-
 class BytePairCodec:
     """A byte-level BPE file of the ``tokenizers`` library, ready to travel to tasks; see ``load_tokenizer``.
 
@@ -123,22 +52,23 @@ class BytePairCodec:
         if not _is_supported(settings) or not self._finds_words_piece_by_piece():
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         self.merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
+        self._known = self._encode_pieces(pa.array([], pa.string()))
 
         # Without a decoder, the library returns the tokens as the vocabulary writes them, with spaces between.
-        spell, self._between_tokens = (str.encode, b" ") if settings["decoder"] is None else (_bytes_of, b"")
+        spell, self._between_tokens = (str.encode, b" ") if settings["decoder"] is None else (bytes_of, b"")
         spellings = {number: spell(token) for token, number in model["vocab"].items()}
         spellings |= {number: text.encode() for text, number in added.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
+        """The list of ids of each text. Most words of a corpus are repeats, so earlier calls' pieces are remembered."""
         pieces, text_bounds = self._pieces(texts)
-        distinct = pieces.dictionary.to_pylist()
-        words = [[] if piece in self._special_ids else self._words(piece) for piece in distinct]
-        ids = join_lists(self.merges.encode(list(chain.from_iterable(words))), bounds_of(list(map(len, words))))
-        special = pc.index_in(pieces.dictionary, pa.array(list(self._special_ids), pa.string()))
-        special_ids = pa.array([[number] for number in self._special_ids.values()], ids.type).take(special)
-        return join_lists(pc.coalesce(special_ids, ids).take(pieces.indices), text_bounds)
+        if self._known.nbytes > _KNOWN_BYTES:
+            self._known = self._known[:0]
+        new = pieces.dictionary.filter(pc.invert(pc.is_in(pieces.dictionary, self._known["piece"])))
+        self._known = pa.concat_batches([self._known, self._encode_pieces(new)])
+        ids = self._known["ids"].take(pc.index_in(pieces.dictionary, self._known["piece"]))
+        return join_lists(ids.take(pieces.indices), text_bounds)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -149,6 +79,17 @@ class BytePairCodec:
         joined = pc.binary_join(tokens, self._between_tokens).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.RecordBatch:
+        words, counts = [], []
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            found = [] if piece in self._special_ids else self._words(piece)
+            words += found
+            counts.append(len(found))
+        ids = join_lists(self.merges.encode(*spelled(words)), bounds_of(counts))
+        special = pc.index_in(pieces, pa.array(list(self._special_ids), pa.string()))
+        special_ids = pa.array([[number] for number in self._special_ids.values()], ids.type).take(special)
+        return pa.record_batch({"piece": pieces, "ids": pc.coalesce(special_ids, ids)})
+
     def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut into special tokens and pieces of whole words, and the bounds of the texts among them."""
         data, text_bounds = raw_bytes(texts)
@@ -215,15 +156,6 @@ def _is_supported(settings: dict) -> bool:
     )
 
 
-def _bytes_of(letters: str) -> bytes:
-    return letters.translate(_BYTE_OF).encode("latin-1")
-
-
-def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the words stand for, and the bounds of the words among them."""
-    return np.frombuffer(_bytes_of("".join(words)), np.uint8), bounds_of(list(map(len, words)))
-
-
 def run_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     digests = named(
