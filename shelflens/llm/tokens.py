@@ -2,11 +2,13 @@
 
 Running the tokenizer is by far the dearest step of counting and packing, and most words of a corpus are
 repeats. So texts are cut where the tokenizer itself would cut them, and each Python worker remembers the ids
-of the pieces that it has seen. A tokenizer that merges across such cuts is given whole texts instead.
+of the pieces that it has seen. A tokenizer that merges across such cuts is given whole texts instead. Where a plain
+lower-case word needs nothing but merging, new ones are merged in bulk, without the tokenizer.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from itertools import chain
@@ -19,6 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelflens.llm.arrays import bounds_of, cut_bytes, ranges, raw_bytes
+from shelflens.llm.merges import Merges
 from shelflens.llm.words import PUNCTUATION, span_hashes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -29,6 +32,8 @@ _PIECES_PER_LOOKUP = 1 << 19
 _PIECES_PER_CALL = 64
 # A tokenizer that gives the same for this text and for its pieces may be asked piece by piece.
 PROBE = "One two, THREE.\nIt's 4,000.5 e.g. (five)...\n\n  Six\tété? a-b  \n seven!! "
+_PLAIN_WORD = "^[ \n][a-zß-öø-ÿ]+$"
+_PLAIN_PROBES = [" a", "\nthe", " straße", " éléphantesque", " qqqxzj"]
 _IS_PUNCTUATION = bytes(byte in PUNCTUATION for byte in range(256))
 # The last byte but one of every white-space character outside ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
@@ -57,6 +62,7 @@ class Encoder:
         whole, lowered, *apart = _ids_of_texts(tokenizer, [PROBE, PROBE.lower(), *pieces])
         self._by_pieces, self._uncased = whole == list(chain(*apart)), whole == lowered
         self._special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._merges = _merges_for_plain_words(tokenizer)
         # A worker keeps a broadcast value from task to task, and with it the memo that it puts there.
         self._shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -77,7 +83,7 @@ class Encoder:
         shared, parts = self._shared.value, []
         for first in range(0, len(bounds), _PIECES_PER_LOOKUP):
             if "memo" not in shared or shared["memo"].is_full():
-                shared["memo"] = _Memo(shared["tokenizer"])
+                shared["memo"] = _Memo(shared["tokenizer"], self._merges)
             parts.append(shared["memo"].look_up(data, bounds[first : first + _PIECES_PER_LOOKUP + 1]))
         ids, counts = map(np.concatenate, zip(*parts))
         return ids, counts
@@ -86,11 +92,8 @@ class Encoder:
 class _Memo:
     """The ids of the pieces seen so far, under a 64-bit hash of each piece."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._ids, self._pieces = tokenizer, array("I"), 0
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = tokenizer.get_vocab() if suffix else {}
-        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], int)
+    def __init__(self, tokenizer: Tokenizer, merges: Merges | None) -> None:
+        self._tokenizer, self._merges, self._ids, self._pieces = tokenizer, merges, array("I"), 0
         self._hashes = np.zeros(_MEMO_SLOTS, np.int64)
         self._spans = np.full(_MEMO_SLOTS, -1)  # where a piece's ids start, and in the low half their number
 
@@ -119,17 +122,13 @@ class _Memo:
         return slots
 
     def _learn(self, slots: np.ndarray, pieces: pa.Array) -> None:
-        texts = pieces.to_numpy(zero_copy_only=False)
-        if len(self._word_ends):
-            # Such a vocabulary shows where each word ends, which spares the tokenizer tracking offsets.
-            plain = np.flatnonzero(pc.match_substring_regex(pieces, "^ [a-zß-öø-ÿ]+$"))
-            lines = ["".join(texts[some]) for some in _in_calls(plain)]
-            ids = np.fromiter(chain(*(_ids_of_texts(self._tokenizer, [line])[0] for line in lines)), "<u4")
-            ends = np.flatnonzero(np.isin(ids, self._word_ends, kind="table")) + 1
-            if len(ends) == len(plain):
-                self._remember(slots[plain], ids, ends)
+        if self._merges is not None:
+            plain = np.flatnonzero(pc.match_substring_regex(pieces, _PLAIN_WORD))
+            ids = _merge_plain_words(self._merges, pieces.take(plain))
+            self._remember(slots[plain], ids.flatten().to_numpy().astype("<u4"), np.int64(ids.offsets[1:]))
         for some in _in_calls(np.flatnonzero(self._spans[slots] < 0)):
-            encoding = self._tokenizer.encode(texts[some].tolist(), is_pretokenized=True, add_special_tokens=False)
+            texts = pieces.take(some).to_pylist()
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             ends = np.searchsorted(encoding.word_ids, np.arange(len(some)), "right")
             self._remember(slots[some], np.array(encoding.ids, "<u4"), ends)
 
@@ -140,6 +139,23 @@ class _Memo:
         self._pieces += len(slots)
 
 
+def _merges_for_plain_words(tokenizer: Tokenizer) -> Merges | None:
+    """The tokenizer's merges, if they alone give what it makes of a plain word after white space."""
+    model = json.loads(tokenizer.to_str())["model"]
+    if not model.get("end_of_word_suffix"):
+        return None
+    try:
+        merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
+    except ValueError:
+        return None
+    merged = _merge_plain_words(merges, pa.array(_PLAIN_PROBES)).to_pylist()
+    return merges if merged == _ids_of_texts(tokenizer, _PLAIN_PROBES) else None
+
+
+def _merge_plain_words(merges: Merges, pieces: pa.Array) -> pa.Array:
+    return merges.encode(*raw_bytes(pc.utf8_slice_codeunits(pieces, 1)))
+
+
 def _in_calls(places: np.ndarray) -> list[np.ndarray]:
     return [places[first : first + _PIECES_PER_CALL] for first in range(0, len(places), _PIECES_PER_CALL)]
 
