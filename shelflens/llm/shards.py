@@ -1,11 +1,8 @@
-"""Shuffle many small records of numbers as columns: one row of arrays per shard, not one row per record.
-
-A shard is handled in one piece, so this is for keys that are known to have few records each.
-"""
+"""Shuffle many small records of numbers as columns: one row of arrays per shard, not one row per record."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -31,21 +28,51 @@ def deal(columns: Columns, key: str, shards: int) -> pa.RecordBatch:
 
 
 def deal_rows(rows: DataFrame, key: str, shards: int) -> DataFrame:
-    """``deal`` for a DataFrame without nulls."""
+    """``deal`` for a DataFrame without nulls. A row with equally long arrays is one record per element."""
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
 
     def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        while some := list(islice(batches, 1 if arrays else _BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(some)
-            yield deal({name: table[name].to_numpy() for name in table.column_names}, key, shards)
+            records = pc.list_value_length(table[arrays[0]]).to_numpy() if arrays else 1
+            columns = {
+                name: pc.list_flatten(column).to_numpy() if name in arrays else np.repeat(column.to_numpy(), records)
+                for name, column in zip(table.column_names, table.columns)
+            }
+            yield deal(columns, key, shards)
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
-    return rows.mapInArrow(deal_all, f"shard bigint, {lists}")
+    lists = (f"{name} {kind}" if name in arrays else f"{name} array<{kind}>" for name, kind in rows.dtypes)
+    return rows.mapInArrow(deal_all, f"shard bigint, {', '.join(lists)}")
 
 
 def map_shards(dealt: DataFrame, work: Callable[[Columns], pa.RecordBatch], schema: str) -> DataFrame:
-    """Bring the records of each shard together, and replace them by what ``work`` makes of them."""
+    """Bring the records of each shard together, and replace them by what ``work`` makes of them.
+
+    A shard is handled in one piece, so this is for keys that are known to have few records each.
+    """
 
     def apply(rows: pa.Table) -> pa.Table:
         return pa.table(work({name: pc.list_flatten(rows[name]).to_numpy() for name in rows.column_names[1:]}))
 
     return dealt.groupBy("shard").applyInArrow(apply, schema)
+
+
+def sum_by(tables: Iterable[pa.Table], *key: str) -> pa.Table:
+    """Sum the other columns by ``key``. That is done whenever the rows have doubled, so memory follows the result."""
+
+    def summed(parts: list[pa.Table]) -> pa.Table:
+        values = [name for name in parts[0].column_names if name not in key]
+        sums = pa.concat_tables(parts).group_by(key, use_threads=False).aggregate([(name, "sum") for name in values])
+        return sums.rename_columns({f"{name}_sum": name for name in values})
+
+    parts: list[pa.Table] = []
+    for table in tables:
+        parts.append(table)
+        if sum(map(len, parts)) > 2 * len(parts[0]):
+            parts = [summed(parts)]
+    return summed(parts)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's setting, which is meant to grow with the data and so serves as a number of shards."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

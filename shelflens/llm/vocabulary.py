@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
 from shelflens.llm.arrays import tally
+from shelflens.llm.shards import deal, shuffle_partitions, sum_by
 from shelflens.llm.tasks import slices
 from shelflens.sources.workspace import keep_only_result
 
@@ -19,20 +20,27 @@ _LEVEL = "floor(16 * log2(count))"  # about a thousand values at most
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Every distinct 64-bit ``key`` that ``keys_of`` finds in the texts, with its exact ``count``; materialized."""
+    """Every distinct 64-bit ``key`` that ``keys_of`` finds in the texts, with its exact ``count``; materialized.
+
+    The tasks' tallies are merged in as many shards as the session has shuffle partitions.
+    """
+    shards = shuffle_partitions(texts)
+
+    def dealt(keys: list[np.ndarray]) -> pa.RecordBatch:
+        return deal(dict(zip(("key", "count"), tally(np.concatenate(keys)))), "key", shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
         for part in slices(batches):
             keys.append(keys_of(part["text"]))
             if sum(map(len, keys)) >= _KEYS_PER_TALLY:
-                yield pa.record_batch(list(tally(np.concatenate(keys))), ["key", "count"])
+                yield dealt(keys)
                 keys = []
         if keys:
-            yield pa.record_batch(list(tally(np.concatenate(keys))), ["key", "count"])
+            yield dealt(keys)
 
-    tallies = texts.select("text").mapInArrow(count, "key bigint, count bigint")
-    return keep_only_result(tallies.groupBy("key").agg(*named(count="sum(count)")))
+    tallies = texts.select("text").mapInArrow(count, "shard bigint, key array<bigint>, count array<bigint>")
+    return keep_only_result(tallies.groupBy("shard").applyInArrow(_merge_tallies, "key bigint, count bigint"))
 
 
 def most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,3 +62,8 @@ def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if len(keys):
         places[keys.take(places, mode="clip") != distinct] = len(keys)
     return places.take(spread)
+
+
+def _merge_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (pa.table({name: batch[name].flatten() for name in ("key", "count")}) for batch in batches)
+    yield from sum_by(parts, "key").to_batches()
