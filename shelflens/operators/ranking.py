@@ -29,20 +29,28 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: str, count: int) -> D
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {count}")
 
 
+def newest_per_key(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, null or not, all its rows of the last ``batch`` that has any."""
+    return top_levels(batches, key, "batch DESC", 1).drop("level", "batch")
+
+
 def rank_all(
     rows: DataFrame,
     group: Sequence[str],
     orders: Mapping[str, Sequence[Column]],
     max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add every row's dense rank within its group, one ``bigint`` column per entry of ``orders``.
 
     An order without ties numbers the rows 1, 2, 3 and so on. A window sorts each group in a single
     task, so it is used only after checking that no group is too large for that; otherwise groups
-    are cut into ranges. ``rows`` is read twice, and group columns must not be null.
+    are cut into ranges. That check reads ``rows`` once more, unless the caller knows a bound on the
+    ``largest_group``. Group columns must not be null.
     """
-    fits = rows.groupBy(*group).count().where(f"count > {max_rows_per_task}").isEmpty()
-    rank = _rank_in_window if fits else _rank_in_ranges
+    if largest_group is None:
+        (largest_group,) = rows.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()
+    rank = _rank_in_window if largest_group <= max_rows_per_task else _rank_in_ranges
     for name, order in orders.items():
         rows = rank(rows, group, order, name)
     return rows

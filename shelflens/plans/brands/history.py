@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import percent, weighted_mean
 from shelflens.functions.columns import named
@@ -13,8 +15,9 @@ from shelflens.functions.dates import date_literal, month_start, week_start
 from shelflens.operators.joins import with_group_totals
 from shelflens.operators.listing_days import HAS_KEY
 from shelflens.operators.market import LISTING, MARKET, daily_sales, market_listings, market_rows, market_total
+from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.rivals import strongest_rivals
-from shelflens.sinks.stored import PartitionedTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.tables import MARKET_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -49,13 +52,18 @@ def _with_week_before(shares: DataFrame) -> DataFrame:
 class WeeklyShareHistory:
     """``weekly_brand_shares`` as a table divided by week.
 
+    Every backfill adds its rows to ``weeks``, and then notes in ``backfills`` which weeks it covered. A week is read
+    from the last backfill that covered it, so rows whose backfill was stopped before that note never count.
+
     A stored week depends on no other. ``prev_ms_vol`` is added on reading, so it follows a corrected week.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         key = "client_id bigint, channel_id bigint, category string, week_start date, brand string"
         shares = ", ".join(f"{share} decimal(15,2)" for share in _SHARES)
-        self.table = PartitionedTable(spark, path, f"{key}, units bigint, {shares}", "week_start")
+        schema = f"{key}, units bigint, {shares}, backfill string"
+        self.weeks = StoredTable(spark, f"{path}/weeks", schema, partition_by="week_start")
+        self.backfills = StoredTable(spark, f"{path}/backfills", "week_start date, backfill string")
 
     def backfill(self, tables: Tables, days: tuple[date, date] | None = None) -> None:
         """Replace the weeks from the first through the last of ``days``, or of the observed days.
@@ -68,11 +76,26 @@ class WeeklyShareHistory:
         first, last = (day - timedelta(days=day.weekday()) for day in days)
         in_range = f"crawl_date BETWEEN {date_literal(first)} AND date_add({date_literal(last)}, 6)"
         shares = _weekly_shares(replace(tables, observations=tables.observations.where(in_range)))
-        self.table.replace_range(shares, first, last)
+        covered = f"explode(sequence({date_literal(first)}, {date_literal(last)}, INTERVAL 7 DAYS)) AS week_start"
+        backfill = F.lit(uuid.uuid4().hex).alias("backfill")
+        self.weeks.commit(shares.select("*", backfill))
+        self.backfills.commit(shares.sparkSession.sql(f"SELECT {covered}").select("*", backfill))
 
     def read(self) -> DataFrame:
         """All stored weeks."""
-        return _with_week_before(self.table.read())
+        return _with_week_before(self._current().drop("backfill"))
+
+    def compact(self) -> None:
+        """Write the current weeks as a snapshot, which spares readers the replaced ones."""
+        self.weeks.replace(self._current())
+        self.backfills.replace(self._last_backfills())
+
+    def _last_backfills(self) -> DataFrame:
+        return newest_per_key(self.backfills.batches(), ["week_start"])
+
+    def _current(self) -> DataFrame:
+        stored, last = self.weeks.read(), F.broadcast(self._last_backfills())  # one row per week of the calendar
+        return stored.join(last, ["week_start", "backfill"], "left_semi").select(*stored.columns)
 
 
 def weekly_brand_quality(tables: Tables) -> DataFrame:

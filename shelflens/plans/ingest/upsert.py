@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
-from shelflens.operators.ranking import top_rows
+from shelflens.operators.ranking import newest_per_key, top_rows
 from shelflens.operators.splitting import split_by
-from shelflens.sinks.stored import KeyedTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import read_table
 from shelflens.sources.workspace import new_folder
@@ -26,7 +26,7 @@ class LatestObservations:
     """A table of the winning row of each listing and day: the last loaded, then the largest sale."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, LISTING_DAY, partition_by="crawl_date")
+        self.table = StoredTable(spark, path, _SCHEMA, partition_by="crawl_date")
 
     def merge(self, delivery: DataFrame) -> None:
         """Store the delivery's rows that are new or beat the stored one, in a single commit.
@@ -36,12 +36,20 @@ class LatestObservations:
         """
         usable = delivery.where(HAS_KEY)
         offered = top_rows(usable.selectExpr("*", _PRECEDENCE), LISTING_DAY, "precedence DESC", 1)
-        stored = self.table.history().where(among_days("crawl_date", distinct_days(usable)))
+        stored = self.table.read().where(among_days("crawl_date", distinct_days(usable)))
         same_day = " AND ".join(f"offered.{column} = stored.{column}" for column in LISTING_DAY)
         beaten = F.expr(f"{same_day} AND offered.precedence <= stored.precedence")
         standing = stored.selectExpr(*LISTING_DAY, _PRECEDENCE).alias("stored")
         self.table.commit(offered.alias("offered").join(standing, beaten, "left_anti"))
 
+    def read(self) -> DataFrame:
+        """The winning rows. A row is stored only if it beats all earlier ones, so they are the newest."""
+        return newest_per_key(self.table.batches(), LISTING_DAY)
+
+    def compact(self) -> None:
+        """Write the winning rows as a snapshot, which spares readers the beaten ones."""
+        self.table.replace(self.read())
+
 
 def run_observation_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = 3
@@ -50,4 +58,4 @@ def run_observation_upsert(
     latest = LatestObservations(spark, folder or new_folder(spark, "latest-observations"))
     for delivery in split_by(read_table(spark, data_dir, "observations"), "loaded_at", deliveries):
         latest.merge(delivery)
-    return latest.table.read().select(*LISTING_DAY, *_DECIDING)
+    return latest.read().select(*LISTING_DAY, *_DECIDING)

@@ -8,9 +8,10 @@ from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import market_total
+from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.timeline import sums_after
 from shelflens.plans.report.batch import ReportBatch
-from shelflens.sinks.stored import KeyedTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.workspace import materialize, new_folder
 
 _SHARES = {"ms_value": "revenue", "ms_vol": "upd"}
@@ -58,25 +59,32 @@ class ShareLedger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         shares = ", ".join(f"{share} decimal(15,2)" for share in _FIRST + _FINAL)
-        self.table = KeyedTable(spark, path, f"request_id bigint, late_rows bigint, {shares}", ["request_id"])
+        self.table = StoredTable(spark, path, f"request_id bigint, late_rows bigint, {shares}")
 
     def record(self, shares: DataFrame) -> None:
         """Enter the requests that the ledger lacks, as they stood when they were made."""
         unchanged = [f"{first} AS {final}" for first, final in zip(_FIRST, _FINAL)]
-        new = shares.join(self.table.history(), "request_id", "left_anti")
+        new = shares.join(self.table.read(), "request_id", "left_anti")
         self._store(new.selectExpr("request_id", "0L AS late_rows", *_FIRST, *unchanged))
 
     def refresh(self, shares: DataFrame) -> None:
         """Restate the entered requests that have late rows not yet taken into account."""
         restated = ["request_id", "late_rows", *_FINAL]
-        stored = self.table.read().selectExpr("request_id", *_FIRST, f"struct({', '.join(restated)}) AS stored")
+        stored = self._entries().selectExpr("request_id", *_FIRST, f"struct({', '.join(restated)}) AS stored")
         late = shares.where("late_rows > 0").select(*restated)
         self._store(late.join(stored, "request_id").where(f"struct({', '.join(restated)}) <> stored"))
 
     def read(self) -> DataFrame:
         """The ledger, with ``changed`` telling whether a share shown to the client has moved."""
         changed = " OR ".join(f"{first} <> {final}" for first, final in zip(_FIRST, _FINAL))
-        return self.table.read().selectExpr("*", f"{changed} AS changed")
+        return self._entries().selectExpr("*", f"{changed} AS changed")
+
+    def compact(self) -> None:
+        """Write the current entries as a snapshot, which spares readers the restated ones."""
+        self.table.replace(self._entries())
+
+    def _entries(self) -> DataFrame:
+        return newest_per_key(self.table.batches(), ["request_id"])
 
     def _store(self, rows: DataFrame) -> None:
         rows = materialize(rows)

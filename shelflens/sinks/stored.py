@@ -1,41 +1,43 @@
-"""Result tables that can be written again after a stop.
+"""Results that grow by finished folders, so that a stopped job can simply be run again.
 
-Spark's file writer publishes files one by one, so a job that dies can leave part of its output
-behind. Here every write goes to a new folder and counts only once a marker file names it::
+Every write is ordinary Spark output in a new folder, and counts once Spark has put its ``_SUCCESS`` there::
 
-    <path>/_data/version=0000000002-9f3c41d07be2/...      ordinary Spark output
-    <path>/_commits/0000000002-9f3c41d07be2=<label>
+    <path>/_data/batch=0000000007-9f3c41d07be2-snapshot-/
+    <path>/_data/batch=0000000008-51be02a4c7d9-addition-<label>/
 
-Nothing is overwritten or removed, so readers are never disturbed and object stores work as well
-as HDFS. A table takes one writer at a time. Superseded and unfinished folders lie beside the live
-ones, so all are hidden: a plain read of ``<path>`` fails instead of counting rows twice.
+Readers open the newest snapshot and the additions after it. Where later rows supersede earlier ones, the job that
+owns the table says so in a query of its own.
+
+Nothing is overwritten or removed, so readers are never disturbed and object stores work as well as HDFS. A table
+takes one writer at a time. Superseded and unfinished folders lie beside the live ones, so all are hidden: a plain
+read of ``<path>`` fails instead of counting rows twice.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelflens.functions.dates import among_days, among_weeks, week_start
-from shelflens.operators.ranking import top_levels
-
-FAN_IN = 4  # ``tidy`` merges this many commits of the same age into one
-_REPLACES = "+"  # "+3" replaces the three newest live commits; quoting keeps "+" out of callers' labels
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}  # whatever the cluster's default
 
 
-class _Commit(NamedTuple):
-    version: str
+class _Folder(NamedTuple):
+    batch: str
+    attempt: str
+    kind: str
     quoted_label: str
 
+    def __str__(self) -> str:
+        return "-".join(self)
+
 
 class StoredTable:
-    """A table that grows by whole commits."""
+    """A table that grows by whole batches."""
 
     def __init__(
         self,
@@ -47,14 +49,11 @@ class StoredTable:
         write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
-        self._data = f"{path}/_data"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-        self.file_format = file_format
-        self.write_options = dict(write_options or {})
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._data = f"{path}/_data"
+        self._partition_by = partition_by
+        self._file_format = file_format
+        self._write_options = {**(write_options or {}), **MARK_SUCCESS}
 
     def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add all of ``rows`` or none, and return them as stored.
@@ -63,159 +62,69 @@ class StoredTable:
         """
         if label and label in self.labels():
             return self.committed(label)
-        return self._rows([f"version={self._write(rows, quote(label, safe=''))}"])
+        return self._scan([self._write(rows, "addition", label)]).drop("batch")
 
-    def committed(self, label: str) -> DataFrame:
-        """The rows that were committed under a label."""
-        return self._rows([f"version={version}" for version, name in self._commits() if name == quote(label, safe="")])
-
-    def labels(self) -> list[str]:
-        """The label of every commit so far, oldest first; empty text where none was given."""
-        return [unquote(label) for _, label in self._commits() if not label.startswith(_REPLACES)]
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, at once. Given the table's current rows, this compacts it."""
+        self._write(rows, "snapshot", "")
 
     def read(self) -> DataFrame:
-        """The table as of this call; later commits don't change the DataFrame."""
-        return self._rows(self._live_folders())
+        """The table as of this call; later writes don't change the DataFrame."""
+        return self.batches().drop("batch")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, at once."""
-        self._write(rows, f"{_REPLACES}{len(self._live())}")
-
-    def compact(self) -> None:
-        """Rewrite the table as one commit, after which readers no longer open the earlier ones."""
-        self.replace(self.read())
+    def batches(self) -> DataFrame:
+        """The same with each row's ``batch``, a text that is greater for a later write."""
+        return self._scan(self._live())
 
-    def tidy(self) -> None:
-        """Merge the newest commits if enough have gathered.
+    def labels(self) -> list[str]:
+        """The label of every commit so far, oldest first; empty text where none was given."""
+        return [unquote(folder.quoted_label) for folder in self._finished() if folder.kind == "addition"]
 
-        Called after every commit, it keeps both the folders that a reader opens and the times that a
-        row is rewritten logarithmic in the number of commits.
-        """
-        while len(newest := self._live()[-FAN_IN:]) == FAN_IN and len({merged for _, merged in newest}) == 1:
-            self._write(self._rows([folder for folder, _ in newest]), f"{_REPLACES}{FAN_IN}")
+    def committed(self, label: str) -> DataFrame:
+        """The rows that were committed under a label."""
+        labelled = [folder for folder in self._finished() if unquote(folder.quoted_label) == label]
+        return self._scan(labelled).drop("batch")
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which may be expired while nothing uses the table."""
-        live = {folder.split("/")[0] for folder in self._live_folders()}
-        return [f"{self._data}/{name}" for name in self._children(self._data) if name not in live]
+        """Superseded and abandoned folders, which may be expired once the table's job has ended without a stop."""
+        names = {path.rpartition("/")[2] for path in _matching_paths(self.spark, f"{self._data}/*")}
+        return [f"{self._data}/{name}" for name in sorted(names - set(map(str, self._live())))]
+
+    def _finished(self) -> list[_Folder]:
+        markers = _matching_paths(self.spark, f"{self._data}/*/_SUCCESS")
+        return sorted(_Folder(*marker.split("/")[-2].split("-", 3)) for marker in markers)
 
-    def _write(self, rows: DataFrame, quoted_label: str, emptied: Sequence[str] = ()) -> str:
-        version = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}"
+    def _live(self) -> list[_Folder]:
+        folders = self._finished()
+        return folders[max((place for place, folder in enumerate(folders) if folder.kind == "snapshot"), default=0) :]
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> _Folder:
+        number = max((int(folder.batch.removeprefix("batch=")) + 1 for folder in self._finished()), default=0)
+        folder = _Folder(f"batch={number:010d}", uuid.uuid4().hex[:12], kind, quote(label, safe=""))
         rows = rows.to(self.schema)
-        if self.partition_by is None:
+        if self._partition_by is None:
             writer = rows.write
         else:
             # Few files per partition, while a large partition is still split between tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.format(self.file_format).options(**self.write_options).save(f"{self._data}/version={version}")
-        for partition in emptied:
-            self._files.createNewFile(self._hadoop_path(f"{self._data}/version={version}/{partition}/_replaced"))
-        self._files.createNewFile(self._hadoop_path(f"{self.path}/_commits/{version}={quoted_label}"))
-        return version
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("=")) for name in self._children(f"{self.path}/_commits")]
-
-    def _live(self) -> list[tuple[str, int]]:
-        """The folders that make up the table, oldest first, with the number of commits merged in each."""
-        live: list[tuple[str, int]] = []
-        for version, label in self._commits():
-            kept = len(live) - (int(label) if label.startswith(_REPLACES) else 0)
-            live[kept:] = [(f"version={version}", max(sum(merged for _, merged in live[kept:]), 1))]
-        return live
-
-    def _live_folders(self) -> list[str]:
-        return [folder for folder, _ in self._live()]
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop("version")
-
-    def _children(self, folder: str) -> list[str]:
-        location = self._hadoop_path(folder)
-        if not self._files.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(location))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("version", StringType())])
-        reader = self.spark.read.format(self.file_format).schema(schema)
+            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
+        writer.format(self._file_format).options(**self._write_options).save(f"{self._data}/{folder}")
+        return folder
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch", StringType())])
+        reader = self.spark.read.format(self._file_format).schema(schema)
         if folders:
             reader = reader.option("basePath", self._data)
         return reader.load([f"{self._data}/{folder}" for folder in folders]).selectExpr(*schema.names)
 
 
-class PartitionedTable(StoredTable):
-    """A table in which a commit replaces the partitions it has rows for and leaves the others."""
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written this folder to the end."""
+    return bool(_matching_paths(spark, f"{folder}/_SUCCESS"))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:
-        super().__init__(spark, path, schema, partition_by)
 
-    def replace_range(self, rows: DataFrame, first: date, last: date) -> None:
-        """Commit ``rows`` in place of all partitions from ``first`` to ``last``, even those it has no rows for."""
-        low, high = (f"{self.partition_by}={day}" for day in (first, last))
-        stored = (folder.split("/")[1] for folder in self._live_folders())
-        self._write(rows, "", emptied=[partition for partition in stored if low <= partition <= high])
-
-    def tidy(self) -> None:
-        """Nothing to merge: every partition is read from one folder."""
-
-    def _live_folders(self) -> list[str]:
-        newest = {
-            partition: f"{folder}/{partition}"
-            for folder in super()._live_folders()
-            for partition in self._children(f"{self._data}/{folder}")
-            if partition.startswith(f"{self.partition_by}=")
-        }
-        return list(newest.values())
-
-
-class KeyedTable(StoredTable):
-    """A table in which a commit replaces all earlier rows of the keys it has rows for.
-
-    A commit costs only its own rows, because replacing happens on reading. Filters on key columns
-    still reach the files. ``compact`` now and then keeps reading cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        partition_by: str | None = None,
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self.key = list(key)
-
-    def history(self) -> DataFrame:
-        """All rows since the last compaction, replaced ones included. Reading them needs no shuffle."""
-        return super()._rows(self._live_folders())
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) < 2 or not self.key:
-            return super()._rows(folders)
-        return top_levels(self._scan(folders), self.key, "version DESC", 1).drop("level", "version")
-
-
-class DatedTable(KeyedTable):
-    """A table that is read a few values of ``crawl_date`` at a time. Without a ``key``, commits only add rows.
-
-    It is divided by week, since frequent commits would leave too many small files per day.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, f"{schema}, week date", key and [*key, "week"], "week")
-
-    def commit(self, rows: DataFrame, label: str = "") -> DataFrame:
-        return super().commit(rows, label).drop("week")
-
-    def read(self, days: Sequence[int] | None = None) -> DataFrame:
-        """The whole table, or the rows of the given day numbers."""
-        rows = super().read()
-        if days is not None:
-            rows = rows.where(among_weeks("week", days)).where(among_days("crawl_date", days))
-        return rows.drop("week")
-
-    def _write(self, rows: DataFrame, quoted_label: str, emptied: Sequence[str] = ()) -> str:
-        dated = rows.drop("week").selectExpr("*", f"{week_start('crawl_date')} AS week")
-        return super()._write(dated, quoted_label, emptied)
+def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Spark's readers hide ``_SUCCESS``, so the session's Hadoop file system is asked."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return [status.getPath().toString() for status in found or []]

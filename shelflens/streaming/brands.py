@@ -9,27 +9,30 @@ from shelflens.functions.columns import named
 from shelflens.operators.joins import with_group_totals
 from shelflens.operators.listing_days import LISTING_DAY, distinct_days, listing_days
 from shelflens.operators.market import MARKET, join_listings, market_listings
-from shelflens.sinks.stored import DatedTable, KeyedTable
+from shelflens.operators.ranking import newest_per_key
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
+from shelflens.streaming.days import on_days, table_by_week, with_week
 from shelflens.streaming.job import StreamingJob
 
 _BRAND = [*MARKET, "brand"]
+_BRAND_DAY = [*_BRAND, "crawl_date"]
 _BRAND_COLUMNS = "client_id bigint, channel_id bigint, category string, brand string"
 
 
-def _add_to_days(days: DatedTable, batch: DataFrame, batch_id: int, listings: DataFrame, **sums: str) -> DataFrame:
+def _add_to_days(days: StoredTable, batch: DataFrame, batch_id: int, listings: DataFrame, **sums: str) -> DataFrame:
     """Add a batch to the stored ``sums`` per brand and day, exactly once, and return the rows that changed.
 
     The batch is summed per listing and day before it meets the catalog, so a hot listing brings one row a day
     to that join. Only the batch's own days are read from the table.
     """
-    key, arrived = [*_BRAND, "crawl_date"], materialize(listing_days(batch, **sums))
-    added = join_listings(arrived, listings).select(*key, *named(**{name: f"{name} * copies" for name in sums}))
-    stored = days.read(distinct_days(arrived))
+    arrived = materialize(listing_days(batch, **sums))
+    added = join_listings(arrived, listings).select(*_BRAND_DAY, *named(**{name: f"{name} * copies" for name in sums}))
+    stored = newest_per_key(on_days(days.batches(), distinct_days(arrived)), _BRAND_DAY)
     both = added.selectExpr("*", "true AS is_added").unionByName(stored, allowMissingColumns=True)
-    totals = both.groupBy(*key).agg(*named(is_changed="bool_or(is_added)", **{name: total(name) for name in sums}))
-    return days.commit(totals.where("is_changed"), f"batch-{batch_id}")
+    totals = named(is_changed="bool_or(is_added)", **{name: total(name) for name in sums})
+    return days.commit(with_week(both.groupBy(*_BRAND_DAY).agg(*totals).where("is_changed")), f"batch-{batch_id}")
 
 
 class BrandDaily(StreamingJob):
@@ -40,13 +43,19 @@ class BrandDaily(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         totals = "observations bigint, day_upd bigint, day_revenue decimal(28,2), day_impressions bigint"
         schema = f"{_BRAND_COLUMNS}, crawl_date date, {totals}"
-        super().__init__(folder, DatedTable(spark, f"{folder}/days", schema, [*_BRAND, "crawl_date"]))
+        super().__init__(folder, table_by_week(spark, f"{folder}/days", schema))
         self._listings = materialize(market_listings(tables))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = {"day_upd": "sum(upd)", "day_revenue": "sum(revenue)", "day_impressions": "sum(overall_impressions)"}
         _add_to_days(self.table, batch, batch_id, self._listings, observations="count(*)", **sums)
 
+    def result(self) -> DataFrame:
+        return newest_per_key(self.table.batches().drop("week"), _BRAND_DAY)
+
+    def compact(self) -> None:
+        self.table.replace(with_week(self.result()))
+
 
 class RollingShare(StreamingJob):
     """Every brand's share of its market's impressions over the ``window_days`` up to each day.
@@ -60,8 +69,8 @@ class RollingShare(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window_days: int = 7) -> None:
         schema = f"{_BRAND_COLUMNS}, window_end date, impressions bigint, market_impressions bigint, sov decimal(15,2)"
         day_schema = f"{_BRAND_COLUMNS}, crawl_date date, overall_impressions bigint"
-        self.days = DatedTable(spark, f"{folder}/days", day_schema, [*_BRAND, "crawl_date"])
-        super().__init__(folder, KeyedTable(spark, f"{folder}/windows", schema, [*_BRAND, "window_end"]), self.days)
+        self.days = table_by_week(spark, f"{folder}/days", day_schema)
+        super().__init__(folder, StoredTable(spark, f"{folder}/windows", schema))
         self._listings = materialize(market_listings(tables))
         self._reach = window_days - 1
 
@@ -72,7 +81,7 @@ class RollingShare(StreamingJob):
         window_end = f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end"
         touched = changed.select(*MARKET, "crawl_date").distinct().selectExpr(*MARKET, window_end)
         windows = (
-            self.days.read(nearby)
+            newest_per_key(on_days(self.days.batches(), nearby), _BRAND_DAY)
             .selectExpr("*", window_end)
             .groupBy(*_BRAND, "window_end")
             .agg(*named(impressions="sum(overall_impressions)"))
@@ -81,6 +90,13 @@ class RollingShare(StreamingJob):
         shares = with_group_totals(windows, [*MARKET, "window_end"], market_impressions="sum(impressions)")
         self.table.commit(shares.select("*", *named(sov=percent("impressions", "market_impressions"))))
 
+    def result(self) -> DataFrame:
+        return newest_per_key(self.table.batches(), [*_BRAND, "window_end"])
+
+    def compact(self) -> None:
+        self.days.replace(newest_per_key(self.days.batches(), _BRAND_DAY))
+        super().compact()
+
 
 def run_stream_brand_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into daily totals of every brand in every market."""

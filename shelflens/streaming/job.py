@@ -12,24 +12,25 @@ from shelflens.streaming.source import replay_table
 
 
 class StreamingJob:
-    """Keeps ``table`` current from a stream. Tables and progress live in ``folder``.
+    """Keeps its ``result`` current from a stream, by adding each batch's rows to ``table``.
 
-    No job has a watermark: a row counts however late it comes. After a stop, Spark hands the last
-    batch over again, so every ``store`` is written such that a second time changes nothing.
-    Commits are merged as the job runs, so a batch opens few folders however many came before it.
+    Tables and progress live in ``folder``. No job has a watermark: a row counts however late it comes. After a stop,
+    Spark hands the last batch over again, so every ``store`` is written such that a second time changes nothing.
 
     Attributes:
         source: The role of the source table that arrives as a stream.
         columns: The columns of it that the job reads.
+        batches_per_snapshot: How often the job compacts its tables. More means fewer rewrites of whole tables, but
+            that many folders for a reader to open.
     """
 
     source = "observations"
     columns: Sequence[str]
+    batches_per_snapshot = 100
 
-    def __init__(self, folder: str, table: StoredTable, *working_tables: StoredTable) -> None:
+    def __init__(self, folder: str, table: StoredTable) -> None:
         self.folder = folder
         self.table = table
-        self._all_tables = (table, *working_tables)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job; an aggregate passes on only the rows that changed."""
@@ -39,9 +40,17 @@ class StreamingJob:
         """Apply one batch of ``transform``'s output to the stored tables."""
         self.table.commit(batch)
 
+    def result(self) -> DataFrame:
+        """The current result, as a query over ``table``."""
+        return self.table.read()
+
+    def compact(self) -> None:
+        """Write the current rows of each table as a snapshot, which spares readers all earlier batches."""
+        self.table.replace(self.result())
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for Spark, such as ``processingTime="1 hour"``."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_and_tidy)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_and_compact)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -49,14 +58,14 @@ class StreamingJob:
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process whatever has arrived so far, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.result()
 
     def replay(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Run or resume the job over the whole stored source table, as if it arrived in several batches."""
         spark, deliveries = self.table.spark, f"{self.folder}/deliveries"
         return self.catch_up(replay_table(spark, data_dir, self.source, self.columns, deliveries, batches))
 
-    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+    def _store_and_compact(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
-        for table in self._all_tables:
-            table.tidy()
+        if (batch_id + 1) % self.batches_per_snapshot == 0:
+            self.compact()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.columns import named
 from shelflens.operators.listing_days import HAS_KEY, IS_OUT, LISTING_DAY
 from shelflens.operators.market import LISTING
-from shelflens.sinks.stored import KeyedTable
+from shelflens.operators.ranking import newest_per_key
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.workspace import new_folder
 from shelflens.streaming.job import StreamingJob
 
@@ -26,7 +27,7 @@ class ListingState(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         seen = "first_date date, last_date date, observations bigint"
         schema = f"{_LISTING_COLUMNS}, {seen}, price decimal(18,2), availability string, buybox string"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/listings", schema, LISTING))
+        super().__init__(folder, StoredTable(spark, f"{folder}/listings", schema))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         state = named(
@@ -36,6 +37,9 @@ class ListingState(StreamingJob):
         )
         return stream.where(HAS_KEY).groupBy(*LISTING).agg(*state).select("*", "latest.*")
 
+    def result(self) -> DataFrame:
+        return newest_per_key(self.table.batches(), LISTING)
+
 
 class StockoutAlerts(StreamingJob):
     """An alert for every run of at least ``min_days`` consecutive days out of stock.
@@ -49,7 +53,7 @@ class StockoutAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_days: int = 3) -> None:
         schema = f"{_LISTING_COLUMNS}, start_date date, end_date date, out_days bigint"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/alerts", schema, LISTING))
+        super().__init__(folder, StoredTable(spark, f"{folder}/alerts", schema))
         self._min_days = min_days
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -64,6 +68,9 @@ class StockoutAlerts(StreamingJob):
         )
         self.table.commit(runs.where(f"out_days >= {self._min_days}"))
 
+    def result(self) -> DataFrame:
+        return newest_per_key(self.table.batches(), LISTING)
+
 
 def run_stream_listing_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into each listing's latest price, stock and buy-box seller."""

@@ -14,10 +14,12 @@ from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, listing_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
+from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
-from shelflens.sinks.stored import DatedTable, KeyedTable
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import PEER_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
+from shelflens.streaming.days import on_days, table_by_week, with_week
 from shelflens.streaming.job import StreamingJob
 
 _SHOP_DAY = [*SHOP, "crawl_date"]
@@ -37,27 +39,34 @@ class UnauthorizedBuybox(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, wins bigint, unauthorized_wins bigint, unauthorized_percent decimal(15,2)"
         win_schema = f"{_SHOP_DAY_COLUMNS}, sku string, seller string, is_authorized boolean"
-        self.wins = DatedTable(spark, f"{folder}/wins", win_schema)
-        super().__init__(folder, KeyedTable(spark, f"{folder}/days", schema, _SHOP_DAY), self.wins)
+        self.wins = table_by_week(spark, f"{folder}/wins", win_schema)
+        super().__init__(folder, StoredTable(spark, f"{folder}/days", schema))
         self._authorized = materialize(authorized_sellers(tables.sellers))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_seller(stream.where(f"{HAS_KEY} AND buybox IS NOT NULL")).select(*LISTING_DAY, "seller")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.wins.commit(with_authorization(batch, self._authorized), f"batch-{batch_id}")
+        arrived = self.wins.commit(with_week(with_authorization(batch, self._authorized)), f"batch-{batch_id}")
         unauthorized = "count_if(NOT is_authorized)"
         counts = named(
             wins="count(*)", unauthorized_wins=unauthorized, unauthorized_percent=percent(unauthorized, "count(*)")
         )
         self.table.commit(
-            _on_days_of(self.wins.read(distinct_days(arrived)), arrived)
+            _on_days_of(on_days(self.wins.read(), distinct_days(arrived)), arrived)
             .groupBy(*LISTING_DAY, "seller")
             .agg(*named(is_authorized="bool_or(is_authorized)"))
             .groupBy(*_SHOP_DAY)
             .agg(*counts)
         )
 
+    def result(self) -> DataFrame:
+        return newest_per_key(self.table.batches(), _SHOP_DAY)
+
+    def compact(self) -> None:
+        self.wins.replace(self.wins.read().distinct())
+        super().compact()
+
 
 class PeerUndercuts(StreamingJob):
     """An alert for each day on which a listed peer costs at most ``max_percent`` of a product.
@@ -71,8 +80,8 @@ class PeerUndercuts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, max_percent: int = 75) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, sku string, peer_sku string"
         price_schema = f"{_SHOP_DAY_COLUMNS}, sku string, lowest decimal(18,2), highest decimal(18,2)"
-        self.prices = DatedTable(spark, f"{folder}/prices", price_schema)
-        super().__init__(folder, DatedTable(spark, f"{folder}/alerts", schema), self.prices)
+        self.prices = table_by_week(spark, f"{folder}/prices", price_schema)
+        super().__init__(folder, table_by_week(spark, f"{folder}/alerts", schema))
         self._links = materialize(monthly_links(tables).withColumnRenamed("peer", "peer_sku"))
         self._max_percent = max_percent
 
@@ -82,8 +91,9 @@ class PeerUndercuts(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         days = distinct_days(batch)
-        earlier = self.prices.read(days)
-        arrived = self.prices.commit(listing_days(batch, lowest="min(price)", highest="max(price)"), label)
+        earlier = on_days(self.prices.read(), days)
+        extremes = listing_days(batch, lowest="min(price)", highest="max(price)")
+        arrived = self.prices.commit(with_week(extremes), label).drop("week")
         # New products meet all known peers, so new peers need only meet the products known before.
         late = _on_days_of(arrived, earlier)
         undercuts = (
@@ -93,7 +103,15 @@ class PeerUndercuts(StreamingJob):
             .select(*_SHOP_DAY, "sku", "peer_sku")
             .distinct()
         )
-        self.table.commit(undercuts.join(self.table.read(days), undercuts.columns, "left_anti"), label)
+        new = undercuts.join(on_days(self.table.read(), days), undercuts.columns, "left_anti")
+        self.table.commit(with_week(new), label)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("week")
+
+    def compact(self) -> None:
+        for table in (self.prices, self.table):
+            table.replace(table.read())
 
     def _pairs(self, arrived: DataFrame, arrived_end: str, known: DataFrame, other_end: str) -> DataFrame:
         """Follow the links from the end that has just arrived to the known price at the other end."""

@@ -75,7 +75,10 @@ def test_restating_touches_only_requests_with_late_rows_and_only_once(spark, mix
     ledger.refresh(shares)
 
     assert files_in(tmp_path) == refreshed
-    assert ledger.table.history().count() == shares.count() + shares.where("late_rows > 0").count()
+    assert ledger.table.read().count() == shares.count() + shares.where("late_rows > 0").count()
+    assert_matches_definition(ledger.read(), "report_restatement", mixed_dir)
+    ledger.compact()
+    assert ledger.table.read().count() == shares.count()
     assert_matches_definition(ledger.read(), "report_restatement", mixed_dir)
 
 
@@ -142,12 +145,14 @@ def test_whole_winning_rows_depend_on_neither_order_nor_repeats_of_deliveries(sp
     piecemeal = LatestObservations(spark, str(tmp_path / "piecemeal"))
     piecemeal.merge(late)
     piecemeal.merge(early)
-    written = piecemeal.table.history().count()
+    written = piecemeal.table.read().count()
 
     piecemeal.merge(late)
 
-    assert piecemeal.table.history().count() == written
-    assert_same_table(piecemeal.table.read().toArrow(), at_once.table.read().toArrow())
+    assert piecemeal.table.read().count() == written
+    assert_same_table(piecemeal.read().toArrow(), at_once.read().toArrow())
+    piecemeal.compact()
+    assert_same_table(piecemeal.table.read().toArrow(), at_once.read().toArrow())
 
 
 def test_a_backfill_replaces_its_own_weeks_and_leaves_the_others(spark, mixed_dir, tmp_path):
@@ -174,3 +179,17 @@ def test_an_emptied_week_disappears_and_the_week_after_a_correction_follows_it(s
 
     assert after_backfill("sku <> 'B1'") == [(17, 100, 0), (24, 37.29, 0), (1, 100, 37.29)]
     assert after_backfill("false") == [(17, 100, 0), (1, 100, 0)]
+
+
+def test_a_stopped_backfill_changes_nothing_and_nor_does_compaction(spark, tmp_path):
+    tables, history = tables_of(spark, worked_case()), WeeklyShareHistory(spark, str(tmp_path))
+    history.backfill(tables)
+    before, stopping = history.read().toArrow(), WeeklyShareHistory(spark, str(tmp_path))
+    stop_at_commit(stopping.backfills, after_writing=False)
+    with pytest.raises(Stopped):
+        stopping.backfill(replace(tables, observations=tables.observations.where("sku <> 'B1'")))
+
+    assert_same_table(history.read().toArrow(), before)
+    history.compact()
+    assert_same_table(history.read().toArrow(), before)
+    assert history.weeks.read().count() == len(before)

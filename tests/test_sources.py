@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelflens import SourceError, Tables
-from shelflens.sinks.stored import DatedTable, KeyedTable, PartitionedTable, StoredTable
+from shelflens.operators.ranking import newest_per_key
+from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import read_table, table_path
 from shelflens.sources.workspace import materialize, workspace
+from shelflens.streaming.days import on_days, table_by_week, with_week
 
 SCHEMA = "day int, name string"
 
@@ -79,7 +82,7 @@ def test_a_write_without_its_marker_stays_invisible(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by="day")
     table.commit(rows((1, "a")))
     # A half-written file, made up to look like what a stopped writer leaves.
-    abandoned = tmp_path / "_data" / "version=0000000001-abandoned"
+    abandoned = tmp_path / "_data" / "batch=0000000001-abandoned-addition-"
     (abandoned / "day=2").mkdir(parents=True)
     (abandoned / "day=2" / "part-0.parquet").write_bytes(b"PAR1")
 
@@ -89,60 +92,53 @@ def test_a_write_without_its_marker_stays_invisible(spark, tmp_path, rows):
     assert table.unused_folders() == [str(abandoned)]
 
 
-def test_the_newest_commit_of_a_key_replaces_all_its_rows(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"])
+def test_the_newest_batch_of_a_key_stands_for_all_its_rows(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.commit(rows((1, "a"), (1, "b"), (2, "kept"), (None, "old")))
     before = table.read()
     table.commit(rows((1, "c"), (None, "new")))
     table.commit(rows())
 
-    assert contents(table) == [(1, "c"), (2, "kept"), (None, "new")]
+    assert newest_per_key(table.batches(), ["day"]).sort("name").collect() == [(1, "c"), (2, "kept"), (None, "new")]
     assert before.count() == 4
 
 
-def test_compaction_keeps_contents_and_labels(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"])
+def test_a_snapshot_hides_the_earlier_batches_but_not_their_labels(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.commit(rows((1, "a"), (2, "b")), "first")
     table.commit(rows((1, "c")))
-    table.compact()
+    table.replace(newest_per_key(table.batches(), ["day"]))
     table.commit(rows((1, "a"), (2, "b")), "first")
+    table.commit(rows((3, "d")))
 
-    assert contents(table) == [(1, "c"), (2, "b")]
-    assert table.history().count() == 2
+    assert contents(table) == [(1, "c"), (2, "b"), (3, "d")]
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
-def test_a_plain_read_fails_rather_than_count_superseded_rows(spark, tmp_path, rows):
+def test_batches_stay_in_order_after_unused_folders_have_expired(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
-    table.commit(rows((1, "a")))
-    table.compact()
-    with pytest.raises(AnalysisException):
-        spark.read.parquet(str(tmp_path))
+    for name in "ab":
+        table.commit(rows((1, name)))
+    table.replace(rows((1, "c")))
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    table.commit(rows((2, "d")))
 
+    assert contents(table) == [(1, "c"), (2, "d")]
 
-def test_tidying_merges_commits_of_the_same_age_and_keeps_the_newest_rows(spark, tmp_path):
-    table, live = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"]), []
-    for number in range(17):
-        table.commit(spark.sql(f"SELECT {number % 3} AS day, '{number}' AS name"))
-        table.tidy()
-        live.append(len({Path(name).parent for name in table.read().inputFiles()}))
 
-    assert live == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
-    assert contents(table) == [(0, "15"), (1, "16"), (2, "14")]
-
-
-def test_a_commit_replaces_only_its_own_partitions(spark, tmp_path, rows):
-    table = PartitionedTable(spark, str(tmp_path), SCHEMA, "day")
-    table.commit(rows((1, "a"), (1, "b"), (2, "kept")))
-    table.commit(rows((1, "c"), (3, "d")))
-    assert contents(table) == [(1, "c"), (2, "kept"), (3, "d")]
+def test_a_plain_read_fails_rather_than_count_superseded_rows(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.replace(table.commit(rows((1, "a"))))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
 
 
-def test_a_dated_table_is_read_by_day(spark, tmp_path):
+def test_a_table_by_week_is_read_by_day(spark, tmp_path):
     days = [date(2024, 12, 29), date(2024, 12, 30), date(2025, 1, 1), date(2025, 1, 20)]
-    table = DatedTable(spark, str(tmp_path), "crawl_date date")
-    table.commit(spark.createDataFrame([(day,) for day in days], "crawl_date date"))
+    table = table_by_week(spark, str(tmp_path), "crawl_date date")
+    table.commit(with_week(spark.createDataFrame([(day,) for day in days], "crawl_date date")))
 
-    assert contents(table) == [(day,) for day in days]
-    assert sorted(table.read([days[0], days[2]]).collect()) == [(days[0],), (days[2],)]
-    assert table.read([]).collect() == []
+    assert sorted(on_days(table.read(), days).collect()) == [(day,) for day in days]
+    assert sorted(on_days(table.read(), [days[0], days[2]]).collect()) == [(days[0],), (days[2],)]
+    assert on_days(table.read(), []).collect() == []

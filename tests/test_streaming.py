@@ -17,9 +17,7 @@ from shelflens.streaming.offers import PeerUndercuts, UnauthorizedBuybox
 from shelflens.streaming.requests import HeadlineShares
 from shelflens.streaming.source import read_stream
 from tests.compare import assert_matches_definition
-from tests.rows import write_tables
 from tests.stops import stop_at_commit
-from tests.worked_case import worked_case
 
 
 @pytest.mark.parametrize(
@@ -74,13 +72,25 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, mixed_dir, sample_
         job.replay(sample_dir)
 
 
-def test_the_folders_that_a_batch_reads_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
-    data_dir, scan, opened = write_tables(tmp_path, worked_case()), StoredTable._scan, []
+@pytest.mark.parametrize(
+    "definition, job_type",
+    [
+        ("stream_brand_daily", BrandDaily),
+        ("stream_rolling_share", RollingShare),
+        ("stream_unauthorized_buybox", UnauthorizedBuybox),
+        ("stream_peer_undercuts", PeerUndercuts),
+    ],
+)
+def test_snapshots_keep_the_folders_that_a_batch_reads_few(
+    spark, mixed_dir, tmp_path, monkeypatch, definition, job_type
+):
+    scan, opened = StoredTable._scan, []
     monkeypatch.setattr(StoredTable, "_scan", lambda table, folders: opened.append(folders) or scan(table, folders))
-    job = RollingShare(spark, str(tmp_path / "a job"), Tables.read(spark, data_dir))
+    job = job_type(spark, str(tmp_path / "a job"), Tables.read(spark, mixed_dir))
+    job.batches_per_snapshot = 2
 
-    result = job.replay(data_dir, batches=11)
+    result = job.replay(mixed_dir, batches=5)
 
-    assert len(job.days.labels()) == 11
-    assert max(map(len, opened)) == 5
-    assert_matches_definition(result, "stream_rolling_share", data_dir)
+    assert len(job.table.labels()) == 5
+    assert max(map(len, opened)) == 3
+    assert_matches_definition(result, definition, mixed_dir)
