@@ -6,7 +6,7 @@ placeholder dates such as 9999-12-31 leave Python's calendar as soon as a day is
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 
@@ -37,15 +37,15 @@ def among_weeks(column: str, days: Iterable[int]) -> str:
     return _among(column, [week_start(date_literal(day)) for day in sorted(set(days))])
 
 
-def within_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> str:
-    """The same for ranges from a first to a last day number. Ranges that touch become one."""
+def within_ranges(column: str, ranges: Iterable[tuple[int, int]], literal: Callable[[int], str] = date_literal) -> str:
+    """The same for ranges from a first to a last day number, or other number. Ranges that touch become one."""
     merged: list[list[int]] = []
     for first, last in sorted(ranges):
         if merged and first <= merged[-1][1] + 1:
             merged[-1][1] = max(merged[-1][1], last)
         else:
             merged.append([first, last])
-    tests = [f"{column} BETWEEN {date_literal(first)} AND {date_literal(last)}" for first, last in merged]
+    tests = [f"{column} BETWEEN {literal(first)} AND {literal(last)}" for first, last in merged]
     return f"({' OR '.join(tests) or 'false'})"
 
 

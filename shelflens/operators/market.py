@@ -87,3 +87,8 @@ def daily_sales(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) ->
     """Sum market rows per market, ``by`` columns and day. The sums keep the measures' names."""
     sums = {measure: market_total(measure) for measure in measures}
     return rows.groupBy(*MARKET, *by, "crawl_date").agg(*named(**sums))
+
+
+def summed_days(days: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
+    """``daily_sales`` summed to fewer ``by`` columns; each keyword names the sum of a measure."""
+    return days.groupBy(*MARKET, *by, "crawl_date").agg(*named(**{name: total(of) for name, of in measures.items()}))

@@ -14,17 +14,21 @@ from shelflens.functions.text import json_text
 
 @dataclass(frozen=True)
 class Elements:
-    """The rows behind an array: the ``fields`` of each element, and an ascending order, nulls last."""
+    """The rows behind an array: the ``fields`` of each element, and an ascending order, nulls last.
+
+    Arrays with the very same ``rows``, of which each takes those ``where`` it says, share one pass over them.
+    """
 
     rows: DataFrame
     fields: Sequence[str]
     order: Sequence[str] = ()
+    where: str = "true"
 
     def sortable(self) -> str:
         """A struct that sorts in this order and carries the element."""
         keys = [f"({key}) IS NULL AS missing_{i}, {key} AS key_{i}" for i, key in enumerate(self.order)]
         element = f"struct({', '.join(self.fields)}) AS element"
-        return f"struct({', '.join([*keys, element])})"
+        return f"IF({self.where}, struct({', '.join([*keys, element])}), NULL)"
 
 
 def nest(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFrame:
@@ -32,7 +36,10 @@ def nest(parents: DataFrame, key: str, arrays: Mapping[str, Elements]) -> DataFr
 
     All arrays travel through one shuffle, where joining them one by one would take one each.
     """
-    parts = [part.rows.selectExpr(key, f"{part.sortable()} AS {name}") for name, part in arrays.items()]
+    parts = [
+        rows.selectExpr(key, *(f"{part.sortable()} AS {name}" for name, part in arrays.items() if part.rows is rows))
+        for rows in dict.fromkeys(part.rows for part in arrays.values())
+    ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     # Lists don't shrink by being combined early, so the rows are shuffled as they are.
     gathered = stacked.repartition(key).groupBy(key).agg(*named(**{name: f"collect_list({name})" for name in arrays}))

@@ -3,21 +3,25 @@
 A request's *scope* is its market and its two dates, that is, everything but the brand. Market-wide
 work is done once per scope, and requests then pick their few rows from it. So reporting on every
 brand of a market reads and aggregates no more observations than reporting on one.
+
+Nor do more scopes aggregate more observations. These are first summed per market and day, or per listing and *span*,
+a run of days that all scopes of its shop treat alike. Only those sums meet the scopes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import filtered, total
+from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
+from shelflens.functions.text import clean_name
 from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import LISTING, MARKET, daily_sales, join_listings, market_listings
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.extent import requested_rows
+from shelflens.plans.report.extent import Extent, on_requested_days
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -60,9 +64,22 @@ class RequestScopes:
         self.scopes = self.arguments.where("request_id = scope").select("scope", *SCOPE_ARGUMENTS)
         self.subjects = self.arguments.select("scope", "brand", *SCOPE_ARGUMENTS).distinct()
 
-    def in_scopes(self, market_days: DataFrame) -> DataFrame:
-        """Give each scope the days of its window, flagged by period."""
-        return self._flag_periods(market_days.join(self.scopes, MARKET)).drop(*SCOPE_ARGUMENTS)
+    def in_scopes(self, market_rows: DataFrame) -> DataFrame:
+        """Give each scope its market's days or spans ``in_periods``."""
+        return self.in_periods(market_rows.join(self.scopes, MARKET))
+
+    def in_periods(self, rows: DataFrame) -> DataFrame:
+        """Of rows with a ``crawl_date`` and a scope's two dates, those in the window, flagged by period."""
+        return rows.where(self.in_window).selectExpr(
+            "*",
+            "coalesce(crawl_date >= period_start, false) AS is_curr",
+            f"coalesce(crawl_date >= {self.options.previous_start} AND crawl_date < period_start, false) AS is_prev",
+        )
+
+    def sum_periods(self, market_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """The named ``period_sums`` per scope and ``by`` columns, materialized."""
+        days = self.in_scopes(market_days).selectExpr("*", "1 AS copies")
+        return materialize(days.groupBy("scope", *by).agg(*named(**period_sums(sums))))
 
     def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope."""
@@ -76,29 +93,20 @@ class RequestScopes:
         """One row per request: its ``request_id`` and its rows of each of ``arrays``."""
         return nest(self.requests.select("request_id"), "request_id", arrays)
 
-    def _flag_periods(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.in_window).selectExpr(
-            "*",
-            "coalesce(crawl_date >= period_start, false) AS is_curr",
-            f"coalesce(crawl_date >= {self.options.previous_start} AND crawl_date < period_start, false) AS is_prev",
-        )
-
 
 class ReportBatch(RequestScopes):
     """The requests in ``tables.requests`` and the views of their markets that sections build on.
 
-    Creating a batch numbers the scopes, and finds the clients, channels and days to which every scan of
-    the observations is then restricted.
+    Creating a batch numbers the scopes, and narrows its ``tables`` to the requests' ``Extent``.
     """
 
     def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
-        self.tables = tables
-        _, self._listings, self._requested_rows = concurrently(
-            tables.requests.sparkSession,
-            partial(super().__init__, tables.requests, options),
-            self._prepare_listings,
-            partial(requested_rows, tables.requests, options.window_start),
-        )
+        def narrow() -> None:
+            self._extent = Extent(tables.requests, options.window_start)
+            self.tables = self._extent.narrow(tables)
+            self._listings = self._prepare_listings()
+
+        concurrently(tables.requests.sparkSession, partial(super().__init__, tables.requests, options), narrow)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *more_tables: str) -> ReportBatch:
@@ -114,35 +122,44 @@ class ReportBatch(RequestScopes):
         return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"])
 
     def observe(self, listings: DataFrame) -> DataFrame:
-        """Pair each scope's listings with their observations in its window."""
-        return self._flag_periods(join_listings(self.tables.observations.where(self._requested_rows), listings))
+        """Pair each scope's listings with their observations in its window, for results that need single rows."""
+        return self.in_periods(join_listings(self._observations(self.options.window_start), listings))
 
     def observe_current(self, listings: DataFrame) -> DataFrame:
         """Like ``observe`` for the current period alone, which spares reading the earlier days."""
-        needed = requested_rows(self.scopes, f"greatest(period_start, {self.options.window_start})")
-        rows = join_listings(self.tables.observations.where(needed), listings)
-        return self._flag_periods(rows.where("crawl_date >= period_start"))
-
-    def summarize(self, listings: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-        """Add aggregates of their observations to distinct listings; unobserved ones drop out."""
-        identity = [column for column in listings.columns if column not in SCOPE_ARGUMENTS]
-        return self.observe(listings).groupBy(*identity).agg(*named(**measures))
+        first_day = f"greatest(period_start, {self.options.window_start})"
+        rows = self._observations(first_day).where(Extent(self.scopes, first_day).condition("crawl_date"))
+        return self.in_periods(join_listings(rows, listings).where("crawl_date >= period_start"))
 
-    def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
-        """The ``daily_sales`` of the requested clients, by ``brand``, ``sub_category``, both or neither.
+    def spans(self, listings: DataFrame, parts: Mapping[str, str], **by: str) -> DataFrame:
+        """Distinct rows about listings, once for each span with observations, and the aggregates ``parts`` of those.
 
-        An observation is handled once here, however many scopes see it.
+        A span's last observed day stands for it as ``crawl_date``. ``by`` divides its observations further.
         """
-        rows = join_listings(self.tables.observations.where(self._requested_rows), self._listings)
-        return daily_sales(rows, by, measures)
+        rows = join_listings(self._observations(self.options.window_start), listings)
+        spans = rows.groupBy(*listings.columns, "span", *named(**by))
+        return spans.agg(*named(**parts, crawl_date="max(crawl_date)")).drop("span")
+
+    def own_spans(self, parts: Mapping[str, str], *attributes: str) -> DataFrame:
+        """The ``spans`` of the requested brands' ``market_listings``."""
+        listings = market_listings(self.tables, *attributes)
+        return self.spans(listings.join(self.arguments, [*MARKET, "brand"], "left_semi"), parts)
 
-    def scope_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
-        """The ``market_days`` of each scope, materialized, for ``sum_periods`` and ``current_days``."""
-        return materialize(self.in_scopes(self.market_days(by, measures)))
+    def in_own_scopes(self, spans: DataFrame) -> DataFrame:
+        """Like ``in_scopes``, but a scope gets only the spans of the brands requested in it."""
+        return self.in_periods(spans.join(self.subjects, [*MARKET, "brand"]))
+
+    def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
+        """The ``daily_sales`` of the requested shops, by ``brand``, ``sub_category``, both or neither."""
+        return daily_sales(join_listings(self._observations(self.options.window_start), self._listings), by, measures)
 
     def sales(self, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """``sum_periods`` for a caller that has no other use for the days."""
-        return sum_periods(self.in_scopes(self.market_days(by, measures_of(sums))), by, sums)
+        return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
+
+    def _observations(self, first_day: str) -> DataFrame:
+        scanned = self.tables.observations.where(self._extent.condition("crawl_date"))
+        return on_requested_days(scanned, self.scopes, first_day, self.options.previous_start, "period_start")
 
     def _prepare_listings(self) -> DataFrame:
         return market_listings(self.tables, "sub_category")
@@ -155,9 +172,18 @@ class ProductBatch(ReportBatch):
     among those of its listing, stands in for them until ``with_titles``.
     """
 
-    def titled_listings(self) -> DataFrame:
-        """Like ``listings("sub_category")``, with ``title_order``."""
-        return self._listings.drop("sku_title", "place").join(self.scopes, MARKET)
+    def product_spans(self, parts: Mapping[str, str], by_seller: bool = False) -> DataFrame:
+        """The ``spans`` of all listings in requested markets, with ``sub_category`` and ``title_order``; materialized.
+
+        With ``by_seller``, a requested brand's listing has a row for each ``seller`` who held its buy box.
+        """
+        seller = {"seller": f"IF(is_requested, {clean_name('buybox')}, NULL)"} if by_seller else {}
+        return materialize(self.spans(self._listings.drop("sku_title", "place"), parts, **seller).drop("is_requested"))
+
+    @cached_property
+    def most_products(self) -> int:
+        """At least the number of products in the largest requested market."""
+        return self._listings.groupBy(*MARKET).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
     def with_titles(self, rows: DataFrame) -> DataFrame:
         """Replace the ``title_order`` of rows that name a market and a SKU by ``sku_title``."""
@@ -165,20 +191,16 @@ class ProductBatch(ReportBatch):
         return rows.join(self._listings.where("place = title_order").select(*key, "sku_title"), key).drop("title_order")
 
     def _prepare_listings(self) -> DataFrame:
-        by_title = f"OVER (PARTITION BY {', '.join(LISTING)}, category ORDER BY sku_title NULLS LAST)"
-        numbers = named(title_order=f"rank() {by_title}", place=f"row_number() {by_title}")
-        listings = market_listings(self.tables, "sku_title", "sub_category").select("*", *numbers)
-        return materialize(listings.join(self.tables.requests, MARKET, "left_semi"))
-
-
-def sum_periods(scope_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """The named ``period_sums`` per scope and ``by`` columns, materialized."""
-    return materialize(scope_days.selectExpr("*", "1 AS copies").groupBy("scope", *by).agg(*named(**period_sums(sums))))
-
-
-def current_days(scope_days: DataFrame, by: Sequence[str], measure: str, name: str) -> DataFrame:
-    """A measure as ``name`` per scope, current ``crawl_date`` and ``by`` columns, for the charts."""
-    return scope_days.where("is_curr").groupBy("scope", "crawl_date", *by).agg(*named(**{name: total(measure)}))
+        per_listing = f"PARTITION BY {', '.join(LISTING)}, category"
+        by_title = f"OVER ({per_listing} ORDER BY sku_title NULLS LAST)"
+        numbers = named(
+            title_order=f"rank() {by_title}",
+            place=f"row_number() {by_title}",
+            is_requested=f"count(count) OVER ({per_listing}) > 0",
+        )
+        listings = market_listings(self.tables, "sku_title", "sub_category").join(self.tables.requests, MARKET, "semi")
+        listings = listings.join(self.tables.requests.groupBy(*MARKET, "brand").count(), [*MARKET, "brand"], "left")
+        return materialize(listings.select("*", *numbers).drop("count"))
 
 
 def measures_of(sums: Iterable[str]) -> list[str]:

@@ -1,23 +1,23 @@
 """The first section: the brand against its whole category.
 
-``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``scope_days``.
+``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``market_days``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable
-from shelflens.operators.market import MARKET
+from shelflens.operators.market import MARKET, summed_days
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.rivals import strongest_rivals
-from shelflens.plans.report.batch import ReportBatch, RequestScopes, current_days, measures_of, sum_periods
-from shelflens.plans.report.quality import brand_quality, listing_scores
-from shelflens.session import concurrently
+from shelflens.plans.report.batch import SCOPE_ARGUMENTS, ReportBatch, RequestScopes, measures_of
+from shelflens.plans.report.quality import QUALITY_FIELDS, brand_quality, listing_scores
 from shelflens.sources.workspace import materialize
 
 UNITS, IMPRESSIONS = "upd", "overall_impressions"
@@ -40,6 +40,7 @@ CATEGORY_SUMS = [*HEADLINE_SHARES.values(), f"window_{UNITS}", f"window_{IMPRESS
 
 # What the report calls a measure's daily sum for one brand and for the whole market.
 _DAILY_FIELDS = {UNITS: ("day_upd", "total_units"), IMPRESSIONS: ("day_impressions", "total_impressions")}
+_DAY = ["crawl_date", "brand"]
 
 
 def brand_shares(batch: RequestScopes, sales: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -53,23 +54,23 @@ def brand_shares(batch: RequestScopes, sales: DataFrame, fields: Mapping[str, st
     return with_sales.select("request_id", *shares)
 
 
-def top_rivals(batch: ReportBatch, sales: DataFrame, measure: str) -> DataFrame:
-    """Each request's strongest other brands over the whole window, with ``scope`` and ``ranks``."""
-    strengths = sales.selectExpr("scope", "brand", f"window_{measure} AS strength")
-    rivals = strongest_rivals(batch.requests, strengths, ["scope"], batch.options.rivals)
-    return rivals.selectExpr("request_id", "scope", "rival AS brand", "ranks")
+def top_rivals(batch: ReportBatch, sales: DataFrame, *measures: str) -> DataFrame:
+    """Each request's strongest other brands over the whole window, by each ``measure``.
 
+    The rows carry ``ranks``, ``scope`` and the scope's arguments.
+    """
+    stacked = ", ".join(f"'{measure}', window_{measure}" for measure in measures)
+    strengths = sales.selectExpr("scope", "brand", f"stack({len(measures)}, {stacked}) AS (measure, strength)")
+    rivals = strongest_rivals(_own_brands(batch, measures), strengths, ["scope", "measure"], batch.options.rivals)
+    return rivals.selectExpr("request_id", "scope", *SCOPE_ARGUMENTS, "measure", "rival AS brand", "ranks")
 
-def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, measure: str) -> DataFrame:
-    """Current daily sums of the brand and its rivals beside the market's; gaps are not filled."""
-    brand_field, market_field = _DAILY_FIELDS[measure]
-    brands = current_days(days, ["brand"], measure, brand_field)
-    markets = current_days(days, [], measure, market_field)
-    return (
-        brands.join(_shown_brands(batch, rivals), ["scope", "brand"])
-        .join(markets, ["scope", "crawl_date"])
-        .select("request_id", "crawl_date", "brand", brand_field, market_field)
-    )
+
+def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, *measures: str) -> DataFrame:
+    """Current daily sums of the brand and its rivals by each ``measure`` beside the market's; gaps are not filled."""
+    brands = summed_days(days, ["brand"], **{_DAILY_FIELDS[measure][0]: measure for measure in measures})
+    markets = summed_days(days, [], **{_DAILY_FIELDS[measure][1]: measure for measure in measures})
+    shown = batch.in_periods(brands.join(_shown_brands(batch, rivals, measures), [*MARKET, "brand"]))
+    return shown.where("is_curr").join(splittable(markets), [*MARKET, "crawl_date"])
 
 
 def brand_growth(batch: ReportBatch, sales: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def brand_growth(batch: ReportBatch, sales: DataFrame, rivals: DataFrame) -> Dat
 
     A brand without rows in a period was not observed rather than not sold, so its change is 0.
     """
-    return sales.join(_shown_brands(batch, rivals), ["scope", "brand"]).selectExpr(
+    shown = _shown_brands(batch, rivals.where(f"measure = '{UNITS}'"), [UNITS])
+    return sales.join(shown, ["scope", "brand"]).selectExpr(
         "request_id",
         "brand",
         "coalesce(curr_upd, 0) AS current_upd",
@@ -99,37 +101,38 @@ def brand_waterfall(growth: DataFrame) -> DataFrame:
     )
 
 
-def _shown_brands(batch: ReportBatch, rivals: DataFrame) -> DataFrame:
-    return rivals.drop("ranks").unionByName(batch.requests)
+def _own_brands(batch: ReportBatch, measures: Sequence[str]) -> DataFrame:
+    measure = F.explode(F.lit(list(measures))).alias("measure")
+    return batch.arguments.select("request_id", "scope", *SCOPE_ARGUMENTS, measure, "brand")
 
 
-def category_section(batch: ReportBatch, days: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each request's eight arrays, under the names and in the order that readers expect."""
-    sales = sum_periods(days, ["brand"], CATEGORY_SUMS)
-    shares, by_units, by_voice = concurrently(
-        batch.spark,
-        lambda: materialize(brand_shares(batch, sales, HEADLINE_SHARES)),
-        lambda: materialize(top_rivals(batch, sales, UNITS)),
-        lambda: materialize(top_rivals(batch, sales, IMPRESSIONS)),
-    )
+def _shown_brands(batch: ReportBatch, rivals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return rivals.drop("ranks").unionByName(_own_brands(batch, measures))
+
+
+def category_arrays(batch: ReportBatch, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
+    """The section's eight arrays, under the names and in the order that readers expect."""
+    sales = batch.sum_periods(days, ["brand"], CATEGORY_SUMS)
+    rivals = materialize(top_rivals(batch, sales, UNITS, IMPRESSIONS))
+    shares, trends = brand_shares(batch, sales, HEADLINE_SHARES), daily_trend(batch, days, rivals, UNITS, IMPRESSIONS)
+    waterfall = brand_waterfall(brand_growth(batch, sales, rivals))
 
-    def whole(rows: DataFrame, *order: str) -> Elements:
-        return Elements(rows, [column for column in rows.columns if column not in ("request_id", "scope")], order)
+    def ranks(measure: str) -> Elements:
+        return Elements(rivals, ["brand", "ranks"], ["ranks", "brand"], f"measure = '{measure}'")
 
-    def trend(rivals: DataFrame, measure: str) -> Elements:
-        return whole(daily_trend(batch, days, rivals, measure), "crawl_date", "brand")
+    def trend(measure: str) -> Elements:
+        return Elements(trends, [*_DAY, *_DAILY_FIELDS[measure]], _DAY, f"measure = '{measure}'")
 
-    arrays = {
+    return {
         "sec1_ms_discreet_values": Elements(shares, list(MARKET_SHARE)),
         "sec1_sov_discreet_values": Elements(shares, list(SHARE_OF_VOICE)),
-        "sec1_ms_top_brand_ranks": whole(by_units, "ranks", "brand"),
-        "sec1_ms_date_wise_brands": trend(by_units, UNITS),
-        "sec1_sov_top_brand_ranks": whole(by_voice, "ranks", "brand"),
-        "sec1_sov_date_wise_brands": trend(by_voice, IMPRESSIONS),
-        "category_waterfall_data": whole(brand_waterfall(brand_growth(batch, sales, by_units)), "brand"),
-        "section3_cte_dq_data": whole(brand_quality(batch, scores)),
+        "sec1_ms_top_brand_ranks": ranks(UNITS),
+        "sec1_ms_date_wise_brands": trend(UNITS),
+        "sec1_sov_top_brand_ranks": ranks(IMPRESSIONS),
+        "sec1_sov_date_wise_brands": trend(IMPRESSIONS),
+        "category_waterfall_data": Elements(waterfall, waterfall.columns[1:], ["brand"]),
+        "section3_cte_dq_data": Elements(brand_quality(batch, scores), list(QUALITY_FIELDS)),
     }
-    return batch.section(arrays)
 
 
 def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
@@ -138,10 +141,15 @@ def _window_days(batch: ReportBatch, by: list[str], *columns: str) -> DataFrame:
     return days.selectExpr("request_id", "crawl_date", *by, *columns)
 
 
+def _rivals(batch: ReportBatch, measure: str) -> DataFrame:
+    sales = batch.sales(["brand"], [f"window_{measure}"])
+    return top_rivals(batch, sales, measure).select("request_id", "brand", "ranks")
+
+
 def _trend(batch: ReportBatch, measure: str) -> DataFrame:
-    days = batch.scope_days(["brand"], [measure])
-    rivals = top_rivals(batch, sum_periods(days, ["brand"], [f"window_{measure}"]), measure)
-    return daily_trend(batch, days, rivals, measure)
+    days = materialize(batch.market_days(["brand"], [measure]))
+    rivals = top_rivals(batch, batch.sum_periods(days, ["brand"], [f"window_{measure}"]), measure)
+    return daily_trend(batch, days, rivals, measure).select("request_id", *_DAY, *_DAILY_FIELDS[measure])
 
 
 def _growth(batch: ReportBatch) -> DataFrame:
@@ -175,14 +183,12 @@ def run_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_rivals_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's three strongest rivals by units, ties kept."""
-    batch = ReportBatch.read(spark, data_dir)
-    return top_rivals(batch, batch.sales(["brand"], [f"window_{UNITS}"]), UNITS).drop("scope")
+    return _rivals(ReportBatch.read(spark, data_dir), UNITS)
 
 
 def run_top_rivals_by_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's three strongest rivals by impressions, ties kept."""
-    batch = ReportBatch.read(spark, data_dir)
-    return top_rivals(batch, batch.sales(["brand"], [f"window_{IMPRESSIONS}"]), IMPRESSIONS).drop("scope")
+    return _rivals(ReportBatch.read(spark, data_dir), IMPRESSIONS)
 
 
 def run_units_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +215,5 @@ def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
     batch = ReportBatch.read(spark, data_dir)
-    days, scores = concurrently(
-        spark,
-        lambda: batch.scope_days(["brand"], measures_of(CATEGORY_SUMS)),
-        lambda: materialize(listing_scores(batch)),
-    )
-    return as_json_columns(category_section(batch, days, scores), "request_id")
+    days = materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS)))
+    return as_json_columns(batch.section(category_arrays(batch, days, listing_scores(batch))), "request_id")

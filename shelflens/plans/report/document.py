@@ -14,11 +14,11 @@ from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
 from shelflens.plans.report.batch import ProductBatch, measures_of
-from shelflens.plans.report.category import CATEGORY_SUMS, category_section
+from shelflens.plans.report.category import CATEGORY_SUMS, category_arrays
 from shelflens.plans.report.options import ReportOptions, ReportRequest
-from shelflens.plans.report.product import SCORECARD_PARTS, product_section, product_totals
-from shelflens.plans.report.quality import SCORE_PARTS, scores_from_totals
-from shelflens.plans.report.subcategory import SHELF_AND_BRAND, subcategory_section
+from shelflens.plans.report.product import SCORECARD_PARTS, product_arrays
+from shelflens.plans.report.quality import SCORE_PARTS, listing_scores
+from shelflens.plans.report.subcategory import SHELF_AND_BRAND, subcategory_arrays
 from shelflens.session import concurrently
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import REPORT_TABLES, Tables, require_unique_ids
@@ -32,8 +32,8 @@ BODY = ["section_1", "section_2", "section_3", "channel_details"]
 def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One nested report per row of ``tables.requests``: ``request_id``, ``HEADER`` and ``BODY``.
 
-    Observations are read twice: for daily sums per market, sub-category and brand, and for totals per
-    product. The three sections are built side by side from those much smaller tables.
+    Observations are read twice: for daily sums per market, sub-category and brand, and for spans per
+    listing. The three sections are built side by side from those much smaller tables.
     """
     spark = tables.requests.sparkSession
     batch, *_ = concurrently(
@@ -42,24 +42,22 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         lambda: require_unique_ids(tables, "clients"),
         lambda: require_unique_ids(tables, "requests"),
     )
-    days, totals = concurrently(
+    days, spans, _ = concurrently(
         spark,
-        lambda: batch.scope_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS)),
-        lambda: product_totals(batch, SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
+        lambda: materialize(batch.market_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS))),
+        lambda: batch.product_spans(SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
+        lambda: batch.most_products,
     )
-    scores = scores_from_totals(totals)
-
-    def packed(name: str, section: DataFrame) -> DataFrame:
-        return materialize(section.selectExpr("request_id", f"struct(* EXCEPT (request_id)) AS {name}"))
-
-    category, subcategory, product = concurrently(
+    scores = listing_scores(batch, spans)
+    sections = concurrently(
         spark,
-        lambda: packed("section_1", category_section(batch, days, scores)),
-        lambda: packed("section_2", subcategory_section(batch, days, scores)),
-        lambda: packed("section_3", product_section(batch, totals)),
+        lambda: category_arrays(batch, days, scores),
+        lambda: subcategory_arrays(batch, days, scores),
+        lambda: product_arrays(batch, spans),
     )
-    reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
-    return reports.select("request_id", *HEADER, *BODY)
+    reports = nest(_headers(batch), "request_id", {name: part for arrays in sections for name, part in arrays.items()})
+    body = [f"struct({', '.join(arrays)}) AS {name}" for name, arrays in zip(BODY, sections)]
+    return reports.selectExpr("request_id", *HEADER, *body, "channel_details")
 
 
 def _headers(batch: ProductBatch) -> DataFrame:
@@ -82,18 +80,8 @@ def request_row(spark: SparkSession, request: ReportRequest) -> DataFrame:
 
 def brand_report(tables: Tables, request: ReportRequest, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One report from its six arguments, as a single row. Only its client's channel is scanned."""
-    of_client = F.col("client_id") == request.client_id
-    of_shop = of_client & (F.col("channel_id") == request.channel_id)
-    narrowed = replace(
-        tables,
-        requests=request_row(tables.clients.sparkSession, request),
-        observations=tables.observations.where(of_shop),
-        catalog=tables.catalog.where(of_shop),
-        brands=tables.brands.where(of_shop),
-        peers=tables.peers.where(of_shop),
-        sellers=tables.sellers.where(of_client),
-    )
-    return brand_reports(narrowed, options).drop("request_id")
+    requests = request_row(tables.clients.sparkSession, request)
+    return brand_reports(replace(tables, requests=requests), options).drop("request_id")
 
 
 def all_brand_reports(

@@ -14,7 +14,7 @@ from shelflens.operators.splitting import split_by
 from shelflens.plans.ingest.loading import ObservationStore
 from shelflens.plans.report.archive import ReportArchive
 from shelflens.plans.report.document import BODY, request_row, with_json_body
-from shelflens.plans.report.extent import requested_rows
+from shelflens.plans.report.extent import Extent
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.sources.tables import Tables
 from shelflens.sources.workspace import new_folder
@@ -61,7 +61,8 @@ def _load_and_publish(
 def _row_counts(store: ObservationStore, requests: DataFrame, options: ReportOptions) -> DataFrame:
     stored = store.observations().unionByName(store.quarantine.read(), allowMissingColumns=True)
     counts = {"loaded_rows": "count_if(outcome IS NULL)", "quarantined_rows": "count(outcome)"}
-    days = stored.where(requested_rows(requests, options.window_start)).groupBy(*_SHOP_DAY).agg(*named(**counts))
+    needed = Extent(requests, options.window_start).condition(*_SHOP_DAY)
+    days = stored.where(needed).groupBy(*_SHOP_DAY).agg(*named(**counts))
     window = f"IF({options.window_start} <= as_of, sequence({options.window_start}, as_of), NULL)"
     seen = requests.selectExpr("*", f"explode_outer({window}) AS crawl_date").join(splittable(days), _SHOP_DAY, "left")
     return seen.groupBy("request_id").agg(*named(**{name: total(name) for name in counts}))

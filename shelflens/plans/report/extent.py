@@ -1,32 +1,99 @@
-"""Which observations a table of requests can need, as a constant predicate that reaches the scan."""
+"""Read no more of the source tables than a table of requests can need.
+
+Two filters work together, and the size of neither depends on the number of requests. ``Extent`` holds constants,
+which reach the scans and let them skip partitions and row groups. ``on_requested_days`` then drops, still inside the
+scanning task, the observations that their own client and channel do not ask for on that day.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.functions.dates import within_ranges
-from shelflens.session import concurrently
+from shelflens.operators.peer_lists import MONTH, SHOP
+from shelflens.sources.tables import Tables
+
+MAX_LISTED_VALUES = 5000
+RANGES_PER_COLUMN = 64
+CALENDAR_SLOTS = 1 << 20  # of 24 bytes each
 
-MAX_LISTED_SHOPS = 5000
+_PRUNED_BY = {"observations": SHOP, "catalog": SHOP, "brands": SHOP, "peers": [*SHOP, *MONTH], "sellers": ["client_id"]}
 
 
-def requested_rows(requests: DataFrame, first_day: str) -> str:
-    """A predicate that holds for the requests' clients and channels, on the days from ``first_day`` to ``as_of``.
+class Extent:
+    """The requests' clients, channels and peer-list months, and the days from their ``first_day`` to ``as_of``.
 
-    Days between the requests' windows are left out, and the calendar bounds the number of windows. Clients and
-    channels are named only up to ``MAX_LISTED_SHOPS`` pairs of them; a batch with more reads those of all.
+    Up to ``MAX_LISTED_VALUES`` of these are named one by one. More are covered by ``RANGES_PER_COLUMN`` ranges each.
     """
-    windows = requests.where(f"{first_day} <= as_of").groupBy(*named(last="unix_date(as_of)"))
-    windows, shops = concurrently(
-        requests.sparkSession,
-        windows.agg(*named(first=f"unix_date(min({first_day}))")).select("first", "last").collect,
-        requests.select("client_id", "channel_id").dropna().distinct().limit(MAX_LISTED_SHOPS + 1).collect,
+
+    def __init__(self, requests: DataFrame, first_day: str) -> None:
+        values = {name: name for name in SHOP} | {name: f"{name}(period_start)" for name in MONTH}
+        ends = {name: (value, value) for name, value in values.items()}
+        ends["crawl_date"] = f"unix_date({first_day})", "unix_date(as_of)"
+        listed = ", ".join(f"'{name}', BIGINT({low}), BIGINT({high})" for name, (low, high) in ends.items())
+        ranges = requests.selectExpr(f"stack({len(ends)}, {listed}) AS (name, low, high)").where("low <= high")
+        self._ranges = ranges.distinct().limit(MAX_LISTED_VALUES + 1).collect()
+        if len(self._ranges) > MAX_LISTED_VALUES:
+            self._ranges = _coarsened(ranges)
+
+    def condition(self, *columns: str) -> str:
+        """A constant predicate on these columns, which holds for every row that some request needs."""
+        return " AND ".join(map(self._condition, columns))
+
+    def narrow(self, tables: Tables) -> Tables:
+        """The tables without other clients, channels and peer-list months. Observations keep all their days."""
+        present = {role: rows for role in _PRUNED_BY if (rows := getattr(tables, role)) is not None}
+        narrowed = {role: rows.where(self.condition(*_PRUNED_BY[role])) for role, rows in present.items()}
+        return replace(tables, **narrowed)
+
+    def _condition(self, column: str) -> str:
+        ranges = sorted((low, high) for name, low, high in self._ranges if name == column)
+        if column == "crawl_date" or not ranges:
+            return within_ranges(column, ranges)
+        if all(low == high for low, high in ranges):
+            return f"{column} IN ({', '.join(str(low) for low, _ in ranges)})"
+        return within_ranges(column, ranges, str)
+
+
+def on_requested_days(observations: DataFrame, requests: DataFrame, first_day: str, *starts: str) -> DataFrame:
+    """The observations that a request of their own shop sees, from ``first_day`` to ``as_of``, and perhaps a few more.
+
+    A shop's days are also divided into runs that all its requests treat alike: none has a window's edge or one of
+    the requests' ``starts`` inside. Each row gets the number of its ``span``, and whether its day ``ends_span``.
+
+    Like a Bloom filter, the calendar has a fixed size and errs on one side only. Shops share its slots by a hash, and
+    days 64 apart share a bit. That lets more rows pass and makes spans shorter, neither of which changes a result.
+    """
+    slot = f"xxhash64(BIGINT(client_id), BIGINT(channel_id)) & {CALENDAR_SLOTS - 1}"
+    length = f"datediff(as_of, {first_day}) + 1"
+    run, offset = f"shiftrightunsigned(-1L, 64 - least({length}, 64))", f"unix_date({first_day})"
+    last_days = ["as_of", *(f"date_sub({start}, 1)" for start in (first_day, *starts))]
+    masks = named(
+        seen=f"bit_or(shiftleft({run}, {offset}) | shiftrightunsigned({run}, -{offset}))",
+        ends=f"bit_or({' | '.join(f'coalesce({_bit(day)}, 0)' for day in last_days)})",
+    )
+    calendar = requests.where(f"{length} > 0").groupBy(*named(slot=slot)).agg(*masks)
+    today = _bit("crawl_date")
+    spans = named(
+        span="(unix_date(crawl_date) & -64) + bit_count(ends & ~shiftleft(-1L, unix_date(crawl_date)))",
+        ends_span=f"(ends & {today}) <> 0",
     )
-    if not shops:
-        return "false"
-    conditions = [within_ranges("crawl_date", windows)]
-    if len(shops) <= MAX_LISTED_SHOPS:
-        for column, ids in zip(("client_id", "channel_id"), zip(*shops)):
-            conditions.append(f"{column} IN ({', '.join(f'{number}L' for number in sorted(set(ids)))})")
-    return " AND ".join(conditions)
+    rows = observations.join(F.broadcast(calendar), F.expr(f"slot = ({slot}) AND (seen & {today}) <> 0"))
+    return rows.select(*observations.columns, *spans)
+
+
+def _bit(day: str) -> str:
+    """A day's bit in a mask; a shift takes its distance modulo 64."""
+    return f"shiftleft(1L, unix_date({day}))"
+
+
+def _coarsened(ranges: DataFrame) -> list[Row]:
+    """Per ``name``, the ranges that begin in the same equal part of their spread, merged."""
+    spreads = ranges.groupBy("name").agg(*named(lowest="DOUBLE(min(low))", highest="DOUBLE(max(low)) + 1"))
+    part = named(part=f"width_bucket(low, lowest, highest, {RANGES_PER_COLUMN})")
+    merged = ranges.join(F.broadcast(spreads), "name").groupBy("name", *part)
+    return merged.agg(*named(low="min(low)", high="max(high)")).drop("part").collect()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.operators.market import MARKET, branded_catalog, in_client_country
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
 from shelflens.plans.report.batch import ReportBatch
+from shelflens.plans.report.extent import Extent
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.tables import CATALOG_TABLES, PEER_TABLES, Tables, read_table
 
@@ -58,6 +59,7 @@ def _request_rows(batch: ReportBatch) -> DataFrame:
 
 def competitor_set(tables: Tables) -> DataFrame:
     """The peer-list rows that apply to each request: those of the month of its ``period_start``."""
+    tables = Extent(tables.requests, "period_start").narrow(tables)
     requests = tables.requests.selectExpr(
         "request_id", "client_id", "channel_id", "year(period_start) AS year", "month(period_start) AS month"
     )

@@ -1,7 +1,7 @@
 """The third section: the brand's best-selling products.
 
 Results here are keyed by ``scope`` and ``brand``, and reach requests only in the last step.
-``totals`` is a result of ``product_totals`` with the measures in question.
+``spans`` is a result of ``ProductBatch.product_spans`` with the parts in question.
 """
 
 from __future__ import annotations
@@ -15,78 +15,69 @@ from shelflens.functions.arithmetic import filtered, percent, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import IS_OUT
-from shelflens.operators.market import MARKET, in_client_country, market_total
+from shelflens.operators.market import MARKET, in_client_country, market_listings, market_total
 from shelflens.operators.nesting import Elements
 from shelflens.operators.ranking import rank_all, top_rows
-from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
+from shelflens.operators.sellers import authorized_sellers, with_authorization
 from shelflens.plans.report.batch import PERIODS, SCOPE_ARGUMENTS, ProductBatch, ReportBatch
-from shelflens.plans.report.quality import IMPRESSION_SUMS
-from shelflens.session import concurrently
+from shelflens.plans.report.quality import IMPRESSION_PARTS, IMPRESSION_SUMS
 from shelflens.sources.workspace import materialize
 
 _PRODUCT = ["scope", "brand", "sku"]
 _OWN_ROW_TYPE = "S"  # marks a product's own row in its peer list
 
 # Only days on which the marketplace ranked a product count towards its rank here.
-RANK_SUMS = {
-    "is_ranked": "bool_or(bsr_2 IS NOT NULL)",
-    **{f"{period}_ranked_upd": market_total("upd", f"is_{period} AND bsr_2 IS NOT NULL") for period in PERIODS},
-}
+RANK_PARTS = {"ranked_upd": filtered("sum(coalesce(upd, 0))", "bsr_2 IS NOT NULL")}
 # What the four groups of figures below are made of.
 FIGURE_PARTS = {
+    "observed": "count(*)",
     "stars": "sum(rating)",
     "ratings": "count(rating)",
-    **{f"{period}_rows": f"count_if(is_{period})" for period in PERIODS},
-    **{f"{period}_prices": total("price", f"is_{period}") for period in PERIODS},
-    **{f"{period}_out": f"count_if(is_{period} AND {IS_OUT})" for period in PERIODS},
-    **{f"{period}_stock_known": filtered("count(availability)", f"is_{period}") for period in PERIODS},
-    "curr_reviews": filtered("max(coalesce(rating_count, 0))", "crawl_date = as_of"),
-    "prev_reviews": filtered("max(coalesce(rating_count, 0))", "crawl_date = date_sub(period_start, 1)"),
+    "prices": "sum(price)",
+    "sold_out": f"count_if({IS_OUT})",
+    "stock_known": "count(availability)",
+    "reviews": filtered("max(coalesce(rating_count, 0))", "ends_span"),
 }
 
 # Means, rates and maxima don't change when all of a SKU's rows repeat, so these ignore copies.
 # The prices are means in which a missing price counts as 0; the rating spans the whole window.
 PRICE_AND_RATING = {
     "rating": f"coalesce({quotient('sum(stars)', 'sum(ratings)', places=1)}, 0)",
-    "curr_lates_price": f"coalesce({quotient('sum(curr_prices)', 'sum(curr_rows)')}, 0)",
-    "prev_lates_price": quotient("nullif(sum(prev_prices), 0)", "sum(prev_rows)"),
+    "curr_lates_price": f"coalesce({quotient(total('prices', 'is_curr'), total('observed', 'is_curr'))}, 0)",
+    "prev_lates_price": quotient(f"nullif({total('prices', 'is_prev')}, 0)", total("observed", "is_prev")),
+}
+OUT_OF_STOCK = {
+    f"{period}_oos": percent(total("sold_out", f"is_{period}"), total("stock_known", f"is_{period}"))
+    for period in PERIODS
+}
+REVIEWS = {
+    "latest_review": filtered("max(reviews)", "crawl_date = as_of"),
+    "prev_review": filtered("max(reviews)", "crawl_date = date_sub(period_start, 1)"),
 }
-OUT_OF_STOCK = {f"{period}_oos": percent(f"sum({period}_out)", f"sum({period}_stock_known)") for period in PERIODS}
-REVIEWS = {"latest_review": "max(curr_reviews)", "prev_review": "max(prev_reviews)"}
 # An observation counts once per market row it gives, and per place its SKU holds among the top.
 BUYBOX = {
-    **{f"bb_{period}_authorized": total(f"{period}_rows * copies * places", "is_authorized") for period in PERIODS},
-    **{f"bb_{period}_tot": total(f"{period}_rows * copies * places", "seller IS NOT NULL") for period in PERIODS},
+    f"bb_{period}_{kind}": total("observed * copies * places", f"is_{period} AND {counts}")
+    for kind, counts in (("authorized", "is_authorized"), ("tot", "seller IS NOT NULL"))
+    for period in PERIODS
 }
 
 _IDENTITY = ["sku_title", "sku", "curr_bsr", "prev_bsr", "sku_url"]
-SCORECARD_PARTS = RANK_SUMS | IMPRESSION_SUMS | FIGURE_PARTS
+SCORECARD_PARTS = RANK_PARTS | IMPRESSION_PARTS | FIGURE_PARTS
 SCORECARD_FIELDS = [*_IDENTITY, *PRICE_AND_RATING, *OUT_OF_STOCK, *REVIEWS, *IMPRESSION_SUMS, *BUYBOX]
 
 
-def product_totals(batch: ProductBatch, measures: Mapping[str, str], by_seller: bool = False) -> DataFrame:
-    """One pass over the observations: ``measures`` for each of the ``titled_listings`` of every scope.
-
-    With ``by_seller``, a listing has a row for each ``seller`` who held its buy box.
-    """
-    key = [*_PRODUCT, "title_order", "sub_category", "copies", *(["seller"] if by_seller else [])]
-    return materialize(with_seller(batch.observe(batch.titled_listings())).groupBy(*key).agg(*named(**measures)))
-
-
-def sales_ranks(totals: DataFrame) -> DataFrame:
+def sales_ranks(batch: ProductBatch, spans: DataFrame) -> DataFrame:
     """Number each scope's products across all brands by units, in ``curr_bsr`` and ``prev_bsr``."""
     identity = ["sku", "title_order", "brand"]
-    products = (
-        totals.where("is_ranked")
-        .groupBy("scope", *identity)
-        .agg(*named(curr_upd=total("curr_ranked_upd"), prev_upd=total("prev_ranked_upd")))
-    )
+    units = named(**{f"{period}_upd": market_total("ranked_upd", f"is_{period}") for period in PERIODS})
+    products = batch.in_scopes(spans.where("ranked_upd IS NOT NULL")).groupBy("scope", *identity).agg(*units)
     ties = [F.asc_nulls_last(column) for column in identity]
-    return rank_all(products, ["scope"], {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS})
+    orders = {f"{period}_bsr": [F.desc(f"{period}_upd"), *ties] for period in PERIODS}
+    return rank_all(products, ["scope"], orders, largest_group=batch.most_products)
 
 
-def top_products(batch: ProductBatch, totals: DataFrame) -> DataFrame:
-    """Each requested brand's best-ranked products, with their ``sku_url``.
+def top_products(batch: ProductBatch, spans: DataFrame) -> DataFrame:
+    """Each requested brand's best-ranked products, with their ``sku_url`` and the arguments of their scope.
 
     The cut comes after the addresses are attached, so a product takes one place per domain row.
     """
@@ -95,43 +86,39 @@ def top_products(batch: ProductBatch, totals: DataFrame) -> DataFrame:
     shops = (
         batch.subjects.join(countries, "client_id")
         .join(prefixes, ["channel_id", "country"], "left")
-        .select("scope", "brand", *MARKET, "url_format")
+        .drop("country")
     )
     addressed = (
-        sales_ranks(totals)
+        sales_ranks(batch, spans)
         .join(shops, ["scope", "brand"])
         .withColumn("sku_url", F.expr("concat(coalesce(url_format, ''), sku, '/')"))
     )
     top = top_rows(addressed, ["scope", "brand"], "curr_bsr, sku_url", batch.options.products)
-    return batch.with_titles(top).select("scope", "brand", *_IDENTITY)
+    return batch.with_titles(top).select("scope", "brand", *SCOPE_ARGUMENTS, *_IDENTITY)
 
 
-def _places(batch: ProductBatch, top: DataFrame) -> DataFrame:
-    """Each top SKU once, with the number of ``places`` it holds and the arguments of its scope."""
-    return top.groupBy(*_PRODUCT).agg(*named(places="count(*)")).join(batch.scopes, "scope")
+def _places(top: DataFrame) -> DataFrame:
+    """Each top SKU once, with the number of ``places`` it holds."""
+    return top.groupBy(*_PRODUCT, *SCOPE_ARGUMENTS).agg(*named(places="count(*)"))
 
 
-def peer_impressions(batch: ProductBatch, top: DataFrame, totals: DataFrame) -> DataFrame:
+def peer_impressions(batch: ProductBatch, top: DataFrame, spans: DataFrame) -> DataFrame:
     """Impressions of the listed peers (``comp_sku``) of each top product, per ``type`` of entry.
 
     The list is that of the month in which the current period starts. Peers outside the market drop
     out, and repeated entries and places multiply the sums.
     """
     list_key = ["client_id", "channel_id", "year", "month", "asin"]
-    wanted = _places(batch, top).select(
-        "*", *named(year="year(period_start)", month="month(period_start)", asin="sku")
-    )
+    wanted = _places(top).select("*", *named(year="year(period_start)", month="month(period_start)", asin="sku"))
     entries = (
         in_client_country(batch.tables.peers.join(wanted, list_key), batch.tables.clients)
-        .groupBy(*_PRODUCT, *named(comp_sku="prod_target"), "type")
+        .groupBy(*_PRODUCT, *SCOPE_ARGUMENTS, *named(comp_sku="prod_target"), "type")
         .agg(*named(repeats="sum(places)"))
     )
-    impressions = totals.groupBy("scope", *named(comp_sku="sku")).agg(
-        *named(**{name: total(name) for name in IMPRESSION_SUMS})
-    )
-    return entries.join(splittable(impressions), ["scope", "comp_sku"]).selectExpr(
-        *_PRODUCT, "comp_sku", "type", *(f"{name} * repeats AS {name}" for name in IMPRESSION_SUMS)
-    )
+    of_peers = spans.select(*MARKET, *named(comp_sku="sku"), "crawl_date", "copies", *IMPRESSION_PARTS)
+    rows = batch.in_periods(entries.join(of_peers, [*MARKET, "comp_sku"]))
+    sums = named(**{name: f"{impressions} * repeats" for name, impressions in IMPRESSION_SUMS.items()})
+    return rows.groupBy(*_PRODUCT, "comp_sku", "type", "repeats").agg(*sums).drop("repeats")
 
 
 def visibility_index(batch: ProductBatch, peers: DataFrame) -> DataFrame:
@@ -150,43 +137,37 @@ def visibility_index(batch: ProductBatch, peers: DataFrame) -> DataFrame:
     )
 
 
-def top_product_figures(
-    batch: ProductBatch, top: DataFrame, totals: DataFrame, figures: Mapping[str, str]
-) -> DataFrame:
-    """Figures of the top products, under any brand or title, from ``totals`` by seller."""
-    rows = _places(batch, top).join(totals.drop("brand"), ["scope", "sku"])
+def top_product_figures(batch: ProductBatch, top: DataFrame, spans: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Figures of the top products, under any brand or title, from ``spans`` by seller."""
+    rows = batch.in_periods(_places(top).join(spans.drop("brand"), [*MARKET, "sku"]))
     return with_authorization(rows, authorized_sellers(batch.tables.sellers)).groupBy(*_PRODUCT).agg(*named(**figures))
 
 
 def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> DataFrame:
     """Figures that ignore copies, for every product in each request's market."""
-    parts = batch.summarize(batch.listings().select("scope", "sku", *SCOPE_ARGUMENTS).distinct(), FIGURE_PARTS)
-    return batch.per_request(parts.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
+    rows = batch.in_scopes(batch.spans(market_listings(batch.tables).select(*MARKET, "sku").distinct(), FIGURE_PARTS))
+    return batch.per_request(rows.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
 
 
-def product_scorecard(batch: ProductBatch, totals: DataFrame) -> DataFrame:
+def product_scorecard(batch: ProductBatch, spans: DataFrame) -> DataFrame:
     """Every figure about each request's top products. Rows that are equal throughout collapse."""
-    top = materialize(top_products(batch, totals))
-    details = PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX
-    figures, visibility = concurrently(
-        batch.spark,
-        lambda: materialize(top_product_figures(batch, top, totals, details)),
-        lambda: visibility_index(batch, peer_impressions(batch, top, totals)),
-    )
+    top = materialize(top_products(batch, spans))
+    figures = top_product_figures(batch, top, spans, PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX)
+    visibility = visibility_index(batch, peer_impressions(batch, top, spans))
     cards = top.join(figures, _PRODUCT).join(visibility, _PRODUCT, "left")
     return batch.per_own_request(cards.select("scope", "brand", *SCORECARD_FIELDS).distinct(), *SCORECARD_FIELDS)
 
 
-def product_section(batch: ProductBatch, totals: DataFrame) -> DataFrame:
-    """Each request's one array. Rows of the same rank can differ only in address and visibility."""
-    cards = Elements(product_scorecard(batch, totals), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
-    return batch.section({"top_products": cards})
+def product_arrays(batch: ProductBatch, spans: DataFrame) -> dict[str, Elements]:
+    """The section's one array. Rows of the same rank can differ only in address and visibility."""
+    cards = Elements(product_scorecard(batch, spans), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
+    return {"top_products": cards}
 
 
 def run_sku_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of each report's market, numbered by units in both periods."""
     batch = ProductBatch.read(spark, data_dir)
-    ranks = splittable(sales_ranks(product_totals(batch, RANK_SUMS)))
+    ranks = splittable(sales_ranks(batch, batch.product_spans(RANK_PARTS)))
     ranks = batch.with_titles(ranks.join(batch.arguments.drop("brand"), "scope"))
     return ranks.select("request_id", "sku", "sku_title", "brand", "curr_upd", "curr_bsr", "prev_bsr")
 
@@ -194,23 +175,23 @@ def run_sku_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand's five best-selling products, with their market-wide ranks and addresses."""
     batch = ProductBatch.read(spark, data_dir, "domains")
-    top = top_products(batch, product_totals(batch, RANK_SUMS))
+    top = top_products(batch, batch.product_spans(RANK_PARTS))
     return batch.per_own_request(top, "sku_title", "brand", "sku", "curr_bsr", "prev_bsr", "sku_url")
 
 
 def run_peer_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic and paid impressions of each top product's listed peers, in both periods."""
     batch = ProductBatch.read(spark, data_dir, "domains", "peers")
-    totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
-    peers = peer_impressions(batch, top_products(batch, totals), totals)
+    spans = batch.product_spans(RANK_PARTS | IMPRESSION_PARTS)
+    peers = peer_impressions(batch, top_products(batch, spans), spans)
     return batch.per_own_request(peers, "sku", "comp_sku", "type", *IMPRESSION_SUMS)
 
 
 def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top product's impressions as a percentage of its most visible peer's."""
     batch = ProductBatch.read(spark, data_dir, "domains", "peers")
-    totals = product_totals(batch, RANK_SUMS | IMPRESSION_SUMS)
-    index = visibility_index(batch, peer_impressions(batch, top_products(batch, totals), totals))
+    spans = batch.product_spans(RANK_PARTS | IMPRESSION_PARTS)
+    index = visibility_index(batch, peer_impressions(batch, top_products(batch, spans), spans))
     maxima = ["max_curr_org_impr AS max_org_impr", "max_prev_org_impr"]
     return batch.per_own_request(index, "sku", "comp_sku", *maxima, *IMPRESSION_SUMS)
 
@@ -218,8 +199,8 @@ def run_visibility_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_buybox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often authorized sellers held the buy box of each top product, in both periods."""
     batch = ProductBatch.read(spark, data_dir, "domains", "sellers")
-    totals = product_totals(batch, RANK_SUMS | FIGURE_PARTS, by_seller=True)
-    counts = top_product_figures(batch, top_products(batch, totals), totals, BUYBOX)
+    spans = batch.product_spans(RANK_PARTS | FIGURE_PARTS, by_seller=True)
+    counts = top_product_figures(batch, top_products(batch, spans), spans, BUYBOX)
     return batch.per_own_request(counts, "sku", *BUYBOX)
 
 
@@ -241,4 +222,4 @@ def run_review_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third section of each report: the top five products with all their figures."""
     batch = ProductBatch.read(spark, data_dir, "domains", "peers", "sellers")
-    return product_scorecard(batch, product_totals(batch, SCORECARD_PARTS, by_seller=True))
+    return product_scorecard(batch, batch.product_spans(SCORECARD_PARTS, by_seller=True))

@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.functions.arithmetic import filtered, mean_of_steps, mean_score, score_steps, total, weighted_mean
+from shelflens.functions.arithmetic import mean_of_steps, score_steps, total, weighted_mean
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable
 from shelflens.operators.market import market_total
 from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.sources.schemas import SCORES
 
-# Measures for ReportBatch.summarize.
+# Parts for ``ReportBatch.spans``, and what spans in periods add up to.
+_IMPRESSIONS = {"org_impr": "organic_impressions", "paid_impr": "paid_impressions"}
+IMPRESSION_PARTS = {column: f"sum({column})" for column in _IMPRESSIONS.values()}
 IMPRESSION_SUMS = {
     f"{period}_{name}": market_total(column, f"is_{period}")
-    for name, column in (("org_impr", "organic_impressions"), ("paid_impr", "paid_impressions"))
+    for name, column in _IMPRESSIONS.items()
     for period in PERIODS
 }
-_PERIOD_SCORES = {f"{period}_{score}": (score, f"is_{period}") for score in SCORES for period in PERIODS}
-SCORE_MEANS = {name: f"coalesce({mean_score(score, during)}, 0)" for name, (score, during) in _PERIOD_SCORES.items()}
-# The same means as sums, for ``scores_from_totals``.
 SCORE_PARTS = {
-    **{f"{name}_steps": score_steps(score, during) for name, (score, during) in _PERIOD_SCORES.items()},
-    **{f"{name}_values": filtered(f"count({score})", during) for name, (score, during) in _PERIOD_SCORES.items()},
+    **IMPRESSION_PARTS,
+    **{f"{score}_steps": score_steps(score) for score in SCORES},
+    **{f"{score}_values": f"count({score})" for score in SCORES},
+}
+SCORE_MEANS = {
+    f"{period}_{score}": mean_of_steps(*(total(f"{score}_{part}", f"is_{period}") for part in ("steps", "values")))
+    for score in SCORES
+    for period in PERIODS
 }
 
 # The report's ten quality fields in order, with the period and score of each.
@@ -40,16 +45,14 @@ QUALITY_FIELDS = {
 }
 
 
-def listing_scores(batch: ReportBatch) -> DataFrame:
-    """Mean scores and summed impressions per period for the listings of the requested brands."""
-    return batch.summarize(batch.own_listings("sub_category"), SCORE_MEANS | IMPRESSION_SUMS)
+def listing_scores(batch: ReportBatch, spans: DataFrame | None = None) -> DataFrame:
+    """Mean scores and summed impressions per period for the listings of the requested brands.
 
-
-def scores_from_totals(totals: DataFrame) -> DataFrame:
-    """``listing_scores`` of all brands, from ``SCORE_PARTS`` and ``IMPRESSION_SUMS`` of parts of each listing."""
-    means = {name: f"coalesce({mean_of_steps(f'sum({name}_steps)', f'sum({name}_values)')}, 0)" for name in SCORE_MEANS}
-    sums = {name: total(name) for name in IMPRESSION_SUMS}
-    return totals.groupBy("scope", "sku", "brand", "sub_category").agg(*named(**means, **sums))
+    A caller that already has ``spans`` with ``SCORE_PARTS`` spares a pass over the observations.
+    """
+    rows = batch.in_own_scopes(batch.own_spans(SCORE_PARTS, "sub_category") if spans is None else spans)
+    means = {name: f"coalesce({mean}, 0)" for name, mean in SCORE_MEANS.items()}
+    return rows.groupBy("scope", "sku", "brand", "sub_category").agg(*named(**means, **IMPRESSION_SUMS))
 
 
 def weighted_quality(scores: DataFrame, *by: str) -> DataFrame:

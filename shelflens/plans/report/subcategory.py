@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import join_null_safe, splittable, with_group_totals
+from shelflens.operators.market import summed_days
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.ranking import top_levels, top_rows
-from shelflens.plans.report.batch import PERIODS, ReportBatch, current_days, sum_periods
+from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.category import brand_shares
 from shelflens.plans.report.quality import QUALITY_FIELDS, listing_scores, weighted_quality
 from shelflens.session import concurrently
@@ -73,9 +74,10 @@ def _with_shares(units: DataFrame) -> DataFrame:
     return units.select("*", *named(**own, **shares)).drop(*SUBCATEGORY_SUMS)
 
 
-def subcategory_daily(top: DataFrame, days: DataFrame) -> DataFrame:
+def subcategory_daily(batch: ReportBatch, top: DataFrame, days: DataFrame) -> DataFrame:
     """Current daily units of all brands in the top sub-categories; gaps are not filled."""
-    return _in_top(top, current_days(days, ["sub_category"], "upd", "day_upd"), "crawl_date", "day_upd")
+    shelves = batch.in_scopes(summed_days(days, ["sub_category"], day_upd="upd"))
+    return _in_top(top, shelves.where("is_curr"), "crawl_date", "day_upd")
 
 
 def subcategory_brand_share(top: DataFrame, sales: DataFrame) -> DataFrame:
@@ -114,11 +116,11 @@ def subcategory_quality(top: DataFrame, scores: DataFrame) -> DataFrame:
     return quality.select("request_id", "sub_category", *QUALITY_FIELDS)
 
 
-def subcategory_section(batch: ReportBatch, days: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each request's five arrays, under the names and in the order that readers expect."""
-    sales = sum_periods(days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
+def subcategory_arrays(batch: ReportBatch, days: DataFrame, scores: DataFrame) -> dict[str, Elements]:
+    """The section's five arrays, under the names and in the order that readers expect."""
+    sales = batch.sum_periods(days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
     top = materialize(top_subcategories(batch, sales))
-    arrays = {
+    return {
         "subcat_waterfall_data": Elements(
             subcategory_waterfall(batch, top, sales),
             fields=_WATERFALL_FIELDS,
@@ -134,7 +136,7 @@ def subcategory_section(batch: ReportBatch, days: DataFrame, scores: DataFrame)
             order=["place"],
         ),
         "section2_subcat_firstbox_datechart": Elements(
-            subcategory_daily(top, days),
+            subcategory_daily(batch, top, days),
             fields=["sub_category", "crawl_date", "day_upd"],
             order=["sub_category", "crawl_date"],
         ),
@@ -149,7 +151,6 @@ def subcategory_section(batch: ReportBatch, days: DataFrame, scores: DataFrame)
             order=["sub_category"],
         ),
     }
-    return batch.section(arrays)
 
 
 def run_subcategory_unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +176,9 @@ def run_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of all brands in the brand's top sub-categories."""
     batch = ReportBatch.read(spark, data_dir)
-    days = batch.scope_days(SHELF_AND_BRAND, ["upd"])
-    sales = sum_periods(days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
-    return subcategory_daily(top_subcategories(batch, sales), days)
+    days = materialize(batch.market_days(SHELF_AND_BRAND, ["upd"]))
+    sales = batch.sum_periods(days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
+    return subcategory_daily(batch, top_subcategories(batch, sales), days)
 
 
 def run_subcategory_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +212,5 @@ def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second section of each report: the top sub-categories with shares, leaders and quality."""
     batch = ReportBatch.read(spark, data_dir)
-    days, scores = concurrently(
-        spark,
-        lambda: batch.scope_days(SHELF_AND_BRAND, ["upd"]),
-        lambda: materialize(listing_scores(batch)),
-    )
-    return as_json_columns(subcategory_section(batch, days, scores), "request_id")
+    days = materialize(batch.market_days(SHELF_AND_BRAND, ["upd"]))
+    return as_json_columns(batch.section(subcategory_arrays(batch, days, listing_scores(batch))), "request_id")

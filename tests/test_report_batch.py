@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
-from shelflens import Tables
+import pytest
+
+from shelflens import ReportOptions, Tables, brand_reports
 from shelflens.plans.channels.profiles import price_bands
 from shelflens.plans.report import extent
-from shelflens.plans.report.batch import ReportBatch
+from shelflens.plans.report.batch import ProductBatch, ReportBatch
 from shelflens.plans.report.category import MARKET_SHARE, brand_shares, top_rivals
+from shelflens.plans.report.product import FIGURE_PARTS, run_product_scorecard
 from shelflens.plans.report.subcategory import subcategory_sales, top_subcategories
 from shelflens.sinks.layout import append_bucketed
 from tests.compare import assert_matches_definition
-from tests.plans import scans_of, watch_steps
-from tests.rows import tables_of, write_tables
+from tests.plans import physical_plan, scans_of, watch_steps
+from tests.rows import frame, tables_of, write_tables
 from tests.worked_case import worked_case
 
 
@@ -38,9 +43,83 @@ def test_a_small_batch_scans_neither_other_clients_nor_the_days_between_its_wind
     assert re.findall(r"\d{4}-\d\d-\d\d", pushed) == ["2020-01-03", "2020-01-31", "2023-04-04", "2023-05-02"]
 
 
-def test_a_batch_with_too_many_clients_to_name_loses_nothing(spark, mixed_dir, monkeypatch):
-    monkeypatch.setattr(extent, "MAX_LISTED_SHOPS", 1)
+def test_a_report_skips_the_partitions_of_other_shops_and_months_in_ten_steps(spark, tmp_path, monkeypatch):
+    case = {role: rows + worked_case(2)[role] for role, rows in worked_case().items()} | {"requests": []}
+    shop, tables, plans = ["client_id", "channel_id"], tables_of(spark, worked_case()), []
+    layouts = {"catalog": shop, "brands": shop, "peers": [*shop, "year", "month"], "sellers": ["client_id"]}
+    for role, columns in layouts.items():
+        rows, path = frame(spark, role, case[role]), str(tmp_path / f"divided-{role}")
+        rows.write.partitionBy(*columns).parquet(path)
+        tables = replace(tables, **{role: spark.read.schema(rows.schema).parquet(path)})
+    watch_steps(spark, monkeypatch, plans.append)
+
+    last_step = physical_plan(brand_reports(tables))
+
+    assert len(plans) <= 10
+    wanted = {"client_id": "1", "channel_id": "1", "year": "2023", "month": "4"}
+    for role, columns in layouts.items():
+        scans = scans_of(f"divided-{role}", [*plans, last_step])
+        filters = [scan.partition("PartitionFilters")[2].partition("PushedFilters")[0] for scan in scans]
+        pruned = {frozenset(re.findall(r"(\w+)#\w+ = (\d+)", conditions)) for conditions in filters}
+        assert pruned == {frozenset((column, wanted[column]) for column in columns)}
+
+
+def test_pruning_holds_by_pair_for_more_shops_than_can_be_named(spark):
+    """Ten thousand clients in two runs of ids each ask about one of two channels."""
+    day = "DATE '2025-01-06'"
+    shops = ["id + id DIV 5000 * 95000 AS client_id", "id % 2 AS channel_id"]
+    requests = spark.range(10_000).selectExpr(*shops, f"{day} AS as_of", f"{day} AS period_start")
+    observed = spark.range(400_000).selectExpr("id DIV 2 AS client_id", "id % 2 AS channel_id", f"{day} AS crawl_date")
+
+    condition = extent.Extent(requests, "period_start").condition("client_id", "channel_id", "crawl_date")
+    passed = extent.on_requested_days(observed.where(condition), requests, "period_start")
+
+    assert len(condition) < 300 and observed.where(condition).count() == 20_000
+    assert passed.join(requests, ["client_id", "channel_id"]).count() == 10_000 <= passed.count() < 10_200
+
+
+@pytest.mark.parametrize("first_as_of", [date(2025, 1, 1), date(1969, 12, 20)])
+def test_a_shop_keeps_its_own_days_in_spans_that_its_requests_treat_alike(spark, first_as_of):
+    rng, options, days = random.Random(3), ReportOptions(), [first_as_of + timedelta(n) for n in range(-30, 33)]
+    asked = [(shop, rng.choice(days[30:]), rng.randrange(-2, 40)) for shop in range(40) for _ in range(shop % 4)]
+    asked = [(shop, 1, as_of, None if length == 7 else as_of - timedelta(length)) for shop, as_of, length in asked]
+    requests = spark.createDataFrame(asked, "client_id long, channel_id long, as_of date, period_start date")
+    rows = [{"client_id": shop, "channel_id": 1, "crawl_date": day} for shop in range(40) for day in days]
+
+    def treatment(shop, day):
+        return tuple(
+            0 <= (as_of - day).days <= 28 and (start and day >= start, start and 1 <= (start - day).days <= 7)
+            for client, _, as_of, start in asked
+            if client == shop
+        )
+
+    starts = options.window_start, options.previous_start, "period_start"
+    passed, spans = extent.on_requested_days(frame(spark, "observations", rows), requests, *starts), defaultdict(set)
+
+    seen = {(shop, day) for shop in range(40) for day in days if any(treatment(shop, day))}
+    for shop, day, span, ends_span in passed.select("client_id", "crawl_date", "span", "ends_span").collect():
+        seen.remove((shop, day))
+        spans[shop, span].add(treatment(shop, day))
+        assert ends_span or treatment(shop, day) == treatment(shop, day + timedelta(1))
+    assert not seen and {len(kinds) for kinds in spans.values()} == {1} and len(spans) <= 5 * len(asked)
+
+
+def test_each_observation_is_aggregated_once_however_many_scopes_see_it(spark):
+    case = worked_case()
+    (first,) = case["requests"]
+    case["requests"] = [first | {"request_id": n, "period_start": date(2023, 4, 20 + n)} for n in range(8)]
+    spans = ProductBatch(tables_of(spark, case)).product_spans(FIGURE_PARTS, by_seller=True).collect()
+
+    assert sum(row.observed for row in spans) == 9  # all but the unmapped one and the one before the window
+    assert {row.brand for row in spans if row.seller} == {"acme"}
+
+
+def test_ranges_in_place_of_names_and_a_crowded_calendar_lose_nothing(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(extent, "MAX_LISTED_VALUES", 1)
+    monkeypatch.setattr(extent, "RANGES_PER_COLUMN", 2)
+    monkeypatch.setattr(extent, "CALENDAR_SLOTS", 2)
     assert_matches_definition(market_share(Tables.read(spark, mixed_dir)), "market_share", mixed_dir)
+    assert_matches_definition(run_product_scorecard(spark, mixed_dir), "product_scorecard", mixed_dir)
 
 
 def test_returns_in_the_first_names_let_later_subcategories_take_the_places(spark):
@@ -111,7 +190,7 @@ def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
     assert market_share(replace(tables, observations=bucketed)).collect() == expected
 
     (scan,) = scans_of("sku_analytics", plans)
-    below_join = plans[-1].partition(scan)[0].rpartition("Join")[2]
+    below_join = plans[-1].partition(scan)[0].rpartition("SortMergeJoin")[2]
     assert "Bucketed: true" in scan and "Exchange" not in below_join
     assert "2023-04-04" in scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
