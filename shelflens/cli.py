@@ -16,6 +16,7 @@ from shelflens.plans.ingest.loading import ObservationStore
 from shelflens.plans.report.archive import ReportArchive
 from shelflens.plans.report.document import all_brand_reports, as_documents, brand_report
 from shelflens.plans.report.end_to_end import load_and_report_one
+from shelflens.plans.report.extract import write_extract
 from shelflens.plans.report.options import ReportOptions, ReportRequest
 from shelflens.session import build_session
 from shelflens.sources.exports import csv_exports, write_sources
@@ -58,10 +59,13 @@ def _load(given: argparse.Namespace) -> None:
 
 def _report(given: argparse.Namespace) -> None:
     request = ReportRequest(given.client, given.channel, given.category, given.brand, given.as_of, given.period_start)
+    tables, options = _tables(given, *REPORT_TABLES), _options(given)
+    if given.extract is not None:
+        tables = write_extract(tables, given.extract, request, options)
     if given.folder is None:
-        print(as_documents(brand_report(_tables(given, *REPORT_TABLES), request, _options(given))).first()["report"])
+        print(as_documents(brand_report(tables, request, options)).first()["report"])
     else:
-        print(load_and_report_one(_tables(given, *REPORT_TABLES), given.folder, request, _options(given)))
+        print(load_and_report_one(tables, given.folder, request, options))
 
 
 def _all_brands(given: argparse.Namespace) -> None:
@@ -134,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--category", required=True, help="in lower case")
     report.add_argument("--brand", required=True, help="in lower case")
     report.add_argument("--folder", help="first load the observations into this folder, and keep the report there")
+    report.add_argument("--extract", help="first copy the rows that the report needs into this new folder")
     report.set_defaults(command=_report)
 
     brands = commands.add_parser("all-brands", parents=[source, period, variant, output], help="report on every brand")

@@ -34,6 +34,15 @@ def test_a_job_is_written_in_the_chosen_format(data_dir, tmp_path):
     assert [part.read_text() for part in output.glob("*.csv")] == ["client_id,seller,source_rows\n1,acme store,1\n"]
 
 
+def test_a_report_is_made_again_from_its_extract(data_dir, tmp_path, capsys):
+    extract = str(tmp_path / "extract")
+    assert main(["report", "--data", data_dir, "--extract", extract, *WORKED_REQUEST.split()]) == 0
+    assert main(["report", "--data", extract, *WORKED_REQUEST.split()]) == 0
+
+    first, again = (json.loads(line) | {"report_generated_at": None} for line in capsys.readouterr().out.splitlines())
+    assert first == again and first["section_3"]["top_products"]
+
+
 def test_one_report_is_printed_as_json(data_dir, capsys):
     request = "--client 1 --channel 1 --category vitamins --brand acme --as-of 2023-05-02 --period-start 2023-04-30"
 
