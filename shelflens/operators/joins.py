@@ -22,6 +22,19 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def join_in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_part: int = 256) -> DataFrame:
+    """An inner equi-join whose keys may have many rows on both sides. ``right`` is read twice.
+
+    Adaptive execution judges a key by its input and cannot see that the output is a product. So a crowded key's rows
+    in ``right`` are dealt into parts, and its rows in ``left`` go to each part, on whichever executor.
+    """
+    crowded = right.groupBy(*on).agg(*named(parts=f"ceil(count(*) / {rows_per_part})")).where("parts > 1")
+    dealt, copied = (side.join(splittable(crowded), list(on), "left").fillna({"parts": 1}) for side in (right, left))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(*right.columns), "parts")).drop("parts")
+    copied = copied.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).drop("parts")
+    return copied.join(dealt, [*on, "part"]).drop("part")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null, for keys where null is a group too."""
     renamed = {key: f"right_{key}" for key in on}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import percent_or_null
 from shelflens.functions.columns import named
 from shelflens.functions.text import WORD_CHARACTER
-from shelflens.operators.joins import splittable, with_group_totals
+from shelflens.operators.joins import join_in_parts, splittable, with_group_totals
 from shelflens.operators.listing_days import day_prices
 from shelflens.operators.market import LISTING, home_catalog
 from shelflens.sources.tables import Tables
@@ -22,7 +22,8 @@ def title_matches(tables: Tables, min_percent: int = 70) -> DataFrame:
 
     Titles are never compared pairwise. With each title's words ordered from rare to common, two titles that are
     similar enough share one of their first few words (prefix filtering), so the join is on rare words only and
-    misses nothing. Products with the same words take part once, as the smallest of their SKUs.
+    misses nothing. It carries only ids and lengths, and each pair of fitting lengths then has its words compared once.
+    Products with the same words take part once, as the smallest of their SKUs.
     """
     words = f"explode(regexp_extract_all(lower(sku_title), r'{WORD_CHARACTER}+', 0)) AS word"
     uses = home_catalog(tables).dropna(subset=LISTING).selectExpr(*LISTING, words).distinct()
@@ -30,28 +31,37 @@ def title_matches(tables: Tables, min_percent: int = 70) -> DataFrame:
     uses = with_group_totals(uses, ["client_id", "word"], holders="count(*)")
     products = materialize(uses.groupBy(*LISTING).agg(*by_rarity))
     prefix = f"explode(slice(words, 1, size(words) * {100 - min_percent} DIV 100 + 1)) AS word"
-    titles = products.groupBy(*_TITLE).agg(*named(sku="min(sku)")).selectExpr("*", prefix)
-    others = titles.withColumnsRenamed({name: f"other_{name}" for name in ("channel_id", "words", "sku")})
-    overlap = named(shared="size(array_intersect(words, other_words))", sizes="size(words) + size(other_words)")
+    titles = materialize(products.groupBy(*_TITLE).agg(*named(sku="min(sku)", size="size(words)")))
+    prefixes = titles.selectExpr(*LISTING, "size", prefix)
+    fitting = f"100 * least(size, other_size) >= {min_percent} * greatest(size, other_size)"
+    there, back = "channel_id, words, other_channel_id, other_sku", "other_channel_id, other_words, channel_id, sku"
     best = (
-        titles.join(others, ["client_id", "word"])
-        .where("channel_id <> other_channel_id")
-        .select("*", *overlap)
+        join_in_parts(prefixes, _as_other(prefixes), ["client_id", "word"])
+        .where(f"channel_id < other_channel_id AND {fitting}")
+        .select(*LISTING, "other_channel_id", "other_sku")
+        .distinct()
+        .join(titles, LISTING)
+        .join(_as_other(titles), ["client_id", "other_channel_id", "other_sku"])
+        .select("*", *named(shared="size(array_intersect(words, other_words))", sizes="size + other_size"))
         .where(f"{100 + min_percent} * shared >= {min_percent} * sizes")
+        .selectExpr("client_id", "-shared / (sizes - shared) AS distance", f"stack(2, {there}, {back}) AS ({there})")
         .groupBy(*_TITLE, "other_channel_id")
-        .agg(*named(best="min(struct(-shared / (sizes - shared) AS distance, other_sku))"))
+        .agg(*named(best="min(struct(distance, other_sku))"))
     )
     matched = products.join(splittable(best), _TITLE)
     return matched.selectExpr(*LISTING, "other_channel_id", "best.other_sku", "-best.distance AS similarity")
 
 
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in ("channel_id", "sku", "words", "size", "price")})
+
+
 def cross_channel_matches(tables: Tables) -> DataFrame:
     """``title_matches`` with the days on which both have a price, and the match's prices as a percentage."""
     matches, prices = materialize(title_matches(tables)), day_prices(tables.observations)
-    other_prices = prices.withColumnsRenamed({name: f"other_{name}" for name in ("channel_id", "sku", "price")})
     compared = (
         matches.join(prices, LISTING)
-        .join(other_prices, ["client_id", "other_channel_id", "other_sku", "crawl_date"])
+        .join(_as_other(prices), ["client_id", "other_channel_id", "other_sku", "crawl_date"])
         .select(*_MATCH, "price", "other_price")
     )
     figures = named(shared_days="count(price)", price_index=percent_or_null("sum(other_price)", "sum(price)"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import xor
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelflens import Tables
-from shelflens.operators.joins import with_group_totals
+from shelflens.operators.joins import join_in_parts, with_group_totals
 from shelflens.operators.market import market_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization
 from shelflens.plans.channels.profiles import price_bands
@@ -24,6 +28,7 @@ def hot_rows(spark, request):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     return session.range(0, ROWS, 1, 8).selectExpr(f"IF(id < {ROWS // 2}, 0, id) AS key", "xxhash64(id) AS noise")
@@ -38,6 +43,16 @@ def test_a_hot_group_meets_its_total_in_several_tasks(hot_rows):
     assert_whole_and_split(with_group_totals(hot_rows, ["key"], members="count(*)"))
 
 
+def test_the_product_of_a_crowded_key_is_made_in_several_tasks(hot_rows):
+    left, right = hot_rows.where("noise % 150 = 0"), hot_rows.withColumnRenamed("noise", "other")
+    pairs = join_in_parts(left, right, ["key"])
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bit_xor(F.xxhash64("noise", "other"))).collect()
+
+    count, digest = left.join(right, "key").selectExpr("count(*)", "bit_xor(xxhash64(noise, other))").first()
+    _, counts, digests = zip(*tasks)
+    assert (sum(counts), reduce(xor, digests)) == (count, digest) and max(counts) < count / 3
+
+
 @pytest.fixture
 def hot_tables(hot_rows):
     listing = ["key AS client_id", "key AS channel_id"]
