@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.llm.corpus import read_corpus, texts_of, without
+from shelflens.operators.joins import join_in_parts, splittable
 
 MAX_BROADCAST_BYTES = 64 << 20
 FILTER_WORDS = 1 << 22  # of 64 bits; enough for the seeds of some ten million benchmark tokens
@@ -86,9 +87,11 @@ def benchmark_overlaps(
     size, spans = items.selectExpr(f"coalesce(sum({item_bytes}), 0)", "collect_set(span)").first()
     masks = [(span, mask) for span in sorted(spans or [seeds.window]) for mask in seeds.masks_for(span)]
     item_seeds = _hash_seeds(items, masks, own_span="span").selectExpr("seed", "item", "place AS item_place")
+    hits = _likely_hits(texts_of(docs), item_seeds, masks)
     if size <= max_broadcast_bytes:
-        items, item_seeds = F.broadcast(items), F.broadcast(item_seeds)
-    hits = _likely_hits(texts_of(docs), item_seeds, masks).join(item_seeds, "seed").join(items, "item")
+        hits = hits.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item")
+    else:
+        hits = join_in_parts(hits, item_seeds, ["seed"]).join(splittable(items), "item")
     extent = named(first="min(agreeing)", last="max(agreeing)", equal="count(DISTINCT agreeing)")
     overlaps = _verify(hits, seeds).groupBy("doc_id", "item_id", "item", "shift").agg(*extent)
     return overlaps.selectExpr(
