@@ -42,7 +42,7 @@ ENDINGS = 8  # the classes of rare tokens; a token's key modulo this is that of
 MAX_FREQUENT_TOKENS = 1 << 19  # 18 bytes each
 MAX_EMBEDDED_TOKENS = 1 << 15
 
-_CHANGES_PER_SUM = 32
+_CHANGES_PER_SUM = 16
 
 
 @dataclass(frozen=True)
@@ -282,8 +282,10 @@ def _train_and_average(texts: DataFrame, network: WindowNetwork, batch_size: int
             yield pa.record_batch({"change": [(np.append(copy.weights - network.weights, 1.0) * seen).tobytes()]})
 
     changes = texts.mapInArrow(train, "change binary").rdd.map(lambda row: np.frombuffer(row.change))
-    levels = max(math.ceil(math.log(changes.getNumPartitions() + 1, _CHANGES_PER_SUM)), 2)
-    sums = np.zeros(len(network.weights) + 1) + changes.treeAggregate(0.0, np.add, np.add, levels)
+    while (tasks := changes.getNumPartitions()) > 1:
+        keyed = changes.mapPartitionsWithIndex(lambda task, some: ((task // _CHANGES_PER_SUM, one) for one in some))
+        changes = keyed.reduceByKey(np.add, math.ceil(tasks / _CHANGES_PER_SUM)).values()
+    sums = sum(changes.collect(), np.zeros(len(network.weights) + 1))
     return replace(network, weights=network.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
