@@ -1,6 +1,7 @@
 """Operators that turn a table of documents into training data for language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a ``text``. These rules hold for all of them:
+All but ``clustering``, which takes embeddings, work on a DataFrame with an integer ``doc_id`` and a ``text``. These
+rules hold for all of them:
 
 * A null text is an empty text. Texts of any length are processed whole.
 * A row without ``doc_id`` cannot be referred to, and is left out.

@@ -121,7 +121,11 @@ def classify_quality(
     settings: CoTraining = CoTraining(),
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Train, then score every row, labelled or not, empty or not; ``keep`` says that it reaches ``threshold``."""
+    """Train, then score every row, labelled or not, empty or not; ``keep`` says that it reaches ``threshold``.
+
+    A repeated row is an example, and gets a score, each time. Of equally sure documents, that with the smaller
+    ``doc_id`` gets its pseudo-label first.
+    """
     views = materialize(document_views(docs, metadata).join(known_labels(labels, label_column), "doc_id", "left"))
     scores = score_views(views, co_train(views, settings))
     return scores.withColumn("keep", F.col("score") >= threshold)

@@ -12,11 +12,13 @@ WITH RECURSIVE vectors AS MATERIALIZED (
     SELECT 0 AS step, cluster, generate_subscripts(vector, 1) AS place, unnest(vector) AS c FROM seeds
     UNION ALL (
         WITH distances AS (
-            SELECT line, cluster, sum((x - c) * (x - c)) AS distance FROM components JOIN centroids USING (place) GROUP BY ALL
+            SELECT line, cluster, sum((x - c) * (x - c)) AS distance
+            FROM components JOIN centroids USING (place) GROUP BY ALL
         ), members AS (
             SELECT line, arg_min(cluster, (distance, cluster)) AS cluster FROM distances GROUP BY line
         ), sums AS (
-            SELECT cluster, place, sum(x) AS total, count(*) AS size FROM members JOIN components USING (line) GROUP BY ALL
+            SELECT cluster, place, sum(x) AS total, count(*) AS size
+            FROM members JOIN components USING (line) GROUP BY ALL
         )
         SELECT step + 1, cluster, place, coalesce((total - (total % size + size) % size) // size, c)::BIGINT
         FROM centroids LEFT JOIN sums USING (cluster, place)

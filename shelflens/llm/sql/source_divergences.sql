@@ -4,7 +4,8 @@ WITH texts AS (
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), uses AS (
-    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
 ), kept AS (
     SELECT lang, term, count(*) + 5 AS smoothed FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 30
 ), in_language AS (
@@ -23,7 +24,8 @@ WITH texts AS (
     GROUP BY ALL
 ), findings AS (
     SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
-    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN distances USING (lang, source, item)
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item)
     WHERE source <> item
     UNION ALL
     SELECT lang, source, 'term', term, p - q FROM in_source WHERE used > 0 AND p > q

@@ -30,7 +30,8 @@ def brute_force(rows, min_documents, top_terms):
             total = sum(uses[term] + 5 for term in kept)
             return {term: 1 + 10**9 * (uses[term] + 5) // total for term in kept}
 
-        p, q = {name: distribution(uses) for name, uses in sources.items()}, distribution(sum(sources.values(), Counter()))
+        p = {name: distribution(uses) for name, uses in sources.items()}
+        q = distribution(sum(sources.values(), Counter()))
         for name, own in p.items():
             pairs = {other: sum(abs(own[term] - p[other][term]) for term in kept) for other in p if other != name}
             terms = {term: own[term] - q[term] for term in kept if sources[name][term] and own[term] > q[term]}

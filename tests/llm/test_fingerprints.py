@@ -38,6 +38,38 @@ def test_the_share_of_differing_bits_estimates_the_angle_between_weighted_terms(
     assert np.mean(differing) == pytest.approx(np.mean(angles), abs=0.02)
 
 
+def scrambled(value):
+    """The finalizer of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def plain_hash(term):
+    golden = 0x9E3779B97F4A7C15
+    if isinstance(term, tuple):
+        return scrambled(plain_hash(term[0]) * golden + plain_hash(term[1]))
+    rests = [term.encode()[start:] for start in range(0, len(term.encode()), 8)]
+    return sum(scrambled(int.from_bytes(rest[:8], "little") + len(rest) * golden) for rest in rests)
+
+
+def plain_simhash(text):
+    votes = [0] * 64
+    for term, weight in weighted_terms(text).items():
+        name = plain_hash(term) * 8 + (4 if isinstance(term, tuple) else min(len(term.encode()), 7))
+        bits = scrambled((name + 2**39) % 2**40 - 2**39)
+        votes = [vote + (weight if bits >> place & 1 else -weight) for place, vote in enumerate(votes)]
+    return signed(sum(1 << place for place, vote in enumerate(votes) if vote > 0))
+
+
+def test_every_bit_is_the_vote_of_the_weighted_terms(spark):
+    rng = random.Random(15)
+    texts = [rng.choices(words(rng, 12), k=length) for length in range(60)]
+    found = by_id(document_fingerprints(documents(spark, list(map(" ".join, texts)))))
+    assert [found[number].fingerprint for number in range(60)] == list(map(plain_simhash, texts))
+
+
 def test_a_fingerprint_depends_on_the_terms_alone(spark):
     texts = ["Équal terms, here!", None, "équal\tterms here", "?!", "x"]
     found = by_id(document_fingerprints(documents(spark, texts)))

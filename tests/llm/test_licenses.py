@@ -51,6 +51,7 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
 
 
 def test_relatives_are_told_apart_and_unknown_licences_stop_inheritance(spark):
+    unknown_tags = ("BUSL-1.1", "SSPL-1.0", "Zlib", "UNLICENSED")
     cases = {
         "This work is licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
         "This work is licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
@@ -60,7 +61,7 @@ def test_relatives_are_told_apart_and_unknown_licences_stop_inheritance(spark):
         "Licensed under the Apache License, Version 1.0": "NOASSERTION",
         "Released under the BSD 4-Clause License": "NOASSERTION",
         "Licensed under the GNU Affero General Public License, version 2": "NOASSERTION",
-        **{f"// SPDX-License-Identifier: {tag}": "NOASSERTION" for tag in ("BUSL-1.1", "SSPL-1.0", "Zlib", "UNLICENSED")},
+        **{f"// SPDX-License-Identifier: {tag}": "NOASSERTION" for tag in unknown_tags},
         "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
         "MIT License": "MIT",
         "License: MIT": "MIT",
@@ -69,9 +70,7 @@ def test_relatives_are_told_apart_and_unknown_licences_stop_inheritance(spark):
     no_notices = ["Version 2.0", "Mit.", "By nd.", "License", "1.1"]
     files = [("LICENSE", TEXTS["ISC"]), *(("code.c", text) for text in [*cases, *no_notices])]
     expected = [(spdx_id, "header") for spdx_id in cases.values()] + [("ISC", "inherited")] * len(no_notices)
-    assert dict(zip([*cases, *no_notices], (row[:2] for row in scan(spark, files)[1:]))) == dict(
-        zip([*cases, *no_notices], expected)
-    )
+    assert [row[:2] for row in scan(spark, files)[1:]] == expected
 
 
 def test_a_near_match_is_refused_even_if_no_template_is_nearer(spark):

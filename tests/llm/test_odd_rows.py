@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelflens.llm.bpe import round_trip
 from shelflens.llm.decontamination import flag_contaminated
 from shelflens.llm.fingerprints import document_fingerprints, with_neighbours
 from shelflens.llm.licenses import scan_licenses
@@ -29,6 +32,7 @@ OPERATORS = {
     "toxicity": lambda docs: score_toxicity(docs, train_sentence_model(docs, labels_of(docs))),
     "decontamination": lambda docs: flag_contaminated(docs, docs.where("doc_id <> 8").withColumn("item_id", F.lit(1))),
     "substring dedup": remove_repeats,
+    "byte pairs": round_trip,
     "token counts": token_counts,
     "near dedup": near_duplicate_groups,
     "licences": lambda docs: scan_licenses(docs.withColumn("path", F.col("source"))),
@@ -46,7 +50,9 @@ def test_every_row_with_an_id_gets_a_result(docs, name):
     ids = [row.doc_id for row in docs.select("doc_id").dropna().collect()]
     result, nothing = OPERATORS[name](docs), OPERATORS[name](docs.where("doc_id = 999"))
 
-    assert sorted(row.doc_id for row in result.collect()) == sorted(set(ids) if name == "near dedup" else ids)
+    rows = result.collect()
+    assert sorted(row.doc_id for row in rows) == sorted(set(ids) if name == "near dedup" else ids)
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
     assert (nothing.dtypes, nothing.collect()) == (result.dtypes, [])
 
 

@@ -76,3 +76,16 @@ def test_a_filtering_stage_hands_on_odd_rows_and_columns_unchanged(spark, plante
     assert set(rows) <= set(identified)
     # Two of the three texts without words are copies, and two ids occur twice.
     assert len(identified) - len(rows) == (4 if name == "near_dedup" else 0)
+
+
+def test_packing_takes_odd_rows(spark, planted):
+    docs = odd_documents(spark)
+    rows, pieces = docs.dropna(subset="doc_id").collect(), corpus_pipeline.packing(spark, docs, planted[0]).collect()
+    packed = [number for ids in joined(pieces, "sequence_id", "offset").values() for number in ids]
+    assert sorted(packed) == sorted(number for ids in token_ids([row.text for row in rows]) for number in [*ids, 1])
+
+
+def test_empty_tables_give_no_pieces(spark, planted, tmp_path):
+    for table in corpus_pipeline.INPUT_TABLES:
+        spark.read.parquet(f"{planted[0]}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

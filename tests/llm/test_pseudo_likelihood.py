@@ -75,8 +75,8 @@ def plain_probabilities(network, counts, context, tokens):
     embeddings, to_hidden, (hidden_bias,), to_classes, (class_bias,) = layers
     words = [*counts, *filter(None, context), *tokens]
     keys, frequent = dict(zip(words, tokenize(pa.array(words))[1].tolist())), network.frequent.tolist()
-    rare = {word for word in words if keys[word] not in frequent}
-    number = {word: len(frequent) + keys[word] % ENDINGS if word in rare else frequent.index(keys[word]) for word in words}
+    number = {word: len(frequent) + key % ENDINGS for word, key in keys.items()}
+    number |= {word: frequent.index(key) for word, key in keys.items() if key in frequent}
     class_totals = Counter({shape.frequency_classes + ending: UNSEEN_COUNT for ending in range(ENDINGS)})
     for word, count in counts.items():
         class_totals[network.class_of[number[word]]] += count + UNSEEN_COUNT

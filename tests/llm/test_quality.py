@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelflens.llm.corpus import read_corpus
-from shelflens.llm.quality import CoTraining, classify_quality, drop_low_quality
-from tests.llm.corpora import documents, prose
+from shelflens.llm.quality import CoTraining, classify_quality, document_views, drop_low_quality, run_quality
+from tests.llm.corpora import by_id, documents, prose, sample_texts
 
 
 def labels_of(spark, labels):
@@ -36,6 +37,70 @@ def test_exchanges_teach_the_metadata_view_sources_that_have_no_label(spark):
     assert min(together.values()) > 0.97
 
 
+def chance(logits):
+    return 1 / (1 + np.exp(-logits))
+
+
+def plain_fit(examples, penalty):
+    """Ridge logistic regression on (features, target, weight), whose last feature is the constant 1."""
+    x, y, weight = map(np.array, zip(*examples))
+    ridge, fitted = np.diag([penalty] * (x.shape[1] - 1) + [1e-3]), np.zeros(x.shape[1])
+    for _ in range(30):
+        p = chance(x @ fitted)
+        fitted -= np.linalg.solve(x.T * (weight * p * (1 - p)) @ x + ridge, x.T @ (weight * (p - y)) + ridge @ fitted)
+    return fitted
+
+
+def plain_co_training(views, labels, exchanges, quota):
+    """``views`` are two matrices with a row per document. ``labels`` are those of the first rows, half of them good."""
+    lessons, left, logits = ([], []), set(range(len(labels), len(views[0]))), 0
+
+    def fit(view, unseen=()):
+        known = [(views[view][n], label, 1) for n, label in enumerate(labels) if n not in unseen]
+        return views[view] @ plain_fit(known + lessons[view], (0.01, 3)[view])
+
+    for _ in range(exchanges):
+        opinions, taken = [fit(view).round(6) for view in (0, 1)], set()
+        for teacher, label in np.ndindex(2, 2):
+            own, other = (chance(opinions[view] * (2 * label - 1)) for view in (teacher, 1 - teacher))
+            surest = sorted((-own[n], n) for n in left if own[n] >= 0.9 and other[n] > 0.1)[:quota]
+            lessons[1 - teacher].extend((views[1 - teacher][n], label, 0.25) for _, n in surest)
+            taken |= {n for _, n in surest}
+        left -= taken
+    by_class, doubt = sorted(range(len(labels)), key=labels.__getitem__), 1 / (len(labels) / 2 + 2)
+    for view in (0, 1):
+        folds = [(by_class[fold::4], fit(view, by_class[fold::4])) for fold in range(4)]
+        held_out = [((guess[n], 1), abs(labels[n] - doubt), 1) for unseen, guess in folds for n in unseen]
+        slope, shift = plain_fit(held_out, 0.1)
+        logits += slope * fit(view) + shift
+    return chance(logits)
+
+
+def test_the_scores_are_those_of_plain_co_training_even_among_equal_documents(spark):
+    rng, schema = random.Random(25), "doc_id bigint, text string, source string"
+    pages = [(prose(rng, rng.randint(2, 6)), f"site{n % 2 if n % 23 else 2}") for n in range(200)]
+    pages = [(text if n % 2 else text.replace("a", "$"), source) for n, (text, source) in enumerate(pages)]
+    pages += [(text, "mirror") for text, _ in pages[160:]]
+    docs = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], schema)
+    # The labelled rows come first, in the order in which they are sampled and dealt into folds.
+    rows = document_views(docs).sort(F.expr("IF(doc_id < 160, 0, doc_id)"), F.xxhash64("doc_id")).collect()
+    content = np.array([[*np.frombuffer(row.content, np.float16), 1] for row in rows], float)
+    metadata = np.array([[*(slot in row.metadata for slot in range(256)), 1] for row in rows], float)
+    labels = {row.doc_id: row.doc_id % 2 for row in rows[:160]}
+
+    settings = CoTraining(exchanges=2, max_exchanged=6)
+    scores = by_id(classify_quality(docs, labels_of(spark, labels.items()), settings=settings))
+
+    expected = plain_co_training((content, metadata), list(labels.values()), exchanges=2, quota=3)
+    np.testing.assert_allclose([scores[row.doc_id].score for row in rows], expected, atol=1e-4)
+
+
+def test_every_sample_document_is_scored_and_most_are_kept(spark, sample_dir):
+    scores = by_id(run_quality(spark, sample_dir))
+    assert scores.keys() == sample_texts(sample_dir).keys()
+    assert 0.7 < np.mean([row.keep for row in scores.values()]) < 0.95
+
+
 def test_held_out_labels_of_the_sample_corpus(spark, sample_dir):
     docs, labels = read_corpus(spark, sample_dir), read_corpus(spark, sample_dir, "labels")
     scores = classify_quality(docs, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
-from shelflens.llm.token_lengths import length_histogram, length_quantiles, token_counts, truncated_totals
-from tests.llm.corpora import documents, odd_texts, prose, token_ids
+from shelflens.llm.token_lengths import (
+    length_histogram,
+    length_quantiles,
+    run_length_histogram,
+    token_counts,
+    truncated_totals,
+)
+from tests.llm.corpora import documents, odd_texts, prose, sample_texts, token_ids
 
 
 def test_the_histogram_answers_totals_quantiles_and_every_limit(spark):
@@ -37,3 +44,8 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark):
     assert sorted(map(tuple, truncated_totals(histogram, limits).collect())) == [
         (limit, (lengths > limit).sum(), np.minimum(lengths, limit).sum()) for limit in limits
     ]
+
+
+def test_the_histogram_of_the_sample_documents(spark, sample_dir):
+    lengths = Counter(map(len, token_ids(list(sample_texts(sample_dir).values()))))
+    assert dict(row[:2] for row in run_length_histogram(spark, sample_dir).collect()) == lengths
