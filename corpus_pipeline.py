@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``, ``labels`` and
-``benchmark``. All but the last return the columns that they were given. Rows without ``doc_id`` are left out, a
-null text counts as empty, and no documents give no rows.
+``benchmark``. All but the last return the columns that they were given. In every stage, rows without ``doc_id`` are
+left out, a null text counts as empty, a very long text is processed whole, and no documents give no rows.
 
 Run it as ``spark-submit corpus_pipeline.py DATA FOLDER``, and again with the same arguments to resume after a stop.
 """
