@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.columns import named
 from shelflens.llm.arrays import bounds_of, cut_lists, first_of_each, raw_bytes, run_bounds
 from shelflens.llm.corpus import read_corpus, texts_of
+from shelflens.llm.shards import shuffle_partitions, sum_by
 from shelflens.llm.tasks import map_texts
 from shelflens.llm.words import span_hashes
 from shelflens.sources.workspace import materialize, write_aside
@@ -35,6 +36,7 @@ from shelflens.sources.workspace import materialize, write_aside
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 _PARTIAL_COUNTS = "lang string, shard int, source array<string>, term array<string>, count array<int>, docs array<int>"
+_CELLS = pa.schema({"source": pa.string(), "term": pa.string(), "count": pa.int64(), "docs": pa.int64()})
 _COUNTS = "lang string, source string, term string, count bigint"
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
 _SLICE_BYTES = 8 << 20
@@ -51,7 +53,7 @@ def term_counts_by_source(docs: DataFrame, min_documents: int = 30, shards: int
         counts = _merge_shard(batches, min_documents)
         yield from counts.add_column(0, "lang", pa.repeat(key[0], len(counts))).to_batches()
 
-    count = partial(_count_slice, shards=shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    count = partial(_count_slice, shards=shards or shuffle_partitions(docs))
     partials = map_texts(_sourced_texts(docs), count, _PARTIAL_COUNTS, _SLICE_BYTES)
     return partials.groupBy("lang", "shard").applyInArrow(merge, _COUNTS)
 
@@ -179,24 +181,14 @@ def _count_slice(part: pa.RecordBatch, shards: int) -> dict:
 
 
 def _merge_shard(batches: Iterator[pa.RecordBatch], min_documents: int) -> pa.Table:
-    """Sum partial counts whenever they have doubled, so that memory follows the distinct terms only."""
-    parts: list[pa.Table] = []
-    for batch in batches:
-        names = {name: batch[name].flatten() for name in ("source", "term")}
-        parts.append(pa.table(names | {name: batch[name].flatten().cast(pa.int64()) for name in ("count", "docs")}))
-        if sum(map(len, parts)) > 2 * len(parts[0]):
-            parts = [_summed(pa.concat_tables(parts), "source", "term")]
-    counts = _summed(pa.concat_tables(parts), "source", "term")
-    kept = _summed(counts, "term").filter(pc.field("docs") >= min_documents)
+    """The counts of a shard's kept terms per source, and under a null source their sums."""
+    parts = (pa.table([batch[name].flatten() for name in _CELLS.names], schema=_CELLS) for batch in batches)
+    counts = sum_by(parts, "source", "term")
+    kept = sum_by([counts.drop_columns("source")], "term").filter(pc.field("docs") >= min_documents)
     counts = counts.filter(pc.is_in(counts["term"], kept["term"]))
     return pa.concat_tables([counts, kept], promote_options="default").drop_columns("docs")
 
 
-def _summed(counts: pa.Table, *key: str) -> pa.Table:
-    sums = counts.group_by(key, use_threads=False).aggregate([("count", "sum"), ("docs", "sum")])
-    return sums.rename_columns({"count_sum": "count", "docs_sum": "docs"})
-
-
 def _denominators(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
     """Every language and source, with the kept ``terms`` and the sums of its and its language's smoothed counts."""
     totals = counts.groupBy("lang", "source").agg(*named(uses="sum(count)", terms="count(*)"))

@@ -99,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     fingerprints = materialize(shingle_fingerprints(docs, shingle_words))
     kept = without(docs, fingerprint_components(fingerprints, radius).where("doc_id <> component_id"))
-    repeated = materialize(fingerprints.groupBy("doc_id").count().where("count > 1"))
+    repeated = fingerprints.groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
     rivals = kept.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
