@@ -44,8 +44,11 @@ def fraction(part: str, whole: str) -> str:
 
 
 def score_steps(score: str, where: str | None = None) -> str:
-    """The sum of a score as an integer, which unlike a double does not depend on row order or partitioning."""
-    return filtered(f"sum(CAST({score} * {_SCORE_STEPS} AS BIGINT))", where)
+    """The sum of a score as an integer, which unlike a double does not depend on row order or partitioning.
+
+    A score has nine digits, so the way through a double is exact, and far cheaper than multiplying decimals.
+    """
+    return filtered(f"sum(BIGINT(rint(DOUBLE({score}) * {_SCORE_STEPS})))", where)
 
 
 def mean_of_steps(steps: str, values: str) -> str:

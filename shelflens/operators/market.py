@@ -80,7 +80,7 @@ def market_rows(tables: Tables, *attributes: str) -> DataFrame:
 
 def market_total(measure: str, where: str | None = None) -> str:
     """The sum of a measure over market rows, each counted ``copies`` times."""
-    return total(f"{measure} * copies", where)
+    return total(f"IF(copies = 1, {measure}, {measure} * copies)", where)  # multiplying decimals is slow
 
 
 def daily_sales(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:

@@ -97,7 +97,7 @@ def revenue_bridge(batch: ReportBatch) -> DataFrame:
     is ``price_effect``.
     """
     sums = period_sums(["curr_upd", "prev_upd", "curr_revenue", "prev_revenue"])
-    spans = batch.in_own_scopes(batch.own_spans({"upd": "sum(upd)", "revenue": "sum(revenue)"}))
+    spans = batch.in_own_scopes(batch.own_spans({measure: market_total(measure) for measure in ("upd", "revenue")}))
     products = spans.groupBy("scope", "brand", "sku").agg(*named(**sums)).dropna(how="all", subset=list(sums)).fillna(0)
     change = "curr_revenue - prev_revenue"
     volume = total(quotient("(curr_upd - prev_upd) * prev_revenue", "prev_upd"), "prev_upd > 0 AND curr_upd > 0")

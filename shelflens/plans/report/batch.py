@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
@@ -25,7 +25,7 @@ from shelflens.plans.report.extent import Extent, on_requested_days
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
-from shelflens.sources.workspace import materialize
+from shelflens.sources.workspace import materialize, materialize_for_joins
 
 # Prefixes of the current and the previous period; rows carry the flags is_curr and is_prev.
 PERIODS = ("curr", "prev")
@@ -33,14 +33,14 @@ SCOPE_ARGUMENTS = [*MARKET, "as_of", "period_start"]
 
 
 def period_sums(names: Iterable[str]) -> dict[str, str]:
-    """Aggregates of market rows, for names like ``curr_upd``, ``prev_revenue`` and ``window_upd``.
+    """Aggregates of rows in periods, for names like ``curr_upd``, ``prev_revenue`` and ``window_upd``.
 
     A sum is null if its period has no rows, which tells that apart from rows that sum to 0.
     """
     sums = {}
     for name in names:
         period, _, measure = name.partition("_")
-        sums[name] = filtered(f"sum(coalesce({measure}, 0) * copies)", None if period == "window" else f"is_{period}")
+        sums[name] = filtered(f"sum({measure})", None if period == "window" else f"is_{period}")
     return sums
 
 
@@ -59,7 +59,7 @@ class RequestScopes:
         self.spark = requests.sparkSession
         self.in_window = f"crawl_date >= {options.window_start} AND crawl_date <= as_of"
         firsts = requests.groupBy(*SCOPE_ARGUMENTS).agg(*named(scope="min(request_id)"))
-        self.arguments = materialize(join_null_safe(requests, firsts, SCOPE_ARGUMENTS))
+        self.arguments = materialize_for_joins(join_null_safe(requests, firsts, SCOPE_ARGUMENTS))
         self.requests = self.arguments.select("request_id", "scope", "brand")
         self.scopes = self.arguments.where("request_id = scope").select("scope", *SCOPE_ARGUMENTS)
         self.subjects = self.arguments.select("scope", "brand", *SCOPE_ARGUMENTS).distinct()
@@ -78,8 +78,7 @@ class RequestScopes:
 
     def sum_periods(self, market_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """The named ``period_sums`` per scope and ``by`` columns, materialized."""
-        days = self.in_scopes(market_days).selectExpr("*", "1 AS copies")
-        return materialize(days.groupBy("scope", *by).agg(*named(**period_sums(sums))))
+        return materialize(self.in_scopes(market_days).groupBy("scope", *by).agg(*named(**period_sums(sums))))
 
     def per_request(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Give every request the rows of its scope."""
@@ -113,17 +112,17 @@ class ReportBatch(RequestScopes):
         """All stored requests, with the tables that make up markets and any others named."""
         return cls(Tables.read(spark, data_dir, "requests", *MARKET_TABLES, *more_tables))
 
-    def listings(self, *attributes: str) -> DataFrame:
-        """The ``market_listings`` of every scope, with the columns of ``scopes``."""
-        return market_listings(self.tables, *attributes).join(self.scopes, MARKET)
+    def listings(self) -> DataFrame:
+        """The ``market_listings`` of every scope, by ``sub_category``, with the columns of ``scopes``."""
+        return self._listings.join(self.scopes, MARKET)
 
-    def own_listings(self, *attributes: str) -> DataFrame:
-        """Like ``listings``, but only those of the brands requested in each scope."""
-        return market_listings(self.tables, *attributes).join(self.subjects, [*MARKET, "brand"])
+    def own_listings(self) -> DataFrame:
+        """The ``market_listings`` of the brands requested in each scope, with the columns of ``scopes``."""
+        return market_listings(self.tables).join(self.subjects, [*MARKET, "brand"])
 
     def observe(self, listings: DataFrame) -> DataFrame:
         """Pair each scope's listings with their observations in its window, for results that need single rows."""
-        return self.in_periods(join_listings(self._observations(self.options.window_start), listings))
+        return self.in_periods(self._market_rows(listings))
 
     def observe_current(self, listings: DataFrame) -> DataFrame:
         """Like ``observe`` for the current period alone, which spares reading the earlier days."""
@@ -136,14 +135,16 @@ class ReportBatch(RequestScopes):
 
         A span's last observed day stands for it as ``crawl_date``. ``by`` divides its observations further.
         """
-        rows = join_listings(self._observations(self.options.window_start), listings)
-        spans = rows.groupBy(*listings.columns, "span", *named(**by))
-        return spans.agg(*named(**parts, crawl_date="max(crawl_date)")).drop("span")
+        return _per_span(self._market_rows(listings), [*listings.columns, *named(**by)], parts)
 
-    def own_spans(self, parts: Mapping[str, str], *attributes: str) -> DataFrame:
-        """The ``spans`` of the requested brands' ``market_listings``."""
-        listings = market_listings(self.tables, *attributes)
-        return self.spans(listings.join(self.arguments, [*MARKET, "brand"], "left_semi"), parts)
+    def sku_spans(self, parts: Mapping[str, str]) -> DataFrame:
+        """The ``spans`` of every SKU of a market, whatever its brands and sub-categories."""
+        return self.spans(self._listings.select(*MARKET, "sku").distinct(), parts)
+
+    def own_spans(self, parts: Mapping[str, str]) -> DataFrame:
+        """The ``spans`` of the requested brands' listings, by ``sub_category``."""
+        rows = self._market_rows(self._listings).join(self.arguments, [*MARKET, "brand"], "left_semi")
+        return _per_span(rows, self._listings.columns, parts)
 
     def in_own_scopes(self, spans: DataFrame) -> DataFrame:
         """Like ``in_scopes``, but a scope gets only the spans of the brands requested in it."""
@@ -151,18 +152,24 @@ class ReportBatch(RequestScopes):
 
     def market_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
         """The ``daily_sales`` of the requested shops, by ``brand``, ``sub_category``, both or neither."""
-        return daily_sales(join_listings(self._observations(self.options.window_start), self._listings), by, measures)
+        return daily_sales(self._market_rows(self._listings), by, measures)
 
     def sales(self, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """``sum_periods`` for a caller that has no other use for the days."""
         return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
 
+    def _market_rows(self, listings: DataFrame) -> DataFrame:
+        return join_listings(self._observations(self.options.window_start), listings)
+
     def _observations(self, first_day: str) -> DataFrame:
         scanned = self.tables.observations.where(self._extent.condition("crawl_date"))
         return on_requested_days(scanned, self.scopes, first_day, self.options.previous_start, "period_start")
 
     def _prepare_listings(self) -> DataFrame:
-        return market_listings(self.tables, "sub_category")
+        return materialize_for_joins(self._requested_listings("sub_category"))
+
+    def _requested_listings(self, *attributes: str) -> DataFrame:
+        return market_listings(self.tables, *attributes).join(self.tables.requests, MARKET, "left_semi")
 
 
 class ProductBatch(ReportBatch):
@@ -198,11 +205,15 @@ class ProductBatch(ReportBatch):
             place=f"row_number() {by_title}",
             is_requested=f"count(count) OVER ({per_listing}) > 0",
         )
-        listings = market_listings(self.tables, "sku_title", "sub_category").join(self.tables.requests, MARKET, "semi")
-        listings = listings.join(self.tables.requests.groupBy(*MARKET, "brand").count(), [*MARKET, "brand"], "left")
-        return materialize(listings.select("*", *numbers).drop("count"))
+        brands = self.tables.requests.groupBy(*MARKET, "brand").count()
+        listings = self._requested_listings("sku_title", "sub_category").join(brands, [*MARKET, "brand"], "left")
+        return materialize_for_joins(listings.select("*", *numbers).drop("count"))
 
 
 def measures_of(sums: Iterable[str]) -> list[str]:
     """The measures behind the named ``period_sums``."""
     return list(dict.fromkeys(name.partition("_")[2] for name in sums))
+
+
+def _per_span(rows: DataFrame, key: Sequence[str | Column], parts: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*key, "span").agg(*named(**parts, crawl_date="max(crawl_date)")).drop("span")

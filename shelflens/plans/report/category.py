@@ -18,6 +18,7 @@ from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.rivals import strongest_rivals
 from shelflens.plans.report.batch import SCOPE_ARGUMENTS, ReportBatch, RequestScopes, measures_of
 from shelflens.plans.report.quality import QUALITY_FIELDS, brand_quality, listing_scores
+from shelflens.session import concurrently
 from shelflens.sources.workspace import materialize
 
 UNITS, IMPRESSIONS = "upd", "overall_impressions"
@@ -215,5 +216,9 @@ def run_brand_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first section of each report: shares, rivals, trends, waterfall and listing quality."""
     batch = ReportBatch.read(spark, data_dir)
-    days = materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS)))
-    return as_json_columns(batch.section(category_arrays(batch, days, listing_scores(batch))), "request_id")
+    days, scores = concurrently(
+        spark,
+        lambda: materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS))),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return as_json_columns(batch.section(category_arrays(batch, days, scores)), "request_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, replace
 from datetime import date, datetime, timezone
 
@@ -49,15 +50,19 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         lambda: batch.most_products,
     )
     scores = listing_scores(batch, spans)
-    sections = concurrently(
+
+    def packed(name: str, arrays: Mapping[str, Elements]) -> DataFrame:
+        return batch.section(arrays).selectExpr("request_id", f"struct({', '.join(arrays)}) AS {name}")
+
+    # Two sections are finished while the third is prepared. As one plan, all would take longer to adapt than to run.
+    category, subcategory, product = concurrently(
         spark,
-        lambda: category_arrays(batch, days, scores),
-        lambda: subcategory_arrays(batch, days, scores),
-        lambda: product_arrays(batch, spans),
+        lambda: materialize(packed("section_1", category_arrays(batch, days, scores))),
+        lambda: materialize(packed("section_2", subcategory_arrays(batch, days, scores))),
+        lambda: packed("section_3", product_arrays(batch, spans)),
     )
-    reports = nest(_headers(batch), "request_id", {name: part for arrays in sections for name, part in arrays.items()})
-    body = [f"struct({', '.join(arrays)}) AS {name}" for name, arrays in zip(BODY, sections)]
-    return reports.selectExpr("request_id", *HEADER, *body, "channel_details")
+    reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
+    return reports.select("request_id", *HEADER, *BODY)
 
 
 def _headers(batch: ProductBatch) -> DataFrame:

@@ -15,7 +15,7 @@ from shelflens.functions.arithmetic import filtered, percent, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable, with_group_totals
 from shelflens.operators.listing_days import IS_OUT
-from shelflens.operators.market import MARKET, in_client_country, market_listings, market_total
+from shelflens.operators.market import MARKET, in_client_country, market_total
 from shelflens.operators.nesting import Elements
 from shelflens.operators.ranking import rank_all, top_rows
 from shelflens.operators.sellers import authorized_sellers, with_authorization
@@ -145,7 +145,7 @@ def top_product_figures(batch: ProductBatch, top: DataFrame, spans: DataFrame, f
 
 def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> DataFrame:
     """Figures that ignore copies, for every product in each request's market."""
-    rows = batch.in_scopes(batch.spans(market_listings(batch.tables).select(*MARKET, "sku").distinct(), FIGURE_PARTS))
+    rows = batch.in_scopes(batch.sku_spans(FIGURE_PARTS))
     return batch.per_request(rows.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
 
 

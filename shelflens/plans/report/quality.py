@@ -50,7 +50,7 @@ def listing_scores(batch: ReportBatch, spans: DataFrame | None = None) -> DataFr
 
     A caller that already has ``spans`` with ``SCORE_PARTS`` spares a pass over the observations.
     """
-    rows = batch.in_own_scopes(batch.own_spans(SCORE_PARTS, "sub_category") if spans is None else spans)
+    rows = batch.in_own_scopes(batch.own_spans(SCORE_PARTS) if spans is None else spans)
     means = {name: f"coalesce({mean}, 0)" for name, mean in SCORE_MEANS.items()}
     return rows.groupBy("scope", "sku", "brand", "sub_category").agg(*named(**means, **IMPRESSION_SUMS))
 

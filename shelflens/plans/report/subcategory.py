@@ -212,5 +212,9 @@ def run_subcategory_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second section of each report: the top sub-categories with shares, leaders and quality."""
     batch = ReportBatch.read(spark, data_dir)
-    days = materialize(batch.market_days(SHELF_AND_BRAND, ["upd"]))
-    return as_json_columns(batch.section(subcategory_arrays(batch, days, listing_scores(batch))), "request_id")
+    days, scores = concurrently(
+        spark,
+        lambda: materialize(batch.market_days(SHELF_AND_BRAND, ["upd"])),
+        lambda: materialize(listing_scores(batch)),
+    )
+    return as_json_columns(batch.section(subcategory_arrays(batch, days, scores)), "request_id")

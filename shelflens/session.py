@@ -30,8 +30,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Every sort and hash table clears a page of memory to begin with, 64 MB by default.
     "spark.buffer.pageSize": "4m",
+    # So does every stage, with a block for the broadcast of its code.
+    "spark.broadcast.blockSize": "512k",
     # Each adaptive step describes the whole plan anew, even without a user interface.
     "spark.sql.ui.explainMode": "simple",
+    # Checkpoints are written row by row, which the default serializer does slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Checkpoint files go away with the DataFrames that read them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows count however late they come, so streaming state is never evicted; keep it off the heap.

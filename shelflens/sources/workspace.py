@@ -11,6 +11,9 @@ import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 16 << 20
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +43,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_for_joins(rows: DataFrame) -> DataFrame:
+    """Materialize flat rows, measure them, and mark them for broadcasting if they fit ``MAX_BROADCAST_BYTES``.
+
+    Spark knows nothing of a checkpoint's size. Adaptive execution would find out anew in every join, and only after
+    shuffling the other side too.
+    """
+    kept = materialize(rows)
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in kept.dtypes if kind == "string")
+    (size,) = kept.selectExpr(f"sum({' + '.join([f'{8 * (len(kept.columns) + 1)}L', *texts])})").first()
+    return F.broadcast(kept) if (size or 0) <= MAX_BROADCAST_BYTES else kept
+
+
 def keep_only_result(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and let Spark free the shuffles behind them now, not at its next garbage collection."""
     kept = materialize(rows)

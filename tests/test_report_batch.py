@@ -43,7 +43,7 @@ def test_a_small_batch_scans_neither_other_clients_nor_the_days_between_its_wind
     assert re.findall(r"\d{4}-\d\d-\d\d", pushed) == ["2020-01-03", "2020-01-31", "2023-04-04", "2023-05-02"]
 
 
-def test_a_report_skips_the_partitions_of_other_shops_and_months_in_ten_steps(spark, tmp_path, monkeypatch):
+def test_a_report_skips_the_partitions_of_other_shops_and_months_in_twelve_steps(spark, tmp_path, monkeypatch):
     case = {role: rows + worked_case(2)[role] for role, rows in worked_case().items()} | {"requests": []}
     shop, tables, plans = ["client_id", "channel_id"], tables_of(spark, worked_case()), []
     layouts = {"catalog": shop, "brands": shop, "peers": [*shop, "year", "month"], "sellers": ["client_id"]}
@@ -55,7 +55,7 @@ def test_a_report_skips_the_partitions_of_other_shops_and_months_in_ten_steps(sp
 
     last_step = physical_plan(brand_reports(tables))
 
-    assert len(plans) <= 10
+    assert len(plans) <= 12
     wanted = {"client_id": "1", "channel_id": "1", "year": "2023", "month": "4"}
     for role, columns in layouts.items():
         scans = scans_of(f"divided-{role}", [*plans, last_step])
