@@ -62,8 +62,8 @@ class WeeklyShareHistory:
         key = "client_id bigint, channel_id bigint, category string, week_start date, brand string"
         shares = ", ".join(f"{share} decimal(15,2)" for share in _SHARES)
         schema = f"{key}, units bigint, {shares}, backfill string"
-        self.weeks = StoredTable(spark, f"{path}/weeks", schema, partition_by="week_start")
-        self.backfills = StoredTable(spark, f"{path}/backfills", "week_start date, backfill string")
+        self.weeks = StoredTable(spark, path, schema, partition_by="week_start")
+        self.backfills = StoredTable(spark, f"{path}/_backfills", "week_start date, backfill string")
 
     def backfill(self, tables: Tables, days: tuple[date, date] | None = None) -> None:
         """Replace the weeks from the first through the last of ``days``, or of the observed days.

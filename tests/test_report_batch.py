@@ -18,6 +18,7 @@ from shelflens.plans.report.category import MARKET_SHARE, brand_shares, top_riva
 from shelflens.plans.report.product import FIGURE_PARTS, run_product_scorecard
 from shelflens.plans.report.subcategory import subcategory_sales, top_subcategories
 from shelflens.sinks.layout import append_bucketed
+from shelflens.sources import workspace
 from tests.compare import assert_matches_definition
 from tests.plans import physical_plan, scans_of, watch_steps
 from tests.rows import frame, tables_of, write_tables
@@ -114,7 +115,8 @@ def test_each_observation_is_aggregated_once_however_many_scopes_see_it(spark):
     assert {row.brand for row in spans if row.seller} == {"acme"}
 
 
-def test_ranges_in_place_of_names_and_a_crowded_calendar_lose_nothing(spark, mixed_dir, monkeypatch):
+def test_a_batch_too_large_to_broadcast_to_name_or_for_its_calendar_loses_nothing(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(extent, "MAX_LISTED_VALUES", 1)
     monkeypatch.setattr(extent, "RANGES_PER_COLUMN", 2)
     monkeypatch.setattr(extent, "CALENDAR_SLOTS", 2)
@@ -179,6 +181,7 @@ def test_brands_are_paired_with_neither_all_rivals_nor_all_subcategories(spark):
 def test_bucketed_observations_are_joined_where_they_lie(spark, monkeypatch):
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
     tables = tables_of(spark, worked_case())
     expected = market_share(tables).collect()
     append_bucketed(tables.observations.where("sku < 'B'"), "sku_analytics", buckets=4)
