@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -100,12 +101,13 @@ class ReportBatch(RequestScopes):
     """
 
     def __init__(self, tables: Tables, options: ReportOptions = ReportOptions()) -> None:
-        def narrow() -> None:
-            self._extent = Extent(tables.requests, options.window_start)
-            self.tables = self._extent.narrow(tables)
-            self._listings = self._prepare_listings()
-
-        concurrently(tables.requests.sparkSession, partial(super().__init__, tables.requests, options), narrow)
+        _, self._extent = concurrently(
+            tables.requests.sparkSession,
+            partial(super().__init__, tables.requests, options),
+            partial(Extent, tables.requests, options.window_start),
+        )
+        self.tables = self._extent.narrow(tables)
+        self._prepared_listings, self._preparing = None, Lock()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *more_tables: str) -> ReportBatch:
@@ -158,6 +160,14 @@ class ReportBatch(RequestScopes):
         """``sum_periods`` for a caller that has no other use for the days."""
         return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
 
+    @property
+    def _listings(self) -> DataFrame:
+        """Prepared once, by the first of the passes that run side by side."""
+        with self._preparing:
+            if self._prepared_listings is None:
+                self._prepared_listings = self._prepare_listings()
+            return self._prepared_listings
+
     def _market_rows(self, listings: DataFrame) -> DataFrame:
         return join_listings(self._observations(self.options.window_start), listings)
 
