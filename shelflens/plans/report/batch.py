@@ -4,7 +4,7 @@ A request's *scope* is its market and its two dates, that is, everything but the
 work is done once per scope, and requests then pick their few rows from it. So reporting on every
 brand of a market reads and aggregates no more observations than reporting on one.
 
-Nor do more scopes aggregate more observations. These are first summed per market and day, or per listing and *span*,
+Nor do more scopes aggregate more observations. These are first summed, by market or by listing, per *span*:
 a run of days that all scopes of its shop treat alike. Only those sums meet the scopes.
 """
 
@@ -20,7 +20,7 @@ from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name
 from shelflens.operators.joins import join_null_safe, splittable
-from shelflens.operators.market import LISTING, MARKET, daily_sales, join_listings, market_listings
+from shelflens.operators.market import LISTING, MARKET, daily_sales, join_listings, market_listings, market_total
 from shelflens.operators.nesting import Elements, nest
 from shelflens.plans.report.extent import Extent, on_requested_days
 from shelflens.plans.report.options import ReportOptions
@@ -156,9 +156,18 @@ class ReportBatch(RequestScopes):
         """The ``daily_sales`` of the requested shops, by ``brand``, ``sub_category``, both or neither."""
         return daily_sales(self._market_rows(self._listings), by, measures)
 
+    def market_spans(self, by: Sequence[str], measures: Iterable[str], for_charts: bool = False) -> DataFrame:
+        """The same per span, which is far fewer rows. ``for_charts``, every current day is a span of its own."""
+        rows = self._market_rows(self._listings, "period_start" if for_charts else None)
+        return _per_span(rows, [*MARKET, *by], {measure: market_total(measure) for measure in measures})
+
+    def chart_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
+        """``market_spans`` for charts, materialized, since those also need their ``sum_periods``."""
+        return materialize(self.market_spans(by, measures, for_charts=True))
+
     def sales(self, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """``sum_periods`` for a caller that has no other use for the days."""
-        return self.sum_periods(self.market_days(by, measures_of(sums)), by, sums)
+        return self.sum_periods(self.market_spans(by, measures_of(sums)), by, sums)
 
     @property
     def _listings(self) -> DataFrame:
@@ -168,12 +177,13 @@ class ReportBatch(RequestScopes):
                 self._prepared_listings = self._prepare_listings()
             return self._prepared_listings
 
-    def _market_rows(self, listings: DataFrame) -> DataFrame:
-        return join_listings(self._observations(self.options.window_start), listings)
+    def _market_rows(self, listings: DataFrame, daily_from: str | None = None) -> DataFrame:
+        return join_listings(self._observations(self.options.window_start, daily_from), listings)
 
-    def _observations(self, first_day: str) -> DataFrame:
+    def _observations(self, first_day: str, daily_from: str | None = None) -> DataFrame:
         scanned = self.tables.observations.where(self._extent.condition("crawl_date"))
-        return on_requested_days(scanned, self.scopes, first_day, self.options.previous_start, "period_start")
+        starts = self.options.previous_start, "period_start"
+        return on_requested_days(scanned, self.scopes, first_day, *starts, daily_from=daily_from)
 
     def _prepare_listings(self) -> DataFrame:
         return materialize_for_joins(self._requested_listings("sub_category"))

@@ -1,6 +1,6 @@
 """The first section: the brand against its whole category.
 
-``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``market_days``.
+``sales`` is a result of ``ReportBatch.sales`` by ``brand``, and ``days`` one of ``chart_days``.
 """
 
 from __future__ import annotations
@@ -148,7 +148,7 @@ def _rivals(batch: ReportBatch, measure: str) -> DataFrame:
 
 
 def _trend(batch: ReportBatch, measure: str) -> DataFrame:
-    days = materialize(batch.market_days(["brand"], [measure]))
+    days = batch.chart_days(["brand"], [measure])
     rivals = top_rivals(batch, batch.sum_periods(days, ["brand"], [f"window_{measure}"]), measure)
     return daily_trend(batch, days, rivals, measure).select("request_id", *_DAY, *_DAILY_FIELDS[measure])
 
@@ -218,7 +218,7 @@ def run_category_section(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = ReportBatch.read(spark, data_dir)
     days, scores = concurrently(
         spark,
-        lambda: materialize(batch.market_days(["brand"], measures_of(CATEGORY_SUMS))),
+        lambda: batch.chart_days(["brand"], measures_of(CATEGORY_SUMS)),
         lambda: materialize(listing_scores(batch)),
     )
     return as_json_columns(batch.section(category_arrays(batch, days, scores)), "request_id")

@@ -33,7 +33,7 @@ BODY = ["section_1", "section_2", "section_3", "channel_details"]
 def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One nested report per row of ``tables.requests``: ``request_id``, ``HEADER`` and ``BODY``.
 
-    Observations are read twice: for daily sums per market, sub-category and brand, and for spans per
+    Observations are read twice: for sums per market, sub-category and brand, and for spans per
     listing. The three sections are built side by side from those much smaller tables.
     """
     spark = tables.requests.sparkSession
@@ -45,7 +45,7 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
     )
     days, spans, _ = concurrently(
         spark,
-        lambda: materialize(batch.market_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS))),
+        lambda: batch.chart_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS)),
         lambda: batch.product_spans(SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
         lambda: batch.most_products,
     )

@@ -59,24 +59,23 @@ class Extent:
         return within_ranges(column, ranges, str)
 
 
-def on_requested_days(observations: DataFrame, requests: DataFrame, first_day: str, *starts: str) -> DataFrame:
+def on_requested_days(
+    observations: DataFrame, requests: DataFrame, first_day: str, *starts: str, daily_from: str | None = None
+) -> DataFrame:
     """The observations that a request of their own shop sees, from ``first_day`` to ``as_of``, and perhaps a few more.
 
     A shop's days are also divided into runs that all its requests treat alike: none has a window's edge or one of
     the requests' ``starts`` inside. Each row gets the number of its ``span``, and whether its day ``ends_span``.
+    From a request's ``daily_from`` on, every day is a span of its own.
 
     Like a Bloom filter, the calendar has a fixed size and errs on one side only. Shops share its slots by a hash, and
     days 64 apart share a bit. That lets more rows pass and makes spans shorter, neither of which changes a result.
     """
     slot = f"xxhash64(BIGINT(client_id), BIGINT(channel_id)) & {CALENDAR_SLOTS - 1}"
-    length = f"datediff(as_of, {first_day}) + 1"
-    run, offset = f"shiftrightunsigned(-1L, 64 - least({length}, 64))", f"unix_date({first_day})"
     last_days = ["as_of", *(f"date_sub({start}, 1)" for start in (first_day, *starts))]
-    masks = named(
-        seen=f"bit_or(shiftleft({run}, {offset}) | shiftrightunsigned({run}, -{offset}))",
-        ends=f"bit_or({' | '.join(f'coalesce({_bit(day)}, 0)' for day in last_days)})",
-    )
-    calendar = requests.where(f"{length} > 0").groupBy(*named(slot=slot)).agg(*masks)
+    ends = [f"coalesce({_bit(day)}, 0)" for day in last_days] + ([_bits_from(daily_from)] if daily_from else [])
+    masks = named(seen=f"bit_or({_bits_from(first_day)})", ends=f"bit_or({' | '.join(ends)})")
+    calendar = requests.where(f"{first_day} <= as_of").groupBy(*named(slot=slot)).agg(*masks)
     today = _bit("crawl_date")
     spans = named(
         span="(unix_date(crawl_date) & -64) + bit_count(ends & ~shiftleft(-1L, unix_date(crawl_date)))",
@@ -91,6 +90,12 @@ def _bit(day: str) -> str:
     return f"shiftleft(1L, unix_date({day}))"
 
 
+def _bits_from(day: str) -> str:
+    """The bits of the days from this one to ``as_of``: that many ones, rotated into place."""
+    ones, offset = f"shiftrightunsigned(-1L, 63 - least(datediff(as_of, {day}), 63))", f"unix_date({day})"
+    return f"IF({day} <= as_of, shiftleft({ones}, {offset}) | shiftrightunsigned({ones}, -{offset}), 0)"
+
+
 def _coarsened(ranges: DataFrame) -> list[Row]:
     """Per ``name``, the ranges that begin in the same equal part of their spread, merged."""
     spreads = ranges.groupBy("name").agg(*named(lowest="DOUBLE(min(low))", highest="DOUBLE(max(low)) + 1"))

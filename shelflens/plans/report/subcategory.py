@@ -176,7 +176,7 @@ def run_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_subcategory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units of all brands in the brand's top sub-categories."""
     batch = ReportBatch.read(spark, data_dir)
-    days = materialize(batch.market_days(SHELF_AND_BRAND, ["upd"]))
+    days = batch.chart_days(SHELF_AND_BRAND, ["upd"])
     sales = batch.sum_periods(days, SHELF_AND_BRAND, SUBCATEGORY_SUMS)
     return subcategory_daily(batch, top_subcategories(batch, sales), days)
 
@@ -214,7 +214,7 @@ def run_subcategory_section(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = ReportBatch.read(spark, data_dir)
     days, scores = concurrently(
         spark,
-        lambda: materialize(batch.market_days(SHELF_AND_BRAND, ["upd"])),
+        lambda: batch.chart_days(SHELF_AND_BRAND, ["upd"]),
         lambda: materialize(listing_scores(batch)),
     )
     return as_json_columns(batch.section(subcategory_arrays(batch, days, scores)), "request_id")
