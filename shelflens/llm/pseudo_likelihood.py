@@ -282,10 +282,12 @@ def _train_and_average(texts: DataFrame, network: WindowNetwork, batch_size: int
             yield pa.record_batch({"change": [(np.append(copy.weights - network.weights, 1.0) * seen).tobytes()]})
 
     changes = texts.mapInArrow(train, "change binary").rdd.map(lambda row: np.frombuffer(row.change))
-    while (tasks := changes.getNumPartitions()) > 1:
-        keyed = changes.mapPartitionsWithIndex(lambda task, some: ((task // _CHANGES_PER_SUM, one) for one in some))
-        changes = keyed.reduceByKey(np.add, math.ceil(tasks / _CHANGES_PER_SUM)).values()
-    sums = sum(changes.collect(), np.zeros(len(network.weights) + 1))
+    keys = changes.getNumPartitions()
+    changes = changes.mapPartitionsWithIndex(lambda task, some: ((task, change) for change in some))
+    while keys > 1:
+        keys = math.ceil(keys / _CHANGES_PER_SUM)
+        changes = changes.map(lambda keyed: (keyed[0] // _CHANGES_PER_SUM, keyed[1])).reduceByKey(np.add, keys)
+    sums = sum(changes.values().collect(), np.zeros(len(network.weights) + 1))
     return replace(network, weights=network.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
