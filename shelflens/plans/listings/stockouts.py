@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import filtered, total
 from shelflens.functions.columns import named
-from shelflens.operators.listing_days import DAY_IS_OUT, EARLIER_DAYS, IN_DATE_ORDER, listing_days
+from shelflens.operators.listing_days import DAY_IS_OUT, EARLIER_DAYS, HAS_KEY, IN_DATE_ORDER, IS_OUT, listing_days
 from shelflens.operators.market import LISTING
 from shelflens.sources.tables import read_table
 
 
 def stockout_episodes(observations: DataFrame) -> DataFrame:
     """Each run of out days without an in-stock day between them, and the day stock was back."""
-    days = listing_days(observations.where("availability IS NOT NULL"), is_out=DAY_IS_OUT)
+    days = _telling_days(observations)
     # An episode's out days and the in-stock day that ends it follow the same number of in-stock days.
     figures = named(
         start_date=filtered("min(crawl_date)", "is_out"),
@@ -30,6 +30,25 @@ def stockout_episodes(observations: DataFrame) -> DataFrame:
     )
 
 
+def _telling_days(observations: DataFrame) -> DataFrame:
+    """Each listing's out days, and those in-stock days that can end an episode, told apart by ``is_out``.
+
+    Days are shuffled as bits, 32 to a row. An episode can end only on the first in-stock day of such a block, or on
+    the first after an out day, which is where the carry stops when the out days are added to the days not in stock.
+    """
+    days = "bit_or(shiftleft(1L, unix_date(crawl_date) & 31))"
+    blocks = (
+        observations.where(f"{HAS_KEY} AND availability IS NOT NULL")
+        .groupBy(*LISTING, *named(first_day="unix_date(crawl_date) & -32"))
+        .agg(*named(known=days, sold_out=f"coalesce({filtered(days, IS_OUT)}, 0)"))
+        .select("*", *named(stocked="known & ~sold_out"))
+        .select("*", *named(telling="sold_out | (stocked & (-stocked | (~stocked + sold_out)))"))
+    )
+    columns = named(crawl_date="date_from_unix_date(first_day + day)", is_out="bit_get(sold_out, day) = 1")
+    unpacked = blocks.selectExpr("*", "explode(sequence(0, 31)) AS day").where("bit_get(telling, day) = 1")
+    return unpacked.select(*LISTING, *columns)
+
+
 def stockout_lost_units(observations: DataFrame, baseline_days: int = 14) -> DataFrame:
     """What each listing would have sold on its out days, beside what it did sell on them.
 
