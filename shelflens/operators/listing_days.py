@@ -34,6 +34,11 @@ def day_prices(observations: DataFrame, **aggregates: str) -> DataFrame:
     return listing_days(observations.where("price > 0"), price="min(price)", **aggregates)
 
 
+def in_day_ranges(rows: DataFrame, tasks: int) -> DataFrame:
+    """Bring each listing's day into one of so many equal tasks, each with few days and so with few files to write."""
+    return rows.repartitionByRange(tasks, "crawl_date", *LISTING)
+
+
 def distinct_days(rows: DataFrame) -> list[int]:
     """The day numbers of ``crawl_date``, to prune stored tables with. The calendar bounds their count."""
     return [day for (day,) in rows.selectExpr("unix_date(crawl_date) AS day").dropna().distinct().collect()]

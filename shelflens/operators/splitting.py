@@ -1,12 +1,24 @@
-"""Cut a table into consecutive parts, and spread counted rows out again."""
+"""Cut a table into consecutive parts or into tasks, and spread counted rows out again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+ROWS_PER_TASK = 250_000
+
 _COPIES_PER_BLOCK = 100_000
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """The partitions that give each task about ``ROWS_PER_TASK`` of these rows, which are counted for it.
+
+    Adaptive execution sizes tasks by compressed bytes, a small part of what rows take in a sort or a hash table, and
+    never makes more than the session's number of partitions. A number that is given to ``repartition`` stands.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(-(-rows // ROWS_PER_TASK), tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
 def split_by(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Up to ``parts`` similarly sized ranges of a number or time column, ascending, nulls first.
 

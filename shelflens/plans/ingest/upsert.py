@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflens.functions.dates import among_days
-from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
+from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, in_day_ranges
 from shelflens.operators.ranking import newest_per_key, top_rows
-from shelflens.operators.splitting import split_by
+from shelflens.operators.splitting import split_by, tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SOURCES
 from shelflens.sources.tables import read_table
@@ -26,7 +25,7 @@ class LatestObservations:
     """A table of the winning row of each listing and day: the last loaded, then the largest sale."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, _SCHEMA, partition_by="crawl_date")
+        self.table = StoredTable(spark, path, _SCHEMA, partition_by="crawl_date", rebalance=False)
 
     def merge(self, delivery: DataFrame) -> None:
         """Store the delivery's rows that are new or beat the stored one, in a single commit.
@@ -35,16 +34,16 @@ class LatestObservations:
         any order, and one that is merged again after a stop wins nothing.
         """
         usable = delivery.where(HAS_KEY)
-        offered = top_rows(usable.selectExpr("*", _PRECEDENCE), LISTING_DAY, "precedence DESC", 1)
         stored = self.table.read().where(among_days("crawl_date", distinct_days(usable)))
-        same_day = " AND ".join(f"offered.{column} = stored.{column}" for column in LISTING_DAY)
-        beaten = F.expr(f"{same_day} AND offered.precedence <= stored.precedence")
-        standing = stored.selectExpr(*LISTING_DAY, _PRECEDENCE).alias("stored")
-        self.table.commit(offered.alias("offered").join(standing, beaten, "left_anti"))
+        offered = usable.selectExpr(*_SCHEMA.names, _PRECEDENCE, "true AS is_new")
+        standing = stored.selectExpr(*LISTING_DAY, _PRECEDENCE, "false AS is_new")
+        rivals = in_day_ranges(offered.unionByName(standing, allowMissingColumns=True), tasks_for(delivery, stored))
+        self.table.commit(top_rows(rivals, LISTING_DAY, "precedence DESC, is_new", 1).where("is_new"))
 
     def read(self) -> DataFrame:
         """The winning rows. A row is stored only if it beats all earlier ones, so they are the newest."""
-        return newest_per_key(self.table.batches(), LISTING_DAY)
+        batches = self.table.batches()
+        return newest_per_key(in_day_ranges(batches, tasks_for(batches)), LISTING_DAY)
 
     def compact(self) -> None:
         """Write the winning rows as a snapshot, which spares readers the beaten ones."""
