@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelflens.functions.columns import named
 from shelflens.operators.market import LISTING
+from shelflens.operators.splitting import tasks_for
 
 LISTING_DAY = [*LISTING, "crawl_date"]
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in LISTING_DAY)
@@ -29,6 +30,14 @@ def listing_days(observations: DataFrame, /, **aggregates: str) -> DataFrame:
     return observations.where(HAS_KEY).groupBy(*LISTING_DAY).agg(*named(**aggregates))
 
 
+def days_by_listing(observations: DataFrame, /, **aggregates: str) -> DataFrame:
+    """``listing_days`` for a join by listing: one shuffle serves both, into tasks of a bounded size.
+
+    Repeated crawls are merged after that shuffle, but still before anything is sorted.
+    """
+    return listing_days(observations.where(HAS_KEY).repartition(tasks_for(observations), *LISTING), **aggregates)
+
+
 def day_prices(observations: DataFrame, **aggregates: str) -> DataFrame:
     """The lowest positive ``price`` of each listing and day that has one, and other aggregates."""
     return listing_days(observations.where("price > 0"), price="min(price)", **aggregates)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
-from shelflens.operators.joins import with_group_totals
-from shelflens.operators.listing_days import LISTING_DAY, distinct_days, listing_days
+from shelflens.operators.joins import splittable
+from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, days_by_listing, distinct_days
 from shelflens.operators.market import MARKET, join_listings, market_listings
 from shelflens.operators.ranking import newest_per_key
+from shelflens.operators.splitting import tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -27,9 +28,9 @@ def _add_to_days(days: StoredTable, batch: DataFrame, batch_id: int, listings: D
     The batch is summed per listing and day before it meets the catalog, so a hot listing brings one row a day
     to that join. Only the batch's own days are read from the table.
     """
-    arrived = materialize(listing_days(batch, **sums))
+    arrived = days_by_listing(batch, **sums)
     added = join_listings(arrived, listings).select(*_BRAND_DAY, *named(**{name: f"{name} * copies" for name in sums}))
-    stored = newest_per_key(on_days(days.batches(), distinct_days(arrived)), _BRAND_DAY)
+    stored = newest_per_key(on_days(days.batches(), distinct_days(batch.where(HAS_KEY))), _BRAND_DAY)
     both = added.selectExpr("*", "true AS is_added").unionByName(stored, allowMissingColumns=True)
     totals = named(is_changed="bool_or(is_added)", **{name: total(name) for name in sums})
     return days.commit(with_week(both.groupBy(*_BRAND_DAY).agg(*totals).where("is_changed")), f"batch-{batch_id}")
@@ -80,14 +81,16 @@ class RollingShare(StreamingJob):
         nearby = [day + shift for day in distinct_days(changed) for shift in range(-self._reach, self._reach + 1)]
         window_end = f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end"
         touched = changed.select(*MARKET, "crawl_date").distinct().selectExpr(*MARKET, window_end)
+        days, market_window = on_days(self.days.batches(), nearby), [*MARKET, "window_end"]
+        # A brand's days meet in one task before each is repeated for its windows, so no repeat is shuffled.
         windows = (
-            newest_per_key(on_days(self.days.batches(), nearby), _BRAND_DAY)
+            newest_per_key(days.repartition(tasks_for(days), *_BRAND), _BRAND_DAY)
             .selectExpr("*", window_end)
             .groupBy(*_BRAND, "window_end")
             .agg(*named(impressions="sum(overall_impressions)"))
-            .join(touched, [*MARKET, "window_end"], "left_semi")
         )
-        shares = with_group_totals(windows, [*MARKET, "window_end"], market_impressions="sum(impressions)")
+        markets = windows.groupBy(*market_window).agg(*named(market_impressions="sum(impressions)"))
+        shares = splittable(windows).join(splittable(markets.join(touched, market_window, "left_semi")), market_window)
         self.table.commit(shares.select("*", *named(sov=percent("impressions", "market_impressions"))))
 
     def result(self) -> DataFrame:
