@@ -13,9 +13,9 @@ from shelflens.functions.dates import among_days, among_weeks, week_start
 from shelflens.sinks.stored import StoredTable
 
 
-def table_by_week(spark: SparkSession, path: str, schema: str) -> StoredTable:
+def table_by_week(spark: SparkSession, path: str, schema: str, rebalance: bool = True) -> StoredTable:
     """A table for rows of this schema ``with_week``."""
-    return StoredTable(spark, path, f"{schema}, week date", partition_by="week")
+    return StoredTable(spark, path, f"{schema}, week date", partition_by="week", rebalance=rebalance)
 
 
 def with_week(rows: DataFrame) -> DataFrame:

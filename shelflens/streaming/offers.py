@@ -16,6 +16,7 @@ from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
+from shelflens.operators.splitting import tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import PEER_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -80,7 +81,7 @@ class PeerUndercuts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, max_percent: int = 75) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, sku string, peer_sku string"
         price_schema = f"{_SHOP_DAY_COLUMNS}, sku string, lowest decimal(18,2), highest decimal(18,2)"
-        self.prices = table_by_week(spark, f"{folder}/prices", price_schema)
+        self.prices = table_by_week(spark, f"{folder}/prices", price_schema, rebalance=False)
         super().__init__(folder, table_by_week(spark, f"{folder}/alerts", schema))
         self._links = materialize(monthly_links(tables).withColumnRenamed("peer", "peer_sku"))
         self._max_percent = max_percent
@@ -91,18 +92,8 @@ class PeerUndercuts(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         days = distinct_days(batch)
-        earlier = on_days(self.prices.read(), days)
-        extremes = listing_days(batch, lowest="min(price)", highest="max(price)")
-        arrived = self.prices.commit(with_week(extremes), label).drop("week")
-        # New products meet all known peers, so new peers need only meet the products known before.
-        late = _on_days_of(arrived, earlier)
-        undercuts = (
-            self._pairs(arrived, "sku", earlier.unionByName(arrived), "peer_sku")
-            .unionByName(self._pairs(late, "peer_sku", earlier, "sku"))
-            .where(f"100 * lowest <= {self._max_percent} * highest")
-            .select(*_SHOP_DAY, "sku", "peer_sku")
-            .distinct()
-        )
+        self.prices.commit(with_week(listing_days(batch, lowest="min(price)", highest="max(price)")), label)
+        undercuts = self._undercuts(on_days(self.prices.read(), days))
         new = undercuts.join(on_days(self.table.read(), days), undercuts.columns, "left_anti")
         self.table.commit(with_week(new), label)
 
@@ -113,12 +104,26 @@ class PeerUndercuts(StreamingJob):
         for table in (self.prices, self.table):
             table.replace(table.read())
 
-    def _pairs(self, arrived: DataFrame, arrived_end: str, known: DataFrame, other_end: str) -> DataFrame:
-        """Follow the links from the end that has just arrived to the known price at the other end."""
-        price = {"sku": "highest", "peer_sku": "lowest"}
-        near = arrived.selectExpr(*_SHOP_DAY, *CRAWL_MONTH, f"sku AS {arrived_end}", price[arrived_end])
-        far = known.selectExpr(*_SHOP_DAY, f"sku AS {other_end}", price[other_end])
-        return near.join(self._links, [*SHOP, *MONTH, arrived_end]).join(far, [*_SHOP_DAY, other_end])
+    def _undercuts(self, prices: DataFrame) -> DataFrame:
+        """Each undercut once. Links hold for a month, so a listing's days of that month follow a link as one row."""
+        shop_month = [*SHOP, *MONTH]
+        months = (
+            prices.selectExpr("*", *CRAWL_MONTH)
+            .repartition(tasks_for(prices), *shop_month, "sku")
+            .groupBy(*shop_month, "sku", "crawl_date")
+            .agg(*named(ends="struct(min(lowest) AS lowest, max(highest) AS highest)"))
+            .groupBy(*shop_month, "sku")
+            .agg(*named(days="map_from_entries(collect_list(struct(crawl_date, ends)))"))
+        )
+        products = months.selectExpr(*shop_month, "sku", "transform_values(days, (day, ends) -> ends.highest) AS own")
+        peers = months.selectExpr(*shop_month, "sku AS peer_sku", "days AS offered")
+        return (
+            products.join(self._links, [*shop_month, "sku"])
+            .join(peers, [*shop_month, "peer_sku"])
+            .selectExpr(*SHOP, "sku", "peer_sku", "offered", "explode(own) AS (crawl_date, highest)")
+            .where(f"100 * offered[crawl_date].lowest <= {self._max_percent} * highest")
+            .select(*_SHOP_DAY, "sku", "peer_sku")
+        )
 
 
 def run_stream_unauthorized_buybox(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
