@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.arithmetic import filtered, fraction, percent, percent_or_null, quotient, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable, with_group_totals
-from shelflens.operators.listing_days import listing_days
+from shelflens.operators.listing_days import days_by_listing
 from shelflens.operators.market import LISTING, home_catalog, join_listings, market_total
 from shelflens.operators.ranking import rank_all
 from shelflens.operators.sellers import authorized_sellers, with_seller
@@ -142,9 +142,8 @@ def review_growth_asof(batch: ReportBatch) -> DataFrame:
         latest=last_known("crawl_date <= as_of"),
         prev=last_known("crawl_date < period_start"),
     )
-    own = materialize(batch.own_listings())
-    history = listing_days(batch.tables.observations.join(own, LISTING, "left_semi"), rating_count="max(rating_count)")
-    products = join_listings(history, own).groupBy("scope", "brand", "sku").agg(*counts)
+    history = days_by_listing(batch.tables.observations, rating_count="max(rating_count)")
+    products = join_listings(history, batch.own_listings()).groupBy("scope", "brand", "sku").agg(*counts)
     return batch.per_own_request(
         products.where("in_market"),
         "sku",
