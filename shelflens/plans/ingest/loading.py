@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
 from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY
-from shelflens.operators.splitting import repeat_rows
+from shelflens.operators.splitting import repeat_rows, tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SCORES, SOURCES
 from shelflens.sources.tables import read_table
@@ -17,13 +18,19 @@ from shelflens.sources.workspace import materialize, new_folder
 _SCHEMA = SOURCES["observations"].schema
 _OUT_OF_RANGE = f"least({', '.join(SCORES)}) < 0 OR greatest({', '.join(SCORES)}) > 100 OR rating < 0 OR rating > 5"
 _FLAW = f"CASE WHEN NOT ({HAS_KEY}) THEN 'missing_key' WHEN {_OUT_OF_RANGE} THEN 'out_of_range' END"
+_DAY_FIRST = ["crawl_date", *(name for name in _SCHEMA.names if name != "crawl_date")]
+
+_CONTENT = f"xxhash64({', '.join(_SCHEMA.names)})"
+_SLOT_BITS = 20  # a million slots of 64 bits at most
 
 
 class ObservationStore:
     """The ``loaded`` observations, unchanged, and a ``quarantine`` whose rows say which ``outcome`` put them there."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.loaded = StoredTable(spark, f"{folder}/loaded", _SCHEMA, partition_by="crawl_date")
+        self.loaded = StoredTable(
+            spark, f"{folder}/loaded", _SCHEMA, "crawl_date", write_options={"compression": "zstd"}, rebalance=False
+        )
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{_SCHEMA.toDDL()}, outcome string")
 
     def load(self, delivery: DataFrame) -> None:
@@ -35,21 +42,22 @@ class ObservationStore:
         A row is known by its whole content, arrival time included, and not by a name for its delivery.
         So deliveries may be repeated, overlap, or come in any order, and a stopped load is simply run again.
         """
+        delivery = delivery.select(*_SCHEMA.names).to(_SCHEMA)
         same_arrivals = _arrivals_of(delivery)
-        tallies = (
-            delivery.selectExpr(*_SCHEMA.names, "1 AS change", "false AS is_loaded")
-            .unionByName(self.loaded.read().where(same_arrivals).selectExpr("*", "-1 AS change", "true AS is_loaded"))
-            .union(self.quarantine.read().where(same_arrivals).selectExpr(*_SCHEMA.names, "-1", "false"))
-        )
-        counts = named(missing="sum(change)", is_new="NOT bool_or(is_loaded)")
-        lacking = materialize(tallies.groupBy(*_SCHEMA.names).agg(*counts).where("missing > 0"))
-        lacking = lacking.select("*", *named(flaw=_FLAW, to_load="INT(flaw IS NULL AND is_new)"))
-        any_to_load, any_to_set_aside = lacking.selectExpr("bool_or(to_load = 1)", "bool_or(missing > to_load)").first()
-        if any_to_load:
-            self.loaded.commit(lacking.where("to_load = 1"))
-        if any_to_set_aside:
-            rest = repeat_rows(lacking, "missing - to_load")
-            self.quarantine.commit(rest.select("*", *named(outcome="coalesce(flaw, 'repeat')")))
+        sound, stored = delivery.where(f"{_FLAW} IS NULL"), self.loaded.read().where(same_arrivals)
+        repeats, distinct_rows = _survey(sound)
+        # One shuffle brings equal rows together and leaves each task a few days to write.
+        both = _changes(sound, stored).repartitionByRange(tasks_for(delivery, stored), *_DAY_FIRST)
+        new = both.groupBy(*_SCHEMA.names).agg(*named(is_new="min(change) > 0")).where("is_new")
+        if distinct_rows > stored.count() or not new.isEmpty():
+            self.loaded.commit(new)
+
+        kept = self.loaded.read().unionByName(self.quarantine.read().drop("outcome")).where(same_arrivals)
+        doubtful = _flawed_or_repeated(_changes(delivery, kept), repeats)
+        lacking = materialize(doubtful.groupBy(*_SCHEMA.names).agg(*named(missing="sum(change)")).where("missing > 0"))
+        if not lacking.isEmpty():
+            rest = repeat_rows(lacking, "missing")
+            self.quarantine.commit(rest.select("*", *named(outcome=f"coalesce({_FLAW}, 'repeat')")))
 
     def observations(self) -> DataFrame:
         """The loaded rows, to serve as ``Tables.observations``."""
@@ -61,6 +69,30 @@ class ObservationStore:
         return stored.groupBy("crawl_date", "outcome").agg(*named(row_count="count(*)", units=total("upd")))
 
 
+def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of both, with a ``change`` of 1 if delivered and of -1 if stored."""
+    return delivered.selectExpr(*_SCHEMA.names, "1 AS change").union(stored.selectExpr(*_SCHEMA.names, "-1"))
+
+
+def _survey(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A filter with a bit for every repeated row, and a lower bound on the distinct rows. Only hashes are shuffled."""
+    contents = rows.groupBy(*named(content=_CONTENT)).count()
+    slots = contents.groupBy(*named(slot=f"IF(count > 1, {_slot('content')}, NULL)"))
+    slots = materialize(slots.agg(*named(bits="bit_or(shiftleft(1L, INT(content & 63)))", contents="count(*)")))
+    return slots.select("slot", "bits"), slots.selectExpr(total("contents")).first()[0]
+
+
+def _flawed_or_repeated(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows that may belong in the quarantine. Like a Bloom filter, ``repeats`` lets a few others pass too."""
+    marked = rows.select("*", *named(content=_CONTENT))
+    marked = marked.join(F.broadcast(repeats), F.expr(f"slot = {_slot('content')}"), "left")
+    return marked.where(f"{_FLAW} IS NOT NULL OR bit_get(bits, INT(content & 63)) = 1").select(*rows.columns)
+
+
+def _slot(content: str) -> str:
+    return f"shiftrightunsigned({content}, {64 - _SLOT_BITS})"
+
+
 def _arrivals_of(delivery: DataFrame) -> str:
     """A constant predicate for the stored rows that can equal one of the delivery's, so that the rest is not read."""
     days, earliest, latest = delivery.selectExpr(
