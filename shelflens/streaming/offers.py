@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import percent
 from shelflens.functions.columns import named
 from shelflens.operators.joins import splittable
-from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, listing_days
+from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, distinct_days, in_day_ranges, listing_days
 from shelflens.operators.peer_lists import CRAWL_MONTH, MONTH, SHOP, monthly_links
 from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.sellers import authorized_sellers, with_authorization, with_seller
@@ -40,7 +40,7 @@ class UnauthorizedBuybox(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables) -> None:
         schema = f"{_SHOP_DAY_COLUMNS}, wins bigint, unauthorized_wins bigint, unauthorized_percent decimal(15,2)"
         win_schema = f"{_SHOP_DAY_COLUMNS}, sku string, seller string, is_authorized boolean"
-        self.wins = table_by_week(spark, f"{folder}/wins", win_schema)
+        self.wins = table_by_week(spark, f"{folder}/wins", win_schema, rebalance=False)
         super().__init__(folder, StoredTable(spark, f"{folder}/days", schema))
         self._authorized = materialize(authorized_sellers(tables.sellers))
 
@@ -48,24 +48,28 @@ class UnauthorizedBuybox(StreamingJob):
         return with_seller(stream.where(f"{HAS_KEY} AND buybox IS NOT NULL")).select(*LISTING_DAY, "seller")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.wins.commit(with_week(with_authorization(batch, self._authorized)), f"batch-{batch_id}")
+        judged = in_day_ranges(with_authorization(batch, self._authorized), tasks_for(batch))
+        arrived = self.wins.commit(with_week(judged), f"batch-{batch_id}")
         unauthorized = "count_if(NOT is_authorized)"
         counts = named(
             wins="count(*)", unauthorized_wins=unauthorized, unauthorized_percent=percent(unauthorized, "count(*)")
         )
-        self.table.commit(
-            _on_days_of(on_days(self.wins.read(), distinct_days(arrived)), arrived)
+        wins = on_days(self.wins.read(), distinct_days(arrived))
+        days = (
+            wins.repartition(tasks_for(wins), *LISTING_DAY, "seller")
             .groupBy(*LISTING_DAY, "seller")
             .agg(*named(is_authorized="bool_or(is_authorized)"))
             .groupBy(*_SHOP_DAY)
             .agg(*counts)
         )
+        self.table.commit(_on_days_of(days, arrived))
 
     def result(self) -> DataFrame:
         return newest_per_key(self.table.batches(), _SHOP_DAY)
 
     def compact(self) -> None:
-        self.wins.replace(self.wins.read().distinct())
+        wins = self.wins.read()
+        self.wins.replace(in_day_ranges(wins, tasks_for(wins)).distinct())
         super().compact()
 
 
