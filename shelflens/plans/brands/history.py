@@ -13,10 +13,19 @@ from shelflens.functions.arithmetic import percent, weighted_mean
 from shelflens.functions.columns import named
 from shelflens.functions.dates import date_literal, month_start, week_start
 from shelflens.operators.joins import with_group_totals
-from shelflens.operators.listing_days import HAS_KEY
-from shelflens.operators.market import LISTING, MARKET, daily_sales, market_listings, market_rows, market_total
+from shelflens.operators.listing_days import HAS_KEY, days_by_listing
+from shelflens.operators.market import (
+    LISTING,
+    MARKET,
+    daily_sales,
+    join_listings,
+    market_listings,
+    market_rows,
+    market_total,
+)
 from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.rivals import strongest_rivals
+from shelflens.operators.splitting import tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.schemas import SCORES
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -156,7 +165,9 @@ def brand_sales_anomalies(tables: Tables, min_days: int = 14, deviations: float
     ``mad`` is the median absolute deviation. Unlike a standard deviation, it is not inflated by the
     very outliers it is meant to find.
     """
-    days = daily_sales(market_rows(tables).where("brand IS NOT NULL"), ["brand"], ["upd"])
+    sold = days_by_listing(tables.observations, upd="sum(upd)")
+    days = daily_sales(join_listings(sold, market_listings(tables).where("brand IS NOT NULL")), ["brand"], ["upd"])
+    days = days.repartition(tasks_for(tables.observations), *MARKET, "brand")
     return (
         days.select("*", *named(days=f"count(*) OVER ({_PER_BRAND})", median_units=f"median(upd) OVER ({_PER_BRAND})"))
         .select("*", *named(mad=f"median(abs(upd - median_units)) OVER ({_PER_BRAND})"))
