@@ -78,9 +78,14 @@ def market_rows(tables: Tables, *attributes: str) -> DataFrame:
     return join_listings(tables.observations, market_listings(tables, *attributes))
 
 
+def times_copies(measure: str) -> str:
+    """A measure of a market row, counted ``copies`` times."""
+    return f"IF(copies = 1, {measure}, {measure} * copies)"  # multiplying decimals is slow
+
+
 def market_total(measure: str, where: str | None = None) -> str:
     """The sum of a measure over market rows, each counted ``copies`` times."""
-    return total(f"IF(copies = 1, {measure}, {measure} * copies)", where)  # multiplying decimals is slow
+    return total(times_copies(measure), where)
 
 
 def daily_sales(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:

@@ -20,9 +20,17 @@ from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name
 from shelflens.operators.joins import join_null_safe, splittable
-from shelflens.operators.market import LISTING, MARKET, daily_sales, join_listings, market_listings, market_total
+from shelflens.operators.market import (
+    LISTING,
+    MARKET,
+    daily_sales,
+    join_listings,
+    market_listings,
+    market_total,
+    times_copies,
+)
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.extent import Extent, on_requested_days
+from shelflens.plans.report.extent import Extent, of_listings, on_requested_days
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
 from shelflens.sources.tables import MARKET_TABLES, Tables
@@ -207,6 +215,23 @@ class ProductBatch(ReportBatch):
         seller = {"seller": f"IF(is_requested, {clean_name('buybox')}, NULL)"} if by_seller else {}
         return materialize(self.spans(self._listings.drop("sku_title", "place"), parts, **seller).drop("is_requested"))
 
+    def product_days(self, parts: Mapping[str, str], measures: Iterable[str]) -> DataFrame:
+        """``product_spans`` in which every current day is a span of its own, with the sums of ``measures`` as well.
+
+        A market's rows lie together, so that later sums over them shrink before they are shuffled. A large market is
+        still split between tasks.
+        """
+        listings = self._listings.drop("sku_title", "place", "is_requested")
+        sums = {measure: f"sum({measure})" for measure in measures}
+        days = _per_span(self._market_rows(listings, "period_start"), listings.columns, {**sums, **parts})
+        return materialize(days.hint("rebalance", *MARKET))
+
+    def requested_spans(self, parts: Mapping[str, str]) -> DataFrame:
+        """``product_spans`` by seller, of just the listings with a requested brand. The others are never shuffled."""
+        listings = self._listings.where("is_requested").drop("sku_title", "place", "is_requested")
+        rows = join_listings(of_listings(self._observations(self.options.window_start), listings), listings)
+        return materialize(_per_span(rows, [*listings.columns, *named(seller=clean_name("buybox"))], parts))
+
     @cached_property
     def most_products(self) -> int:
         """At least the number of products in the largest requested market."""
@@ -235,5 +260,11 @@ def measures_of(sums: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(name.partition("_")[2] for name in sums))
 
 
+def as_chart_days(product_days: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
+    """Rows that add up to the same sums as the ``chart_days`` do, and so can stand in for them."""
+    counted = named(**{measure: f"coalesce({times_copies(measure)}, 0)" for measure in measures})
+    return product_days.select(*MARKET, *by, *counted, "crawl_date")
+
+
 def _per_span(rows: DataFrame, key: Sequence[str | Column], parts: Mapping[str, str]) -> DataFrame:
     return rows.groupBy(*key, "span").agg(*named(**parts, crawl_date="max(crawl_date)")).drop("span")

@@ -14,10 +14,10 @@ from shelflens.functions.dates import date_literal
 from shelflens.functions.text import json_text
 from shelflens.operators.market import MARKET, market_listings
 from shelflens.operators.nesting import Elements, nest
-from shelflens.plans.report.batch import ProductBatch, measures_of
+from shelflens.plans.report.batch import ProductBatch, as_chart_days, measures_of
 from shelflens.plans.report.category import CATEGORY_SUMS, category_arrays
 from shelflens.plans.report.options import ReportOptions, ReportRequest
-from shelflens.plans.report.product import SCORECARD_PARTS, product_arrays
+from shelflens.plans.report.product import FIGURE_PARTS, MARKET_PARTS, product_arrays
 from shelflens.plans.report.quality import SCORE_PARTS, listing_scores
 from shelflens.plans.report.subcategory import SHELF_AND_BRAND, subcategory_arrays
 from shelflens.session import concurrently
@@ -33,8 +33,8 @@ BODY = ["section_1", "section_2", "section_3", "channel_details"]
 def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """One nested report per row of ``tables.requests``: ``request_id``, ``HEADER`` and ``BODY``.
 
-    Observations are read twice: for sums per market, sub-category and brand, and for spans per
-    listing. The three sections are built side by side from those much smaller tables.
+    Observations are read twice: the sales and impressions of all listings, and the other columns of the
+    requested brands' listings alone. The three sections are built side by side from the sums of both.
     """
     spark = tables.requests.sparkSession
     batch, *_ = concurrently(
@@ -43,13 +43,14 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         lambda: require_unique_ids(tables, "clients"),
         lambda: require_unique_ids(tables, "requests"),
     )
-    days, spans, _ = concurrently(
+    measures = measures_of(CATEGORY_SUMS)
+    spans, own, _ = concurrently(
         spark,
-        lambda: batch.chart_days(SHELF_AND_BRAND, measures_of(CATEGORY_SUMS)),
-        lambda: batch.product_spans(SCORECARD_PARTS | SCORE_PARTS, by_seller=True),
+        lambda: batch.product_days(MARKET_PARTS, measures),
+        lambda: batch.requested_spans(FIGURE_PARTS | SCORE_PARTS),
         lambda: batch.most_products,
     )
-    scores = listing_scores(batch, spans)
+    days, scores = as_chart_days(spans, SHELF_AND_BRAND, measures), listing_scores(batch, own)
 
     def packed(name: str, arrays: Mapping[str, Elements]) -> DataFrame:
         return batch.section(arrays).selectExpr("request_id", f"struct({', '.join(arrays)}) AS {name}")
@@ -59,7 +60,7 @@ def brand_reports(tables: Tables, options: ReportOptions = ReportOptions()) -> D
         spark,
         lambda: materialize(packed("section_1", category_arrays(batch, days, scores))),
         lambda: materialize(packed("section_2", subcategory_arrays(batch, days, scores))),
-        lambda: packed("section_3", product_arrays(batch, spans)),
+        lambda: packed("section_3", product_arrays(batch, spans, own)),
     )
     reports = _headers(batch).join(category, "request_id").join(subcategory, "request_id").join(product, "request_id")
     return reports.select("request_id", *HEADER, *BODY)

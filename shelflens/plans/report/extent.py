@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.functions.dates import within_ranges
+from shelflens.operators.market import LISTING
 from shelflens.operators.peer_lists import MONTH, SHOP
 from shelflens.sources.tables import Tables
 
 MAX_LISTED_VALUES = 5000
 RANGES_PER_COLUMN = 64
 CALENDAR_SLOTS = 1 << 20  # of 24 bytes each
+LISTING_SLOTS = 1 << 19  # of 16 bytes each
 
 _PRUNED_BY = {"observations": SHOP, "catalog": SHOP, "brands": SHOP, "peers": [*SHOP, *MONTH], "sellers": ["client_id"]}
 
@@ -85,6 +87,14 @@ def on_requested_days(
     return rows.select(*observations.columns, *spans)
 
 
+def of_listings(observations: DataFrame, listings: DataFrame) -> DataFrame:
+    """The observations of these listings and perhaps a few more, by a Bloom filter of bounded size."""
+    key = f"xxhash64({', '.join(f'STRING({name})' for name in LISTING)})"
+    slot, bit = f"shiftrightunsigned({key}, 6) & {LISTING_SLOTS - 1}", f"shiftleft(1L, INT({key} & 63))"
+    wanted = listings.groupBy(*named(slot=slot)).agg(*named(bits=f"bit_or({bit})"))
+    return observations.join(F.broadcast(wanted), F.expr(f"slot = ({slot}) AND (bits & {bit}) <> 0"), "left_semi")
+
+
 def _bit(day: str) -> str:
     """A day's bit in a mask; a shift takes its distance modulo 64."""
     return f"shiftleft(1L, unix_date({day}))"

@@ -62,7 +62,8 @@ BUYBOX = {
 }
 
 _IDENTITY = ["sku_title", "sku", "curr_bsr", "prev_bsr", "sku_url"]
-SCORECARD_PARTS = RANK_PARTS | IMPRESSION_PARTS | FIGURE_PARTS
+MARKET_PARTS = RANK_PARTS | IMPRESSION_PARTS  # all that a scorecard needs of other brands' products
+SCORECARD_PARTS = MARKET_PARTS | FIGURE_PARTS
 SCORECARD_FIELDS = [*_IDENTITY, *PRICE_AND_RATING, *OUT_OF_STOCK, *REVIEWS, *IMPRESSION_SUMS, *BUYBOX]
 
 
@@ -149,18 +150,21 @@ def market_product_figures(batch: ReportBatch, figures: Mapping[str, str]) -> Da
     return batch.per_request(rows.groupBy("scope", "sku").agg(*named(**figures)), "sku", *figures)
 
 
-def product_scorecard(batch: ProductBatch, spans: DataFrame) -> DataFrame:
-    """Every figure about each request's top products. Rows that are equal throughout collapse."""
-    top = materialize(top_products(batch, spans))
-    figures = top_product_figures(batch, top, spans, PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX)
+def product_scorecard(batch: ProductBatch, spans: DataFrame, own: DataFrame | None = None) -> DataFrame:
+    """Every figure about each request's top products. Rows that are equal throughout collapse.
+
+    Given ``own``, the ``requested_spans`` with ``FIGURE_PARTS``, the other ``spans`` need only ``MARKET_PARTS``.
+    """
+    top, own = materialize(top_products(batch, spans)), spans if own is None else own
+    figures = top_product_figures(batch, top, own, PRICE_AND_RATING | OUT_OF_STOCK | REVIEWS | BUYBOX)
     visibility = visibility_index(batch, peer_impressions(batch, top, spans))
     cards = top.join(figures, _PRODUCT).join(visibility, _PRODUCT, "left")
     return batch.per_own_request(cards.select("scope", "brand", *SCORECARD_FIELDS).distinct(), *SCORECARD_FIELDS)
 
 
-def product_arrays(batch: ProductBatch, spans: DataFrame) -> dict[str, Elements]:
+def product_arrays(batch: ProductBatch, spans: DataFrame, own: DataFrame | None = None) -> dict[str, Elements]:
     """The section's one array. Rows of the same rank can differ only in address and visibility."""
-    cards = Elements(product_scorecard(batch, spans), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
+    cards = Elements(product_scorecard(batch, spans, own), SCORECARD_FIELDS, ["curr_bsr", "sku_url", *IMPRESSION_SUMS])
     return {"top_products": cards}
 
 
