@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.arithmetic import total
+from shelflens.functions.arithmetic import filtered, total
 from shelflens.functions.columns import named
 from shelflens.functions.dates import among_days
 from shelflens.operators.listing_days import HAS_KEY
@@ -22,6 +22,8 @@ _DAY_FIRST = ["crawl_date", *(name for name in _SCHEMA.names if name != "crawl_d
 
 _CONTENT = f"xxhash64({', '.join(_SCHEMA.names)})"
 _SLOT_BITS = 20  # a million slots of 64 bits at most
+_FEW_REPEATS = 0.25  # beyond this share, setting repeated rows apart saves too little
+_FILES_PER_SORTED_FILE = 8  # leaves room for late rows, which add a few days to each task
 
 
 class ObservationStore:
@@ -45,15 +47,20 @@ class ObservationStore:
         delivery = delivery.select(*_SCHEMA.names).to(_SCHEMA)
         same_arrivals = _arrivals_of(delivery)
         sound, stored = delivery.where(f"{_FLAW} IS NULL"), self.loaded.read().where(same_arrivals)
-        repeats, distinct_rows = _survey(sound)
-        # One shuffle brings equal rows together and leaves each task a few days to write.
-        both = _changes(sound, stored).repartitionByRange(tasks_for(delivery, stored), *_DAY_FIRST)
-        new = both.groupBy(*_SCHEMA.names).agg(*named(is_new="min(change) > 0")).where("is_new")
+        both = _changes(sound, stored)
+        repeats, distinct_rows, repeated_rows = _survey(both)
+        if repeated_rows <= _FEW_REPEATS * distinct_rows and _lies_by_day(delivery):
+            # A row whose hash occurs once is new, and is written from where it lies. Only the others are compared.
+            compared = _new_rows(_marked(both, repeats).where("seen_twice")).hint("rebalance", "crawl_date")
+            new = _marked(sound, repeats).where("NOT seen_twice").select(*_SCHEMA.names).union(compared)
+        else:
+            # One shuffle brings equal rows together and leaves each task a few days to write.
+            new = _new_rows(both.repartitionByRange(tasks_for(delivery, stored), *_DAY_FIRST))
         if distinct_rows > stored.count() or not new.isEmpty():
             self.loaded.commit(new)
 
         kept = self.loaded.read().unionByName(self.quarantine.read().drop("outcome")).where(same_arrivals)
-        doubtful = _flawed_or_repeated(_changes(delivery, kept), repeats)
+        doubtful = _marked(_changes(delivery, kept), repeats).where(f"{_FLAW} IS NOT NULL OR delivered_twice")
         lacking = materialize(doubtful.groupBy(*_SCHEMA.names).agg(*named(missing="sum(change)")).where("missing > 0"))
         if not lacking.isEmpty():
             rest = repeat_rows(lacking, "missing")
@@ -74,19 +81,39 @@ def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return delivered.selectExpr(*_SCHEMA.names, "1 AS change").union(stored.selectExpr(*_SCHEMA.names, "-1"))
 
 
-def _survey(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A filter with a bit for every repeated row, and a lower bound on the distinct rows. Only hashes are shuffled."""
-    contents = rows.groupBy(*named(content=_CONTENT)).count()
+def _new_rows(changes: DataFrame) -> DataFrame:
+    """Each row of ``_changes`` that is delivered and not stored, once."""
+    return changes.groupBy(*_SCHEMA.names).agg(*named(is_new="min(change) > 0")).where("is_new").drop("is_new")
+
+
+def _lies_by_day(rows: DataFrame) -> bool:
+    """Whether writing the rows from where they lie gives not many more files than sorting them by day would."""
+    files = rows.select("crawl_date", F.spark_partition_id().alias("task")).distinct()
+    fewest = "count(DISTINCT task) + count(DISTINCT crawl_date)"
+    return files.selectExpr(f"count(*) <= {_FILES_PER_SORTED_FILE} * ({fewest})").first()[0]
+
+
+def _survey(changes: DataFrame) -> tuple[DataFrame, int, int]:
+    """A filter with bits for every repeated row, a lower bound on the distinct rows, and an upper one on the repeated.
+
+    Only hashes are shuffled.
+    """
+    contents = changes.groupBy(*named(content=_CONTENT)).agg(*named(count="count(*)", delivered="count_if(change > 0)"))
+    bits = "bit_or(shiftleft(1L, INT(content & 63)))"
+    masks = named(seen_bits=bits, delivered_bits=filtered(bits, "delivered > 1"))
     slots = contents.groupBy(*named(slot=f"IF(count > 1, {_slot('content')}, NULL)"))
-    slots = materialize(slots.agg(*named(bits="bit_or(shiftleft(1L, INT(content & 63)))", contents="count(*)")))
-    return slots.select("slot", "bits"), slots.selectExpr(total("contents")).first()[0]
+    slots = materialize(slots.agg(*masks, *named(contents="count(*)", rows="sum(count)")))
+    counts = slots.selectExpr(total("contents"), total("rows", "slot IS NOT NULL")).first()
+    return slots.drop("contents", "rows"), *counts
 
 
-def _flawed_or_repeated(rows: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The rows that may belong in the quarantine. Like a Bloom filter, ``repeats`` lets a few others pass too."""
+def _marked(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add whether each row was ``seen_twice`` and ``delivered_twice``. Like a Bloom filter, this marks a few more."""
     marked = rows.select("*", *named(content=_CONTENT))
     marked = marked.join(F.broadcast(repeats), F.expr(f"slot = {_slot('content')}"), "left")
-    return marked.where(f"{_FLAW} IS NOT NULL OR bit_get(bits, INT(content & 63)) = 1").select(*rows.columns)
+    is_set = "bit_get(coalesce({}, 0), INT(content & 63)) = 1".format
+    marks = named(seen_twice=is_set("seen_bits"), delivered_twice=is_set("delivered_bits"))
+    return marked.select(*rows.columns, *marks)
 
 
 def _slot(content: str) -> str:

@@ -30,3 +30,24 @@ def test_rows_with_equal_hashes_are_told_apart(spark, tmp_path, monkeypatch):
     store.load(rows.union(rows.where("sku = '7'")))
 
     assert rows_by_outcome(store) == {"loaded": 30, "repeat": 3}
+
+
+def test_rows_that_arrive_by_day_are_shuffled_only_if_they_repeat(spark, tmp_path):
+    review = "concat_ws('', transform(sequence(1, 8), i -> sha2(concat_ws(',', n, day, i), 512)))"  # 1,024 bytes
+    rows, store = one_shop(spark, 1000, 3, review=review).observations, ObservationStore(spark, str(tmp_path))
+    store.load(rows.where("sku = '8'"))
+
+    with measured(spark) as stages:
+        store.load(rows.union(rows.where("sku = '7'")))
+
+    assert rows_by_outcome(store) == {"loaded": 3000, "repeat": 3}
+    assert sum(stage.bytes_shuffled for stage in stages) < 0.1 * 3000 * 1024
+
+
+def test_scattered_days_are_gathered_into_few_files(spark, tmp_path):
+    store = ObservationStore(spark, str(tmp_path))
+
+    store.load(one_shop(spark, 100, 20).observations.repartition(20, "sku"))
+
+    assert rows_by_outcome(store) == {"loaded": 2000}
+    assert len(store.observations().inputFiles()) <= 20 + spark.sparkContext.defaultParallelism
