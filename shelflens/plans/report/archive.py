@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.columns import named
 from shelflens.functions.text import REPORT_JSON
+from shelflens.operators.peer_lists import SHOP
 from shelflens.operators.splitting import split_by
 from shelflens.plans.report.document import BODY, HEADER, brand_reports
 from shelflens.plans.report.options import ReportOptions
 from shelflens.plans.report.schema import ARRAY_PATHS, DOCUMENT_SCHEMA
 from shelflens.sinks.stored import StoredTable
-from shelflens.sources.tables import Tables
+from shelflens.sources.tables import Tables, require_unique_ids
 from shelflens.sources.workspace import materialize, new_folder
 
 
@@ -45,12 +46,16 @@ class ReportArchive:
     ) -> None:
         """Make and store the reports that the archive lacks; finished ones are never touched.
 
-        The lowest ids come first, in up to ``commits`` instalments, and a stop loses only the
-        one in progress. Each instalment reads the days of its own requests, so use few. ``stop_after``
-        ends the run after that many on purpose, to fit a maintenance window.
+        They are stored in up to ``commits`` instalments, and a stop loses only the one in progress. Requests
+        take their turn by client, channel and id, so that instalments don't each work through the same shops'
+        observations. ``stop_after`` ends the run after that many on purpose, to fit a maintenance window.
         """
-        missing = materialize(tables.requests.join(self.published(), "request_id", "left_anti"))
-        for requests in split_by(missing, "request_id", commits)[:stop_after]:
+        missing = tables.requests.join(self.published(), "request_id", "left_anti")
+        queue = materialize(missing.sort(*SHOP, "request_id").withColumn("turn", F.monotonically_increasing_id()))
+        # A repeated id may fall into two instalments, neither of which would notice it.
+        require_unique_ids(replace(tables, requests=queue), "requests")
+        for part in split_by(queue, "turn", commits)[:stop_after]:
+            requests = part.drop("turn")
             if requests.isEmpty():
                 continue
             reports, instalment = brand_reports(replace(tables, requests=requests), options), uuid.uuid4().hex

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
+from shelflens import SourceError
 from shelflens.plans.report.archive import ReportArchive
 from shelflens.sinks.stored import StoredTable
 from tests.rows import tables_of
@@ -21,3 +24,34 @@ def test_documents_are_stored_compressed_and_read_together_with_plain_ones(spark
     StoredTable(spark, str(tmp_path), plain.schema, "shard", "json").commit(plain)
     found = {row.request_id: json.loads(row.report) for row in archive.documents().collect()}
     assert found == {1: json.loads(document), 2: {"client_id": 7}}
+
+
+def two_shops(spark, requests):
+    """The worked case for clients 1 and 2, with a request for each pair of an id and a client."""
+    case = {role: rows + worked_case(2)[role] for role, rows in worked_case().items()}
+    asked = [case["requests"][0] | {"request_id": n, "client_id": shop, "channel_id": shop} for n, shop in requests]
+    return tables_of(spark, case | {"requests": asked})
+
+
+def test_a_shop_is_worked_through_by_one_instalment_and_a_request_without_a_shop_is_kept(spark, tmp_path):
+    requests = [(0, 2), (1, 1), (2, 2), (3, 1), (4, None)]
+    tables, archive = two_shops(spark, requests), ReportArchive(spark, str(tmp_path))
+
+    archive.publish(tables, commits=2, stop_after=1)
+    assert sorted(row.request_id for row in archive.published().collect()) == [1, 3, 4]
+
+    archive.publish(tables)
+    assert sorted(archive.reports().select("request_id", "client_id").collect()) == requests
+
+
+def test_an_id_that_two_shops_share_is_refused(spark, tmp_path):
+    archive = ReportArchive(spark, str(tmp_path))
+    with pytest.raises(SourceError, match="request_id 7 is repeated"):
+        archive.publish(two_shops(spark, [(7, 1), (7, 2)]), commits=2)
+    assert archive.documents().isEmpty()
+
+
+def test_no_requests_leave_the_archive_empty(spark, tmp_path):
+    archive = ReportArchive(spark, str(tmp_path))
+    archive.publish(two_shops(spark, []), commits=2)
+    assert archive.documents().isEmpty()
