brand_report: carry the charts' days a week to a row

Symptom: The report shuffled 887 MB for 0.11 GB of input.
Evidence: Every listing had a row with all its names and six sums for each current day, although the charts show only two sums by day. Those 2.09 million rows took 176 MB to sum, 153 MB to gather by market and 60 MB to meet the peer lists.
Fix: Units and impressions are pivoted into weekday columns, so a listing has a row per span and week (0.83 million rows). The charts are summed and joined by week, and unpivoted last.
Effect: at 1 GB of input CPU 1598 -> 1350 s, shuffle 6.80 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 773 -> 571 MB; at 6 GB of input CPU 6682 -> 5273 s, shuffle 52.35 -> 42.26 GB, spill 1.40 -> 0.10 GB, read 7.88 -> 7.88 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1074 -> 973 MB; with hot keys, at 1 GB of input CPU 1390 -> 1298 s, shuffle 4.80 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 672 -> 454 MB.

@@ -16,6 +16,7 @@ from shelflens.functions.arithmetic import total
 from shelflens.functions.columns import named
 from shelflens.functions.text import clean_name
 from shelflens.operators.joins import splittable
+from shelflens.operators.weeks import WEEKDAYS
 from shelflens.sources.tables import Tables
 
 LISTING = ["client_id", "channel_id", "sku"]
@@ -95,5 +96,6 @@ def daily_sales(rows: DataFrame, by: Sequence[str], measures: Iterable[str]) ->
 
 
 def summed_days(days: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """``daily_sales`` summed to fewer ``by`` columns; each keyword names the sum of a measure."""
-    return days.groupBy(*MARKET, *by, "crawl_date").agg(*named(**{name: total(of) for name, of in measures.items()}))
+    """Days that are pivoted by ``week``, summed to fewer ``by`` columns; each keyword names the sum of a measure."""
+    sums = {f"{name}_{day}": f"sum({of}_{day})" for name, of in measures.items() for day in WEEKDAYS}
+    return days.where("week IS NOT NULL").groupBy(*MARKET, *by, "week").agg(*named(**sums))

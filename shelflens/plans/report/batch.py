@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import filtered
 from shelflens.functions.columns import named
+from shelflens.functions.dates import week_start
 from shelflens.functions.text import clean_name
 from shelflens.operators.joins import join_null_safe, splittable
 from shelflens.operators.market import (
@@ -30,6 +31,7 @@ from shelflens.operators.market import (
     times_copies,
 )
 from shelflens.operators.nesting import Elements, nest
+from shelflens.operators.weeks import by_weekday, single_days, week_total, weekday_sums
 from shelflens.plans.report.extent import Extent, of_listings, on_requested_days
 from shelflens.plans.report.options import ReportOptions
 from shelflens.session import concurrently
@@ -39,6 +41,8 @@ from shelflens.sources.workspace import materialize, materialize_for_joins
 # Prefixes of the current and the previous period; rows carry the flags is_curr and is_prev.
 PERIODS = ("curr", "prev")
 SCOPE_ARGUMENTS = [*MARKET, "as_of", "period_start"]
+# The measures that charts show day by day.
+CHARTED = ("upd", "overall_impressions")
 
 
 def period_sums(names: Iterable[str]) -> dict[str, str]:
@@ -85,6 +89,15 @@ class RequestScopes:
             f"coalesce(crawl_date >= {self.options.previous_start} AND crawl_date < period_start, false) AS is_prev",
         )
 
+    def current_weeks(self, weeks: DataFrame) -> DataFrame:
+        """Of rows with a ``week`` and a scope's two dates, those that can hold a current day."""
+        first_day = f"greatest(period_start, {self.options.window_start})"
+        return weeks.where(f"period_start <= as_of AND week BETWEEN {week_start(first_day)} AND as_of")
+
+    def current_days(self, weeks: DataFrame, *sums: str) -> DataFrame:
+        """Such rows as a row for each current ``crawl_date``, with its ``sums``."""
+        return self.in_periods(single_days(weeks, *sums)).where("is_curr")
+
     def sum_periods(self, market_days: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """The named ``period_sums`` per scope and ``by`` columns, materialized."""
         return materialize(self.in_scopes(market_days).groupBy("scope", *by).agg(*named(**period_sums(sums))))
@@ -165,9 +178,18 @@ class ReportBatch(RequestScopes):
         return daily_sales(self._market_rows(self._listings), by, measures)
 
     def market_spans(self, by: Sequence[str], measures: Iterable[str], for_charts: bool = False) -> DataFrame:
-        """The same per span, which is far fewer rows. ``for_charts``, every current day is a span of its own."""
+        """The same per span, which is far fewer rows.
+
+        ``for_charts``, spans of current days are divided by ``week``, and also hold the ``CHARTED`` measures
+        ``by_weekday``. Other spans have no week.
+        """
         rows = self._market_rows(self._listings, "period_start" if for_charts else None)
-        return _per_span(rows, [*MARKET, *by], {measure: market_total(measure) for measure in measures})
+        if not for_charts:
+            return _per_span(rows, [*MARKET, *by], {measure: market_total(measure) for measure in measures})
+        charted, others = _charted_and_others(measures)
+        sums = {measure: market_total(measure) for measure in others}
+        daily = weekday_sums(**{measure: times_copies(measure) for measure in charted})
+        return _with_totals(_per_chart_span(rows, [*MARKET, *by], sums | daily), charted)
 
     def chart_days(self, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
         """``market_spans`` for charts, materialized, since those also need their ``sum_periods``."""
@@ -216,14 +238,17 @@ class ProductBatch(ReportBatch):
         return materialize(self.spans(self._listings.drop("sku_title", "place"), parts, **seller).drop("is_requested"))
 
     def product_days(self, parts: Mapping[str, str], measures: Iterable[str]) -> DataFrame:
-        """``product_spans`` in which every current day is a span of its own, with the sums of ``measures`` as well.
+        """``product_spans`` by ``week`` as for charts, with sums of ``measures``; ``CHARTED`` ones only ``by_weekday``.
 
         A market's rows lie together, so that later sums over them shrink before they are shuffled. A large market is
         still split between tasks.
         """
         listings = self._listings.drop("sku_title", "place", "is_requested")
-        sums = {measure: f"sum({measure})" for measure in measures}
-        days = _per_span(self._market_rows(listings, "period_start"), listings.columns, {**sums, **parts})
+        charted, others = _charted_and_others(measures)
+        sums = {measure: f"sum({measure})" for measure in others}
+        daily = weekday_sums(**{measure: measure for measure in charted})
+        rows = self._market_rows(listings, "period_start")
+        days = _per_chart_span(rows, listings.columns, {**sums, **parts, **daily})
         return materialize(days.hint("rebalance", *MARKET))
 
     def requested_spans(self, parts: Mapping[str, str]) -> DataFrame:
@@ -262,8 +287,27 @@ def measures_of(sums: Iterable[str]) -> list[str]:
 
 def as_chart_days(product_days: DataFrame, by: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """Rows that add up to the same sums as the ``chart_days`` do, and so can stand in for them."""
-    counted = named(**{measure: f"coalesce({times_copies(measure)}, 0)" for measure in measures})
-    return product_days.select(*MARKET, *by, *counted, "crawl_date")
+    charted, others = _charted_and_others(measures)
+    counted = named(**{measure: f"coalesce({times_copies(measure)}, 0)" for measure in others})
+    daily = named(**{day: times_copies(day) for day in by_weekday(*charted)})
+    return _with_totals(product_days.select(*MARKET, *by, "week", *counted, *daily, "crawl_date"), charted)
+
+
+def _charted_and_others(measures: Iterable[str]) -> tuple[list[str], list[str]]:
+    names = list(measures)
+    return [name for name in names if name in CHARTED], [name for name in names if name not in CHARTED]
+
+
+def _with_totals(spans: DataFrame, charted: Sequence[str]) -> DataFrame:
+    return spans.select("*", *named(**{measure: week_total(measure) for measure in charted}))
+
+
+def _per_chart_span(rows: DataFrame, key: Sequence[str], parts: Mapping[str, str]) -> DataFrame:
+    """Days that no chart shows need not be told apart, so they have no ``week`` and share one ``weekday``."""
+    day = named(
+        week=f"IF(is_charted, {week_start('crawl_date')}, NULL)", weekday="IF(is_charted, weekday(crawl_date), 0)"
+    )
+    return _per_span(rows.select("*", *day), [*key, "week"], parts)
 
 
 def _per_span(rows: DataFrame, key: Sequence[str | Column], parts: Mapping[str, str]) -> DataFrame:

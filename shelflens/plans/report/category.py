@@ -70,8 +70,9 @@ def daily_trend(batch: ReportBatch, days: DataFrame, rivals: DataFrame, *measure
     """Current daily sums of the brand and its rivals by each ``measure`` beside the market's; gaps are not filled."""
     brands = summed_days(days, ["brand"], **{_DAILY_FIELDS[measure][0]: measure for measure in measures})
     markets = summed_days(days, [], **{_DAILY_FIELDS[measure][1]: measure for measure in measures})
-    shown = batch.in_periods(brands.join(_shown_brands(batch, rivals, measures), [*MARKET, "brand"]))
-    return shown.where("is_curr").join(splittable(markets), [*MARKET, "crawl_date"])
+    shown = batch.current_weeks(brands.join(_shown_brands(batch, rivals, measures), [*MARKET, "brand"]))
+    fields = [field for measure in measures for field in _DAILY_FIELDS[measure]]
+    return batch.current_days(shown.join(splittable(markets), [*MARKET, "week"]), *fields)
 
 
 def brand_growth(batch: ReportBatch, sales: DataFrame, rivals: DataFrame) -> DataFrame:

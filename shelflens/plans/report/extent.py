@@ -20,7 +20,7 @@ from shelflens.sources.tables import Tables
 
 MAX_LISTED_VALUES = 5000
 RANGES_PER_COLUMN = 64
-CALENDAR_SLOTS = 1 << 20  # of 24 bytes each
+CALENDAR_SLOTS = 1 << 20  # of up to 32 bytes each
 LISTING_SLOTS = 1 << 19  # of 16 bytes each
 
 _PRUNED_BY = {"observations": SHOP, "catalog": SHOP, "brands": SHOP, "peers": [*SHOP, *MONTH], "sellers": ["client_id"]}
@@ -68,21 +68,24 @@ def on_requested_days(
 
     A shop's days are also divided into runs that all its requests treat alike: none has a window's edge or one of
     the requests' ``starts`` inside. Each row gets the number of its ``span``, and whether its day ``ends_span``.
-    From a request's ``daily_from`` on, every day is a span of its own.
+    Given ``daily_from``, a row also ``is_charted`` if its day lies between that and ``as_of`` for some request.
 
     Like a Bloom filter, the calendar has a fixed size and errs on one side only. Shops share its slots by a hash, and
     days 64 apart share a bit. That lets more rows pass and makes spans shorter, neither of which changes a result.
     """
     slot = f"xxhash64(BIGINT(client_id), BIGINT(channel_id)) & {CALENDAR_SLOTS - 1}"
     last_days = ["as_of", *(f"date_sub({start}, 1)" for start in (first_day, *starts))]
-    ends = [f"coalesce({_bit(day)}, 0)" for day in last_days] + ([_bits_from(daily_from)] if daily_from else [])
+    ends = [f"coalesce({_bit(day)}, 0)" for day in last_days]
     masks = named(seen=f"bit_or({_bits_from(first_day)})", ends=f"bit_or({' | '.join(ends)})")
-    calendar = requests.where(f"{first_day} <= as_of").groupBy(*named(slot=slot)).agg(*masks)
     today = _bit("crawl_date")
     spans = named(
         span="(unix_date(crawl_date) & -64) + bit_count(ends & ~shiftleft(-1L, unix_date(crawl_date)))",
         ends_span=f"(ends & {today}) <> 0",
     )
+    if daily_from:
+        masks += named(charted=f"bit_or({_bits_from(daily_from)})")
+        spans += named(is_charted=f"(charted & {today}) <> 0")
+    calendar = requests.where(f"{first_day} <= as_of").groupBy(*named(slot=slot)).agg(*masks)
     rows = observations.join(F.broadcast(calendar), F.expr(f"slot = ({slot}) AND (seen & {today}) <> 0"))
     return rows.select(*observations.columns, *spans)
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
 from shelflens.operators.joins import join_null_safe, splittable, with_group_totals
-from shelflens.operators.market import summed_days
+from shelflens.operators.market import MARKET, summed_days
 from shelflens.operators.nesting import Elements, as_json_columns
 from shelflens.operators.ranking import top_levels, top_rows
+from shelflens.operators.weeks import by_weekday
 from shelflens.plans.report.batch import PERIODS, ReportBatch
 from shelflens.plans.report.category import brand_shares
 from shelflens.plans.report.quality import QUALITY_FIELDS, listing_scores, weighted_quality
@@ -76,8 +77,9 @@ def _with_shares(units: DataFrame) -> DataFrame:
 
 def subcategory_daily(batch: ReportBatch, top: DataFrame, days: DataFrame) -> DataFrame:
     """Current daily units of all brands in the top sub-categories; gaps are not filled."""
-    shelves = batch.in_scopes(summed_days(days, ["sub_category"], day_upd="upd"))
-    return _in_top(top, shelves.where("is_curr"), "crawl_date", "day_upd")
+    shelves = batch.current_weeks(summed_days(days, ["sub_category"], day_upd="upd").join(batch.scopes, MARKET))
+    weeks = _in_top(top, shelves, "as_of", "period_start", "week", *by_weekday("day_upd"))
+    return batch.current_days(weeks, "day_upd").select("request_id", "sub_category", "crawl_date", "day_upd")
 
 
 def subcategory_brand_share(top: DataFrame, sales: DataFrame) -> DataFrame:
