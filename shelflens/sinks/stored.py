stream_rolling_share: handle a market's window in one place

Symptom: The stream wrote 521 MB and read 613 MB of shuffle for 0.11 GB of input.
Evidence: Each batch built its windows twice, once for the brands and once for the market totals, and joined both to a third list of touched windows. That read 92 MB of days again and added three shuffles per batch.
Fix: Windows are built once, with a flag for changed days, and grouped by market and last day both for the totals and for picking the newest version. If a market has too many brands for one task, totals are still joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1328 s, shuffle 7.93 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 560 -> 470 MB; at 6 GB of input CPU 7361 -> 4756 s, shuffle 45.66 -> 25.52 GB, spill 4.35 -> 3.34 GB, read 12.37 -> 12.18 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 1521 -> 1154 s, shuffle 6.07 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 713 -> 369 MB.

@@ -82,6 +82,10 @@ class StoredTable:
         """The same with each row's ``batch``, a text that is greater for a later write."""
         return self._scan(self._live())
 
+    def last_batch(self) -> str:
+        """What the ``batch`` of the last write, and of no other, starts with. There must have been one."""
+        return self._finished()[-1].batch.removeprefix("batch=")
+
     def labels(self) -> list[str]:
         """The label of every commit so far, oldest first; empty text where none was given."""
         return [unquote(folder.quoted_label) for folder in self._finished() if folder.kind == "addition"]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, total
 from shelflens.functions.columns import named
-from shelflens.operators.joins import splittable
+from shelflens.functions.dates import among_days
+from shelflens.operators.joins import with_group_totals
 from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, days_by_listing, distinct_days
 from shelflens.operators.market import MARKET, join_listings, market_listings
 from shelflens.operators.ranking import newest_per_key
-from shelflens.operators.splitting import tasks_for
+from shelflens.operators.splitting import ROWS_PER_TASK, tasks_for
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -19,6 +20,7 @@ from shelflens.streaming.job import StreamingJob
 
 _BRAND = [*MARKET, "brand"]
 _BRAND_DAY = [*_BRAND, "crawl_date"]
+_MARKET_WINDOW = [*MARKET, "window_end"]
 _BRAND_COLUMNS = "client_id bigint, channel_id bigint, category string, brand string"
 
 
@@ -63,6 +65,8 @@ class RollingShare(StreamingJob):
 
     The job remembers days rather than windows, which is that many times less. One new row
     moves the share of every brand in its market, so each batch rebuilds the windows it touches.
+
+    The brands of a market's window are handled by one task, unless some market has too many for that.
     """
 
     columns = (*LISTING_DAY, "overall_impressions")
@@ -74,32 +78,43 @@ class RollingShare(StreamingJob):
         super().__init__(folder, StoredTable(spark, f"{folder}/windows", schema))
         self._listings = materialize(market_listings(tables))
         self._reach = window_days - 1
+        brands = self._listings.select(*_BRAND).distinct().groupBy(*MARKET).count()
+        self._markets_fit = brands.where(f"count > {ROWS_PER_TASK}").isEmpty()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = {"overall_impressions": "sum(overall_impressions)"}
-        changed = _add_to_days(self.days, batch, batch_id, self._listings, **sums)
-        nearby = [day + shift for day in distinct_days(changed) for shift in range(-self._reach, self._reach + 1)]
-        window_end = f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end"
-        touched = changed.select(*MARKET, "crawl_date").distinct().selectExpr(*MARKET, window_end)
-        days, market_window = on_days(self.days.batches(), nearby), [*MARKET, "window_end"]
+        changed = distinct_days(_add_to_days(self.days, batch, batch_id, self._listings, **sums))
+        nearby = [day + shift for day in changed for shift in range(-self._reach, self._reach + 1)]
+        window_ends = [day + shift for day in changed for shift in range(self._reach + 1)]
+        # The last write holds the changed days: it is this batch's, or a snapshot taken before the batch was retried.
+        is_changed = f"startswith(batch, '{self.days.last_batch()}') AS is_changed"
+        days = on_days(self.days.batches(), nearby)
         # A brand's days meet in one task before each is repeated for its windows, so no repeat is shuffled.
         windows = (
-            newest_per_key(days.repartition(tasks_for(days), *_BRAND), _BRAND_DAY)
-            .selectExpr("*", window_end)
+            newest_per_key(days.repartition(tasks_for(days), *_BRAND).selectExpr("*", is_changed), _BRAND_DAY)
+            .selectExpr("*", f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end")
+            .where(among_days("window_end", window_ends))
             .groupBy(*_BRAND, "window_end")
-            .agg(*named(impressions="sum(overall_impressions)"))
+            .agg(*named(impressions="sum(overall_impressions)", is_changed="bool_or(is_changed)"))
         )
-        markets = windows.groupBy(*market_window).agg(*named(market_impressions="sum(impressions)"))
-        shares = splittable(windows).join(splittable(markets.join(touched, market_window, "left_semi")), market_window)
+        shares = self._with_market_totals(windows).where("is_touched")
         self.table.commit(shares.select("*", *named(sov=percent("impressions", "market_impressions"))))
 
     def result(self) -> DataFrame:
-        return newest_per_key(self.table.batches(), [*_BRAND, "window_end"])
+        # A batch rewrites all brands of a market's window, so both keys pick the same rows.
+        return newest_per_key(self.table.batches(), _MARKET_WINDOW if self._markets_fit else [*_BRAND, "window_end"])
 
     def compact(self) -> None:
         self.days.replace(newest_per_key(self.days.batches(), _BRAND_DAY))
         super().compact()
 
+    def _with_market_totals(self, windows: DataFrame) -> DataFrame:
+        totals = {"market_impressions": "sum(impressions)", "is_touched": "bool_or(is_changed)"}
+        if not self._markets_fit:
+            return with_group_totals(windows, _MARKET_WINDOW, **totals)
+        per_market = f"OVER (PARTITION BY {', '.join(_MARKET_WINDOW)})"
+        return windows.select("*", *named(**{name: f"{value} {per_market}" for name, value in totals.items()}))
+
 
 def run_stream_brand_daily(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the observations into daily totals of every brand in every market."""

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pytest
+
+from shelflens import Tables
+from shelflens.streaming import brands
 from shelflens.streaming.brands import RollingShare
+from tests.compare import assert_matches_definition
+from tests.rows import frame, write_tables
 from tests.stages import measured, one_shop
+from tests.stops import Stopped, stop_at_commit
+from tests.worked_case import worked_case
 
 
 def test_a_day_is_not_shuffled_once_for_each_of_its_windows(spark, tmp_path):
@@ -19,3 +29,35 @@ def test_a_day_is_not_shuffled_once_for_each_of_its_windows(spark, tmp_path):
     assert len(windows) == 200 * 46 and sum(row.impressions for row in windows) == 7 * 200 * 40
     assert {float(row.sov) for row in windows} == {0.5}
     assert max(stage.rows_shuffled for stage in stages) <= len(windows)
+
+
+def test_a_batch_reads_no_shuffle_twice(spark, tmp_path):
+    tables = one_shop(spark, 200, 40, brands=200, overall_impressions="1")
+    job = RollingShare(spark, str(tmp_path), tables)
+
+    with measured(spark) as stages:
+        job.store(tables.observations, 0)
+
+    assert sum(stage.rows_fetched for stage in stages) <= sum(stage.rows_shuffled for stage in stages)
+
+
+@pytest.mark.parametrize("brands_per_task", [1, 100])
+def test_null_repeated_and_late_rows_count_after_a_stop_and_a_snapshot(spark, tmp_path, monkeypatch, brands_per_task):
+    monkeypatch.setattr(brands, "ROWS_PER_TASK", brands_per_task)
+    case = worked_case()
+    early, (first, *_) = case["observations"], case["observations"]
+    late = [first, first, *(first | {column: None} for column in ("client_id", "sku", "crawl_date"))]
+    late.append(first | {"crawl_date": date(2023, 3, 5), "overall_impressions": None})
+    case["brands"] += [case["brands"][0], case["brands"][0] | {"brand": None}]
+    data_dir = write_tables(tmp_path, case | {"observations": early + late})
+    stopping, resumed = (RollingShare(spark, str(tmp_path / "job"), Tables.read(spark, data_dir)) for _ in range(2))
+
+    stopping.store(frame(spark, "observations", early), 0)
+    stop_at_commit(stopping.days, after_writing=True)
+    with pytest.raises(Stopped):
+        stopping.store(frame(spark, "observations", late), 1)
+    resumed.compact()
+    resumed.store(frame(spark, "observations", late), 1)
+    resumed.store(frame(spark, "observations", []), 2)
+
+    assert_matches_definition(resumed.result(), "stream_rolling_share", data_dir)
