stream_rolling_share: keep a brand's days together by week

Symptom: The stream still shuffled 426 MB for 0.11 GB of input.
Evidence: Each brand's day was shuffled as a row of its own to be summed, and again to be filed by week. That scattered a brand's days, so its names were paid for on every row of every later shuffle.
Fix: Days are summed a week to a row and written from there, side by side; their stored versions are gathered by brand. Snapshots are still gathered by week. The stored columns are the same, in more files per batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1328 s, shuffle 7.93 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 560 -> 470 MB; at 6 GB of input CPU 7361 -> 4756 s, shuffle 45.66 -> 25.52 GB, spill 4.35 -> 3.34 GB, read 12.37 -> 12.18 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 1521 -> 1154 s, shuffle 6.07 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 713 -> 369 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.functions.arithmetic import percent, total
@@ -12,6 +14,7 @@ from shelflens.operators.listing_days import HAS_KEY, LISTING_DAY, days_by_listi
 from shelflens.operators.market import MARKET, join_listings, market_listings
 from shelflens.operators.ranking import newest_per_key
 from shelflens.operators.splitting import ROWS_PER_TASK, tasks_for
+from shelflens.operators.weeks import single_days, weekday_sums
 from shelflens.sinks.stored import StoredTable
 from shelflens.sources.tables import CATALOG_TABLES, Tables
 from shelflens.sources.workspace import materialize, new_folder
@@ -24,18 +27,40 @@ _MARKET_WINDOW = [*MARKET, "window_end"]
 _BRAND_COLUMNS = "client_id bigint, channel_id bigint, category string, brand string"
 
 
-def _add_to_days(days: StoredTable, batch: DataFrame, batch_id: int, listings: DataFrame, **sums: str) -> DataFrame:
+def _add_to_days(
+    days: StoredTable, batch: DataFrame, batch_id: int, listings: DataFrame, by_week: bool = False, **sums: str
+) -> DataFrame:
     """Add a batch to the stored ``sums`` per brand and day, exactly once, and return the rows that changed.
 
     The batch is summed per listing and day before it meets the catalog, so a hot listing brings one row a day
-    to that join. Only the batch's own days are read from the table.
+    to that join. Only the batch's own days are read from the table. ``by_week``, a brand's days are shuffled a week
+    to a row, which suits few ``sums``.
     """
     arrived = days_by_listing(batch, **sums)
     added = join_listings(arrived, listings).select(*_BRAND_DAY, *named(**{name: f"{name} * copies" for name in sums}))
-    stored = newest_per_key(on_days(days.batches(), distinct_days(batch.where(HAS_KEY))), _BRAND_DAY)
+    versions = on_days(days.batches(), distinct_days(batch.where(HAS_KEY)))
+    stored = newest_per_key(_by_brand(versions) if by_week else versions, _BRAND_DAY)
     both = added.selectExpr("*", "true AS is_added").unionByName(stored, allowMissingColumns=True)
+    changed_days = _changed_by_week if by_week else _changed_by_day
+    return days.commit(with_week(changed_days(both, list(sums))), f"batch-{batch_id}")
+
+
+def _changed_by_day(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """The ``sums`` of each brand and day of which some row ``is_added``."""
     totals = named(is_changed="bool_or(is_added)", **{name: total(name) for name in sums})
-    return days.commit(with_week(both.groupBy(*_BRAND_DAY).agg(*totals).where("is_changed")), f"batch-{batch_id}")
+    return rows.groupBy(*_BRAND_DAY).agg(*totals).where("is_changed")
+
+
+def _changed_by_week(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """The same rows. A brand's days come out side by side, so they also compress well in later shuffles."""
+    totals = named(**weekday_sums(added_rows="INT(is_added)", **{name: name for name in sums}))
+    weeks = with_week(rows).selectExpr("*", "weekday(crawl_date) AS weekday").groupBy(*_BRAND, "week").agg(*totals)
+    return single_days(weeks, "added_rows", *sums).where("added_rows > 0")
+
+
+def _by_brand(days: DataFrame) -> DataFrame:
+    """Stored days with each brand in one task. A brand has a row per day and batch at most, whatever its size."""
+    return days.repartition(tasks_for(days), *_BRAND)
 
 
 class BrandDaily(StreamingJob):
@@ -74,7 +99,7 @@ class RollingShare(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window_days: int = 7) -> None:
         schema = f"{_BRAND_COLUMNS}, window_end date, impressions bigint, market_impressions bigint, sov decimal(15,2)"
         day_schema = f"{_BRAND_COLUMNS}, crawl_date date, overall_impressions bigint"
-        self.days = table_by_week(spark, f"{folder}/days", day_schema)
+        self.days = table_by_week(spark, f"{folder}/days", day_schema, rebalance=False)
         super().__init__(folder, StoredTable(spark, f"{folder}/windows", schema))
         self._listings = materialize(market_listings(tables))
         self._reach = window_days - 1
@@ -83,7 +108,7 @@ class RollingShare(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         sums = {"overall_impressions": "sum(overall_impressions)"}
-        changed = distinct_days(_add_to_days(self.days, batch, batch_id, self._listings, **sums))
+        changed = distinct_days(_add_to_days(self.days, batch, batch_id, self._listings, by_week=True, **sums))
         nearby = [day + shift for day in changed for shift in range(-self._reach, self._reach + 1)]
         window_ends = [day + shift for day in changed for shift in range(self._reach + 1)]
         # The last write holds the changed days: it is this batch's, or a snapshot taken before the batch was retried.
@@ -91,7 +116,7 @@ class RollingShare(StreamingJob):
         days = on_days(self.days.batches(), nearby)
         # A brand's days meet in one task before each is repeated for its windows, so no repeat is shuffled.
         windows = (
-            newest_per_key(days.repartition(tasks_for(days), *_BRAND).selectExpr("*", is_changed), _BRAND_DAY)
+            newest_per_key(_by_brand(days).selectExpr("*", is_changed), _BRAND_DAY)
             .selectExpr("*", f"explode(sequence(crawl_date, date_add(crawl_date, {self._reach}))) AS window_end")
             .where(among_days("window_end", window_ends))
             .groupBy(*_BRAND, "window_end")
@@ -105,7 +130,8 @@ class RollingShare(StreamingJob):
         return newest_per_key(self.table.batches(), _MARKET_WINDOW if self._markets_fit else [*_BRAND, "window_end"])
 
     def compact(self) -> None:
-        self.days.replace(newest_per_key(self.days.batches(), _BRAND_DAY))
+        # A snapshot covers all weeks, which would make too many files per task.
+        self.days.replace(newest_per_key(self.days.batches(), _BRAND_DAY).hint("rebalance", "week"))
         super().compact()
 
     def _with_market_totals(self, windows: DataFrame) -> DataFrame:

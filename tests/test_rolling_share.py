@@ -41,6 +41,17 @@ def test_a_batch_reads_no_shuffle_twice(spark, tmp_path):
     assert sum(stage.rows_fetched for stage in stages) <= sum(stage.rows_shuffled for stage in stages)
 
 
+def test_a_batch_moves_each_day_and_each_window_about_once(spark, tmp_path):
+    tables = one_shop(spark, 200, 40, brands=200, overall_impressions="1")
+    job = RollingShare(spark, str(tmp_path), tables)
+
+    with measured(spark) as stages:
+        job.store(tables.observations, 0)
+
+    observations, days, windows = 200 * 40, 200 * 40, 200 * 46
+    assert sum(stage.rows_fetched for stage in stages) < 1.2 * (observations + days + windows)
+
+
 @pytest.mark.parametrize("brands_per_task", [1, 100])
 def test_null_repeated_and_late_rows_count_after_a_stop_and_a_snapshot(spark, tmp_path, monkeypatch, brands_per_task):
     monkeypatch.setattr(brands, "ROWS_PER_TASK", brands_per_task)
